@@ -1,0 +1,137 @@
+"""What a task computes on one batch: scores, loss and gradient. Weights are one flat vector."""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from reelgauge.plans.digits.images import CLASSES, PIXEL_MEAN, PIXEL_STDDEV, PIXELS, SIDE, WHITE
+
+
+def _standardised(pixels: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    return (pixels.astype(dtype) / WHITE - PIXEL_MEAN) / PIXEL_STDDEV
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """The logarithms of the class probabilities, row by row."""
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def _cross_entropy(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss and its gradient with respect to the scores."""
+    logs, truth = log_softmax(scores), labels[:, None] == np.arange(CLASSES)
+    return -logs[truth].sum(), np.exp(logs) - truth
+
+
+class Linear:
+    """Ten class scores that are linear in the standardised pixels."""
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        return np.zeros(CLASSES * (PIXELS + 1))
+
+    def scores(self, weights: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+        rows = weights.reshape(CLASSES, -1)
+        # Unlike a matrix product, this gives an image the same scores wherever it is in a batch.
+        products = np.einsum("np,cp->nc", _standardised(pixels, weights.dtype), rows[:, :-1])
+        return products + rows[:, -1]
+
+    def loss_and_gradient(
+        self, weights: np.ndarray, pixels: np.ndarray, labels: np.ndarray, rng: np.random.Generator
+    ) -> tuple[float, np.ndarray]:
+        inputs, rows = _standardised(pixels, weights.dtype), weights.reshape(CLASSES, -1)
+        loss, error = _cross_entropy(inputs @ rows[:, :-1].T + rows[:, -1], labels)
+        return loss, np.column_stack([error.T @ inputs, error.sum(axis=0)]).ravel()
+
+
+def _patches(maps: np.ndarray) -> np.ndarray:
+    """One row per 3 x 3 patch of maps shaped (image, y, x, channel)."""
+    windows = sliding_window_view(maps, (3, 3), axis=(1, 2))
+    return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * maps.shape[-1])
+
+
+class Convolutional:
+    """Two 3 x 3 convolutions, 2 x 2 max pooling and two dense layers, each behind a dropout."""
+
+    # Inputs and outputs of the four layers, and the shares that the two dropouts remove.
+    LAYERS = ((9, 32), (9 * 32, 64), (12 * 12 * 64, 128), (128, CLASSES))
+    DROPOUT = (0.25, 0.5)
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        rng = np.random.default_rng(seed)
+        drawn = [rng.uniform(-1, 1, (ins + 1) * outs) / math.sqrt(ins) for ins, outs in self.LAYERS]
+        return np.concatenate(drawn, dtype=np.float32)
+
+    def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
+        """One view per layer, with the biases in the last row."""
+        ends = np.cumsum([(ins + 1) * outs for ins, outs in self.LAYERS])
+        return [part.reshape(-1, outs) for part, (_, outs) in zip(np.split(flat, ends), self.LAYERS)]
+
+    def _forward(self, weights: np.ndarray, pixels: np.ndarray, masks: list) -> tuple:
+        layers, inputs = self._layers(weights), []
+
+        def next_layer(values: np.ndarray) -> np.ndarray:
+            layer = layers[len(inputs)]
+            inputs.append(values)
+            return values @ layer[:-1] + layer[-1]
+
+        image = _standardised(pixels, weights.dtype).reshape(-1, SIDE, SIDE, 1)
+        edges = np.maximum(next_layer(_patches(image)), 0).reshape(-1, 26, 26, 32)
+        squares = next_layer(_patches(edges)).reshape(-1, 12, 2, 12, 2, 64)
+        pooled = np.maximum(squares.max(axis=(2, 4)), 0).reshape(-1, 12 * 12 * 64)
+        hidden = np.maximum(next_layer(pooled * masks[0]), 0)
+        return next_layer(hidden * masks[1]), inputs, edges, squares
+
+    def scores(self, weights: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+        return self._forward(weights, pixels, masks=[1, 1])[0]
+
+    def loss_and_gradient(
+        self, weights: np.ndarray, pixels: np.ndarray, labels: np.ndarray, rng: np.random.Generator
+    ) -> tuple[float, np.ndarray]:
+        masks = [
+            (rng.random((len(pixels), ins)) >= share).astype(weights.dtype) / (1 - share)
+            for (ins, _), share in zip(self.LAYERS[2:], self.DROPOUT)
+        ]
+        scores, inputs, edges, squares = self._forward(weights, pixels, masks)
+        gradient = np.empty_like(weights)
+        pending = list(zip(self._layers(weights), self._layers(gradient), inputs))
+
+        def previous_layer(error: np.ndarray) -> np.ndarray:
+            layer, slope, values = pending.pop()
+            slope[:-1], slope[-1] = values.T @ error, error.sum(axis=0)
+            return error @ layer[:-1].T
+
+        loss, error = _cross_entropy(scores, labels)
+        error = previous_layer(error) * masks[1] * (inputs[3] > 0)
+        error = previous_layer(error) * masks[0] * (inputs[2] > 0)
+        # Cells that tie for the maximum of their square share its error.
+        won = squares == squares.max(axis=(2, 4), keepdims=True)
+        winners = won.sum(axis=(2, 4), keepdims=True, dtype=np.uint8)
+        error = won * (error.reshape(winners.shape) / winners)
+        by_patch = previous_layer(error.reshape(-1, 64)).reshape(-1, 24, 24, 3, 3, 32)
+        error = np.zeros_like(edges)
+        for y, x in np.ndindex(3, 3):
+            error[:, y : y + 24, x : x + 24] += by_patch[:, :, :, y, x]
+        previous_layer((error * (edges > 0)).reshape(-1, 32))
+        return loss, gradient
+
+
+Network = Linear | Convolutional
+NETWORKS: dict[str, Network] = {"linear": Linear(), "convolutional": Convolutional()}
+
+
+class Adadelta(NamedTuple):
+    """Weights, with the running means of their squared gradients and updates (Zeiler, 2012)."""
+
+    weights: np.ndarray
+    gradients: np.ndarray | float = 0.0
+    updates: np.ndarray | float = 0.0
+
+    def step(
+        self, gradient: np.ndarray, learning_rate: float, decay: float = 0.9, epsilon: float = 1e-6
+    ) -> "Adadelta":
+        gradients = decay * self.gradients + (1 - decay) * gradient**2
+        update = gradient * np.sqrt((self.updates + epsilon) / (gradients + epsilon))
+        updates = decay * self.updates + (1 - decay) * update**2
+        return Adadelta(self.weights - learning_rate * update, gradients, updates)
