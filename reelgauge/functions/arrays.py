@@ -1,5 +1,7 @@
 """Numeric arrays: validity, standardisation and class scores."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ def all_bytes(values: Column, length: int) -> Column:
     return ((F.size(values) == length) & complete & in_range).eqNullSafe(True)
 
 
-def standardise(values: Column, scale: float, mean: float, stddev: float) -> Column:
-    """`(value / scale - mean) / stddev` for every element, as floats."""
-    return F.transform(values, lambda value: ((value / scale - mean) / stddev).cast("float"))
+def number_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A literal array of one or more numbers; `lit` would call into the JVM for each of them."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+
+
+def standardise_bytes(values: Column, mean: float, stddev: float) -> Column:
+    """`(value / 255 - mean) / stddev` as floats, for an array that holds `all_bytes`."""
+    results = number_array([(value / 255 - mean) / stddev for value in range(256)], "float")
+    return F.transform(values, lambda value: F.get(results, value))
 
 
 def argmax(scores: Column) -> Column:

@@ -1,0 +1,25 @@
+"""Approximate aggregates that need bounded memory per group and merge across tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_QUANTILE_ACCURACY = 2_000
+_LOG2_KEPT_HASHES = 14
+
+
+def approx_percentiles(value: Column, percents: Sequence[int]) -> dict[int, Column]:
+    """Aggregates by percent, sharing one sketch; each is off by at most 0.05 % of the rows."""
+    found = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    return {percent: found[index] for index, percent in enumerate(percents)}
+
+
+def approx_distinct(value: Column) -> Column:
+    """Aggregate: the distinct non-null values, exact up to 16,384 and within about 1 % beyond.
+
+    The sketch keeps the smallest hashes, so neither row order nor repeats move the estimate.
+    """
+    # The sketch ignores empty text, which hashing turns into a value like any other.
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _LOG2_KEPT_HASHES))

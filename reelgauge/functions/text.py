@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Word separators: Unicode white space and the information separators U+001C to U+001F.
-_SEPARATORS = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SEPARATORS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def words(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Typing, unpacking and filling of messy columns."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from reelgauge.functions.text import pieces
 UNKNOWN = "unknown"
 
 
+@cache
 def parse_number(name: str, data_type: str) -> Column:
     """A text column as 'double' or as an integer type; null where the text is no such number."""
     text = F.col(name)
@@ -37,9 +39,10 @@ def list_items(packed: str) -> Column:
     return pieces(F.coalesce(packed, F.lit(UNKNOWN)))
 
 
-def unpack(rows: DataFrame, packed: str, item: str) -> DataFrame:
-    """One row per item of a packed list; a repeated item gives a row again, a blank list none."""
-    return rows.withColumn(item, F.explode(list_items(packed)))
+def unpack(rows: DataFrame, packed: str, item: str, distinct: bool = False) -> DataFrame:
+    """One row per item of a packed list, repeated items too unless `distinct`; none if blank."""
+    items = list_items(packed)
+    return rows.withColumn(item, F.explode(F.array_distinct(items) if distinct else items))
 
 
 def is_missing(value: Column, sentinel: object = 0) -> Column:

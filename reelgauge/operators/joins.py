@@ -2,15 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import cells_covering, floor_to
 from reelgauge.sources.scratch import materialise
 
+# The most keys that get special treatment, which bounds what is broadcast about them.
+HOT_KEYS = 10_000
+_MAX_LANES = 4_096
+
+
+def split_hot_keys(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], lane_rows: int = 50_000
+) -> tuple[DataFrame, DataFrame]:
+    """Add a column `lane` to both sides, to be used beside `keys` in a join or a window.
+
+    The distinct `rows` of a key that has more than `lane_rows` of them are dealt over several
+    lanes by their hash, and that key's `partners` are copied to each lane. Other keys keep one.
+    """
+    needed = F.least(F.ceil(F.count("*") / lane_rows), F.lit(_MAX_LANES)).alias("lanes")
+    crowded = rows.groupBy(*keys).agg(needed).where(F.col("lanes") > 1)
+    hot = F.broadcast(crowded.orderBy(F.desc("lanes"), *keys).limit(HOT_KEYS))
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
+
+    own_lane = F.pmod(F.xxhash64(*rows.columns), lanes)
+    return in_lanes(rows, own_lane), in_lanes(partners, F.explode(F.sequence(F.lit(0), lanes - 1)))
+
 
 def join_group_facts(
-    rows: DataFrame, facts: DataFrame, key: str, size: str, hot_keys: int = 10_000
+    rows: DataFrame, facts: DataFrame, key: str, size: str, hot_keys: int = HOT_KEYS
 ) -> DataFrame:
     """Inner join of rows to one row of facts per group, where column `size` counts a group's rows.
 

@@ -5,13 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.sketches import approx_distinct, approx_percentiles
 from reelgauge.functions.text import is_blank
 
-# An estimated quantile is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 2_000
-# The relative standard error of estimated distinct counts.
-DISTINCT_ERROR = 0.01
-
 
 def _profile(
     rows: DataFrame, columns: Sequence[str], measure: Callable[[str], Mapping[str, Column]]
@@ -65,24 +61,17 @@ def approx_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence
 
     def measure(name: str) -> dict[str, Column]:
         value = F.col(name).cast("double")
-        found = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-        estimates = {f"p{percent}": found[index] for index, percent in enumerate(percents)}
-        return {"cnt": F.count(value), **estimates}
+        estimates = approx_percentiles(value, percents)
+        return {"cnt": F.count(value), **{f"p{percent}": estimates[percent] for percent in percents}}
 
     return _profile(rows, columns, measure)
 
 
 def approx_cardinality(rows: DataFrame) -> DataFrame:
     """For text columns, the exact number of non-blank values and an estimate of distinct ones."""
-    # One sketch per group keeps the aggregation buffer narrow; one per column would not.
-    cells = rows.unpivot([], rows.columns, "column_name", "value")
-    measured = (
-        cells.where(~is_blank(F.col("value")))
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("present_rows"),
-            F.approx_count_distinct("value", DISTINCT_ERROR).alias("approx_distinct"),
-        )
-    )
-    names = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
-    return names.join(measured, "column_name", "left").fillna(0)
+
+    def measure(name: str) -> dict[str, Column]:
+        return {"present_rows": F.count(name), "approx_distinct": approx_distinct(F.col(name))}
+
+    present = {name: F.when(~is_blank(F.col(name)), F.xxhash64(name)) for name in rows.columns}
+    return _profile(rows.withColumns(present), rows.columns, measure)

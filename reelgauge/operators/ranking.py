@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgauge.functions.arrays import number_array
 from reelgauge.sources.scratch import materialise
 
 Order = Sequence[Column | str]
@@ -52,6 +53,6 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_numbers = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    first_numbers = number_array(starts, "bigint")
     index_in_partition = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     return stored.withColumn(name, F.get(first_numbers, partition) + index_in_partition)

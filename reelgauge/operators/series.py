@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import cells_covering, floor_to, is_finite, multiples_between
 from reelgauge.functions.times import HOUR, MINUTE, SECOND, from_micros, to_micros
+from reelgauge.operators.joins import split_hot_keys
 
 _BLOCK = HOUR
 _SWEEP_CELL = MINUTE
@@ -130,22 +131,31 @@ def counter_rates(
     )
 
 
+def before_newest(samples: DataFrame, distance: int) -> Column:
+    """The time that lies `distance` before the newest sample.
+
+    As a bound on `ts` it is pushed into the scan, so older row groups are skipped.
+    """
+    return samples.agg(from_micros(to_micros(F.max("ts")) - distance)).scalar()
+
+
+def latest_samples(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The newest sample of each series, which may be a stale mark."""
+    by_series = samples.groupBy(*labels)
+    return by_series.agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
+
+
 def current_samples(
     samples: DataFrame, labels: Sequence[str], lookback: int, selected: Column | None = None
 ) -> DataFrame:
     """The latest sample of each `selected` series that is live at the time of the newest sample.
 
-    A series is live if its latest sample is less than `lookback` old and is no stale mark. The
-    time bound is pushed into the scan, so older row groups are skipped.
+    A series is live if its latest sample is less than `lookback` old and is no stale mark.
     """
-    horizon = samples.agg(from_micros(to_micros(F.max("ts")) - lookback)).scalar()
-    recent = samples.where(F.col("ts") > horizon)
+    recent = samples.where(F.col("ts") > before_newest(samples, lookback))
     if selected is not None:
         recent = recent.where(selected)
-    latest = recent.groupBy(*labels).agg(
-        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
-    )
-    return finite_samples(latest)
+    return finite_samples(latest_samples(recent, labels))
 
 
 def gauge_spans(samples: DataFrame, labels: Sequence[str], lookback: int) -> DataFrame:
@@ -171,28 +181,34 @@ def gauge_on_grid(spans: DataFrame, key: str, step: int) -> DataFrame:
     return totals.withColumn("t", from_micros(F.col("t")))
 
 
-def gauge_as_of(events: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    """Add to each event the `total` of its key's `gauge_spans` at its `ts`; null without any.
-
-    Events are not joined to spans, which would pair every event of a busy key with each of its
-    series. Spans become steps up and down, and one running sum per key and minute sweeps over
-    steps and events together. The steps are decimals, so a step down undoes its step up exactly.
-    """
-    cells = cells_covering(F.col("start"), F.col("end") - 1, _SWEEP_CELL)
-    level = F.col("value").cast("decimal(38,9)")
-    in_cells = spans.select(key, "start", "end", level.alias("level"), F.explode(cells).alias("cell"))
+def _steps(spans: DataFrame, key: str) -> DataFrame:
+    """Spans as steps up and down within each sweep cell; decimals, so that they cancel exactly."""
 
     def step(at: Column, change: Column, series: int) -> Column:
         return F.struct(at.alias("at"), change.alias("change"), F.lit(series).alias("series"))
 
-    up = step(F.greatest("start", "cell"), F.col("level"), 1)
-    down = step(F.col("end"), -F.col("level"), -1)
-    steps = in_cells.select(key, "cell", F.inline(F.array(up, down)))
-    steps = steps.where(F.col("at") < F.col("cell") + _SWEEP_CELL)
+    cells = cells_covering(F.col("start"), F.col("end") - 1, _SWEEP_CELL)
+    up = step(F.greatest("start", "cell"), F.col("value"), 1)
+    down = step(F.col("end"), -F.col("value"), -1)
+    return (
+        spans.withColumn("value", F.col("value").cast("decimal(38,9)"))
+        .withColumn("cell", F.explode(cells))
+        .select(key, "cell", F.inline(F.array(up, down)))
+        .where(F.col("at") < F.col("cell") + _SWEEP_CELL)
+    )
+
 
+def gauge_as_of(events: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Add to each distinct event the `total` of its key's `gauge_spans` at its `ts`, if any.
+
+    Events are not joined to spans, which would pair every event of a busy key with each of its
+    series. One running sum per key and minute sweeps over the events and the gauges' steps
+    together, and a minute with very many events is swept in several lanes.
+    """
     at = to_micros(F.col("ts"))
     probes = events.withColumns({"at": at, "cell": floor_to(at, _SWEEP_CELL)})
-    so_far = Window.partitionBy(key, "cell").orderBy("at")
+    probes, steps = split_hot_keys(probes, _steps(spans, key), [key, "cell"])
+    so_far = Window.partitionBy(key, "cell", "lane").orderBy("at")
     total = F.when(F.sum("series").over(so_far) > 0, F.sum("change").over(so_far))
     swept = probes.unionByName(steps, allowMissingColumns=True).withColumn("total", total)
     return swept.where(F.col("series").isNull()).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.arrays import all_bytes, standardise
+from reelgauge.functions.arrays import all_bytes, standardise_bytes
 
 SIDE = 28
 PIXELS = SIDE * SIDE
@@ -36,7 +36,7 @@ def usable(images: DataFrame, split: str) -> DataFrame:
 
 def normalise(images: DataFrame) -> DataFrame:
     """The readable images with their standardised pixels as `features`."""
-    features = standardise(F.col("pixels"), WHITE, PIXEL_MEAN, PIXEL_STDDEV).alias("features")
+    features = standardise_bytes(F.col("pixels"), PIXEL_MEAN, PIXEL_STDDEV).alias("features")
     return images.where(is_readable()).select("image_id", "data_split", "label", features)
 
 
@@ -53,23 +53,33 @@ def _moments(values: Column, total: Column, squares: Column) -> list[Column]:
 def pixel_statistics(images: DataFrame) -> DataFrame:
     """Mean and standard deviation of the readable training images, per position and overall."""
     pixel = F.col("pixel").cast("int")
-    sums = (
+    # Most pixels are black and add nothing to the sums. Position 0 stays, to count the images.
+    inked = (
         images.where(in_split(TRAIN) & is_readable())
         .select(F.posexplode("pixels").alias("position", "pixel"))
+        .where((pixel > 0) | (F.col("position") == 0))
         .groupBy("position")
         .agg(
             F.count("*").alias("images"),
-            F.sum(pixel).alias("total"),
-            F.sum(pixel * pixel).alias("squares"),
+            F.sum(pixel).cast("decimal(28,0)").alias("total"),
+            F.sum(pixel * pixel).cast("decimal(28,0)").alias("squares"),
         )
     )
-    terms = [F.col(name).cast("decimal(28,0)") for name in ("images", "total", "squares")]
-    positions = sums.agg(
-        F.collect_list(F.struct("position", "images", *_moments(*terms))).alias("all_784"),
-        F.struct(*_moments(*map(F.sum, terms))).alias("overall"),
+    used = F.max("images")
+    sums = F.struct("position", F.struct("total", "squares"))
+    whole = inked.agg(
+        used.alias("images"),
+        F.map_from_entries(F.collect_list(sums)).alias("by_position"),
+        F.struct(*_moments(used * PIXELS, F.sum("total"), F.sum("squares"))).alias("overall"),
     )
+    every_position = F.explode(F.sequence(F.lit(0), F.lit(PIXELS - 1)))
+    positions = whole.where(F.col("images") > 0).withColumn("position", every_position)
+    own = F.try_element_at("by_position", "position")
+    total, squares = (F.coalesce(own[name], F.lit(0)) for name in ("total", "squares"))
     return positions.select(
-        F.inline("all_784"),
+        "position",
+        "images",
+        *_moments(F.col("images"), total, squares),
         F.col("overall.mean").alias("overall_mean"),
         F.col("overall.stddev").alias("overall_stddev"),
     )

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import floor_to, is_finite
 from reelgauge.functions.times import HOUR, MINUTE, SECOND, from_micros, to_micros
-from reelgauge.operators.series import counter_rates, counter_rises
+from reelgauge.operators.series import before_newest, counter_rates, counter_rises
 from reelgauge.plans.monitoring.dashboard import (
     CPU_LABELS,
     MISSED_SCRAPE,
+    PANEL_RANGE,
     RATE_WINDOW,
     REFRESH,
     SCALING_TARGET_PCT,
@@ -57,6 +58,13 @@ def utilisation(samples: DataFrame, extrapolate: bool = True) -> DataFrame:
     )
 
 
+def recent_utilisation(samples: DataFrame, time_range: int = PANEL_RANGE) -> DataFrame:
+    """The CPU panel as it opens: the refreshes from `time_range` before the newest sample to it."""
+    needed = samples.where(F.col("ts") > before_newest(samples, time_range + RATE_WINDOW))
+    in_view = F.col("t").between(before_newest(samples, time_range), before_newest(samples, 0))
+    return utilisation(needed).where(in_view)
+
+
 def hourly_modes(samples: DataFrame) -> DataFrame:
     """Each node's CPU seconds per hour and mode; a rise counts in the hour of its later sample."""
     hour = from_micros(floor_to(F.col("at"), HOUR)).alias("hour_start")

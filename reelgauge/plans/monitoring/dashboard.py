@@ -3,6 +3,7 @@
 from reelgauge.functions.times import HOUR, MINUTE, SECOND
 
 REFRESH = 30 * SECOND
+PANEL_RANGE = 30 * MINUTE
 RATE_WINDOW = 5 * MINUTE
 LOOKBACK = 5 * MINUTE
 RETENTION = 48 * HOUR

@@ -48,6 +48,11 @@ FROM (
 GROUP BY 1, 2
 """
 
+NODE_CPU_RECENT_PANEL = f"""
+SELECT * FROM ({NODE_CPU_UTILISATION})
+WHERE epoch((SELECT max(ts) FROM node_cpu_samples) - t) BETWEEN 0 AND 1800
+"""
+
 CPU_COUNTER_INCREASE = f"""
 SELECT instance, cpu, mode, ts, rise AS increase, seconds AS elapsed_s, is_reset FROM {CPU_PAIRS}
 """
@@ -83,10 +88,10 @@ FROM (SELECT *, sum(opens) OVER (PARTITION BY instance ORDER BY m) AS episode FR
 GROUP BY instance, episode
 """
 
-# Parquet statistics leave NaN out, so DuckDB finds nothing if `isnan` is a scan filter.
+# Parquet statistics leave NaN out, and DuckDB would conclude from them that `isnan` is false.
 SCRAPE_GAPS = f"""
 SELECT *, epoch(next_seen - last_seen) AS gap_s, (
-    SELECT coalesce(bool_or(isnan(s.value)), false) FROM node_cpu_samples s
+    SELECT coalesce(bool_or(s.value::VARCHAR LIKE '%nan'), false) FROM node_cpu_samples s
     WHERE s.instance = g.instance AND s.ts > last_seen AND s.ts < next_seen
 ) AS marked_stale
 FROM (

@@ -1,5 +1,7 @@
 """Pod memory, from the gauge of working-set bytes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,20 @@ def live_series(samples: DataFrame) -> DataFrame:
     return current_samples(samples, MEMORY_LABELS, LOOKBACK)
 
 
-def largest_pods(samples: DataFrame, n: int = 10) -> DataFrame:
+def largest_pods(
+    samples: DataFrame, n: int = 10, namespaces: Sequence[str] = WATCHED_NAMESPACES
+) -> DataFrame:
     """The memory panel: the `n` watched pods whose live series add up to the most, by pod name."""
-    live = current_samples(samples, MEMORY_LABELS, LOOKBACK, _is_pod_in(*WATCHED_NAMESPACES))
+    live = current_samples(samples, MEMORY_LABELS, LOOKBACK, _is_pod_in(*namespaces))
     pods = live.groupBy("pod").agg((F.sum("value") / MIB).alias("memory_mib"))
     return top_n(pods, _largest_first(), n)
 
 
-def largest_pods_over_time(samples: DataFrame, n: int = 10) -> DataFrame:
+def largest_pods_over_time(
+    samples: DataFrame, n: int = 10, namespaces: Sequence[str] = WATCHED_NAMESPACES
+) -> DataFrame:
     """The memory panel as it stood at every refresh `t`."""
-    spans = gauge_spans(samples.where(_is_pod_in(*WATCHED_NAMESPACES)), MEMORY_LABELS, LOOKBACK)
+    spans = gauge_spans(samples.where(_is_pod_in(*namespaces)), MEMORY_LABELS, LOOKBACK)
     pods = gauge_on_grid(spans, "pod", REFRESH).withColumn("memory_mib", F.col("total") / MIB)
     ranked = top_n_per_group(pods, ["t"], _largest_first(), n)
     return ranked.select("t", "position", "pod", "memory_mib")

@@ -21,6 +21,11 @@ def node_cpu_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu.utilisation(_cpu(spark, data_dir))
 
 
+def node_cpu_recent_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU panel in the dashboard's default view: the half hour up to the newest sample."""
+    return cpu.recent_utilisation(_cpu(spark, data_dir))
+
+
 def cpu_counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The increase of every CPU counter from scrape to scrape."""
     return cpu.increases(_cpu(spark, data_dir))

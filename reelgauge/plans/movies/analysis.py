@@ -1,7 +1,7 @@
 """The whole movie analysis, from CSV files to written reports."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -68,13 +68,11 @@ def analyse_movies(spark: SparkSession, csv_path: str, output_dir: str) -> DataF
     typed = materialise(load_movie_files(spark, csv_path), "typed-movies")
     _log_preview(typed)
 
-    def publish(named_report: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
-        name, report = named_report
-        return name, write_table(report, f"{output_dir}/reports/{name}")
+    def publish(name: str, report: DataFrame) -> DataFrame:
+        return write_table(report, f"{output_dir}/reports/{name}")
 
-    written = dict([publish(("movie_drop_accounting", cleaning.drop_accounting(typed)))])
-    accounting = written["movie_drop_accounting"]
-    cleaned = cleaning.write_clean_table(typed, f"{output_dir}/cleaned", accounting)
+    accounting = publish("movie_drop_accounting", cleaning.drop_accounting(typed))
+    cleaned = cleaning.write_clean_table(typed, accounting, f"{output_dir}/cleaned")
     rated = cleaning.rated_movies(cleaned)
     pending = {
         "movie_missing_ratio": profile.missing_values(typed),
@@ -85,6 +83,7 @@ def analyse_movies(spark: SparkSession, csv_path: str, output_dir: str) -> DataF
         "best_movie_per_genre": reports.genre_winners(rated),
         "classics_above_decade_avg": reports.classics(rated),
     }
-    written.update(run_together(spark, publish, pending.items()))
+    tables = run_together(spark, [partial(publish, *report) for report in pending.items()])
+    written = {"movie_drop_accounting": accounting, **dict(zip(pending, tables))}
     time_cached_report(rated)
     return reduce(DataFrame.union, [_overview_rows(name, written[name]) for name in _SECTIONS])

@@ -1,10 +1,13 @@
 """The stored catalogue: one current raw record per movie, kept up to date from deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.text import is_blank
 from reelgauge.plans.movies.deliveries import delivered_records
+from reelgauge.session import run_together
 from reelgauge.sources.keyed import KeyedTable
 from reelgauge.sources.scratch import cached
 from reelgauge.sources.tables import MOVIE_COLUMNS, SCHEMAS
@@ -32,8 +35,9 @@ class Catalogue:
     def _merge(self, records: DataFrame) -> None:
         anonymous = is_blank(F.col("movie_id"))
         rejects = records.where(anonymous).groupBy(*_COLUMNS).agg(F.count("*").alias("copies"))
-        self.quarantine.upsert(rejects)
-        self.movies.upsert(records.where(~anonymous).withColumn("movie_id", F.trim("movie_id")))
+        named = records.where(~anonymous).withColumn("movie_id", F.trim("movie_id"))
+        upserts = [partial(self.quarantine.upsert, rejects), partial(self.movies.upsert, named)]
+        run_together(records.sparkSession, upserts)
 
     def load_initial(self, raw: DataFrame) -> None:
         """Merge records that came with no upload; they count as older than every delivery."""

@@ -102,9 +102,9 @@ def drop_accounting(typed: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_table(typed: DataFrame, path: str, accounting: DataFrame | None = None) -> DataFrame:
-    """Log what cleaning does, replace the cleaned table at `path`, and return its rows."""
-    counts = (accounting or drop_accounting(typed)).first()
+def write_clean_table(typed: DataFrame, accounting: DataFrame, path: str) -> DataFrame:
+    """Log the movies' `drop_accounting`, replace the cleaned table, and return its rows."""
+    counts = accounting.first()
     log.info("cleaning: %d rows read, %d kept, %d dropped, %d rated; fill value %.2f", *counts)
     return write_table(clean_movies(typed, counts["mean_rating"]), path)
 

@@ -72,8 +72,8 @@ def movie_clean_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the movies with a plausible year, with missing scores and text filled in."""
-    path = output_path(spark, output_dir, "cleaned_movies")
-    return cleaning.write_clean_table(_typed(spark, data_dir), path)
+    typed, path = _typed(spark, data_dir), output_path(spark, output_dir, "cleaned_movies")
+    return cleaning.write_clean_table(typed, cleaning.drop_accounting(typed), path)
 
 
 def movie_drop_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ measure of the error on the others.
 """
 
 import logging
+from functools import partial
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def _with_regressions(movies: DataFrame, training_sizes: list[int]) -> DataFrame
     folds = [fold for fold, size in enumerate(training_sizes) if size]
     rated = featured.where(F.col("score").isNotNull()).select("fold", "features", "score")
 
-    def fit(fold: int):
+    def fit(fold: int) -> LinearRegressionModel:
         ridge = LinearRegression(
             labelCol="score",
             predictionCol=f"without_{fold}",
@@ -59,7 +60,7 @@ def _with_regressions(movies: DataFrame, training_sizes: list[int]) -> DataFrame
         return ridge.fit(rated.where(F.col("fold") != fold))
 
     with cached(rated):
-        for model in run_together(movies.sparkSession, fit, folds):
+        for model in run_together(movies.sparkSession, [partial(fit, fold) for fold in folds]):
             featured = model.transform(featured)
     estimates = [
         F.col(f"without_{fold}") if size else F.lit(0.0) for fold, size in enumerate(training_sizes)

@@ -1,8 +1,8 @@
-"""From the log of uploads to published folders."""
+"""From uploads and data files to published folders."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.session import task_count
@@ -18,13 +18,21 @@ def publish_uploads(uploads: DataFrame, target: str) -> DataFrame:
     Keys that would lead out of the folder are refused, and counted in the log.
     """
     is_safe = is_safe_key(F.col("object_key"))
-    written = put_objects(current_objects(uploads.where(is_safe)), target)
+    latest = current_objects(uploads.where(is_safe)).select("object_key", "body")
+    written = put_objects(latest, target)
     log.info("published %d objects to %s", written, target)
     if refused := uploads.where(~is_safe).count():
         log.warning("refused %d uploads whose key has an empty, '.' or '..' piece", refused)
     return list_objects(uploads.sparkSession, target)
 
 
+def publish_files(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Copy the files below `source_dir` to the same keys below `target`, and list `target`."""
+    written = put_objects(list_objects(spark, source_dir), target, source_dir)
+    log.info("published %d objects to %s", written, target)
+    return list_objects(spark, target)
+
+
 def publish_repeated_text(uploads: DataFrame, target: str, copies: int = 50) -> DataFrame:
     """Replace `target` with `copies` copies of every current text object, and return its lines.
 

@@ -16,6 +16,10 @@ FROM load_runs LEFT JOIN {REQUESTS} USING (run_id)
 GROUP BY run_id, concurrency, duration_s, started_at
 """
 
+LOAD_TEST_WORKER_TALLY = f"""
+SELECT run_id, worker, {OUTCOMES} FROM {REQUESTS} WHERE run_id IS NOT NULL GROUP BY 1, 2
+"""
+
 LOAD_TEST_PROGRESS = f"""
 SELECT t.run_id, tick_s::INT AS tick_s, count(request_id) AS requests
 FROM (SELECT *, unnest(range(5, duration_s + 5, 5)) AS tick_s FROM load_runs) t

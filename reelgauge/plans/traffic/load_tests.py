@@ -29,10 +29,17 @@ def summaries(runs: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def worker_tallies(requests: DataFrame) -> DataFrame:
+    """What each worker of a run counted by itself; a stuck or failing worker stands out here."""
+    by_worker = _of_runs(requests, "worker", "status").groupBy("run_id", "worker")
+    return by_worker.agg(*outcome_counts())
+
+
 def progress(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that each run had finished by every five-second tick of its planned duration.
 
-    Requests are counted per tick first, so the running total sees one row per tick.
+    Requests are counted per tick first, so the running total sees one row per tick. The join that
+    gives them their tick is one that adaptive execution splits if a run is very large.
     """
     last_tick = ceil_to(F.col("duration_s").cast("bigint"), TICK_SECONDS)
     planned = runs.where(F.col("duration_s") > 0).withColumn("last_tick", last_tick)

@@ -19,6 +19,11 @@ def load_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tests.summaries(_runs(spark, data_dir), _requests(spark, data_dir))
 
 
+def load_test_worker_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The successful and failed requests of each load test's single workers."""
+    return load_tests.worker_tallies(_requests(spark, data_dir))
+
+
 def load_test_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of each load test's requests at every five-second tick."""
     return load_tests.progress(_runs(spark, data_dir), _requests(spark, data_dir))

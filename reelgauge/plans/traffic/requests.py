@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.sketches import approx_percentiles
 from reelgauge.functions.times import HOUR, floor_time, seconds_between
-from reelgauge.operators.profile import QUANTILE_ACCURACY
 from reelgauge.operators.series import gauge_as_of, gauge_spans
 from reelgauge.plans.monitoring.dashboard import APP_NAMESPACE, LOOKBACK, MEMORY_LABELS, MIB
 
@@ -50,15 +50,14 @@ def delivery_delays(requests: DataFrame) -> DataFrame:
 
 def hourly_latency(requests: DataFrame) -> DataFrame:
     """Estimated median and tail latency, and the exact worst, per endpoint and hour."""
-    percents = (50, 95, 99)
     timed = requests.where(F.col("url_path").isin(*ENDPOINTS) & F.col("latency_ms").isNotNull())
-    found = F.percentile_approx("latency_ms", [p / 100 for p in percents], QUANTILE_ACCURACY)
+    estimates = approx_percentiles(F.col("latency_ms"), (50, 95, 99))
     return (
         each_once(timed, "url_path", "ts", "latency_ms")
         .groupBy("url_path", _hour())
         .agg(
             F.count("*").alias("requests"),
-            *[found[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)],
+            *[estimate.alias(f"p{percent}_ms") for percent, estimate in estimates.items()],
             F.max("latency_ms").alias("max_ms"),
         )
     )

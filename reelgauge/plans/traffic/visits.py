@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.profile import DISTINCT_ERROR
+from reelgauge.functions.sketches import approx_distinct
 from reelgauge.operators.ranking import number_rows
 from reelgauge.plans.traffic.requests import each_once
 
@@ -22,14 +22,10 @@ def numbered_visits(requests: DataFrame) -> DataFrame:
 def visitors(requests: DataFrame) -> DataFrame:
     """Exact visits and estimated distinct clients per day, and for the `period` 'all'."""
     visits = each_once(requests.where(is_visit()), "ts", "client_addr")
-    day = F.col("ts").cast("date").cast("string")
-    periods = (
-        visits.withColumn("period", F.explode(F.array(day, F.lit("all"))))
-        .groupBy("period")
-        .agg(
-            F.count("*").alias("visits"),
-            F.approx_count_distinct("client_addr", DISTINCT_ERROR).alias("approx_visitors"),
-        )
-    )
-    even_without_visits = requests.sparkSession.sql("SELECT 'all' AS period")
-    return periods.join(even_without_visits, "period", "full").fillna(0)
+    measures = [
+        F.count("*").alias("visits"),
+        approx_distinct(F.col("client_addr")).alias("approx_visitors"),
+    ]
+    days = visits.groupBy(F.col("ts").cast("date").alias("day")).agg(*measures)
+    named = days.select(F.col("day").cast("string").alias("period"), "visits", "approx_visitors")
+    return named.union(visits.agg(F.lit("all"), *measures))

@@ -62,10 +62,10 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
-def run_together[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
-    """Run one independent Spark action per item at the same time; results keep the items' order."""
+def run_together[Result](
+    spark: SparkSession, actions: Iterable[Callable[[], Result]]
+) -> list[Result]:
+    """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

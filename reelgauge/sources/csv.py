@@ -6,6 +6,7 @@ characters. Empty fields read as null.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,9 @@ def write_csv(rows: DataFrame, path: str, records_per_file: int = 250_000) -> No
     writer.mode("overwrite").csv(path)
 
 
-def _field_value(field: Column) -> Column:
+@cache
+def _field_value(index: int) -> Column:
+    field = F.get("fields", index)
     quoted = field.like('"%"')
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(~field.isin("", '""'), F.when(quoted, inside).otherwise(field))
@@ -75,6 +78,6 @@ def parse_csv_bodies(
     split = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return records.select(*carried, split.alias("fields")).select(
         *carried,
-        *[_field_value(F.get("fields", index)).alias(name) for index, name in enumerate(columns)],
+        *[_field_value(index).alias(name) for index, name in enumerate(columns)],
         (F.array_size("fields") != len(columns)).alias("malformed"),
     )

@@ -6,6 +6,7 @@ with '_' or '.', so the tasks here talk to the file system through Arrow.
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -19,6 +20,7 @@ from reelgauge.session import task_count
 from reelgauge.sources.files import Folder
 
 Location = tuple[str, str, str]
+Batches = Iterator[pa.RecordBatch]
 
 _ARROW_SCHEMES = {"s3a": "s3"}
 _SCHEMES_WITH_ATOMIC_PUT = {"s3", "s3a", "gs"}
@@ -52,47 +54,52 @@ def _connect(location: Location) -> tuple[fs.FileSystem, str]:
 
 
 def _put(
-    location: Location, drafts: str | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    store, root = _connect(location)
+    target: Location, source: Location | None, drafts: str | None, batches: Batches
+) -> Batches:
+    store, root = _connect(target)
+    origin, origin_root = _connect(source) if source else (None, None)
     for batch in batches:
-        for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
+        for index, key in enumerate(batch["object_key"].to_pylist()):
+            if origin:
+                content = origin.open_input_stream(f"{origin_root}/{key}", compression=None)
+            else:
+                content = pa.BufferReader(batch["body"][index].as_buffer())
             final = f"{root}/{key}"
             first = f"{root}/{drafts}/{uuid.uuid4().hex}" if drafts else final
-            with store.open_output_stream(first, compression=None) as file:
-                file.write(body.as_buffer())
+            with content, store.open_output_stream(first, compression=None) as file:
+                shutil.copyfileobj(content, file)
             if drafts:
                 store.create_dir(posixpath.dirname(final))
                 store.move(first, final)
         yield pa.record_batch({"written": [batch.num_rows]})
 
 
-def put_objects(objects: DataFrame, target: str) -> int:
-    """Write each `body` as the file `<target>/<object_key>`, and return how many were written.
+def put_objects(objects: DataFrame, target: str, source_dir: str | None = None) -> int:
+    """Write the file `<target>/<object_key>` for each row, and return how many were written.
 
-    Keys must be distinct. A file appears whole or not at all, so a retried task does no harm. A
-    failed write or an unsafe key fails the job.
+    It holds the row's `body` or, with a `source_dir`, a copy of the file with that key there. Keys
+    must be distinct. A file appears whole or not at all, so a retried task does no harm. A failed
+    write or an unsafe key fails the job.
     """
     spark = objects.sparkSession
     location = Folder(spark, target).location()
+    source = Folder(spark, source_dir).location() if source_dir else None
     store, root = _connect(location)
     drafts = None if location[0] in _SCHEMES_WITH_ATOMIC_PUT else f"_drafts-{uuid.uuid4().hex}"
     key = F.col("object_key")
     checked = F.when(is_safe_key(key), key).otherwise(F.raise_error(F.lit("unsafe object key")))
-    spread = objects.select(checked.alias("object_key"), "body").repartition(task_count(spark), key)
+    spread = objects.withColumn("object_key", checked).repartition(task_count(spark), key)
     if drafts:
         store.create_dir(f"{root}/{drafts}")
     try:
-        written = spread.mapInArrow(partial(_put, location, drafts), "written bigint")
+        written = spread.mapInArrow(partial(_put, location, source, drafts), "written bigint")
         return written.agg(F.sum("written")).first()[0] or 0
     finally:
         if drafts:
             store.delete_dir(f"{root}/{drafts}")
 
 
-def _open_folders(
-    location: Location, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _open_folders(location: Location, recursive: bool, batches: Batches) -> Batches:
     """Pass files through and replace each folder, an entry without a size, with its content."""
     store, root = _connect(location)
     for batch in batches:

@@ -95,12 +95,3 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan with fewer splits than there are cores, ahead of heavy work per row.
-
-    A table of any real size has splits enough and is left as it is.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned

@@ -60,9 +60,9 @@ class LiveTable(ABC):
     def __init__(self, path: str):
         self._checkpoint = f"{path}/checkpoint"
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
+        return stream
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:

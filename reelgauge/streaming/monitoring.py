@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import floor_to, is_finite
 from reelgauge.functions.times import to_micros
-from reelgauge.operators.series import finite_samples
+from reelgauge.operators.series import finite_samples, latest_samples
 from reelgauge.plans.monitoring.cpu import idle_samples, utilisation
 from reelgauge.plans.monitoring.dashboard import MEMORY_LABELS, RATE_WINDOW
 from reelgauge.sources.keyed import KeyedTable
@@ -62,12 +62,10 @@ class LatestMemory(LiveTable):
         schema = f"{SCHEMAS['pod_memory_samples']}, is_stale boolean"
         self._series = KeyedTable(spark, f"{path}/series", schema, MEMORY_LABELS, ["ts"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        measured = is_finite(F.col("value"))
-        return stream.withColumns({"value": F.when(measured, F.col("value")), "is_stale": ~measured})
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._series.upsert(batch)
+        measured = is_finite(F.col("value"))
+        marks = {"value": F.when(measured, F.col("value")), "is_stale": ~measured}
+        self._series.upsert(latest_samples(batch, MEMORY_LABELS).withColumns(marks))
 
     def read(self) -> DataFrame:
         return self._series.read()

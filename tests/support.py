@@ -1,7 +1,9 @@
 """Building small tables, running SQL on DuckDB and comparing results."""
 
 import os
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,12 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that stands beside a query, if there is any."""
+    statements = import_module(query.__module__.replace(".queries", ".duckdb_sql"))
+    return getattr(statements, query.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
