@@ -68,3 +68,8 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["shared_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

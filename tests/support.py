@@ -37,11 +37,15 @@ def arrow_table(name: str, rows: list) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
-def write_tables(folder: Path, **tables: list) -> str:
-    """A data folder with the given rows; all other tables are empty."""
+def write_tables(folder: Path, **tables: list | None) -> str:
+    """A data folder with the given rows. Other tables are empty; None gives a folder for files."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        path, rows = folder / f"{name}.parquet", tables.get(name, [])
+        if rows is None:
+            path.mkdir()
+        else:
+            pq.write_table(arrow_table(name, rows), path)
     return str(folder)
 
 
@@ -89,3 +93,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             pairs = zip(got.to_pylist(), wanted.to_pylist())
             raise AssertionError(f"{name} differs: {[(a, b) for a, b in pairs if a != b][:5]}")
+
+
+def linked_groups(links: list) -> list[list]:
+    """Brute force: merge all collections that share a member."""
+    groups = []
+    for link in filter(None, map(set, links)):
+        touching = [group for group in groups if group & link]
+        groups = [group for group in groups if not group & link] + [link.union(*touching)]
+    return sorted(map(sorted, groups))
