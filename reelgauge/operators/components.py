@@ -49,10 +49,10 @@ def _propose_leaders(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _contract(proposals: DataFrame, choices: DataFrame) -> DataFrame:
-    """The edges between chosen leaders. Only a node with differing proposals can give one."""
-    disputed = choices.where("disputed").select("node", F.col("component").alias("a"))
+    """The edges from nodes to their proposed leaders, with both ends moved to their components."""
+    of_nodes = choices.select("node", F.col("component").alias("a"))
     of_leaders = choices.select(F.col("node").alias("leader"), F.col("component").alias("b"))
-    links = proposals.join(disputed, "node").select("a", "leader").distinct()
+    links = proposals.join(of_nodes, "node").select("a", "leader").distinct()
     return links.join(of_leaders, "leader").where(F.col("a") != F.col("b"))
 
 

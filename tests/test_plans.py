@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelgauge.functions.times import from_micros
 from reelgauge.plans.traffic.load_tests import progress
 from reelgauge.registry import all_queries
 from reelgauge.sources.tables import read_table
@@ -78,6 +79,6 @@ def test_a_huge_load_test_is_split_between_tasks(spark, odd_dir, like_a_cluster,
     requests = spark.range(50_000).select(
         F.col("id").alias("request_id"),
         F.least("id", F.lit(5)).alias("run_id"),
-        F.expr("TIMESTAMP_NTZ '2026-03-08 00:00:00'").alias("ts"),
+        from_micros(F.col("id")).alias("ts"),
     )
     assert "skew=true" in plan_of(progress(read_table(spark, odd_dir, "load_runs"), requests))
