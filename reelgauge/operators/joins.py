@@ -8,43 +8,60 @@ from pyspark.sql import functions as F
 from reelgauge.functions.numbers import cells_covering, floor_to
 from reelgauge.sources.scratch import materialise
 
-# The most keys that get special treatment, which bounds what is broadcast about them.
+# The most keys that get special treatment, which bounds what is broadcast about them. Any other
+# key holds less than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
+LANE_ROWS = 20_000
 _MAX_LANES = 4_096
 
 
 def split_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], lane_rows: int = 50_000
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame | None = None,
+    lane_rows: int = LANE_ROWS,
+    hot_keys: int = HOT_KEYS,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a column `lane` to both sides, to be used beside `keys` in a join or a window.
 
-    The distinct `rows` of a key that has more than `lane_rows` of them are dealt over several
-    lanes by their hash, and that key's `partners` are copied to each lane. Other keys keep one.
+    The `rows` of a key that has more than `lane_rows` of them are dealt over several lanes, and
+    that key's `partners` are copied to each lane. Other keys keep one lane. If the rows of each key
+    have been counted already, pass the keys and their `count` as `sizes`.
     """
-    needed = F.least(F.ceil(F.count("*") / lane_rows), F.lit(_MAX_LANES)).alias("lanes")
-    crowded = rows.groupBy(*keys).agg(needed).where(F.col("lanes") > 1)
-    hot = F.broadcast(crowded.orderBy(F.desc("lanes"), *keys).limit(HOT_KEYS))
+    if sizes is None:
+        sizes = rows.groupBy(*keys).count()
+    needed = F.least(F.ceil(F.col("count") / lane_rows), F.lit(_MAX_LANES)).alias("lanes")
+    crowded = sizes.where(F.col("count") > lane_rows).orderBy(F.desc("count"), *keys)
+    hot = F.broadcast(crowded.limit(hot_keys).select(*keys, needed))
     lanes = F.coalesce("lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
 
-    own_lane = F.pmod(F.xxhash64(*rows.columns), lanes)
+    # The partition spreads identical rows, and unlike a random number it is the same on a retry.
+    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes)
     return in_lanes(rows, own_lane), in_lanes(partners, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
-def join_group_facts(
-    rows: DataFrame, facts: DataFrame, key: str, size: str, hot_keys: int = HOT_KEYS
-) -> DataFrame:
-    """Inner join of rows to one row of facts per group, where column `size` counts a group's rows.
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, **splitting) -> DataFrame:
+    """Inner join of rows, of which one key may hold most, to a lookup table of any size.
+
+    `splitting` takes the optional arguments of `split_hot_keys`.
+    """
+    rows, lookup = split_hot_keys(rows, lookup, [key], **splitting)
+    return rows.join(lookup, [key, "lane"]).drop("lane")
+
+
+def with_group_facts(rows: DataFrame, key: str, *facts: Column, **splitting) -> DataFrame:
+    """Add the aggregates `facts` of its group to each row whose `key` is not null.
 
-    Adaptive execution cannot split a skewed join against an aggregate. So the facts of the
-    `hot_keys` largest groups are broadcast and their rows never move. All other groups go through
-    a shuffle, and each of them holds at most 1 / `hot_keys` of the rows.
+    A window would do this by putting each group into one task. Here the groups are summed up
+    first, and their sizes show which of them the join back has to split.
     """
-    facts = materialise(facts, "group-facts")
-    hot = F.broadcast(facts.orderBy(F.desc(size), key).limit(hot_keys))
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(facts, key))
+    groups = materialise(rows.groupBy(key).agg(F.count("*").alias("count"), *facts), "groups")
+    sizes = groups.select(key, "count")
+    return join_skewed(rows, groups.drop("count"), key, sizes=sizes, **splitting)
 
 
 def join_overlapping(

@@ -5,28 +5,37 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.sketches import approx_distinct, approx_percentiles
 from reelgauge.functions.text import is_blank
+from reelgauge.operators import sketches
 
 
-def _profile(
-    rows: DataFrame, columns: Sequence[str], measure: Callable[[str], Mapping[str, Column]]
+def _one_row_per_column(
+    rows: DataFrame, columns: Sequence[str], figures_of: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
-    """Take the aggregates that `measure` names for every column in one pass."""
+    """Select the named figures of all columns side by side, then turn that row on its side."""
 
     def profile_of(column: str) -> Column:
-        measures = [value.alias(name) for name, value in measure(column).items()]
-        return F.struct(F.lit(column).alias("column_name"), *measures)
+        figures = [value.alias(name) for name, value in figures_of(column).items()]
+        return F.struct(F.lit(column).alias("column_name"), *figures)
 
-    profiles = rows.agg(F.array(*map(profile_of, columns)).alias("profiles"))
+    profiles = rows.select(F.array(*map(profile_of, columns)).alias("profiles"))
     return profiles.select(F.inline_outer("profiles"))
 
 
+def _count_and_sketch(
+    rows: DataFrame, columns: Sequence[str], sketch: Callable[[Column], sketches.Measure]
+) -> DataFrame:
+    """One row with each column's estimate under its own name, and its count as `<name>_count`."""
+    estimates = {name: sketch(F.col(name)) for name in columns}
+    counts = {f"{name}_count": sketches.count(name) for name in columns}
+    return sketches.summarise(rows, [], estimates | counts)
+
+
 def missing_ratio(rows: DataFrame, sentinels: Mapping[str, object] | None = None) -> DataFrame:
     """How many values are missing: null, blank text, or the column's value in `sentinels`."""
     types, sentinels = dict(rows.dtypes), sentinels or {}
 
-    def measure(name: str) -> dict[str, Column]:
+    def figures_of(name: str) -> dict[str, Column]:
         value = F.col(name)
         is_missing = is_blank(value) if types[name] == "string" else value.isNull()
         if name in sentinels:
@@ -37,13 +46,13 @@ def missing_ratio(rows: DataFrame, sentinels: Mapping[str, object] | None = None
             "missing_ratio": F.round(F.try_divide(missing, F.count("*")), 4),
         }
 
-    return _profile(rows, rows.columns, measure)
+    return _one_row_per_column(rows, rows.columns, figures_of)
 
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation and range of the non-null values."""
 
-    def measure(name: str) -> dict[str, Column]:
+    def figures_of(name: str) -> dict[str, Column]:
         value = F.col(name).cast("double")
         return {
             "cnt": F.count(value),
@@ -53,25 +62,26 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    return _profile(rows, columns, measure)
+    return _one_row_per_column(rows, columns, figures_of)
 
 
 def approx_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """The exact count and one estimate `p<percent>` per percent, from mergeable sketches."""
+    """The exact count and one estimate `p<percent>` per percent."""
 
-    def measure(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
-        estimates = approx_percentiles(value, percents)
-        return {"cnt": F.count(value), **{f"p{percent}": estimates[percent] for percent in percents}}
+    def figures_of(name: str) -> dict[str, Column]:
+        estimates = {f"p{percent}": F.col(name)[index] for index, percent in enumerate(percents)}
+        return {"cnt": F.col(f"{name}_count"), **estimates}
 
-    return _profile(rows, columns, measure)
+    summary = _count_and_sketch(rows, columns, lambda value: sketches.percentiles(value, percents))
+    return _one_row_per_column(summary, columns, figures_of)
 
 
 def approx_cardinality(rows: DataFrame) -> DataFrame:
     """For text columns, the exact number of non-blank values and an estimate of distinct ones."""
 
-    def measure(name: str) -> dict[str, Column]:
-        return {"present_rows": F.count(name), "approx_distinct": approx_distinct(F.col(name))}
+    def figures_of(name: str) -> dict[str, Column]:
+        return {"present_rows": F.col(f"{name}_count"), "approx_distinct": F.col(name)}
 
     present = {name: F.when(~is_blank(F.col(name)), F.xxhash64(name)) for name in rows.columns}
-    return _profile(rows.withColumns(present), rows.columns, measure)
+    summary = _count_and_sketch(rows.withColumns(present), rows.columns, sketches.distinct_estimate)
+    return _one_row_per_column(summary, rows.columns, figures_of)

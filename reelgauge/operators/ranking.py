@@ -34,11 +34,11 @@ def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int)
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by `order`, then by its other columns; nulls are least.
 
-    This is an aggregate, not a window, so every task sends on only one row per key.
+    Every task sends on only one row per key; see `top_n_per_group`.
     """
     others = [name for name in rows.columns if name not in {*keys, *order}]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
+    greatest_first = [F.desc(name) for name in (*order, *others)]
+    return top_n_per_group(rows, keys, greatest_first, 1).drop("position")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

@@ -1,21 +1,19 @@
-"""Counters and gauges: labelled series of samples (`labels...`, `ts`, `value`).
+"""Labelled series of samples (`labels...`, `ts`, `value`), cut into blocks of time.
 
-Samples may come in any order and more than once. No operator here puts a whole series into one
-task: series are cut into blocks of time, and what a block needs from its past is brought to it.
-Columns named `at`, `*_at`, `start` and `end` hold microseconds since 1970.
+Samples may come in any order and more than once. No operator puts a whole series into one task:
+the unit of work is one series in one block, which is 120 samples at a scrape every 30 seconds.
+Columns named `at`, `*_at`, `block`, `start` and `end` hold microseconds since 1970.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import cells_covering, floor_to, is_finite, multiples_between
-from reelgauge.functions.times import HOUR, MINUTE, SECOND, from_micros, to_micros
-from reelgauge.operators.joins import split_hot_keys
+from reelgauge.functions.numbers import cells_covering, is_finite
+from reelgauge.functions.times import HOUR, from_micros, to_micros
 
-_BLOCK = HOUR
-_SWEEP_CELL = MINUTE
+BLOCK = HOUR
 
 
 def finite_samples(samples: DataFrame) -> DataFrame:
@@ -23,112 +21,26 @@ def finite_samples(samples: DataFrame) -> DataFrame:
     return samples.where(is_finite(F.col("value")))
 
 
-def _points(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return samples.select(*labels, to_micros(F.col("ts")).alias("at"), "value").distinct()
+def in_blocks(samples: DataFrame, labels: Sequence[str], reach: int = 1) -> DataFrame:
+    """One row per series and `block`, with its distinct samples in order as `points`.
 
-
-def _in_reached_blocks(samples: DataFrame, labels: Sequence[str], reach: int) -> DataFrame:
-    """Each sample once in every block that holds a time less than `reach` after it."""
-    at = F.col("at")
-    blocks = cells_covering(at, at + (reach - 1), _BLOCK)
-    return _points(samples, labels).withColumn("block", F.explode(blocks))
-
-
-def _with_previous(points: DataFrame, labels: Sequence[str]) -> DataFrame:
-    in_block = Window.partitionBy(*labels, "block").orderBy("at")
-    return points.withColumns(
-        {"prev_at": F.lag("at").over(in_block), "prev_value": F.lag("value").over(in_block)}
-    )
-
-
-def _is_reset() -> Column:
-    return F.col("value") < F.col("prev_value")
-
-
-def _rise() -> Column:
-    """A counter that fell was restarted from zero, so all of its new value is growth."""
-    return F.when(_is_reset(), F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
-
-
-def counter_rises(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One row per two consecutive finite samples of a counter, however far apart.
-
-    Columns: the labels, `prev_at`, `at`, `rise` and `is_reset`. Pairs that cross from one block to
-    a later one are made from a summary with one row per block.
+    A point is a struct (`at`, `value`). A block also gets the samples that lie less than `reach`
+    before it. Copies collapse before the shuffle, and labels cross it once per block.
     """
-    points = _points(finite_samples(samples), labels)
-    blocks = points.withColumn("block", floor_to(F.col("at"), _BLOCK)).repartition(*labels, "block")
-    edges = blocks.groupBy(*labels, "block").agg(
-        F.min("at").alias("first_at"),
-        F.min_by("value", "at").alias("first_value"),
-        F.max("at").alias("last_at"),
-        F.max_by("value", "at").alias("last_value"),
-    )
-    in_series = Window.partitionBy(*labels).orderBy("block")
-    crossing = edges.select(
-        *labels,
-        "block",
-        F.col("first_at").alias("at"),
-        F.col("first_value").alias("value"),
-        F.lag("last_at").over(in_series).alias("prev_at"),
-        F.lag("last_value").over(in_series).alias("prev_value"),
-    )
-    pairs = _with_previous(blocks, labels).unionByName(crossing).where(F.col("prev_at").isNotNull())
-    return pairs.select(
-        *labels, "prev_at", "at", _rise().alias("rise"), _is_reset().alias("is_reset")
+    at = F.col("at")
+    return (
+        samples.withColumn("at", to_micros(F.col("ts")))
+        .withColumn("block", F.explode(cells_covering(at, at + (reach - 1), BLOCK)))
+        .groupBy(*labels, "block")
+        .agg(F.sort_array(F.collect_set(F.struct("at", "value"))).alias("points"))
     )
 
 
-def _extrapolated_rate(window: int) -> Column:
-    """The increase stretched from the sampled span toward the window's edges, per second.
-
-    An edge 1.1 or more mean sample distances away means that the series began or ended inside
-    the window, and the span grows by only half a distance there. Nor does it grow back past the
-    moment at which the counter would have been zero.
-    """
-    span, pairs = F.col("last_at") - F.col("first_at"), F.col("samples") - 1
-    increase, first_value = F.col("increase"), F.col("first_value")
-
-    def extension(distance: Column) -> Column:
-        return F.when(10 * distance * pairs >= 11 * span, span / pairs / 2).otherwise(distance)
-
-    to_zero = F.when((increase > 0) & (first_value >= 0), span * first_value / increase)
-    before = F.least(extension(F.col("first_at") - (F.col("t") - window)), to_zero)
-    after = extension(F.col("t") - F.col("last_at"))
-    return increase * ((span + before + after) / span) / (window / SECOND)
-
-
-def counter_rates(
-    samples: DataFrame, labels: Sequence[str], window: int, step: int, extrapolate: bool = False
-) -> DataFrame:
-    """The per-second rate of each counter over (t - window, t], for every multiple t of `step`.
-
-    Columns: the labels, `t`, `samples` and `rate`. A window needs two finite samples. The rate
-    is the increase over the time between the first and the last of them or, with `extrapolate`,
-    an estimate for the whole window as Prometheus dashboards show it.
-    """
-    pairs = _with_previous(_in_reached_blocks(finite_samples(samples), labels, window), labels)
-    pairs = pairs.where(F.col("prev_at").isNotNull()).withColumn("rise", _rise())
-    windows_holding_both = multiples_between(
-        F.greatest("at", "block"), F.least(F.col("prev_at") + window, F.col("block") + _BLOCK), step
-    )
-    # Grouping by block as well keeps the partitioning, so the multiplied rows are never shuffled.
-    windows = (
-        pairs.withColumn("t", F.explode(windows_holding_both))
-        .groupBy(*labels, "block", "t")
-        .agg(
-            (F.count("*") + 1).alias("samples"),
-            F.sum("rise").alias("increase"),
-            F.min("prev_at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.min_by("prev_value", "prev_at").alias("first_value"),
-        )
-    )
-    observed_rate = F.col("increase") / ((F.col("last_at") - F.col("first_at")) / SECOND)
-    rate = _extrapolated_rate(window) if extrapolate else observed_rate
-    return windows.select(
-        *labels, from_micros(F.col("t")).alias("t"), "samples", rate.alias("rate")
-    )
+def neighbours(blocks: DataFrame) -> DataFrame:
+    """Every point of `in_blocks` as `earlier`, with the next one in its block, if any, as `later`."""
+    following = F.slice("points", 2, F.size("points"))
+    pairs = F.inline(F.arrays_zip("points", following)).alias("earlier", "later")
+    return blocks.select("*", pairs).drop("points")
 
 
 def before_newest(samples: DataFrame, distance: int) -> Column:
@@ -137,80 +49,3 @@ def before_newest(samples: DataFrame, distance: int) -> Column:
     As a bound on `ts` it is pushed into the scan, so older row groups are skipped.
     """
     return samples.agg(from_micros(to_micros(F.max("ts")) - distance)).scalar()
-
-
-def latest_samples(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The newest sample of each series, which may be a stale mark."""
-    by_series = samples.groupBy(*labels)
-    return by_series.agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
-
-
-def current_samples(
-    samples: DataFrame, labels: Sequence[str], lookback: int, selected: Column | None = None
-) -> DataFrame:
-    """The latest sample of each `selected` series that is live at the time of the newest sample.
-
-    A series is live if its latest sample is less than `lookback` old and is no stale mark.
-    """
-    recent = samples.where(F.col("ts") > before_newest(samples, lookback))
-    if selected is not None:
-        recent = recent.where(selected)
-    return finite_samples(latest_samples(recent, labels))
-
-
-def gauge_spans(samples: DataFrame, labels: Sequence[str], lookback: int) -> DataFrame:
-    """The times [`start`, `end`) at which each finite sample is its gauge's current `value`.
-
-    A sample stands until the next one, stale marks included, and for `lookback` at most. A span
-    that crosses into another block comes in pieces.
-    """
-    next_at = F.lead("at").over(Window.partitionBy(*labels, "block").orderBy("at"))
-    spans = _in_reached_blocks(samples, labels, lookback).select(
-        *labels,
-        "value",
-        F.greatest("at", "block").alias("start"),
-        F.least(next_at, F.col("at") + lookback, F.col("block") + _BLOCK).alias("end"),
-    )
-    return finite_samples(spans).where(F.col("start") < F.col("end"))
-
-
-def gauge_on_grid(spans: DataFrame, key: str, step: int) -> DataFrame:
-    """The `total` of the `gauge_spans` of each key at every multiple `t` of `step` they cover."""
-    ticks = F.explode(multiples_between(F.col("start"), F.col("end"), step))
-    totals = spans.withColumn("t", ticks).groupBy("t", key).agg(F.sum("value").alias("total"))
-    return totals.withColumn("t", from_micros(F.col("t")))
-
-
-def _steps(spans: DataFrame, key: str) -> DataFrame:
-    """Spans as steps up and down within each sweep cell; decimals, so that they cancel exactly."""
-
-    def step(at: Column, change: Column, series: int) -> Column:
-        return F.struct(at.alias("at"), change.alias("change"), F.lit(series).alias("series"))
-
-    cells = cells_covering(F.col("start"), F.col("end") - 1, _SWEEP_CELL)
-    up = step(F.greatest("start", "cell"), F.col("value"), 1)
-    down = step(F.col("end"), -F.col("value"), -1)
-    return (
-        spans.withColumn("value", F.col("value").cast("decimal(38,9)"))
-        .withColumn("cell", F.explode(cells))
-        .select(key, "cell", F.inline(F.array(up, down)))
-        .where(F.col("at") < F.col("cell") + _SWEEP_CELL)
-    )
-
-
-def gauge_as_of(events: DataFrame, spans: DataFrame, key: str) -> DataFrame:
-    """Add to each distinct event the `total` of its key's `gauge_spans` at its `ts`, if any.
-
-    Events are not joined to spans, which would pair every event of a busy key with each of its
-    series. One running sum per key and minute sweeps over the events and the gauges' steps
-    together, and a minute with very many events is swept in several lanes.
-    """
-    at = to_micros(F.col("ts"))
-    probes = events.withColumns({"at": at, "cell": floor_to(at, _SWEEP_CELL)})
-    probes, steps = split_hot_keys(probes, _steps(spans, key), [key, "cell"])
-    so_far = Window.partitionBy(key, "cell", "lane").orderBy("at")
-    total = F.when(F.sum("series").over(so_far) > 0, F.sum("change").over(so_far))
-    swept = probes.unionByName(steps, allowMissingColumns=True).withColumn("total", total)
-    return swept.where(F.col("series").isNull()).select(
-        *events.columns, F.col("total").cast("double")
-    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.text import words
+from reelgauge.operators import sketches
 from reelgauge.operators.ranking import number_rows, top_n
 from reelgauge.sources.text import read_lines
 
@@ -39,15 +40,14 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """The words that make up at least `share` of the text, from one pass in bounded memory.
 
     No such word is missed, none below half that share is reported, and `approx_cnt` is off by less
-    than a quarter of `share` times `total_words`. These bounds are certain, not just likely: a
-    frequent-items sketch with m counters errs by at most 3.5 / m of the total.
+    than a quarter of `share` times `total_words`. These bounds are certain, not just likely.
     """
-    counters = math.ceil(4 * 3.5 / share)
-    candidates = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(math.ceil(2 / share)), F.lit(counters)
+    candidates = sketches.frequent_items(
+        F.col("word"), n=math.ceil(2 / share), counters=math.ceil(4 * 3.5 / share)
     )
-    sketch = _occurrences(lines).agg(candidates.alias("top"), F.count("*").alias("total_words"))
+    measures = {"candidates": candidates, "total_words": sketches.count("word")}
     return (
-        sketch.select(F.inline("top").alias("word", "approx_cnt"), "total_words")
+        sketches.summarise(_occurrences(lines), [], measures)
+        .select(F.inline("candidates").alias("word", "approx_cnt"), "total_words")
         .where(F.col("approx_cnt") >= 0.75 * share * F.col("total_words"))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import floor_to, is_finite
 from reelgauge.functions.times import HOUR, MINUTE, SECOND, from_micros, to_micros
-from reelgauge.operators.series import before_newest, counter_rates, counter_rises
+from reelgauge.operators.counters import counter_rates, counter_rises
+from reelgauge.operators.series import before_newest
 from reelgauge.plans.monitoring.dashboard import (
     CPU_LABELS,
     MISSED_SCRAPE,
@@ -50,12 +51,15 @@ def series_rates(samples: DataFrame) -> DataFrame:
     return counter_rates(samples, CPU_LABELS, RATE_WINDOW, REFRESH)
 
 
-def utilisation(samples: DataFrame, extrapolate: bool = True) -> DataFrame:
-    """The CPU panel: per node and refresh `t`, 100 minus its cores' mean idle percentage."""
-    rates = counter_rates(idle_samples(samples), _CORE, RATE_WINDOW, REFRESH, extrapolate)
-    return rates.groupBy("instance", "t").agg(
-        F.count("*").alias("cores"), (100 - 100 * F.avg("rate")).alias("cpu_pct")
-    )
+def panel_point() -> list[Column]:
+    """Aggregates over the idle `rate` of cores: their number, and 100 minus their idle percentage."""
+    return [F.count("*").alias("cores"), (100 - 100 * F.avg("rate")).alias("cpu_pct")]
+
+
+def utilisation(samples: DataFrame) -> DataFrame:
+    """The CPU panel: each node's utilisation at every refresh `t`, from extrapolated rates."""
+    rates = counter_rates(idle_samples(samples), _CORE, RATE_WINDOW, REFRESH, extrapolate=True)
+    return rates.groupBy("instance", "t").agg(*panel_point())
 
 
 def recent_utilisation(samples: DataFrame, time_range: int = PANEL_RANGE) -> DataFrame:

@@ -23,7 +23,8 @@ def merge_feed(store: SampleStore, metric: str, samples: DataFrame) -> None:
     """Merge a batch of one metric's samples, stale marks included, and expire old samples."""
     named = samples.withColumn("metric", F.lit(metric))
     all_labels = small_table(samples.sparkSession, [], _SCHEMA)
-    store.merge(all_labels.unionByName(named, allowMissingColumns=True))
+    batch = all_labels.unionByName(named, allowMissingColumns=True)
+    store.merge(batch, scope=F.col("metric") == metric)
 
 
 def inventory(stored: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.times import HOUR, floor_time
+from reelgauge.functions.numbers import floor_to
+from reelgauge.functions.times import HOUR, from_micros
+from reelgauge.operators.gauges import current_samples, gauge_on_grid, gauge_spans
 from reelgauge.operators.ranking import top_n, top_n_per_group
-from reelgauge.operators.series import current_samples, finite_samples, gauge_on_grid, gauge_spans
+from reelgauge.operators.series import finite_samples, in_blocks
 from reelgauge.plans.monitoring.dashboard import (
     APP_NAMESPACE,
     LIMITS_MIB,
@@ -56,13 +58,16 @@ def hourly_figures(samples: DataFrame) -> DataFrame:
     """Range, mean and last value per container and hour, across nodes and restarts."""
     container = ["namespace", "pod", "container"]
     # Repeats go first: a null label and an empty one belong to different series.
-    named = finite_samples(samples).distinct().fillna("", container)
-    return named.groupBy(*container, floor_time(F.col("ts"), HOUR).alias("hour_start")).agg(
-        F.count("*").alias("samples"),
-        F.min("value").alias("min_bytes"),
-        F.avg("value").alias("mean_bytes"),
-        F.max("value").alias("max_bytes"),
-        F.max(F.struct("ts", "value"))["value"].alias("last_bytes"),
+    blocks = in_blocks(finite_samples(samples), MEMORY_LABELS).fillna("", container)
+    hour = from_micros(floor_to(F.col("block"), HOUR)).alias("hour_start")
+    values, count = F.col("points.value"), F.sum(F.size("points"))
+    total = F.sum(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value))
+    return blocks.groupBy(*container, hour).agg(
+        count.alias("samples"),
+        F.min(F.array_min(values)).alias("min_bytes"),
+        (total / count).alias("mean_bytes"),
+        F.max(F.array_max(values)).alias("max_bytes"),
+        F.max(F.element_at("points", -1))["value"].alias("last_bytes"),
     )
 
 

@@ -7,7 +7,7 @@ from reelgauge.functions.means import exact_mean
 from reelgauge.functions.text import pieces
 from reelgauge.operators.cleaning import UNKNOWN, unpack
 from reelgauge.operators.components import connected_components
-from reelgauge.operators.joins import join_group_facts
+from reelgauge.operators.joins import with_group_facts
 from reelgauge.operators.ranking import top_n_per_group
 from reelgauge.plans.movies.reports import best_first
 
@@ -27,11 +27,9 @@ def above_own_credit(rated: DataFrame) -> DataFrame:
     """All movies that score above the mean of the movies with the very same `directors` text."""
     movies = rated.select("movie_id", "title", "year", "directors", "rating_score")
     movies = movies.fillna({"directors": UNKNOWN})
-    credits = movies.groupBy("directors").agg(
-        F.count("*").alias("movies"), exact_mean(F.col("rating_score")).alias("director_avg")
-    )
+    mean = exact_mean(F.col("rating_score")).alias("director_avg")
     return (
-        join_group_facts(movies, credits, "directors", size="movies")
+        with_group_facts(movies, "directors", mean)
         .where(F.col("rating_score") > F.col("director_avg"))
         .select(*movies.columns, "director_avg")
     )
@@ -46,10 +44,6 @@ def collaboration_groups(movies: DataFrame) -> DataFrame:
         .withColumn("a", F.array_min("names"))
         .select("a", F.explode("names").alias("b"))
     )
-    members = connected_components(edges)
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return join_group_facts(members, groups, "component", size="group_size").select(
-        F.col("node").alias("director"), "group_id", "group_size"
-    )
+    members = connected_components(edges).withColumnRenamed("node", "director")
+    facts = F.min("director").alias("group_id"), F.count("*").alias("group_size")
+    return with_group_facts(members, "component", *facts).drop("component")

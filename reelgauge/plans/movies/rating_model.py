@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgauge.operators.cleaning import UNKNOWN, fill_missing, list_items
-from reelgauge.operators.joins import join_group_facts
+from reelgauge.operators.joins import with_group_facts
 from reelgauge.plans.movies.cleaning import given_score, is_kept
 from reelgauge.session import run_together
 from reelgauge.sources.scratch import cached, materialise
@@ -75,10 +75,8 @@ def _with_director_effects(movies: DataFrame, folds: int) -> DataFrame:
         residual = F.when(F.col("fold") != fold, F.col("score") - F.col("regressions")[fold])
         return F.coalesce(F.sum(residual), F.lit(0.0)) / (F.count(residual) + _DIRECTOR_PENALTY)
 
-    directors = movies.groupBy("director").agg(
-        F.count("*").alias("movies"), F.array(*map(effect, range(folds))).alias("effects")
-    )
-    return join_group_facts(movies, directors, "director", size="movies")
+    effects = F.array(*map(effect, range(folds))).alias("effects")
+    return with_group_facts(movies, "director", effects)
 
 
 def _training_facts(movies: DataFrame, folds: int) -> list[Row]:

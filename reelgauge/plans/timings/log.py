@@ -1,12 +1,12 @@
 """The `PERF_RESULT` line with which a job reports a timing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARK = "PERF_RESULT"
 _RESULT = (
-    rf"^ *{_MARK} (?:engine=([a-z]+) )?executor_instances=([0-9]{{1,9}}|\?) "
-    r"elapsed_seconds=([0-9]+(?:\.[0-9]+)?) *\z"
+    rf"^ *{_MARK} (engine=[a-z]+ )?executor_instances=([0-9]{{1,9}}|\?) "
+    r"elapsed_seconds=[0-9]+(\.[0-9]+)? *\z"
 )
 
 
@@ -26,16 +26,13 @@ def parse_results(log_lines: DataFrame) -> DataFrame:
 
     `engine` and `executors` are null where the line does not state them.
     """
-
-    def field(group: int) -> Column:
-        return F.regexp_extract("line", _RESULT, group)
-
     results = log_lines.where(F.col("line").contains(_MARK) & F.col("line").rlike(_RESULT))
-    return results.select(
+    fields = F.col("fields")
+    return results.withColumn("fields", F.str_to_map("line", F.lit(" "), F.lit("="))).select(
         "suite",
         "ts",
         "line_id",
-        F.nullif(field(1), F.lit("")).alias("engine"),
-        field(2).try_cast("int").alias("executors"),
-        field(3).cast("double").alias("seconds"),
+        fields["engine"].alias("engine"),
+        fields["executor_instances"].try_cast("int").alias("executors"),
+        fields["elapsed_seconds"].cast("double").alias("seconds"),
     )

@@ -19,7 +19,7 @@ def result_store(spark: SparkSession, path: str) -> KeyedTable:
     """The latest timing per suite and setting, as one folder of JSON that any tool can read."""
     schema = "suite string, result_key string, seconds double, ts timestamp_ntz, line_id bigint"
     keys, order = ["suite", "result_key"], ["ts", "line_id"]
-    return KeyedTable(spark, path, schema, keys, order, file_format="json", max_parts=1)
+    return KeyedTable(spark, path, schema, keys, order, file_format="json", fan_in=1)
 
 
 def merge_results(store: KeyedTable, log_lines: DataFrame) -> None:

@@ -1,26 +1,36 @@
 """Load tests: the runs in `load_runs` and the requests that carry their `run_id`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import ceil_to
 from reelgauge.functions.times import MINUTE, SECOND, micros_between, seconds_between, to_micros
 from reelgauge.operators.cleaning import UNKNOWN
-from reelgauge.operators.joins import join_overlapping
+from reelgauge.operators.joins import join_overlapping, join_skewed
 from reelgauge.plans.monitoring.cpu import busy_pct, idle_rises
-from reelgauge.plans.traffic.requests import each_once, is_ok, outcome_counts
+from reelgauge.plans.traffic.requests import count_requests, each_once, is_ok, partial_counts
 
 TICK_SECONDS = 5
 
 
-def _of_runs(requests: DataFrame, *columns: str) -> DataFrame:
-    return each_once(requests.where(F.col("run_id").isNotNull()), "run_id", *columns)
+def _of_runs(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("run_id").isNotNull())
+
+
+def _outcomes(requests: DataFrame, *keys: str) -> DataFrame:
+    """Per group of the runs' requests: `ok`, `err`, and when the last request `ended_at`."""
+    outcome, ended_at = is_ok().alias("is_ok"), F.max("ts").alias("ended_at")
+    counts = partial_counts(_of_runs(requests), [*keys, outcome], ended_at)
+    return counts.groupBy(*keys).agg(
+        count_requests(F.col("is_ok")).alias("ok"),
+        count_requests(~F.col("is_ok")).alias("err"),
+        F.max("ended_at").alias("ended_at"),
+    )
 
 
 def summaries(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Each run's successful and failed requests, and the whole seconds until the last one ended."""
-    by_run = _of_runs(requests, "ts", "status").groupBy("run_id")
-    tallies = by_run.agg(*outcome_counts(), F.max("ts").alias("ended_at"))
+    tallies = _outcomes(requests, "run_id")
     elapsed = seconds_between(F.col("started_at"), F.col("ended_at")).cast("bigint")
     return (
         runs.join(tallies, "run_id", "left")
@@ -31,31 +41,30 @@ def summaries(runs: DataFrame, requests: DataFrame) -> DataFrame:
 
 def worker_tallies(requests: DataFrame) -> DataFrame:
     """What each worker of a run counted by itself; a stuck or failing worker stands out here."""
-    by_worker = _of_runs(requests, "worker", "status").groupBy("run_id", "worker")
-    return by_worker.agg(*outcome_counts())
+    return _outcomes(requests, "run_id", "worker").drop("ended_at")
+
+
+def _first_tick_after_request() -> Column:
+    waited = ceil_to(micros_between(F.col("started_at"), F.col("ts")), TICK_SECONDS * SECOND)
+    return F.greatest((waited / SECOND).cast("bigint"), F.lit(TICK_SECONDS))
 
 
 def progress(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that each run had finished by every five-second tick of its planned duration.
 
-    Requests are counted per tick first, so the running total sees one row per tick. The join that
-    gives them their tick is one that adaptive execution splits if a run is very large.
+    Requests are counted per tick first, so the running total sees one row per tick.
     """
-    last_tick = ceil_to(F.col("duration_s").cast("bigint"), TICK_SECONDS)
-    planned = runs.where(F.col("duration_s") > 0).withColumn("last_tick", last_tick)
+    last_tick = ceil_to(F.col("duration_s").cast("bigint"), TICK_SECONDS).alias("last_tick")
+    planned = runs.where(F.col("duration_s") > 0).select("run_id", "started_at", last_tick)
     every_tick = F.sequence(F.lit(TICK_SECONDS), "last_tick", F.lit(TICK_SECONDS))
-    ticks = planned.select("run_id", F.explode(every_tick).alias("tick_s"), F.lit(0).alias("ended"))
-
-    waited = ceil_to(micros_between(F.col("started_at"), F.col("ts")), TICK_SECONDS * SECOND)
-    own_tick = F.greatest((waited / SECOND).cast("bigint"), F.lit(TICK_SECONDS))
-    finished = (
-        _of_runs(requests, "ts")
-        .join(planned, "run_id")
-        .withColumn("tick_s", own_tick)
+    ticks = planned.select("run_id", F.explode(every_tick).alias("tick_s"), F.lit(0).alias("ids"))
+    in_time = (
+        join_skewed(_of_runs(requests).select("request_id", "run_id", "ts"), planned, "run_id")
+        .withColumn("tick_s", _first_tick_after_request())
         .where(F.col("tick_s") <= F.col("last_tick"))
-        .select("run_id", "tick_s", F.lit(1).alias("ended"))
     )
-    per_tick = ticks.union(finished).groupBy("run_id", "tick_s").agg(F.sum("ended").alias("ended"))
+    counts = ticks.unionByName(partial_counts(in_time, ["run_id", "tick_s"]))
+    per_tick = counts.groupBy("run_id", "tick_s").agg(count_requests().alias("ended"))
     so_far = F.sum("ended").over(Window.partitionBy("run_id").orderBy("tick_s"))
     totals = per_tick.withColumn("requests", so_far)
     return totals.select("run_id", F.col("tick_s").cast("int"), "requests")
@@ -63,7 +72,7 @@ def progress(runs: DataFrame, requests: DataFrame) -> DataFrame:
 
 def pod_balance(requests: DataFrame) -> DataFrame:
     """Each pod's number, share and mean latency of a run's successful requests."""
-    served = _of_runs(requests.where(is_ok()), "served_by", "latency_ms")
+    served = each_once(_of_runs(requests).where(is_ok()), "run_id", "served_by", "latency_ms")
     pods = (
         served.fillna({"served_by": UNKNOWN})
         .groupBy("run_id", "served_by")
@@ -82,13 +91,14 @@ def node_load(
     that overlaps the planned run, and is null if there is none.
     """
     placements = memory_samples.select(F.col("pod").alias("served_by"), "instance").distinct()
-    per_pod = _of_runs(requests, "served_by").groupBy("run_id", "served_by").count()
+    counts = partial_counts(_of_runs(requests), ["run_id", "served_by"])
+    per_pod = counts.groupBy("run_id", "served_by").agg(count_requests().alias("requests"))
     start = to_micros(F.col("started_at"))
     end = start + F.col("duration_s").cast("bigint") * SECOND
     served = (
         per_pod.join(placements, "served_by")
         .groupBy("run_id", "instance")
-        .agg(F.sum("count").alias("requests"))
+        .agg(F.sum("requests").alias("requests"))
         .join(runs.select("run_id", start.alias("start"), end.alias("end")), "run_id")
     )
     # The cores of a node are scraped together, so their intervals collapse before the join.

@@ -1,30 +1,38 @@
 """The request log. A record can be delivered more than once; its copies are identical."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.sketches import approx_percentiles
 from reelgauge.functions.times import HOUR, floor_time, seconds_between
-from reelgauge.operators.series import gauge_as_of, gauge_spans
+from reelgauge.operators import sketches
+from reelgauge.operators.distinct import partial_id_counts
+from reelgauge.operators.gauges import gauge_as_of, gauge_spans
 from reelgauge.plans.monitoring.dashboard import APP_NAMESPACE, LOOKBACK, MEMORY_LABELS, MIB
 
 ENDPOINTS = ("/api/compute", "/api/ping", "/api/visits", "/api/info")
 
 
-def each_once(requests: DataFrame, *columns: str) -> DataFrame:
+def each_once(requests: DataFrame, *columns: Column | str) -> DataFrame:
     """`request_id` and the given columns, once per request. Copies collapse before the shuffle."""
     return requests.select("request_id", *columns).distinct()
 
 
-def is_ok() -> Column:
-    """Whether a request succeeded; one that got no answer did not."""
-    return F.col("status").between(200, 299)
+def partial_counts(requests: DataFrame, keys: list[Column | str], *aggregates: Column) -> DataFrame:
+    """Several rows per group of `keys`, over which `count_requests` counts each request once."""
+    return partial_id_counts(requests, "request_id", keys, *aggregates)
 
 
-def outcome_counts() -> list[Column]:
-    """Aggregates: the successful requests, `ok`, and all others, `err`."""
-    ok = F.count_if(is_ok())
-    return [ok.alias("ok"), (F.count("*") - ok).alias("err")]
+def count_requests(condition: Column | None = None) -> Column:
+    """Aggregate over `partial_counts`: all requests, or those whose keys meet a condition."""
+    counted = F.col("ids") if condition is None else F.when(condition, F.col("ids")).otherwise(0)
+    return F.sum(counted)
+
+
+def is_ok() -> Column:
+    """Whether a request succeeded; one that got no answer did not."""
+    return F.col("status").between(200, 299).eqNullSafe(True)
 
 
 def _hour() -> Column:
@@ -33,34 +41,37 @@ def _hour() -> Column:
 
 def delivery_delays(requests: DataFrame) -> DataFrame:
     """Per hour, how many records came twice or late, which says how far live tallies can be off."""
-    copies = requests.groupBy("request_id", "ts", "logged_at").agg(F.count("*").alias("copies"))
     delay = F.col("delay_s")
-    return (
-        copies.withColumn("delay_s", seconds_between(F.col("ts"), F.col("logged_at")))
-        .groupBy(_hour())
-        .agg(
-            F.count("*").alias("requests"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            F.count_if(delay > 5).alias("late_5s"),
-            F.count_if(delay > 3600).alias("late_1h"),
-            F.max(delay).alias("max_delay_s"),
-        )
+    counts = partial_counts(
+        requests.withColumn("delay_s", seconds_between(F.col("ts"), F.col("logged_at"))),
+        [_hour(), (delay > 5).alias("over_5s"), (delay > 3600).alias("over_1h")],
+        F.count("*").alias("records"),
+        F.max(delay).alias("delay_s"),
+    )
+    return counts.groupBy("hour_start").agg(
+        count_requests().alias("requests"),
+        (F.sum("records") - count_requests()).alias("repeats"),
+        count_requests(F.col("over_5s")).alias("late_5s"),
+        count_requests(F.col("over_1h")).alias("late_1h"),
+        F.max(delay).alias("max_delay_s"),
     )
 
 
-def hourly_latency(requests: DataFrame) -> DataFrame:
+def hourly_latency(requests: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimated median and tail latency, and the exact worst, per endpoint and hour."""
-    timed = requests.where(F.col("url_path").isin(*ENDPOINTS) & F.col("latency_ms").isNotNull())
-    estimates = approx_percentiles(F.col("latency_ms"), (50, 95, 99))
-    return (
-        each_once(timed, "url_path", "ts", "latency_ms")
-        .groupBy("url_path", _hour())
-        .agg(
-            F.count("*").alias("requests"),
-            *[estimate.alias(f"p{percent}_ms") for percent, estimate in estimates.items()],
-            F.max("latency_ms").alias("max_ms"),
-        )
-    )
+    latency, keys = F.col("latency_ms"), ["hour_start", "url_path"]
+    timed = requests.where(F.col("url_path").isin(*ENDPOINTS) & latency.isNotNull())
+    measures = {
+        "requests": sketches.count(latency),
+        "estimates": sketches.percentiles(latency, percents),
+        "max_ms": sketches.maximum(latency),
+    }
+    hours = sketches.summarise(each_once(timed, "url_path", _hour(), latency), keys, measures)
+    estimates = [
+        F.col("estimates")[index].cast("int").alias(f"p{percent}_ms")
+        for index, percent in enumerate(percents)
+    ]
+    return hours.select("url_path", "hour_start", "requests", *estimates, "max_ms")
 
 
 def with_pod_memory(requests: DataFrame, memory_samples: DataFrame) -> DataFrame:

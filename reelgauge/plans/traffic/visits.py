@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.sketches import approx_distinct
+from reelgauge.operators import sketches
 from reelgauge.operators.ranking import number_rows
 from reelgauge.plans.traffic.requests import each_once
 
@@ -22,10 +22,11 @@ def numbered_visits(requests: DataFrame) -> DataFrame:
 def visitors(requests: DataFrame) -> DataFrame:
     """Exact visits and estimated distinct clients per day, and for the `period` 'all'."""
     visits = each_once(requests.where(is_visit()), "ts", "client_addr")
-    measures = [
-        F.count("*").alias("visits"),
-        approx_distinct(F.col("client_addr")).alias("approx_visitors"),
-    ]
-    days = visits.groupBy(F.col("ts").cast("date").alias("day")).agg(*measures)
-    named = days.select(F.col("day").cast("string").alias("period"), "visits", "approx_visitors")
-    return named.union(visits.agg(F.lit("all"), *measures))
+    measures = {
+        "visits": sketches.count("*"),
+        "approx_visitors": sketches.distinct_estimate(F.col("client_addr")),
+    }
+    dated = visits.withColumn("period", F.col("ts").cast("date"))
+    days = sketches.summarise(dated, ["period"], measures)
+    overall = sketches.summarise(visits, [], measures).withColumn("period", F.lit("all"))
+    return days.withColumn("period", F.col("period").cast("string")).unionByName(overall)

@@ -6,7 +6,6 @@ characters. Empty fields read as null.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,11 @@ _WRITE_OPTIONS = {
 }
 
 # All repeats are possessive: matching takes linear time and no stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A field and its comma. The group leaves out the quotes if they enclose the whole field.
+_FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")(?:"{_QUOTED_TEXT}")?+[^,]*+)"?,'
 
 
 def read_csv(
@@ -50,12 +52,9 @@ def write_csv(rows: DataFrame, path: str, records_per_file: int = 250_000) -> No
     writer.mode("overwrite").csv(path)
 
 
-@cache
 def _field_value(index: int) -> Column:
-    field = F.get("fields", index)
-    quoted = field.like('"%"')
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(quoted, inside).otherwise(field))
+    text = F.get("fields", index)
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
 def parse_csv_bodies(
@@ -75,7 +74,7 @@ def parse_csv_bodies(
     explode = F.explode_outer if keep_empty else F.explode
     records = files.select(*carried, explode(after_header).alias("record"))
 
-    split = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    split = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_TEXT), 1)
     return records.select(*carried, split.alias("fields")).select(
         *carried,
         *[_field_value(index).alias(name) for index, name in enumerate(columns)],

@@ -11,8 +11,10 @@ from reelgauge.sources.versioned import VersionedTable
 class KeyedTable:
     """Upserts in which the greatest `order` wins, so replayed or reordered batches are harmless.
 
-    A batch is stored as a part of its own and costs only its own size; readers settle between
-    the parts. Once there are `max_parts` of them, the next batch folds them all into one.
+    A batch is stored as a part of its own, and readers settle between the parts. Every `fan_in`
+    parts of the same age are folded into one, so both the number of parts and the number of times
+    that a row is rewritten grow only with the logarithm of the number of batches. A `fan_in` of 1
+    keeps the whole table in a single part.
     """
 
     def __init__(
@@ -23,25 +25,37 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         file_format: str = "parquet",
-        max_parts: int = 16,
+        fan_in: int = 8,
     ):
         self.files = VersionedTable(spark, path, schema, file_format)
         self._keys = keys
         self._order = order
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._order)
 
+    def _part_count(self, batches: int) -> int:
+        """How many parts hold that many batches: the sum of its digits in base `fan_in`."""
+        if self._fan_in == 1 or batches == 0:
+            return min(batches, 1)
+        return batches % self._fan_in + self._part_count(batches // self._fan_in)
+
     def read(self) -> DataFrame:
         """One row per key, as of the last finished upsert."""
         parts = self.files.parts()
         rows = self.files.read(parts)
         return self._settle(rows) if len(parts) > 1 else rows
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and replace older rows; all other keys stay."""
+    def upsert(self, rows: DataFrame, has_repeats: bool = True) -> None:
+        """Insert new keys and replace older rows; all other keys stay.
+
+        A batch that is known to hold each key once is stored without a shuffle.
+        """
         parts = self.files.parts()
-        if len(parts) >= self._max_parts:
-            rows, parts = self.files.read(parts).unionByName(rows), []
-        self.files.commit(parts + self.files.write(self._settle(rows)))
+        kept = parts[: self._part_count(self.files.version() + 1) - 1]
+        if folded := parts[len(kept) :]:
+            rows = self.files.read(folded).unionByName(rows)
+        if folded or has_repeats:
+            rows = self._settle(rows)
+        self.files.commit(kept + self.files.write(rows))

@@ -1,4 +1,4 @@
-"""A stored set of timestamped samples, laid out in blocks of time."""
+"""A stored set of timestamped samples with a retention, laid out in blocks of time."""
 
 from collections import Counter
 from collections.abc import Collection
@@ -10,27 +10,24 @@ from reelgauge.functions.numbers import floor_to
 from reelgauge.functions.times import HOUR, from_micros, to_micros
 from reelgauge.sources.versioned import VersionedTable
 
-BLOCK = 3 * HOUR
+_BLOCK = 3 * HOUR
 
 
-def _block(ts: Column) -> Column:
-    return floor_to(to_micros(ts), BLOCK)
+def _block() -> Column:
+    return floor_to(to_micros(F.col("ts")), _BLOCK)
 
 
 def _block_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
-def block_extents(samples: DataFrame) -> list[tuple[int, int]]:
-    """The first and last time in each block that holds samples: at most eight pairs a day."""
-    extents = samples.groupBy(_block(F.col("ts"))).agg(
-        to_micros(F.min("ts")).alias("first"), to_micros(F.max("ts")).alias("last")
-    )
-    return [(row["first"], row["last"]) for row in extents.collect()]
+def _newest_by_block(samples: DataFrame) -> dict[int, int]:
+    """The newest time in each block that holds samples: at most eight entries per day."""
+    return dict(samples.groupBy(_block()).agg(to_micros(F.max("ts"))).collect())
 
 
 class SampleStore:
-    """Holds every sample once. With a `retention`, samples that much older than the newest go.
+    """Holds every sample once, until it is more than `retention` older than the newest.
 
     A merge reads only the blocks that its batch touches and writes only the samples that are new.
     Whole blocks expire without being read; only the block that the cut-off falls in is rewritten,
@@ -38,12 +35,7 @@ class SampleStore:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        retention: int | None = None,
-        max_parts: int = 16,
+        self, spark: SparkSession, path: str, schema: str, retention: int, max_parts: int = 16
     ):
         self.files = VersionedTable(spark, path, schema)
         self._retention = retention
@@ -52,47 +44,47 @@ class SampleStore:
     def _read_blocks(self, parts: list[str], blocks: Collection[int]) -> DataFrame:
         return self.files.read([part for part in parts if _block_of(part) in blocks])
 
+    def _cutoff(self, parts: list[str], newest_arrival: int) -> int:
+        newest = newest_arrival
+        if parts:
+            last_block = self._read_blocks(parts, {max(map(_block_of, parts))})
+            newest = max(newest, *_newest_by_block(last_block).values())
+        return newest - self._retention
+
     def read(self) -> DataFrame:
         """All stored samples."""
         return self.files.read(self.files.parts())
 
-    def read_around(self, extents: list[tuple[int, int]], margin: int = 0) -> DataFrame:
-        """The samples of all blocks that come within `margin` of one of the time extents."""
-        blocks = {
+    def merge(self, samples: DataFrame, scope: Column | None = None) -> None:
+        """Add a batch, however late or often it comes, and expire what has become too old.
+
+        `scope` is a condition that all of the batch meets, such as its metric. Stored samples that
+        do not meet it need not be compared with the batch.
+        """
+        touched = _newest_by_block(samples)
+        if not touched:
+            return
+        cutoff = self._cutoff(self.files.parts(), max(touched.values()))
+        parts = [part for part in self.files.parts() if _block_of(part) + _BLOCK > cutoff]
+        rewritten = {
             block
-            for first, last in extents
-            for block in range((first - margin) // BLOCK * BLOCK, last + margin + 1, BLOCK)
+            for block, its_parts in Counter(map(_block_of, parts)).items()
+            if block < cutoff or its_parts >= self._max_parts
         }
-        return self._read_blocks(self.files.parts(), blocks)
-
-    def _cutoff(self, parts: list[str], newest_arrival: int) -> int:
-        newest = newest_arrival
-        if parts:
-            last_block = self._read_blocks(parts, {max(map(_block_of, parts))})
-            newest = max(newest, last_block.agg(to_micros(F.max("ts"))).first()[0])
-        return newest - self._retention
 
-    def merge(self, samples: DataFrame) -> list[tuple[int, int]]:
-        """Add a batch, however late or often it comes, and return its `block_extents`."""
-        extents = block_extents(samples)
-        if not extents:
-            return extents
-        parts = self.files.parts()
-        arrived, stored = samples.distinct(), self.read_around(extents)
-        same = [arrived[name].eqNullSafe(stored[name]) for name in stored.columns]
-        fresh = arrived.join(stored, same, "left_anti")
-
-        sizes = Counter(map(_block_of, parts))
-        rewritten = {block for block, size in sizes.items() if size >= self._max_parts}
-        is_kept = F.lit(True)
-        if self._retention is not None:
-            cutoff = self._cutoff(parts, max(last for _, last in extents))
-            parts = [part for part in parts if _block_of(part) + BLOCK > cutoff]
-            rewritten.add(cutoff // BLOCK * BLOCK)
-            is_kept = F.col("ts") >= from_micros(F.lit(cutoff))
-
-        rows = self._read_blocks(parts, rewritten).unionByName(fresh).where(is_kept)
-        in_blocks = rows.withColumn("block", _block(F.col("ts"))).hint("rebalance", "block")
-        untouched = [part for part in parts if _block_of(part) not in rewritten]
-        self.files.commit(untouched + self.files.write(in_blocks, "block"))
-        return extents
+        candidates = self._read_blocks(parts, rewritten).unionByName(samples)
+        staying = self._read_blocks(parts, touched.keys() - rewritten)
+        if scope is not None:
+            staying = staying.where(scope)
+        # One aggregation drops repeats and what is stored already; an anti-join would add a shuffle.
+        missing = (
+            candidates.where(F.col("ts") >= from_micros(F.lit(cutoff)))
+            .withColumn("is_stored", F.lit(False))
+            .unionByName(staying.withColumn("is_stored", F.lit(True)))
+            .groupBy(*staying.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+            .select(*staying.columns, _block().alias("block"))
+        )
+        kept = [part for part in parts if _block_of(part) not in rewritten]
+        self.files.commit(kept + self.files.write(missing.hint("rebalance", "block"), "block"))

@@ -49,6 +49,11 @@ class VersionedTable:
     def _partitions(self, name: str) -> list[str]:
         return [f"{name}/{child}" for child in self._folder.names(name) if "=" in child]
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        versions = self._versions()
+        return int(versions[-1].removeprefix(_VERSION_PREFIX)) if versions else 0
+
     def parts(self) -> list[str]:
         """The parts of the current version."""
         versions = self._versions()
@@ -73,9 +78,7 @@ class VersionedTable:
 
     def commit(self, parts: Sequence[str]) -> None:
         """Make `parts` the table, and remove what this object wrote and no longer needs."""
-        versions = self._versions()
-        number = int(versions[-1].removeprefix(_VERSION_PREFIX)) + 1 if versions else 1
-        version = f"{_VERSION_PREFIX}{number:012d}"
+        version = f"{_VERSION_PREFIX}{self.version() + 1:012d}"
         self._folder.add_text(version, json.dumps(list(parts)))
         self._made_here.add(version)
         for name in self._made_here - self._in_use():

@@ -97,7 +97,8 @@ class LiveAggregate(LiveTable):
         self._groups = KeyedTable(spark, f"{path}/groups", versioned, self.keys, ["batch_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._groups.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._groups.upsert(changed, has_repeats=False)
 
     def read(self) -> DataFrame:
         return self._groups.read().drop("batch_id")

@@ -1,57 +1,61 @@
 """The tables behind the dashboard's panels, fed from the live sample streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import floor_to, is_finite
-from reelgauge.functions.times import to_micros
-from reelgauge.operators.series import finite_samples, latest_samples
-from reelgauge.plans.monitoring.cpu import idle_samples, utilisation
-from reelgauge.plans.monitoring.dashboard import MEMORY_LABELS, RATE_WINDOW
+from reelgauge.functions.numbers import cells_covering, floor_to, is_finite
+from reelgauge.functions.times import MINUTE, to_micros
+from reelgauge.operators.counters import counter_rates
+from reelgauge.operators.gauges import latest_samples
+from reelgauge.operators.series import finite_samples
+from reelgauge.plans.monitoring.cpu import idle_samples, panel_point
+from reelgauge.plans.monitoring.dashboard import MEMORY_LABELS, RATE_WINDOW, REFRESH
 from reelgauge.sources.keyed import KeyedTable
-from reelgauge.sources.samples import SampleStore
-from reelgauge.sources.scratch import cached
 from reelgauge.sources.tables import SCHEMAS
-from reelgauge.streaming.live import LiveTable
+from reelgauge.streaming.live import LiveAggregate, LiveTable
 
+_PERIOD = 30 * MINUTE
+_CORES_PER_BANK = 16
 
-class CpuPanel(LiveTable):
+
+def _bank() -> Column:
+    """The first core number of a core's bank; a core whose name is no number is its own bank."""
+    first_core = floor_to(F.col("cpu").try_cast("int"), _CORES_PER_BANK)
+    return F.coalesce(first_core.cast("string"), "cpu").alias("bank")
+
+
+class CpuPanel(LiveAggregate):
     """Each node's utilisation at every refresh, from observed five-minute idle rates.
 
-    A late sample can fall between any two earlier ones, so the samples themselves are stored, and
-    each batch recomputes the windows of just those nodes and minutes that it has touched.
+    A late sample can fall between any two earlier ones, so the stream's state holds the samples
+    themselves, by node and half hour. A batch recomputes just the half hours that it has changed.
+    A large node is kept in banks of 16 cores, whose rows are combined when the panel is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
-        self._samples = SampleStore(spark, f"{path}/samples", SCHEMAS["node_cpu_samples"])
-        schema = "instance string, t timestamp_ntz, cores bigint, cpu_pct double, batch_id bigint"
-        self._panel = KeyedTable(spark, f"{path}/panel", schema, ["instance", "t"], ["batch_id"])
+    schema = "instance string, t timestamp_ntz, bank string, cores bigint, cpu_pct double"
+    keys = ("instance", "t", "bank")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return finite_samples(idle_samples(stream))
+        at = to_micros(F.col("ts"))
+        periods_with_its_windows = cells_covering(at, at + (RATE_WINDOW - 1), _PERIOD)
+        return (
+            finite_samples(idle_samples(stream))
+            .withColumn("period", F.explode(periods_with_its_windows))
+            .groupBy("period", "instance", _bank())
+            .agg(F.collect_set(F.struct("cpu", "ts", "value")).alias("samples"))
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def in_slots(rows: DataFrame, time: str) -> DataFrame:
-            return rows.withColumn("slot", floor_to(to_micros(F.col(time)), RATE_WINDOW))
-
-        def near_batch(rows: DataFrame, time: str, distances: list[int]) -> DataFrame:
-            touched = in_slots(batch, "ts").select("instance", "slot").distinct()
-            slots = F.array(*[F.col("slot") + distance * RATE_WINDOW for distance in distances])
-            near = touched.withColumn("slot", F.explode(slots))
-            return in_slots(rows, time).join(near, ["instance", "slot"], "left_semi").drop("slot")
-
-        # In slots one window long, a sample changes windows that end in its own slot or the next,
-        # and those hold samples from the slot before to the slot after.
-        with cached(batch):
-            extents = self._samples.merge(batch)
-            context = self._samples.read_around(extents, margin=2 * RATE_WINDOW)
-            points = utilisation(near_batch(context, "ts", [-1, 0, 1]), extrapolate=False)
-            changed = near_batch(points, "t", [0, 1])
-            self._panel.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        samples = batch.select("period", "instance", "bank", F.inline("samples"))
+        rates = counter_rates(samples, ["period", "instance", "bank", "cpu"], RATE_WINDOW, REFRESH)
+        complete = rates.where(floor_to(to_micros(F.col("t")), _PERIOD) == F.col("period"))
+        points = complete.groupBy("period", *self.keys).agg(*panel_point())
+        super().store(points.drop("period"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._panel.read().drop("batch_id")
+        cores, weighted = F.sum("cores"), F.sum(F.col("cores") * F.col("cpu_pct"))
+        nodes = super().read().groupBy("instance", "t")
+        return nodes.agg(cores.alias("cores"), (weighted / cores).alias("cpu_pct"))
 
 
 class LatestMemory(LiveTable):
@@ -65,7 +69,8 @@ class LatestMemory(LiveTable):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         measured = is_finite(F.col("value"))
         marks = {"value": F.when(measured, F.col("value")), "is_stale": ~measured}
-        self._series.upsert(latest_samples(batch, MEMORY_LABELS).withColumns(marks))
+        newest = latest_samples(batch, MEMORY_LABELS).withColumns(marks)
+        self._series.upsert(newest, has_repeats=False)
 
     def read(self) -> DataFrame:
         return self._series.read()

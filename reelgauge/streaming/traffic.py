@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.times import SECOND, floor_time
 from reelgauge.operators.cleaning import UNKNOWN
 from reelgauge.plans.traffic.load_tests import TICK_SECONDS
-from reelgauge.plans.traffic.requests import outcome_counts
+from reelgauge.plans.traffic.requests import is_ok
 from reelgauge.plans.traffic.visits import is_visit
 from reelgauge.streaming.live import LiveAggregate, drop_repeats
 
@@ -36,4 +36,5 @@ class OutcomeTicks(LiveAggregate):
     def prepare(self, stream: DataFrame) -> DataFrame:
         requests = drop_repeats(stream.select("request_id", "ts", "status"), ["request_id"])
         tick = floor_time(F.col("ts"), TICK_SECONDS * SECOND).alias("tick_start")
-        return requests.groupBy(tick).agg(*outcome_counts())
+        outcomes = F.count_if(is_ok()).alias("ok"), F.count_if(~is_ok()).alias("err")
+        return requests.groupBy(tick).agg(*outcomes)
