@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from reelgauge.operators import sketches
 from reelgauge.operators.ranking import number_rows
 from reelgauge.plans.traffic.requests import each_once
+from reelgauge.sources.tables import small_table
+
+ALL_TIME = "all"
 
 
 def is_visit() -> Column:
@@ -22,11 +25,12 @@ def numbered_visits(requests: DataFrame) -> DataFrame:
 def visitors(requests: DataFrame) -> DataFrame:
     """Exact visits and estimated distinct clients per day, and for the `period` 'all'."""
     visits = each_once(requests.where(is_visit()), "ts", "client_addr")
+    periods = F.array(F.col("ts").cast("date").cast("string"), F.lit(ALL_TIME))
+    even_without_visits = small_table(requests.sparkSession, [(ALL_TIME,)], "period string")
+    dated = visits.withColumn("period", F.explode(periods))
+    rows = dated.unionByName(even_without_visits, allowMissingColumns=True)
     measures = {
-        "visits": sketches.count("*"),
+        "visits": sketches.count("request_id"),
         "approx_visitors": sketches.distinct_estimate(F.col("client_addr")),
     }
-    dated = visits.withColumn("period", F.col("ts").cast("date"))
-    days = sketches.summarise(dated, ["period"], measures)
-    overall = sketches.summarise(visits, [], measures).withColumn("period", F.lit("all"))
-    return days.withColumn("period", F.col("period").cast("string")).unionByName(overall)
+    return sketches.summarise(rows, ["period"], measures)

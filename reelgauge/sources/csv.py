@@ -22,12 +22,13 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# All repeats are possessive: matching takes linear time and no stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# No repeat gives back what it has matched, so matching takes linear time and no stack, however
+# long a field is. Runs of plain characters use atomic groups, which Java matches fastest.
+_QUOTED_TEXT = r'(?>[^"]*)(?:""[^"]*)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?>[^,\r\n]*)(?:\r(?!\n)[^,\r\n]*)*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # A field and its comma. The group leaves out the quotes if they enclose the whole field.
-_FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")(?:"{_QUOTED_TEXT}")?+[^,]*+)"?,'
+_FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")(?:"{_QUOTED_TEXT}")?+(?>[^,]*))"?,'
 
 
 def read_csv(

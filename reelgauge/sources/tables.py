@@ -70,7 +70,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """One of the declared tables as a stream of its present and future files."""
-    # A file stream refuses the path of a single file but accepts a pattern that matches it.
+    # A file stream refuses the path of a single file but accepts a pattern that matches it. It
+    # also accepts a pattern that matches nothing, so the batch reader checks that the table exists.
+    read_table(spark, data_dir, name)
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)

@@ -1,6 +1,9 @@
 """The session and the data folders that the tests share."""
 
 import logging
+import re
+import time
+import uuid
 
 import pytest
 
@@ -8,9 +11,21 @@ from reelgauge.session import build_session
 from tests.odd_rows import odd_tables
 from tests.support import shared_tables, write_tables
 
+_BULKY_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+]
+
+
+@pytest.fixture(scope="session")
+def event_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(event_dir):
     # A zone with daylight saving shows up any result that depends on the session's time zone.
     settings = {
         "spark.master": "local[*]",
@@ -18,6 +33,12 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_dir),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
     }
     with build_session("reelgauge tests", settings) as session:
         session.sparkContext.setLogLevel("OFF")
@@ -49,6 +70,31 @@ def like_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def largest_task(spark, event_dir):
+    """Run an action, and give the most shuffled records that one of its tasks received."""
+
+    def read_up_to_now(events) -> str:
+        # Events are logged in order but with a delay, so a marked job shows how far the log is.
+        mark, text, deadline = uuid.uuid4().hex, "", time.monotonic() + 60
+        spark.sparkContext.setJobDescription(mark)
+        spark.range(1, numPartitions=1).collect()
+        spark.sparkContext.setJobDescription(None)
+        while mark not in (text := text + events.read().decode("latin-1")):
+            assert time.monotonic() < deadline, "the event log has stalled"
+            time.sleep(0.02)
+        return text
+
+    def measure(action) -> int:
+        with next(event_dir.glob("local-*")).open("rb") as events:
+            events.seek(0, 2)
+            read_up_to_now(events)
+            action()
+            return max(map(int, re.findall(r'"Total Records Read":(\d+)', read_up_to_now(events))))
+
+    return measure
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, logger="reelgauge")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.functions.sketches import approx_distinct
+from reelgauge.operators import sketches
 from reelgauge.plans.corpus.counts import heavy_hitters
 from reelgauge.plans.corpus.queries import word_heavy_hitters_approx
 from reelgauge.plans.movies.duckdb_sql import MOVIE_CLEAN_TABLE
@@ -78,10 +78,20 @@ def test_distinct_visitors(spark, data_dir):
 def test_large_distinct_estimates_ignore_repeats_and_order(spark):
     values = spark.range(300_000)
     layouts = [values, values.union(values).repartition(5), values.coalesce(1)]
-    (estimate,) = {rows.agg(approx_distinct(F.col("id"))).first()[0] for rows in layouts}
+    measures = {"distinct": sketches.distinct_estimate(F.col("id"))}
+    (estimate,) = {sketches.summarise(rows, [], measures).first()[0] for rows in layouts}
     assert estimate == pytest.approx(300_000, rel=0.03)
 
 
+def test_percentiles_of_far_more_values_than_the_sketch_holds(spark):
+    values = spark.range(300_000, numPartitions=20).select((F.hash("id") % 10**6).alias("v"))
+    percents = (1, 25, 50, 99)
+    found = sketches.summarise(values, [], {"p": sketches.percentiles(F.col("v"), percents)})
+    everything = values.toArrow()["v"].to_pylist()
+    for estimate, percent in zip(found.first()["p"], percents):
+        assert_near_rank(estimate, everything, percent)
+
+
 def test_heavy_hitters(spark, data_dir):
     lines = pd.read_parquet(f"{data_dir}/corpus_lines.parquet").line
     assert_heavy_hitters(word_heavy_hitters_approx(spark, data_dir), lines)

@@ -1,5 +1,6 @@
 """Table operators against brute force, with the data kept in many partitions."""
 
+from collections import Counter
 from itertools import pairwise
 from random import Random
 from statistics import median
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from reelgauge.operators.batches import split_by_time
 from reelgauge.operators.cleaning import unpack
 from reelgauge.operators.components import connected_components
-from reelgauge.operators.joins import join_group_facts, join_overlapping, split_hot_keys
+from reelgauge.operators.distinct import partial_id_counts
+from reelgauge.operators.joins import join_overlapping, split_hot_keys, with_group_facts
 from reelgauge.operators.medians import spread_per_group
 from reelgauge.operators.ranking import number_rows
 from reelgauge.sources.tables import small_table
@@ -41,7 +43,7 @@ def test_medians_of_groups_that_span_partitions(spark):
 def test_groups_beyond_the_broadcast_are_joined_too(spark, hot_keys):
     keys = [0] * 50 + [key for key in range(1, 20) for _ in range(2)]
     rows = small_table(spark, [(key,) for key in keys], "k int")
-    joined = join_group_facts(rows, rows.groupBy("k").count(), "k", "count", hot_keys)
+    joined = with_group_facts(rows, "k", F.count("*").alias("size"), lane_rows=1, hot_keys=hot_keys)
     assert rows_of(joined) == [(key, keys.count(key)) for key in keys]
 
 
@@ -53,6 +55,15 @@ def test_lanes_bound_a_hot_key_and_keep_the_join_whole(spark):
     assert rows_of(left.join(right, ["k", "lane"]).drop("lane")) == rows_of(rows.join(partners, "k"))
 
 
+def test_ids_count_once_per_group_whatever_their_sign_and_size(spark):
+    rng = Random(4)
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1, *rng.choices(range(-200, 200), k=600)]
+    rows = [(rng.choice(["a", None]), number) for number in ids * 2]
+    counts = partial_id_counts(small_table(spark, rows, "k string, id bigint"), "id", ["k"])
+    expected = Counter(key for key, _ in set(rows))
+    assert dict(counts.groupBy("k").sum("ids").collect()) == expected
+
+
 def test_overlapping_ranges_meet_exactly_once(spark):
     rng = Random(2)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import from_micros
+from reelgauge.operators.joins import LANE_ROWS
 from reelgauge.plans.traffic.load_tests import progress
 from reelgauge.registry import all_queries
 from reelgauge.sources.tables import read_table
@@ -58,8 +59,8 @@ def test_rows_and_columns_are_cut_early(spark, odd_dir, like_a_cluster, plan_of,
         ("decade_trend", 1),
         ("movie_missing_ratio", 1),
         ("movie_delivery_quality", 1),
-        ("cpu_series_rate", 2),
-        ("cpu_counter_increase", 3),
+        ("cpu_series_rate", 1),
+        ("cpu_counter_increase", 2),
         ("distinct_visitors_approx", 3),
     ],
 )
@@ -68,17 +69,12 @@ def test_one_scan_and_few_shuffles(spark, odd_dir, like_a_cluster, plan_of, name
     assert (plan.count("FileScan"), plan.count("- Exchange ")) == (1, shuffles)
 
 
-def test_a_huge_load_test_is_split_between_tasks(spark, odd_dir, like_a_cluster, configure, plan_of):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    requests = spark.range(50_000).select(
+def test_a_huge_load_test_is_split_between_tasks(spark, odd_dir, like_a_cluster, largest_task):
+    size = 10 * LANE_ROWS
+    requests = spark.range(size).select(
         F.col("id").alias("request_id"),
         F.least("id", F.lit(5)).alias("run_id"),
         from_micros(F.col("id")).alias("ts"),
     )
-    assert "skew=true" in plan_of(progress(read_table(spark, odd_dir, "load_runs"), requests))
+    runs = read_table(spark, odd_dir, "load_runs")
+    assert 0 < largest_task(progress(runs, requests).collect) < size / 2

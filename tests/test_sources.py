@@ -95,7 +95,7 @@ def batch(spark, *rows):
     return small_table(spark, timed, "k string, ts timestamp_ntz, v int")
 
 
-@pytest.mark.parametrize("options", [{}, {"max_parts": 2}, {"file_format": "json", "max_parts": 1}])
+@pytest.mark.parametrize("options", [{}, {"fan_in": 2}, {"file_format": "json", "fan_in": 1}])
 def test_the_newest_row_wins_in_any_order(spark, tmp_path, options):
     newer = batch(spark, ("a", 2.000001, None), (None, 2, 5))
     older = batch(spark, ("a", 2, 1), (None, 1, 1), ("", 1, 1))
@@ -107,7 +107,7 @@ def test_the_newest_row_wins_in_any_order(spark, tmp_path, options):
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
-    table = keyed(spark, tmp_path, file_format="json", max_parts=1)
+    table = keyed(spark, tmp_path, file_format="json", fan_in=1)
     table.upsert(batch(spark, ("a", 1, 1)))
     failing = batch(spark, ("a", 2, 2)).repartition(2).withColumn("v", F.col("k").cast("int"))
     with pytest.raises(PySparkException):
@@ -118,10 +118,10 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
-    earlier = keyed(spark, tmp_path, max_parts=1)
+    earlier = keyed(spark, tmp_path, fan_in=1)
     earlier.upsert(batch(spark, ("a", 0, 0)))
     inherited = tmp_path / earlier.files.parts()[0]
-    table = keyed(spark, tmp_path, max_parts=1)
+    table = keyed(spark, tmp_path, fan_in=1)
     for second in range(1, 5):
         table.upsert(batch(spark, ("a", second, second)))
     assert inherited.exists() and len(list(tmp_path.glob("data-*"))) == 3

@@ -6,7 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from reelgauge.sources.tables import stream_table
 from reelgauge.sources.text import stream_lines
@@ -117,3 +117,8 @@ def test_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     queries.genre_stats_stream(spark, empty_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.visit_counter_stream(spark, str(tmp_path))
