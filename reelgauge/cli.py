@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgauge.functions.times import SECOND
 from reelgauge.plans.corpus.counts import report_top_words
 from reelgauge.plans.digits import jobs, models, trainers
 from reelgauge.plans.movies import benchmark
@@ -68,15 +69,27 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_files(spark, args.source_dir, args.target)
 
 
-def _train_digits(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train a digit classifier across workers, test it and store it."""
-    images = read_table(spark, args.data_dir, "digit_images")
+def _training_task(
+    spark: SparkSession, args: Namespace
+) -> tuple[jobs.Dataset, trainers.Settings, jobs.Trainer]:
     chosen = {field.name: getattr(args, field.name) for field in fields(trainers.Settings)}
-    run = jobs.train(images, trainers.Settings(**chosen), _TRAINERS[args.average_every])
-    if run.model is None:
+    settings = trainers.Settings(**chosen)
+    data = jobs.prepare(read_table(spark, args.data_dir, "digit_images"))
+    if not data.train_rows:
         raise SystemExit("there are no usable training images")
+    return data, settings, _TRAINERS[args.average_every]
+
+
+def _train_digits(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a digit classifier across workers, test it and store it."""
+    run = jobs.train(*_training_task(spark, args))
     models.save_model(spark, run.model, f"{args.output_dir}/digit_model")
-    return jobs.evaluate(images, run)[0]
+    return jobs.evaluate(run)[0]
+
+
+def _compare_workers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a digit classifier on one worker and on several, and report the speed-up."""
+    return jobs.compare_workers(*_training_task(spark, args), worker_counts=(1, args.workers))
 
 
 def _score_digits(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,16 +99,31 @@ def _score_digits(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(scored, f"{args.output_dir}/digit_predictions")
 
 
+def _parameters(query: Callable) -> Collection[str]:
+    return inspect.signature(query).parameters
+
+
+def _seconds_as_micros(text: str) -> int:
+    return round(float(text) * SECOND)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the named queries on the tables of a data folder."""
     query = all_queries()[args.name]
-    writes = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, **({"output_dir": args.output_dir} if writes else {}))
+    options = {name: value for name, value in vars(args).items() if name in _parameters(query)}
+    result = query(spark, **options)
     if args.output_dir:
         return write_table(result, f"{args.output_dir}/results/{args.name}")
     return result
 
 
+def _add_training_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--average-every", choices=_TRAINERS, default="step")
+    for field in fields(trainers.Settings):
+        flag = f"--{field.name.replace('_', '-')}"
+        parser.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser, whose result holds the chosen command as `run(spark, args)`."""
     parser = argparse.ArgumentParser(prog="reelgauge", description=__doc__)
@@ -123,11 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     following.add_argument("--every", help="such as '30 seconds'; without it, stop when caught up")
     command(_publish, "source_dir", "target")
 
-    training = command(_train_digits, "data_dir", "output_dir")
-    training.add_argument("--average-every", choices=_TRAINERS, default="step")
-    for field in fields(trainers.Settings):
-        flag = f"--{field.name.replace('_', '-')}"
-        training.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
+    _add_training_options(command(_train_digits, "data_dir", "output_dir"))
+    _add_training_options(command(_compare_workers, "data_dir"))
     command(_score_digits, "data_dir", "output_dir")
 
     names = command(_query).add_subparsers(dest="name", required=True, metavar="name")
@@ -135,6 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
         named = names.add_parser(name, help=query.__doc__, description=query.__doc__)
         named.add_argument("data_dir")
         named.add_argument("--output-dir", help="where to keep the result and what the job writes")
+        if "max_delay" in _parameters(query):
+            bound = "ignore records that are later than this, so that the state stops growing"
+            named.add_argument("--max-delay", type=_seconds_as_micros, metavar="SECONDS", help=bound)
     return parser
 
 

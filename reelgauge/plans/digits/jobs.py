@@ -1,7 +1,8 @@
 """Training and evaluation from the table of images, with progress in the log."""
 
 import logging
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from time import perf_counter
 from typing import NamedTuple
@@ -9,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.plans.digits.images import TEST, TRAIN, in_split, usable
-from reelgauge.plans.digits.models import Model, score_images
-from reelgauge.plans.digits.trainers import Epoch, Settings, pack_images
+from reelgauge.plans.digits.images import TEST, TRAIN, in_split
+from reelgauge.plans.digits.models import Model, score_packed
+from reelgauge.plans.digits.packing import is_usable, pack_images
+from reelgauge.plans.digits.trainers import Epoch, Settings
 from reelgauge.sources.scratch import materialise
+from reelgauge.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +27,19 @@ _RESULT_LINE = (
 )
 
 
+class Dataset(NamedTuple):
+    """All images, packed and stored, and the number of usable ones in each split."""
+
+    packed: DataFrame
+    train_rows: int
+    test_rows: int
+
+
 class Run(NamedTuple):
     """A finished training run. Without training images it has no epochs and no model."""
 
+    data: Dataset
     settings: Settings
-    images: int
     seconds: float
     epochs: list[Epoch]
 
@@ -36,40 +47,63 @@ class Run(NamedTuple):
     def model(self) -> Model | None:
         return self.epochs[-1].model if self.epochs else None
 
+    @property
+    def throughput(self) -> float:
+        """Training images per second, over all workers."""
+        return self.data.train_rows * len(self.epochs) / self.seconds
 
-def _log_left_out(images: DataFrame, split: str, used: int) -> None:
-    left_out = images.where(in_split(split)).count() - used
-    log.info("%s images: %d usable, %d left out", split, used, left_out)
 
+def prepare(images: DataFrame) -> Dataset:
+    """Validate and pack the table of images in one pass, and log how many are of no use."""
+    packed = materialise(pack_images(images), "packed-images")
+    splits = (TRAIN, TEST)
+    tallies = [F.array(F.count_if(is_usable(name)), F.count_if(in_split(name))) for name in splits]
+    counts = packed.agg(*tallies).first()
+    for name, (usable, total) in zip(splits, counts):
+        log.info("%s images: %d usable, %d left out", name, usable, total - usable)
+    return Dataset(packed, *(usable for usable, _ in counts))
 
-def train(images: DataFrame, settings: Settings, trainer: Trainer, min_shard: int = 1) -> Run:
-    """Train on all usable training images.
 
-    Fewer workers than `settings` names are used if each would get under `min_shard` images.
-    """
-    packed = pack_images(usable(images, TRAIN))
-    size = packed.count()
-    _log_left_out(images, TRAIN, size)
-    settings = replace(settings, workers=max(1, min(settings.workers, size // min_shard)))
+def train(data: Dataset, settings: Settings, trainer: Trainer) -> Run:
+    """Train on all usable training images."""
     started, epochs = perf_counter(), []
-    if size:
-        for epoch in trainer(packed, settings):
+    if data.train_rows:
+        for epoch in trainer(data.packed.where(is_usable(TRAIN)).drop("data_split"), settings):
             epochs.append(epoch)
             log.info("epoch %d mean loss=%.4f", len(epochs), epoch.loss)
-    return Run(settings, size, perf_counter() - started, epochs)
+    return Run(data, settings, perf_counter() - started, epochs)
 
 
-def evaluate(images: DataFrame, run: Run) -> tuple[DataFrame, float | None]:
+def evaluate(run: Run) -> tuple[DataFrame, float | None]:
     """The `predicted` digit of every usable test image, and the percentage that is right."""
-    scored = score_images(usable(images, TEST), run.model).select("image_id", "label", "predicted")
+    scored = score_packed(run.data.packed.where(is_usable(TEST)), run.model).drop("probabilities")
     if run.model is None:
         return scored.limit(0), None
     predictions = materialise(scored, "test-predictions")
-    correct = F.count_if(F.col("predicted") == F.col("label"))
-    tested, accuracy = predictions.agg(F.count("*"), F.try_divide(100 * correct, F.count("*"))).first()
-    _log_left_out(images, TEST, tested)
-    epochs = len(run.epochs)
-    throughput = run.images * epochs / run.seconds
-    shown = float("nan") if accuracy is None else accuracy
-    log.info(_RESULT_LINE, run.settings.workers, epochs, run.seconds, throughput, shown)
+    correct = predictions.where(F.col("predicted") == F.col("label")).count()
+    accuracy = 100 * correct / run.data.test_rows if run.data.test_rows else None
+    shown = math.nan if accuracy is None else accuracy
+    log.info(_RESULT_LINE, run.settings.workers, len(run.epochs), run.seconds, run.throughput, shown)
     return predictions, accuracy
+
+
+def compare_workers(
+    data: Dataset, settings: Settings, trainer: Trainer, worker_counts: Sequence[int] = (1, 2)
+) -> DataFrame:
+    """Train and test the same model with each number of workers, and compare with the first.
+
+    An untimed epoch first starts the Python workers and warms the compiler.
+    """
+    train(data, replace(settings, workers=max(worker_counts), epochs=1), trainer)
+    runs = [train(data, replace(settings, workers=workers), trainer) for workers in worker_counts]
+    baseline_s = runs[0].seconds
+    rows = [
+        (workers, run.seconds, run.throughput, baseline_s / run.seconds, evaluate(run)[1])
+        for workers, run in zip(worker_counts, runs)
+        if run.model is not None
+    ]
+    schema = (
+        "world_size int, train_time_s double, throughput_samples_s double, speedup double, "
+        "test_acc double"
+    )
+    return small_table(data.packed.sparkSession, rows, schema)

@@ -1,6 +1,5 @@
 """Trained classifiers: storing them, loading them and scoring images with them."""
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +10,10 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.arrays import argmax
 from reelgauge.operators.vectors import Batches
-from reelgauge.plans.digits.images import CLASSES, PIXELS, is_readable
+from reelgauge.plans.digits.images import CLASSES
 from reelgauge.plans.digits.networks import NETWORKS, log_softmax
-
-# The most images that go through a network at once, which bounds a task's memory.
-IMAGES_AT_ONCE = 128
+from reelgauge.plans.digits.packing import in_slices, pack_images, pixel_rows
+from reelgauge.sources.tables import write_table
 
 
 class Model(NamedTuple):
@@ -28,7 +26,7 @@ class Model(NamedTuple):
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Store a model as a Parquet table of one row, replacing an earlier one."""
     row = pa.table({"network": [model.network], "weights": [model.weights]})
-    spark.createDataFrame(row).write.parquet(path, mode="overwrite")
+    write_table(spark.createDataFrame(row), path)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
@@ -37,35 +35,32 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return Model(row["network"][0].as_py(), row["weights"][0].values.to_numpy())
 
 
-def in_slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `size`."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield batch.slice(start, size)
-
-
 def _score(model: Model, batches: Batches) -> Batches:
-    for batch in in_slices(batches, IMAGES_AT_ONCE):
-        pixels = batch["pixels"].flatten().to_numpy().reshape(-1, PIXELS)
-        scores = NETWORKS[model.network].scores(model.weights, pixels).astype(np.float64)
+    network = NETWORKS[model.network]
+    for batch in batches:
+        scores = [network.scores(model.weights, pixel_rows(few)) for few in in_slices([batch])]
+        values = np.exp(log_softmax(np.concatenate(scores, dtype=np.float64))).ravel()
         unreadable = batch["pixels"].is_null()
         offsets = np.append(0, np.cumsum(~unreadable.to_numpy(zero_copy_only=False))) * CLASSES
-        values = np.exp(log_softmax(scores)).ravel()
         probabilities = pa.ListArray.from_arrays(offsets, values, mask=unreadable)
         yield batch.drop_columns("pixels").append_column("probabilities", probabilities)
 
 
-def score_images(images: DataFrame, model: Model | None) -> DataFrame:
-    """Every image's id and label, with the class `probabilities` and the `predicted` digit.
+def score_packed(packed: DataFrame, model: Model | None) -> DataFrame:
+    """Every packed image's id and label, with the `predicted` digit and class `probabilities`.
 
     Both are null for an unreadable image, and for all images if there is no model.
     """
+    images = packed.select("image_id", "label", "pixels")
     if model is None:
-        nothing = F.lit(None).cast("array<double>").alias("probabilities")
-        scored = images.select("image_id", "label", nothing)
+        scored = images.withColumn("probabilities", F.lit(None).cast("array<double>"))
     else:
-        pixels = F.when(is_readable(), F.col("pixels")).alias("pixels")
         schema = "image_id bigint, label int, probabilities array<double>"
-        scored = images.select("image_id", "label", pixels).mapInArrow(partial(_score, model), schema)
+        scored = images.mapInArrow(partial(_score, model), schema)
     predicted = argmax(F.col("probabilities")).alias("predicted")
     return scored.select("image_id", "label", predicted, "probabilities")
+
+
+def score_images(images: DataFrame, model: Model | None) -> DataFrame:
+    """`score_packed` for images as the table holds them."""
+    return score_packed(pack_images(images), model)

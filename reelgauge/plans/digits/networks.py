@@ -1,6 +1,8 @@
 """What a task computes on one batch: scores, loss and gradient. Weights are one flat vector."""
 
 import math
+from collections.abc import Iterable
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +12,9 @@ from reelgauge.plans.digits.images import CLASSES, PIXEL_MEAN, PIXEL_STDDEV, PIX
 
 
 def _standardised(pixels: np.ndarray, dtype: np.dtype) -> np.ndarray:
-    return (pixels.astype(dtype) / WHITE - PIXEL_MEAN) / PIXEL_STDDEV
+    values = np.multiply(pixels, 1 / (WHITE * PIXEL_STDDEV), dtype=dtype)
+    values -= PIXEL_MEAN / PIXEL_STDDEV
+    return values
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -45,10 +49,53 @@ class Linear:
         return loss, np.column_stack([error.T @ inputs, error.sum(axis=0)]).ravel()
 
 
+def _outputs(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Apply a layer, which has one row of weights per input and its biases in the last row."""
+    outputs = inputs @ layer[:-1]
+    outputs += layer[-1]
+    return outputs
+
+
+def _add_slope(slope: np.ndarray, inputs: np.ndarray, error: np.ndarray) -> None:
+    """Add to a layer's gradient, given its inputs and the gradient at its outputs."""
+    slope[:-1] += inputs.T @ error
+    slope[-1] += error.sum(axis=0)
+
+
 def _patches(maps: np.ndarray) -> np.ndarray:
-    """One row per 3 x 3 patch of maps shaped (image, y, x, channel)."""
-    windows = sliding_window_view(maps, (3, 3), axis=(1, 2))
-    return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * maps.shape[-1])
+    """One row per 3 x 3 patch of maps shaped (y, x, channel)."""
+    channels = maps.shape[-1]
+    return sliding_window_view(maps, (3, 3, channels)).reshape(-1, 9 * channels)
+
+
+class _Convolved:
+    """One image on its way through both convolutions and the pooling, and back.
+
+    Images go one by one because the patches of a single image just fit a core's cache.
+    """
+
+    def __init__(self, first: np.ndarray, second: np.ndarray, pixels: np.ndarray):
+        self._kernels = second[:-1].reshape(9, 32, 64)
+        self._inputs = _patches(_standardised(pixels, first.dtype).reshape(SIDE, SIDE, 1))
+        self._edges = np.maximum(_outputs(first, self._inputs), 0).reshape(26, 26, 32)
+        squares = _outputs(second, _patches(self._edges)).reshape(12, 2, 12, 2, 64)
+        self.pooled = squares.max(axis=1, keepdims=True).max(axis=3, keepdims=True)
+        self._won = squares == self.pooled
+
+    def add_slopes(self, first: np.ndarray, second: np.ndarray, error: np.ndarray) -> None:
+        """Add to both convolutions' gradients, given the gradient at `pooled`."""
+        # Cells that tie for the maximum of their square share its error.
+        winners = self._won.sum(axis=(1, 3), keepdims=True, dtype=np.uint8)
+        at_squares = (self._won * (error.reshape(winners.shape) / winners)).reshape(-1, 64)
+        _add_slope(second, _patches(self._edges), at_squares)
+        at_edges = np.zeros_like(self._edges)
+        for (y, x), kernel in zip(product(range(3), repeat=2), self._kernels):
+            at_edges[y : y + 24, x : x + 24] += (at_squares @ kernel.T).reshape(24, 24, 32)
+        _add_slope(first, self._inputs, (at_edges * (self._edges > 0)).reshape(-1, 32))
+
+
+def _features(images: Iterable[_Convolved]) -> np.ndarray:
+    return np.maximum([image.pooled for image in images], 0).reshape(-1, 12 * 12 * 64)
 
 
 class Convolutional:
@@ -64,56 +111,34 @@ class Convolutional:
         return np.concatenate(drawn, dtype=np.float32)
 
     def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
-        """One view per layer, with the biases in the last row."""
-        ends = np.cumsum([(ins + 1) * outs for ins, outs in self.LAYERS])
-        return [part.reshape(-1, outs) for part, (_, outs) in zip(np.split(flat, ends), self.LAYERS)]
-
-    def _forward(self, weights: np.ndarray, pixels: np.ndarray, masks: list) -> tuple:
-        layers, inputs = self._layers(weights), []
-
-        def next_layer(values: np.ndarray) -> np.ndarray:
-            layer = layers[len(inputs)]
-            inputs.append(values)
-            return values @ layer[:-1] + layer[-1]
-
-        image = _standardised(pixels, weights.dtype).reshape(-1, SIDE, SIDE, 1)
-        edges = np.maximum(next_layer(_patches(image)), 0).reshape(-1, 26, 26, 32)
-        squares = next_layer(_patches(edges)).reshape(-1, 12, 2, 12, 2, 64)
-        pooled = np.maximum(squares.max(axis=(2, 4)), 0).reshape(-1, 12 * 12 * 64)
-        hidden = np.maximum(next_layer(pooled * masks[0]), 0)
-        return next_layer(hidden * masks[1]), inputs, edges, squares
+        parts = np.split(flat, np.cumsum([(ins + 1) * outs for ins, outs in self.LAYERS]))
+        return [part.reshape(-1, outs) for part, (_, outs) in zip(parts, self.LAYERS)]
 
     def scores(self, weights: np.ndarray, pixels: np.ndarray) -> np.ndarray:
-        return self._forward(weights, pixels, masks=[1, 1])[0]
+        *convolutions, dense, last = self._layers(weights)
+        features = _features(_Convolved(*convolutions, image) for image in pixels)
+        return _outputs(last, np.maximum(_outputs(dense, features), 0))
 
     def loss_and_gradient(
         self, weights: np.ndarray, pixels: np.ndarray, labels: np.ndarray, rng: np.random.Generator
     ) -> tuple[float, np.ndarray]:
-        masks = [
-            (rng.random((len(pixels), ins)) >= share).astype(weights.dtype) / (1 - share)
-            for (ins, _), share in zip(self.LAYERS[2:], self.DROPOUT)
-        ]
-        scores, inputs, edges, squares = self._forward(weights, pixels, masks)
-        gradient = np.empty_like(weights)
-        pending = list(zip(self._layers(weights), self._layers(gradient), inputs))
-
-        def previous_layer(error: np.ndarray) -> np.ndarray:
-            layer, slope, values = pending.pop()
-            slope[:-1], slope[-1] = values.T @ error, error.sum(axis=0)
-            return error @ layer[:-1].T
-
-        loss, error = _cross_entropy(scores, labels)
-        error = previous_layer(error) * masks[1] * (inputs[3] > 0)
-        error = previous_layer(error) * masks[0] * (inputs[2] > 0)
-        # Cells that tie for the maximum of their square share its error.
-        won = squares == squares.max(axis=(2, 4), keepdims=True)
-        winners = won.sum(axis=(2, 4), keepdims=True, dtype=np.uint8)
-        error = won * (error.reshape(winners.shape) / winners)
-        by_patch = previous_layer(error.reshape(-1, 64)).reshape(-1, 24, 24, 3, 3, 32)
-        error = np.zeros_like(edges)
-        for y, x in np.ndindex(3, 3):
-            error[:, y : y + 24, x : x + 24] += by_patch[:, :, :, y, x]
-        previous_layer((error * (edges > 0)).reshape(-1, 32))
+        def drop_out(values: np.ndarray, share: float) -> np.ndarray:
+            return values * (rng.random(values.shape, np.float32) >= share) / (1 - share)
+
+        *convolutions, dense, last = self._layers(weights)
+        images = [_Convolved(*convolutions, image) for image in pixels]
+        features = drop_out(_features(images), self.DROPOUT[0])
+        hidden = drop_out(np.maximum(_outputs(dense, features), 0), self.DROPOUT[1])
+        loss, error = _cross_entropy(_outputs(last, hidden), labels)
+
+        gradient = np.zeros_like(weights)
+        *convolution_slopes, dense_slope, last_slope = self._layers(gradient)
+        _add_slope(last_slope, hidden, error)
+        error = error @ last[:-1].T * (hidden > 0) / (1 - self.DROPOUT[1])
+        _add_slope(dense_slope, features, error)
+        error = error @ dense[:-1].T * (features > 0) / (1 - self.DROPOUT[0])
+        for image, its_error in zip(images, error):
+            image.add_slopes(*convolution_slopes, its_error)
         return loss, gradient
 
 

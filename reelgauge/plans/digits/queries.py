@@ -19,10 +19,14 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "digit_images")
 
 
+def _workers_for(data: jobs.Dataset) -> int:
+    return max(1, min(task_count(data.packed.sparkSession), data.train_rows // _MIN_SHARD))
+
+
 def _train_classifier(spark: SparkSession, data_dir: str, settings: Settings | None) -> jobs.Run:
-    min_shard = 1 if settings else _MIN_SHARD
-    settings = settings or Settings("linear", task_count(spark), epochs=4, batch_size=16)
-    return jobs.train(_images(spark, data_dir), settings, trainers.average_every_epoch, min_shard)
+    data = jobs.prepare(_images(spark, data_dir))
+    settings = settings or Settings("linear", _workers_for(data), epochs=4, batch_size=16)
+    return jobs.train(data, settings, trainers.average_every_epoch)
 
 
 def image_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +53,7 @@ def digit_train_eval(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Train a classifier across workers; return its test predictions and accuracy."""
-    run = _train_classifier(spark, data_dir, settings)
-    predictions, accuracy = jobs.evaluate(_images(spark, data_dir), run)
+    predictions, accuracy = jobs.evaluate(_train_classifier(spark, data_dir, settings))
     return predictions.withColumn("test_acc", F.lit(accuracy).cast("double"))
 
 
@@ -58,12 +61,12 @@ def digit_batch_inference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and store a classifier, then score all images, unlabelled too, with the stored one."""
-    model = _train_classifier(spark, data_dir, None).model
-    if model is not None:
+    run, stored = _train_classifier(spark, data_dir, None), None
+    if run.model is not None:
         model_path = output_path(spark, output_dir, "digit_model")
-        models.save_model(spark, model, model_path)
-        model = models.load_model(spark, model_path)
-    predictions = models.score_images(_images(spark, data_dir), model).drop("label")
+        models.save_model(spark, run.model, model_path)
+        stored = models.load_model(spark, model_path)
+    predictions = models.score_packed(run.data.packed, stored).drop("label")
     return write_table(predictions, output_path(spark, output_dir, "digit_predictions"))
 
 
@@ -71,10 +74,11 @@ def digit_cnn_data_parallel(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Train the convolutional network with gradients averaged at every step: one row per epoch."""
-    run = jobs.train(_images(spark, data_dir), settings, trainers.average_every_step)
-    _, accuracy = jobs.evaluate(_images(spark, data_dir), run)
+    data = jobs.prepare(_images(spark, data_dir))
+    run = jobs.train(data, settings, trainers.average_every_step)
+    _, accuracy = jobs.evaluate(run)
     rows = [
-        (number, run.settings.workers, run.images, epoch.loss, accuracy)
+        (number, settings.workers, data.train_rows, epoch.loss, accuracy)
         for number, epoch in enumerate(run.epochs, 1)
     ]
     schema = "epoch int, world_size int, train_rows bigint, mean_loss double, final_test_acc double"
@@ -85,9 +89,9 @@ def softmax_synchronous_training(
     spark: SparkSession, data_dir: str, workers: int | None = None
 ) -> DataFrame:
     """Loss and weight norm after each of 20 full-batch updates, the same on any worker count."""
-    settings = Settings("linear", workers or task_count(spark), epochs=20)
-    min_shard = 1 if workers else _MIN_SHARD
-    run = jobs.train(_images(spark, data_dir), settings, trainers.full_batch, min_shard)
+    data = jobs.prepare(_images(spark, data_dir))
+    settings = Settings("linear", workers or _workers_for(data), epochs=20)
+    run = jobs.train(data, settings, trainers.full_batch)
     rows = [
         (number, epoch.loss, float(np.linalg.norm(epoch.model.weights)))
         for number, epoch in enumerate(run.epochs, 1)

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.vectors import Batches, sum_over_partitions
-from reelgauge.plans.digits.images import PIXELS
-from reelgauge.plans.digits.models import IMAGES_AT_ONCE, Model, in_slices
+from reelgauge.plans.digits.models import Model
 from reelgauge.plans.digits.networks import NETWORKS, Adadelta
+from reelgauge.plans.digits.packing import in_slices, pixel_rows
 from reelgauge.plans.digits.sampler import deal_images
-from reelgauge.sources.scratch import cached, materialise, scratch_path
+from reelgauge.sources.scratch import cached, scratch_path
 from reelgauge.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,8 @@ class Settings:
             raise ValueError(f"network must be one of {', '.join(NETWORKS)}")
         if min(self.workers, self.epochs, self.batch_size) < 1:
             raise ValueError("workers, epochs and batch_size must be at least 1")
+        if self.seed < 0:
+            raise ValueError("seed must not be negative")
 
 
 class Epoch(NamedTuple):
@@ -57,33 +59,18 @@ class Epoch(NamedTuple):
     model: Model
 
 
-def _pack(batches: Batches) -> Batches:
-    for batch in batches:
-        grey = pa.py_buffer(batch["pixels"].flatten().to_numpy().astype(np.uint8))
-        packed = pa.Array.from_buffers(pa.binary(PIXELS), batch.num_rows, [None, grey])
-        yield batch.drop_columns("pixels").append_column("pixels", packed.cast(pa.binary()))
-
-
-def pack_images(images: DataFrame) -> DataFrame:
-    """Store usable images with one byte per pixel, the form that all trainers take."""
-    schema = "image_id bigint, label int, pixels binary"
-    packed = images.select("image_id", "label", "pixels").mapInArrow(_pack, schema)
-    return materialise(packed, "packed-images")
-
-
 def _loss_and_gradient(
     settings: Settings, epoch: int, weights: np.ndarray, batch: pa.RecordBatch
 ) -> tuple[float, np.ndarray]:
-    pixels = np.frombuffer(b"".join(batch["pixels"].to_pylist()), np.uint8).reshape(-1, PIXELS)
-    rng = np.random.default_rng([abs(settings.seed), epoch, abs(batch["image_id"][0].as_py())])
+    rng = np.random.default_rng([settings.seed, epoch, abs(batch["image_id"][0].as_py())])
     network = NETWORKS[settings.network]
-    return network.loss_and_gradient(weights, pixels, batch["label"].to_numpy(), rng)
+    return network.loss_and_gradient(weights, pixel_rows(batch), batch["label"].to_numpy(), rng)
 
 
 def _sum_gradients(
     settings: Settings, epoch: int, weights: np.ndarray, batches: Batches
 ) -> Iterator[np.ndarray]:
-    for batch in in_slices(batches, IMAGES_AT_ONCE):
+    for batch in in_slices(batches):
         loss, gradient = _loss_and_gradient(settings, epoch, weights, batch)
         yield np.concatenate([[batch.num_rows, loss], gradient], dtype=gradient.dtype)
 

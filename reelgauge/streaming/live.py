@@ -5,10 +5,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelgauge.functions.times import to_micros
 from reelgauge.session import task_count
 from reelgauge.sources.keyed import KeyedTable
 
@@ -42,13 +43,26 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from rows.aggregate([]).to_batches()
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_event_time(stream: DataFrame, micros: Column, max_delay: int | None) -> DataFrame:
+    """Add `event_time`, and with a `max_delay` in microseconds also a watermark on it."""
+    timed = stream.withColumn("event_time", F.timestamp_micros(micros))
+    if max_delay is None:
+        return timed
+    # Watermarks count milliseconds, and a row that is exactly at one is late already.
+    return timed.withWatermark("event_time", f"{max_delay // 1000 + 2} milliseconds")
+
+
+def drop_repeats(stream: DataFrame, keys: Sequence[str], max_delay: int | None) -> DataFrame:
     """The first delivery of each record, where rows with equal `keys` are copies.
 
+    With a `max_delay`, a record is forgotten once its `ts` is that far behind the newest.
+
     Streaming deduplication has no partial step, so a flood of copies of one record would all go
     to one task. They are thinned out within each Arrow batch first.
     """
-    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates(list(keys))
+    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
+    timed = with_event_time(thinned, to_micros(F.col("ts")), max_delay)
+    return timed.dropDuplicates([*keys, "event_time"])
 
 
 class LiveTable(ABC):
@@ -102,3 +116,16 @@ class LiveAggregate(LiveTable):
 
     def read(self) -> DataFrame:
         return self._groups.read().drop("batch_id")
+
+
+class LiveLogAggregate(LiveAggregate):
+    """An aggregation over a log, which has to remember records to cope with late and repeated ones.
+
+    By default it remembers all of them, and a record counts however late it comes. With a
+    `max_delay` in microseconds, the state holds only that much of the log, and a record that is
+    further behind the newest may be ignored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_delay: int | None = None):
+        super().__init__(spark, path)
+        self.max_delay = max_delay

@@ -12,7 +12,7 @@ from reelgauge.plans.monitoring.cpu import idle_samples, panel_point
 from reelgauge.plans.monitoring.dashboard import MEMORY_LABELS, RATE_WINDOW, REFRESH
 from reelgauge.sources.keyed import KeyedTable
 from reelgauge.sources.tables import SCHEMAS
-from reelgauge.streaming.live import LiveAggregate, LiveTable
+from reelgauge.streaming.live import LiveLogAggregate, LiveTable, with_event_time
 
 _PERIOD = 30 * MINUTE
 _CORES_PER_BANK = 16
@@ -24,7 +24,7 @@ def _bank() -> Column:
     return F.coalesce(first_core.cast("string"), "cpu").alias("bank")
 
 
-class CpuPanel(LiveAggregate):
+class CpuPanel(LiveLogAggregate):
     """Each node's utilisation at every refresh, from observed five-minute idle rates.
 
     A late sample can fall between any two earlier ones, so the stream's state holds the samples
@@ -38,10 +38,13 @@ class CpuPanel(LiveAggregate):
     def prepare(self, stream: DataFrame) -> DataFrame:
         at = to_micros(F.col("ts"))
         periods_with_its_windows = cells_covering(at, at + (RATE_WINDOW - 1), _PERIOD)
+        samples = finite_samples(idle_samples(stream))
+        in_periods = samples.withColumn("period", F.explode(periods_with_its_windows))
+        # The newest sample can open the next period, and the oldest can lie at the end of its own.
+        kept_for = None if self.max_delay is None else self.max_delay + RATE_WINDOW + _PERIOD
         return (
-            finite_samples(idle_samples(stream))
-            .withColumn("period", F.explode(periods_with_its_windows))
-            .groupBy("period", "instance", _bank())
+            with_event_time(in_periods, F.col("period"), kept_for)
+            .groupBy("period", "event_time", "instance", _bank())
             .agg(F.collect_set(F.struct("cpu", "ts", "value")).alias("samples"))
         )
 

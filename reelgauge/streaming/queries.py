@@ -1,7 +1,8 @@
 """The live tables, fed from the tables of a data folder.
 
 Each call works off the files that have arrived and returns the stored result. With the same
-`output_dir`, the next call resumes where this one stopped.
+`output_dir`, the next call resumes where this one stopped. For `max_delay`, which bounds the state
+of a stream over a log, see `LiveLogAggregate`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,18 @@ from reelgauge.streaming.training import EpochProgress
 
 
 def visit_counter_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_delay: int | None = None
 ) -> DataFrame:
     """The site's visit counter, per pod and in total."""
-    counter = VisitCounter(spark, output_path(spark, output_dir, "visit_counter"))
+    counter = VisitCounter(spark, output_path(spark, output_dir, "visit_counter"), max_delay)
     return counter.catch_up(stream_table(spark, data_dir, "api_requests"))
 
 
 def request_outcome_ticks_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_delay: int | None = None
 ) -> DataFrame:
     """The live tally of successful and failed requests in five-second ticks."""
-    ticks = OutcomeTicks(spark, output_path(spark, output_dir, "outcome_ticks"))
+    ticks = OutcomeTicks(spark, output_path(spark, output_dir, "outcome_ticks"), max_delay)
     return ticks.catch_up(stream_table(spark, data_dir, "api_requests"))
 
 
@@ -47,10 +48,10 @@ def decade_trend_upload_stream(
 
 
 def cpu_utilisation_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_delay: int | None = None
 ) -> DataFrame:
     """The CPU panel, kept current from the sample stream and corrected for late samples."""
-    panel = CpuPanel(spark, output_path(spark, output_dir, "cpu_panel"))
+    panel = CpuPanel(spark, output_path(spark, output_dir, "cpu_panel"), max_delay)
     return panel.catch_up(stream_table(spark, data_dir, "node_cpu_samples"))
 
 
@@ -63,9 +64,10 @@ def memory_latest_upsert_stream(
 
 
 def epoch_progress_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_delay: int | None = None
 ) -> DataFrame:
     """The mean loss and completeness of every epoch, kept current from the step log."""
     runs = read_table(spark, data_dir, "train_runs")
-    progress = EpochProgress(spark, output_path(spark, output_dir, "epoch_progress"), runs)
+    path = output_path(spark, output_dir, "epoch_progress")
+    progress = EpochProgress(spark, path, runs, max_delay)
     return progress.catch_up(stream_table(spark, data_dir, "train_steps"))

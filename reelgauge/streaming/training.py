@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelgauge.plans.training.losses import STEP_KEY, mean_loss
 from reelgauge.plans.training.runs import steps_per_epoch
-from reelgauge.streaming.live import LiveAggregate, drop_repeats
+from reelgauge.streaming.live import LiveLogAggregate, drop_repeats
 
 
-class EpochProgress(LiveAggregate):
+class EpochProgress(LiveLogAggregate):
     """Per run and epoch: the steps logged so far, their mean loss, and whether that is all."""
 
     schema = (
@@ -17,12 +17,14 @@ class EpochProgress(LiveAggregate):
     )
     keys = ("train_run_id", "epoch")
 
-    def __init__(self, spark: SparkSession, path: str, runs: DataFrame):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, runs: DataFrame, max_delay: int | None = None
+    ):
+        super().__init__(spark, path, max_delay)
         self._expected = runs.select("train_run_id", steps_per_epoch().alias("expected_steps"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        steps = drop_repeats(stream.select(*STEP_KEY, "loss"), STEP_KEY)
+        steps = drop_repeats(stream.select(*STEP_KEY, "ts", "loss"), STEP_KEY, self.max_delay)
         return steps.groupBy(*self.keys).agg(F.count("*").alias("steps"), mean_loss())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -63,6 +63,15 @@ def test_a_trained_model_scores_the_same_when_loaded(run, odd_dir, tmp_path):
     assert set() < set(rows_of(tested)) < set(rows_of(scored))
 
 
+def test_one_worker_and_three_are_timed_on_the_same_work(run, shared_dir, job_log):
+    options = "--network linear --average-every full-batch --epochs 2 --workers 3".split()
+    one, three = run("compare-workers", shared_dir, *options).orderBy("world_size").collect()
+    assert (one["world_size"], three["world_size"], one["speedup"]) == (1, 3, 1.0)
+    assert three["speedup"] == pytest.approx(one["train_time_s"] / three["train_time_s"])
+    assert one["test_acc"] == three["test_acc"] > 10
+    assert job_log.text.count("##RESULT##") == 2
+
+
 def test_a_named_query_keeps_its_outputs(spark, run, odd_dir, tmp_path):
     result = run("query", "movie_clean_table", odd_dir, "--output-dir", tmp_path)
     for folder in ("cleaned_movies", "results/movie_clean_table"):

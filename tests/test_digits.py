@@ -117,8 +117,8 @@ def test_full_batch_training_matches_one_machine(spark, data_dir, workers):
 def test_gradients_of_many_workers_are_summed_in_a_tree(spark, shared_dir):
     _, inputs, labels = usable(shared_dir, "train")
     (expected,) = descend(inputs, labels, [slice(None)])
-    images = read_table(spark, shared_dir, "digit_images")
-    run = jobs.train(images, Settings("linear", workers=40, epochs=1), trainers.full_batch)
+    data = jobs.prepare(read_table(spark, shared_dir, "digit_images"))
+    run = jobs.train(data, Settings("linear", workers=40, epochs=1), trainers.full_batch)
     np.testing.assert_allclose(run.model.weights, expected.T.ravel(), atol=1e-12)
 
 
@@ -129,8 +129,8 @@ def test_synchronous_steps_match_one_machine(spark, odd_dir, monkeypatch):
     dealt = queries.epoch_shard_sampler(spark, odd_dir, settings).toPandas()
     batches = [list(rows.image_id.map(ids.index)) for _, rows in dealt.groupby(["epoch", "step"])]
     *_, expected = descend(inputs, labels, batches)
-    images = read_table(spark, odd_dir, "digit_images")
-    run = jobs.train(images, settings, trainers.average_every_step)
+    data = jobs.prepare(read_table(spark, odd_dir, "digit_images"))
+    run = jobs.train(data, settings, trainers.average_every_step)
     np.testing.assert_allclose(run.model.weights, expected.T.ravel(), atol=1e-10)
 
 
@@ -156,7 +156,7 @@ def test_neither_test_labels_nor_layout_affect_the_model(spark, odd_dir):
     wrong = images.withColumn("label", F.expr("if(data_split = 'test', 9 - label, label)"))
     settings = Settings(batch_size=4)
     first, second = (
-        jobs.train(rows, settings, trainers.average_every_epoch).model.weights
+        jobs.train(jobs.prepare(rows), settings, trainers.average_every_epoch).model.weights
         for rows in (images, wrong.repartition(5))
     )
     np.testing.assert_array_equal(first, second)
