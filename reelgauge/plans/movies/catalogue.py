@@ -36,8 +36,8 @@ class Catalogue:
         anonymous = is_blank(F.col("movie_id"))
         rejects = records.where(anonymous).groupBy(*_COLUMNS).agg(F.count("*").alias("copies"))
         named = records.where(~anonymous).withColumn("movie_id", F.trim("movie_id"))
-        upserts = [partial(self.quarantine.upsert, rejects), partial(self.movies.upsert, named)]
-        run_together(records.sparkSession, upserts)
+        set_aside = partial(self.quarantine.upsert, rejects, has_repeats=False)
+        run_together(records.sparkSession, [set_aside, partial(self.movies.upsert, named)])
 
     def load_initial(self, raw: DataFrame) -> None:
         """Merge records that came with no upload; they count as older than every delivery."""

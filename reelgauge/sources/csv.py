@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.sources.csv_pieces import cut_files, oversized_files
+from reelgauge.sources.files import save_mode
+
 # Without `charToEscapeQuoteEscaping` the reader takes NUL for that role and swallows it.
 _READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 EXPORT_LINE_END = "\n"
@@ -32,25 +35,34 @@ _FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")(?:"{_QUOTED_TEXT}")?+(?>[^
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    line_end: str | None = None,
+    piece_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """CSV files as text columns. Short records are padded with nulls and long ones are cut.
 
     Each file's line end is detected unless `line_end` names it; naming it also keeps CRLF
-    inside the fields of a CRLF file. A multi-line file cannot be split between tasks, so a
-    large table should arrive as many files.
+    inside the fields of a CRLF file. A file goes to one task, unless it is such a large share of
+    the input that it pays to read it in pieces of about `piece_bytes`.
     """
     schema = ", ".join(f"`{name}` string" for name in columns)
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path, lineSep=line_end)
+    records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path, lineSep=line_end)
+    if not (oversized := oversized_files(spark, path, piece_bytes)):
+        return records
+    cut, pieces = cut_files(spark, oversized, piece_bytes)
+    from_whole_files = records.where(~F.col("_metadata.file_path").isin(cut))
+    return from_whole_files.union(parse_csv_bodies(pieces, columns).select(*columns))
 
 
 def write_csv(rows: DataFrame, path: str, records_per_file: int = 250_000) -> None:
     """Replace the folder at `path` with files that `read_csv` restores character for character.
 
-    Files are kept small because each of them will be read by a single task.
+    Files are kept small, because reading is cheapest when a task can take a whole file.
     """
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file)
-    writer.mode("overwrite").csv(path)
+    writer.csv(path, save_mode(rows.sparkSession, path))
 
 
 def _field_value(index: int) -> Column:

@@ -1,0 +1,118 @@
+"""Cutting a huge multi-line CSV file into pieces of whole records, which many tasks can read.
+
+Spark gives such a file to one task, because a line end in the middle of it may lie inside a
+quoted field. It lies outside exactly if an even number of quotes comes before it. So tasks count
+the quotes in ranges of bytes, and a running sum tells each range where its first record begins.
+"""
+
+import codecs
+import logging
+import math
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelgauge.sources.files import connect
+from reelgauge.sources.scratch import materialise
+from reelgauge.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+_PIECES_PER_TASK = 16
+# Reading in pieces takes about this many times the work of reading whole.
+_COST_OF_CUTTING = 3
+
+_FINDINGS = "file string, start bigint, end bigint, quotes bigint, cuts array<bigint>"
+
+
+def _read(file: str, start: int, end: int) -> bytes:
+    address = urlsplit(file)
+    store, path = connect((address.scheme, address.netloc, unquote(address.path)))
+    with store.open_input_file(path) as opened:
+        return opened.read_at(end - start, start)
+
+
+def _survey(file: str, start: int, end: int) -> tuple[int, list[int | None]]:
+    """A range's quotes, and where its first record begins after an even and an odd number.
+
+    There is no such place if a quote would then open in the middle of a field.
+    """
+    if start:
+        with_byte_before = _read(file, start - 1, end)
+    else:
+        with_byte_before = b"\n" + _read(file, 0, end).removeprefix(codecs.BOM_UTF8)
+    text = np.frombuffer(with_byte_before, np.uint8)
+    quotes = np.flatnonzero(text[1:] == ord('"'))
+    line_starts = np.flatnonzero(text[:-1] == ord("\n"))
+    quotes_before = np.searchsorted(quotes, line_starts)
+
+    def first_record(parity: int) -> int | None:
+        starts = line_starts[quotes_before % 2 == parity]
+        is_regular = np.isin(text[quotes[parity::2]], list(b',\n"')).all()
+        return start + int(starts[0]) if is_regular and len(starts) else None
+
+    return len(quotes), [first_record(0), first_record(1)]
+
+
+def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        quotes, cuts = zip(*[_survey(**extent) for extent in batch.to_pylist()])
+        counted = batch.append_column("quotes", pa.array(quotes))
+        yield counted.append_column("cuts", pa.array(cuts, pa.list_(pa.int64())))
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for extent in batch.to_pylist():
+            header = b"header\n" if extent["start"] else b""
+            yield pa.record_batch({"body": [header + _read(**extent)]})
+
+
+def oversized_files(spark: SparkSession, path: str, piece_bytes: int) -> dict[str, int]:
+    """The sizes of the files that would keep one task busy long after all others have finished.
+
+    Each holds several cores' share of the input, so there are fewer of them than cores.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    is_large = (size > piece_bytes * _PIECES_PER_TASK) & name.endswith(".csv")
+    large = files.where(is_large).select(name, size)
+    if large.isEmpty():
+        return {}
+    share = files.select(size).groupBy().sum().first()[0] / spark.sparkContext.defaultParallelism
+    return dict(large.where(F.col("file_size") > _COST_OF_CUTTING * share).collect())
+
+
+def cut_files(
+    spark: SparkSession, sizes: dict[str, int], piece_bytes: int
+) -> tuple[list[str], DataFrame]:
+    """Which of the files, given as URL and size, can be cut, and each of their pieces as a `body`.
+
+    Every body opens with a header. A file with a stray quote or a record longer than a piece
+    cannot be cut with certainty, and is left out.
+    """
+    size, start = F.col("size"), F.col("start")
+    starts = F.sequence(F.lit(0), F.greatest(size - piece_bytes, F.lit(0)), F.lit(piece_bytes))
+    end = F.when(start + 2 * piece_bytes <= size, start + piece_bytes).otherwise(size)
+    files = small_table(spark, list(sizes.items()), "file string, size bigint")
+    ranges = files.withColumn("start", F.explode(starts)).select("file", start, end.alias("end"))
+    full_tasks = math.ceil(sum(sizes.values()) / (piece_bytes * _PIECES_PER_TASK))
+    tasks = max(full_tasks, spark.sparkContext.defaultParallelism)
+
+    in_file = Window.partitionBy("file").orderBy("start")
+    parity = ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2).cast("int")
+    surveyed = ranges.repartition(tasks).mapInArrow(_survey_ranges, _FINDINGS)
+    next_cut = F.coalesce(F.lead("cut").over(in_file), "end")
+    pieces = surveyed.withColumn("cut", F.get("cuts", parity)).select("file", "cut", next_cut)
+    pieces = materialise(pieces.toDF("file", "start", "end"), "csv-pieces")
+
+    uncertain = [row[0] for row in pieces.where(start.isNull()).select("file").distinct().collect()]
+    for file in uncertain:
+        log.warning("one task must read %s: it has a stray quote or an overlong record", file)
+    certain = pieces.where(~F.col("file").isin(uncertain)).repartition(tasks)
+    bodies = certain.mapInArrow(_read_pieces, "body binary").select(F.col("body").cast("string"))
+    return sorted(sizes.keys() - uncertain), bodies

@@ -1,11 +1,34 @@
-"""Small bookkeeping on any file system that the session can reach."""
-
-from __future__ import annotations
+"""Access to any file system that the session can reach: from the job, and from inside tasks."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Scheme, authority and absolute path.
+Location = tuple[str, str, str]
+
+_ARROW_SCHEMES = {"s3a": "s3"}
+# What Spark's writers put into a folder: parts, partitions, markers, checksums and staging areas.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-)|\w+=")
+
+
+def connect(location: Location) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path through which a task reaches a location."""
+    scheme, authority, path = location
+    if scheme == "file":
+        return fs.LocalFileSystem(), path.rstrip("/")
+    store, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return store, root.rstrip("/") + path.rstrip("/")
+
+
+def save_mode(spark: SparkSession, path: str) -> str:
+    """The mode in which to write a result, so that it replaces an earlier one and nothing else."""
+    if others := [name for name in Folder(spark, path).names() if not _WRITTEN_BY_SPARK.match(name)]:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {others[0]!r}")
+    return "overwrite"
+
 
 class Folder:
     """A folder addressed the way Spark addresses it: a bare path means the default file system."""
@@ -20,8 +43,8 @@ class Folder:
     def _child(self, name: str):
         return self._make_path(self._path, name)
 
-    def location(self) -> tuple[str, str, str]:
-        """The folder's scheme, authority and absolute path."""
+    def location(self) -> Location:
+        """The folder's address, for `connect`."""
         uri = self._path.toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 

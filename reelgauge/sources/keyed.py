@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgauge.operators.ranking import latest_per_key
 from reelgauge.sources.versioned import VersionedTable
@@ -41,11 +42,18 @@ class KeyedTable:
             return min(batches, 1)
         return batches % self._fan_in + self._part_count(batches // self._fan_in)
 
+    def _overlay(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        """Merge changes into rows that hold each key once; untouched rows need not be ranked."""
+        changed = changes.select([F.col(key).alias(f"changed_{key}") for key in self._keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._keys]
+        contested = settled.join(changed, same_key, "left_semi").unionByName(changes)
+        return settled.join(changed, same_key, "left_anti").unionByName(self._settle(contested))
+
     def read(self) -> DataFrame:
         """One row per key, as of the last finished upsert."""
         parts = self.files.parts()
-        rows = self.files.read(parts)
-        return self._settle(rows) if len(parts) > 1 else rows
+        oldest = self.files.read(parts[:1])
+        return self._overlay(oldest, self.files.read(parts[1:])) if parts[1:] else oldest
 
     def upsert(self, rows: DataFrame, has_repeats: bool = True) -> None:
         """Insert new keys and replace older rows; all other keys stay.

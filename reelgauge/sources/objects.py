@@ -17,12 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.session import task_count
-from reelgauge.sources.files import Folder
+from reelgauge.sources.files import Folder, Location, connect
 
-Location = tuple[str, str, str]
 Batches = Iterator[pa.RecordBatch]
 
-_ARROW_SCHEMES = {"s3a": "s3"}
 _SCHEMES_WITH_ATOMIC_PUT = {"s3", "s3a", "gs"}
 _DRAFT_FOLDER = re.compile(r"_drafts-[0-9a-f]{32}")
 _ENTRY = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64())])
@@ -45,19 +43,11 @@ def is_safe_key(key: Column) -> Column:
     return ~F.arrays_overlap(F.split(key, "/"), F.lit(["", ".", ".."]))
 
 
-def _connect(location: Location) -> tuple[fs.FileSystem, str]:
-    scheme, authority, path = location
-    if scheme == "file":
-        return fs.LocalFileSystem(), path.rstrip("/")
-    store, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return store, root.rstrip("/") + path.rstrip("/")
-
-
 def _put(
     target: Location, source: Location | None, drafts: str | None, batches: Batches
 ) -> Batches:
-    store, root = _connect(target)
-    origin, origin_root = _connect(source) if source else (None, None)
+    store, root = connect(target)
+    origin, origin_root = connect(source) if source else (None, None)
     for batch in batches:
         for index, key in enumerate(batch["object_key"].to_pylist()):
             if origin:
@@ -84,7 +74,7 @@ def put_objects(objects: DataFrame, target: str, source_dir: str | None = None)
     spark = objects.sparkSession
     location = Folder(spark, target).location()
     source = Folder(spark, source_dir).location() if source_dir else None
-    store, root = _connect(location)
+    store, root = connect(location)
     drafts = None if location[0] in _SCHEMES_WITH_ATOMIC_PUT else f"_drafts-{uuid.uuid4().hex}"
     key = F.col("object_key")
     checked = F.when(is_safe_key(key), key).otherwise(F.raise_error(F.lit("unsafe object key")))
@@ -101,7 +91,7 @@ def put_objects(objects: DataFrame, target: str, source_dir: str | None = None)
 
 def _open_folders(location: Location, recursive: bool, batches: Batches) -> Batches:
     """Pass files through and replace each folder, an entry without a size, with its content."""
-    store, root = _connect(location)
+    store, root = connect(location)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRY)
         for folder in batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist():

@@ -87,4 +87,4 @@ class SampleStore:
             .select(*staying.columns, _block().alias("block"))
         )
         kept = [part for part in parts if _block_of(part) not in rewritten]
-        self.files.commit(kept + self.files.write(missing.hint("rebalance", "block"), "block"))
+        self.files.commit(kept + self.files.write(missing, "block"))

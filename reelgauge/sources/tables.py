@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelgauge.sources.files import save_mode
+
 MOVIE_COLUMNS = (
     "movie_id",
     "title",
@@ -81,14 +83,15 @@ def stream_table(
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as the Parquet table at `path`, replacing an earlier one, and read them back."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer.parquet(path, save_mode(rows.sparkSession, path), partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_column: str) -> DataFrame:
     """Replace the partitions that `rows` cover, keep all others, and read the whole table back."""
     writer = rows.hint("rebalance", partition_column).write.partitionBy(partition_column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, save_mode(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.sources.files import save_mode
 from reelgauge.sources.tables import MICRO_BATCH_BYTES
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -23,4 +24,4 @@ def write_lines(lines: DataFrame, path: str) -> None:
     # Readers drop a byte order mark that opens a file, so an empty line goes in front of one.
     line = F.col("line")
     guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
-    lines.select(guarded).write.mode("overwrite").text(path)
+    lines.select(guarded).write.mode(save_mode(lines.sparkSession, path)).text(path)

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.times import HOUR
 from reelgauge.session import object_store_settings
-from reelgauge.sources import scratch
+from reelgauge.sources import csv_pieces, scratch
 from reelgauge.sources.csv import EXPORT_LINE_END, parse_csv_bodies, read_csv, write_csv
+from reelgauge.sources.csv_pieces import cut_files
 from reelgauge.sources.keyed import KeyedTable
 from reelgauge.sources.objects import list_objects, put_objects
 from reelgauge.sources.samples import SampleStore
-from reelgauge.sources.tables import small_table
+from reelgauge.sources.tables import small_table, write_table
+from reelgauge.sources.text import write_lines
 from tests.support import NAN, at, rows_of
 
 # Made-up fragments from which the tests assemble deliberately awkward text.
@@ -61,6 +64,58 @@ def test_a_stray_quote_spoils_no_other_record(spark):
     assert rows_of(parse_csv_bodies(bodies, "ab")) == [('5" disk', "x", False), ("next", "y", False)]
 
 
+def csv_file(path: Path, records: list, encoding: str = "utf-8", **dialect) -> Path:
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, **dialect).writerows(["abc", *records])
+    return path
+
+
+def as_read(records: list) -> Counter:
+    return Counter(tuple(field or None for field in (*record, "", "")[:3]) for record in records)
+
+
+@pytest.mark.parametrize(
+    "line_end, quoting, encoding",
+    [("\n", csv.QUOTE_MINIMAL, "utf-8"), ("\r\n", csv.QUOTE_ALL, "utf-8-sig")],
+)
+def test_pieces_of_a_csv_file_hold_every_record_once(spark, tmp_path, line_end, quoting, encoding):
+    rng = Random(3)
+    records = awkward_records(rng, rng.choices([2, 3, 3, 4], k=3000))
+    file = csv_file(tmp_path / "a.csv", records, encoding, lineterminator=line_end, quoting=quoting)
+    cut, pieces = cut_files(spark, {file.as_uri(): file.stat().st_size}, piece_bytes=101)
+    assert (cut, pieces.count()) == ([file.as_uri()], file.stat().st_size // 101)
+    assert Counter(row[:3] for row in parse_csv_bodies(pieces, "abc").collect()) == as_read(records)
+
+
+def test_huge_files_are_shared_between_tasks_unless_a_quote_is_stray(
+    spark, tmp_path, monkeypatch, job_log
+):
+    monkeypatch.setattr(csv_pieces, "_COST_OF_CUTTING", 0)
+    huge = [("huge", str(n), 'two\n"lines"') for n in range(3000)]
+    csv_file(tmp_path / "huge é%20.csv", huge, lineterminator="\n")
+    csv_file(tmp_path / "small.csv", [("small", "1", "x")])
+    (tmp_path / "stray.csv").write_text("a,b,c\n" + 'stray,5" disk,"two\nlines"\n' * 3000)
+    found = read_csv(spark, str(tmp_path), "abc", piece_bytes=1000)
+    expected = [*huge, ("small", "1", "x"), *[("stray", '5" disk', "two\nlines")] * 3000]
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in rows) == as_read(expected)
+    assert len({row["task"] for row in rows if row["a"] == "huge"}) >= 5
+    assert "stray.csv" in job_log.text and "huge" not in job_log.messages[0].rpartition("/")[2]
+
+
+@pytest.mark.parametrize("write", [write_table, write_csv, write_lines])
+def test_a_result_replaces_an_earlier_result_but_no_other_files(spark, tmp_path, write):
+    lines = small_table(spark, [("text",)], "line string")
+    for _ in range(2):
+        write(lines, str(tmp_path / "result"))
+    assert len(list(tmp_path.glob("result/part-*"))) == 1
+    (tmp_path / "notes.txt").write_text("precious")
+    for mistyped in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(lines, str(mistyped))
+    assert (tmp_path / "notes.txt").read_text() == "precious"
+
+
 def objects(spark, bodies: dict):
     return small_table(spark, list(bodies.items()), "object_key string, body string")
 
