@@ -39,8 +39,8 @@ def split_hot_keys(
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
 
-    # The partition spreads identical rows, and unlike a random number it is the same on a retry.
-    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes)
+    # Identical rows move on one lane per partition. Unlike a random lane, this holds on a retry.
+    own_lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes)
     return in_lanes(rows, own_lane), in_lanes(partners, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 

@@ -27,8 +27,9 @@ def event_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def spark(event_dir):
     # A zone with daylight saving shows up any result that depends on the session's time zone.
+    # A failed task gets a second attempt, as it would on a cluster.
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
