@@ -63,7 +63,8 @@ def percentiles(value: Column, percents: Sequence[int]) -> Measure:
 def frequent_items(value: Column, n: int, counters: int) -> Measure:
     """An array of (`item`, `count`) for the `n` most frequent values.
 
-    No count is off by more than 3.5 / `counters` times the number of rows.
+    No count is off by more than 3.5 / `counters` times the number of rows. Use it with at least
+    one key: Spark cannot merge none of these sketches, as a task without rows would have to.
     """
 
     def result(sketches: Column) -> Column:

@@ -46,8 +46,9 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
         F.col("word"), n=math.ceil(2 / share), counters=math.ceil(4 * 3.5 / share)
     )
     measures = {"candidates": candidates, "total_words": sketches.count("word")}
+    in_one_group = _occurrences(lines).withColumn("corpus", F.lit("whole"))
     return (
-        sketches.summarise(_occurrences(lines), [], measures)
+        sketches.summarise(in_one_group, ["corpus"], measures)
         .select(F.inline("candidates").alias("word", "approx_cnt"), "total_words")
         .where(F.col("approx_cnt") >= 0.75 * share * F.col("total_words"))
     )

@@ -27,8 +27,8 @@ def parse_results(log_lines: DataFrame) -> DataFrame:
     `engine` and `executors` are null where the line does not state them.
     """
     results = log_lines.where(F.col("line").contains(_MARK) & F.col("line").rlike(_RESULT))
-    fields = F.col("fields")
-    return results.withColumn("fields", F.str_to_map("line", F.lit(" "), F.lit("="))).select(
+    by_name, fields = F.str_to_map(F.trim("line"), F.lit(" "), F.lit("=")), F.col("fields")
+    return results.withColumn("fields", by_name).select(
         "suite",
         "ts",
         "line_id",
