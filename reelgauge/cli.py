@@ -48,8 +48,9 @@ def _time_decades(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _measure_scaling(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Time that job with the cores of several numbers of executors."""
-    return benchmark.measure_scaling(spark, args.csv_path, args.executors)
+    """Time that job with the cores of several numbers of executors, and store the timings."""
+    results_path = f"{args.output_dir}/perf_results"
+    return benchmark.measure_scaling(spark, args.csv_path, results_path, args.executors)
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_analyse_movies, "csv_path", "output_dir")
     command(_movie_sql, "csv_path", "statement")
     command(_time_decades, "csv_path")
-    scaling = command(_measure_scaling, "csv_path")
+    scaling = command(_measure_scaling, "csv_path", "output_dir")
     scaling.add_argument("--executors", type=int, nargs="+", default=[1, 2])
     command(_count_words, "text_path").add_argument("--top", type=int, default=10)
     following = command(_follow_words, "text_path", "output_dir")

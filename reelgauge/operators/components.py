@@ -6,7 +6,6 @@ constant factor per pass whatever its diameter. Here "around it" is widened to e
 task can connect within its own share of the edges, so most graphs need very few passes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import batched, count
 
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.session import Batches
 from reelgauge.sources.scratch import materialise
 
 # A task holds at most this many Arrow batches of edges at a time.
@@ -32,7 +32,7 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nda
     return root
 
 
-def _propose_leaders(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _propose_leaders(seed: int, batches: Batches) -> Batches:
     for held in batched(batches, _BATCHES_IN_MEMORY):
         ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in held])
         encoded = ends.dictionary_encode()

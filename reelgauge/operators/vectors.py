@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-Batches = Iterator[pa.RecordBatch]
+from reelgauge.session import Batches
 
 # No task, nor the caller, receives more than about this many vectors.
 _FAN_IN = 32

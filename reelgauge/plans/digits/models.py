@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.arrays import argmax
-from reelgauge.operators.vectors import Batches
 from reelgauge.plans.digits.images import CLASSES
 from reelgauge.plans.digits.networks import NETWORKS, log_softmax
 from reelgauge.plans.digits.packing import in_slices, pack_images, pixel_rows
+from reelgauge.session import Batches
 from reelgauge.sources.tables import write_table
 
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.vectors import Batches
 from reelgauge.plans.digits.images import PIXELS, in_split, is_labelled, is_readable
+from reelgauge.session import Batches
 
 # The most images that go through a network at once, which bounds a task's memory.
 IMAGES_AT_ONCE = 128

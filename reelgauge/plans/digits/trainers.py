@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.vectors import Batches, sum_over_partitions
+from reelgauge.operators.vectors import sum_over_partitions
 from reelgauge.plans.digits.models import Model
 from reelgauge.plans.digits.networks import NETWORKS, Adadelta
 from reelgauge.plans.digits.packing import in_slices, pixel_rows
 from reelgauge.plans.digits.sampler import deal_images
+from reelgauge.session import Batches
 from reelgauge.sources.scratch import cached, scratch_path
 from reelgauge.sources.tables import write_table
 

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgauge.plans.movies.cleaning import rated_movies, type_movies
 from reelgauge.plans.movies.reports import trend_by_decade
 from reelgauge.plans.timings.log import result_line
+from reelgauge.plans.timings.results import record_timings, result_store
 from reelgauge.sources.csv import read_csv
 from reelgauge.sources.scratch import cached
 from reelgauge.sources.tables import MOVIE_COLUMNS, small_table
 
 log = logging.getLogger(__name__)
 
+SUITE = "decade_report"
+
 
 def _executors(spark: SparkSession) -> int | None:
     configured = spark.conf.get("spark.executor.instances", None)
@@ -46,13 +49,14 @@ def time_cached_report(rated: DataFrame) -> float:
 
 
 def measure_scaling(
-    spark: SparkSession, csv_path: str, executor_counts: Sequence[int] = (1, 2)
+    spark: SparkSession, csv_path: str, results_path: str, executor_counts: Sequence[int] = (1, 2)
 ) -> DataFrame:
     """Time loading and reporting with the task slots of each number of executors.
 
     An application cannot hand executors back at will, so each run is held to as many tasks as
     that many executors have cores. An untimed run first warms the compiler and the file cache.
-    `speedup` compares each run with the first.
+    `speedup` compares each run with the first. The timings are also merged into the stored map of
+    results at `results_path`.
     """
     share_of_cores = max(1, spark.sparkContext.defaultParallelism // max(executor_counts))
     cores = int(spark.conf.get("spark.executor.cores", None) or share_of_cores)
@@ -71,4 +75,6 @@ def measure_scaling(
         log.info(result_line(seconds, executors, engine="spark"))
         rows.append((executors, executors * cores, rated, seconds, first_seconds / seconds))
     schema = "executors int, task_slots int, rated_rows bigint, seconds double, speedup double"
-    return small_table(spark, rows, schema)
+    measured = small_table(spark, rows, schema)
+    record_timings(result_store(spark, results_path), SUITE, measured)
+    return measured

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.functions.times import from_micros
 from reelgauge.operators.medians import spread_per_group
 from reelgauge.plans.timings.log import parse_results
 from reelgauge.sources.keyed import KeyedTable
@@ -22,18 +23,29 @@ def result_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, keys, order, file_format="json", fan_in=1)
 
 
-def merge_results(store: KeyedTable, log_lines: DataFrame) -> None:
-    """Merge a batch of log lines. Keys read 'local' for one machine, else like 'spark_exec2'."""
+def _merge(store: KeyedTable, timings: DataFrame) -> None:
+    """Keys are the engine's name for one machine, and otherwise like 'spark_exec2'."""
     executors = F.col("executors")
     suffix = F.when(executors > 0, F.format_string("_exec%d", executors)).otherwise("")
-    timings = _fully_stated(log_lines).select(
-        "suite",
-        F.concat("engine", suffix).alias("result_key"),
-        F.round("seconds", 3).alias("seconds"),
-        "ts",
-        "line_id",
-    )
-    store.upsert(timings)
+    key, seconds = F.concat("engine", suffix), F.round("seconds", 3)
+    keyed = timings.withColumns({"result_key": key, "seconds": seconds})
+    store.upsert(keyed.select("suite", "result_key", "seconds", "ts", "line_id"))
+
+
+def merge_results(store: KeyedTable, log_lines: DataFrame) -> None:
+    """Merge the timings in a batch of log lines."""
+    _merge(store, _fully_stated(log_lines))
+
+
+def record_timings(store: KeyedTable, suite: str, measured: DataFrame) -> None:
+    """Merge the `seconds` that Spark has just taken with each number of `executors`."""
+    origin = {
+        "suite": F.lit(suite),
+        "engine": F.lit("spark"),
+        "ts": from_micros(F.unix_micros(F.current_timestamp())),
+        "line_id": F.lit(None).cast("bigint"),
+    }
+    _merge(store, measured.withColumns(origin))
 
 
 def speedups(log_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.sources.csv_pieces import cut_files, oversized_files
+from reelgauge.sources.csv_pieces import oversized_files, read_in_pieces
 from reelgauge.sources.files import save_mode
 
 # Without `charToEscapeQuoteEscaping` the reader takes NUL for that role and swallows it.
@@ -51,9 +51,8 @@ def read_csv(
     records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path, lineSep=line_end)
     if not (oversized := oversized_files(spark, path, piece_bytes)):
         return records
-    cut, pieces = cut_files(spark, oversized, piece_bytes)
-    from_whole_files = records.where(~F.col("_metadata.file_path").isin(cut))
-    return from_whole_files.union(parse_csv_bodies(pieces, columns).select(*columns))
+    cut, from_pieces = read_in_pieces(spark, oversized, columns, piece_bytes)
+    return records.where(~F.col("_metadata.file_path").isin(cut)).union(from_pieces)
 
 
 def write_csv(rows: DataFrame, path: str, records_per_file: int = 250_000) -> None:

@@ -6,16 +6,21 @@ the quotes in ranges of bytes, and a running sum tells each range where its firs
 """
 
 import codecs
+import csv
+import io
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from reelgauge.session import Batches
 from reelgauge.sources.files import connect
 from reelgauge.sources.scratch import materialise
 from reelgauge.sources.tables import small_table
@@ -36,40 +41,52 @@ def _read(file: str, start: int, end: int) -> bytes:
         return opened.read_at(end - start, start)
 
 
-def _survey(file: str, start: int, end: int) -> tuple[int, list[int | None]]:
-    """A range's quotes, and where its first record begins after an even and an odd number.
+def _inspect(file: str, start: int, end: int) -> tuple[int, list[int | None]]:
+    """A range's number of quotes, and where its first record begins after an even and an odd one.
 
-    There is no such place if a quote would then open in the middle of a field.
+    There is no such place if a quote or a lone CR would then stand inside an unquoted field.
     """
     if start:
         with_byte_before = _read(file, start - 1, end)
     else:
         with_byte_before = b"\n" + _read(file, 0, end).removeprefix(codecs.BOM_UTF8)
     text = np.frombuffer(with_byte_before, np.uint8)
-    quotes = np.flatnonzero(text[1:] == ord('"'))
-    line_starts = np.flatnonzero(text[:-1] == ord("\n"))
-    quotes_before = np.searchsorted(quotes, line_starts)
+    previous, current = text[:-1], text[1:]
+    quotes = np.flatnonzero(current == ord('"'))
+    line_starts = np.flatnonzero(previous == ord("\n"))
+    lone_returns = np.flatnonzero((previous == ord("\r")) & (current != ord("\n")))
 
     def first_record(parity: int) -> int | None:
-        starts = line_starts[quotes_before % 2 == parity]
-        is_regular = np.isin(text[quotes[parity::2]], list(b',\n"')).all()
-        return start + int(starts[0]) if is_regular and len(starts) else None
+        def unquoted(places: np.ndarray) -> np.ndarray:
+            return places[np.searchsorted(quotes, places) % 2 == parity]
+
+        quotes_open_fields = np.isin(previous[quotes[parity::2]], list(b',\n"')).all()
+        if not quotes_open_fields or len(unquoted(lone_returns)):
+            return None
+        return next((start + int(place) for place in unquoted(line_starts)), None)
 
     return len(quotes), [first_record(0), first_record(1)]
 
 
-def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inspect_ranges(batches: Batches) -> Batches:
     for batch in batches:
-        quotes, cuts = zip(*[_survey(**extent) for extent in batch.to_pylist()])
+        quotes, cuts = zip(*[_inspect(**extent) for extent in batch.to_pylist()])
         counted = batch.append_column("quotes", pa.array(quotes))
         yield counted.append_column("cuts", pa.array(cuts, pa.list_(pa.int64())))
 
 
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for extent in batch.to_pylist():
-            header = b"header\n" if extent["start"] else b""
-            yield pa.record_batch({"body": [header + _read(**extent)]})
+def _parse_pieces(columns: Sequence[str], batches: Batches) -> Batches:
+    schema = pa.schema([(name, pa.string()) for name in columns])
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        is_first = piece["start"] == 0
+        text = _read(**piece).decode("utf-8-sig" if is_first else "utf-8", "replace")
+        csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+        records = list(filter(None, csv.reader(io.StringIO(text))))[1 if is_first else 0 :]
+        fields = [
+            [record[index] or None if index < len(record) else None for record in records]
+            for index in range(len(columns))
+        ]
+        yield pa.record_batch(fields, schema=schema)
 
 
 def oversized_files(spark: SparkSession, path: str, piece_bytes: int) -> dict[str, int]:
@@ -87,13 +104,13 @@ def oversized_files(spark: SparkSession, path: str, piece_bytes: int) -> dict[st
     return dict(large.where(F.col("file_size") > _COST_OF_CUTTING * share).collect())
 
 
-def cut_files(
-    spark: SparkSession, sizes: dict[str, int], piece_bytes: int
+def read_in_pieces(
+    spark: SparkSession, sizes: dict[str, int], columns: Sequence[str], piece_bytes: int
 ) -> tuple[list[str], DataFrame]:
-    """Which of the files, given as URL and size, can be cut, and each of their pieces as a `body`.
+    """Which of the files, given as URL and size, can be cut, and the records of those files.
 
-    Every body opens with a header. A file with a stray quote or a record longer than a piece
-    cannot be cut with certainty, and is left out.
+    A file with a stray quote or a record longer than a piece cannot be cut with certainty. It is
+    left for the caller to read whole.
     """
     size, start = F.col("size"), F.col("start")
     starts = F.sequence(F.lit(0), F.greatest(size - piece_bytes, F.lit(0)), F.lit(piece_bytes))
@@ -105,14 +122,15 @@ def cut_files(
 
     in_file = Window.partitionBy("file").orderBy("start")
     parity = ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2).cast("int")
-    surveyed = ranges.repartition(tasks).mapInArrow(_survey_ranges, _FINDINGS)
+    inspected = ranges.repartition(tasks).mapInArrow(_inspect_ranges, _FINDINGS)
     next_cut = F.coalesce(F.lead("cut").over(in_file), "end")
-    pieces = surveyed.withColumn("cut", F.get("cuts", parity)).select("file", "cut", next_cut)
+    pieces = inspected.withColumn("cut", F.get("cuts", parity)).select("file", "cut", next_cut)
     pieces = materialise(pieces.toDF("file", "start", "end"), "csv-pieces")
 
     uncertain = [row[0] for row in pieces.where(start.isNull()).select("file").distinct().collect()]
     for file in uncertain:
         log.warning("one task must read %s: it has a stray quote or an overlong record", file)
     certain = pieces.where(~F.col("file").isin(uncertain)).repartition(tasks)
-    bodies = certain.mapInArrow(_read_pieces, "body binary").select(F.col("body").cast("string"))
-    return sorted(sizes.keys() - uncertain), bodies
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    records = certain.mapInArrow(partial(_parse_pieces, columns), schema)
+    return sorted(sizes.keys() - uncertain), records

@@ -8,7 +8,6 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -16,11 +15,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.session import task_count
+from reelgauge.session import Batches, task_count
 from reelgauge.sources.files import Folder, Location, connect
 
-Batches = Iterator[pa.RecordBatch]
-
 _SCHEMES_WITH_ATOMIC_PUT = {"s3", "s3a", "gs"}
 _DRAFT_FOLDER = re.compile(r"_drafts-[0-9a-f]{32}")
 _ENTRY = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64())])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgauge.functions.times import to_micros
-from reelgauge.session import task_count
+from reelgauge.session import Batches, task_count
 from reelgauge.sources.keyed import KeyedTable
 
 # State that never expires belongs on disk, and a checkpoint should hold only what changed.
@@ -37,7 +37,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_per_batch(batches: Batches) -> Batches:
     for batch in batches:
         rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
         yield from rows.aggregate([]).to_batches()

@@ -4,9 +4,11 @@ import logging
 import re
 import time
 import uuid
+from functools import cache
 
 import pytest
 
+from reelgauge.registry import all_queries
 from reelgauge.session import build_session
 from tests.odd_rows import odd_tables
 from tests.support import shared_tables, write_tables
@@ -34,6 +36,7 @@ def spark(event_dir):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_dir),
@@ -120,3 +123,19 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["shared_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def odd_runs(spark, odd_dir):
+    @cache
+    def run(name: str):
+        frame = all_queries()[name](spark, odd_dir)
+        return frame, frame.toArrow()
+
+    return run
+
+
+@pytest.fixture
+def on_odd_rows(odd_runs, like_a_cluster):
+    """A query's finished DataFrame and its rows. Tests of its result and its plan share one run."""
+    return odd_runs

@@ -8,6 +8,7 @@ import pytest
 
 from reelgauge.cli import build_parser
 from reelgauge.plans.timings.queries import perf_speedup_report
+from reelgauge.plans.timings.results import result_store
 from tests.support import at, rows_of, write_tables
 
 # A made-up delivery, with a line break inside a field and a short record.
@@ -43,7 +44,10 @@ def test_movie_commands(run, store, tmp_path, job_log):
 
 
 def test_logged_timings_feed_the_speedup_report(spark, run, store, tmp_path, job_log):
-    one, two = run("measure-scaling", store / "movies.csv").orderBy("executors").collect()
+    one, two = sorted(run("measure-scaling", store / "movies.csv", tmp_path).collect())
+    stored = result_store(spark, f"{tmp_path}/perf_results").read().select("result_key", "seconds")
+    timings = {"spark_exec1": one["seconds"], "spark_exec2": two["seconds"]}
+    assert dict(stored.collect()) == pytest.approx(timings, abs=0.001)
     assert (one["rated_rows"], two["rated_rows"], one["speedup"]) == (2, 2, 1.0)
     assert two["task_slots"] == 2 * one["task_slots"]
     lines = [(n, 1, "suite", at(n), line) for n, line in enumerate(job_log.messages)]

@@ -15,11 +15,9 @@ QUERIES = all_queries()
 
 
 @pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def final_plan(frame) -> str:
-        frame.collect()
+def plan_of(capsys, on_odd_rows):
+    def final_plan(name: str) -> str:
+        frame, _ = on_odd_rows(name)
         frame.explain()
         return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
 
@@ -27,8 +25,8 @@ def plan_of(capsys, configure):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "dataset_publish"])
-def test_results_come_without_cross_joins_or_python(spark, odd_dir, like_a_cluster, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_results_come_without_cross_joins_or_python(plan_of, name):
+    plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow|InPandas", plan)
 
 
@@ -47,8 +45,8 @@ def test_results_come_without_cross_joins_or_python(spark, odd_dir, like_a_clust
         ("summary_top_words_by_genre", "row_number(), 10, Partial"),
     ],
 )
-def test_rows_and_columns_are_cut_early(spark, odd_dir, like_a_cluster, plan_of, name, expected):
-    assert expected in plan_of(QUERIES[name](spark, odd_dir))
+def test_rows_and_columns_are_cut_early(plan_of, name, expected):
+    assert expected in plan_of(name)
 
 
 @pytest.mark.parametrize(
@@ -64,8 +62,8 @@ def test_rows_and_columns_are_cut_early(spark, odd_dir, like_a_cluster, plan_of,
         ("distinct_visitors_approx", 3),
     ],
 )
-def test_one_scan_and_few_shuffles(spark, odd_dir, like_a_cluster, plan_of, name, shuffles):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
+    plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("- Exchange ")) == (1, shuffles)
 
 

@@ -15,7 +15,7 @@ from reelgauge.functions.times import HOUR
 from reelgauge.session import object_store_settings
 from reelgauge.sources import csv_pieces, scratch
 from reelgauge.sources.csv import EXPORT_LINE_END, parse_csv_bodies, read_csv, write_csv
-from reelgauge.sources.csv_pieces import cut_files
+from reelgauge.sources.csv_pieces import read_in_pieces
 from reelgauge.sources.keyed import KeyedTable
 from reelgauge.sources.objects import list_objects, put_objects
 from reelgauge.sources.samples import SampleStore
@@ -82,9 +82,9 @@ def test_pieces_of_a_csv_file_hold_every_record_once(spark, tmp_path, line_end,
     rng = Random(3)
     records = awkward_records(rng, rng.choices([2, 3, 3, 4], k=3000))
     file = csv_file(tmp_path / "a.csv", records, encoding, lineterminator=line_end, quoting=quoting)
-    cut, pieces = cut_files(spark, {file.as_uri(): file.stat().st_size}, piece_bytes=101)
-    assert (cut, pieces.count()) == ([file.as_uri()], file.stat().st_size // 101)
-    assert Counter(row[:3] for row in parse_csv_bodies(pieces, "abc").collect()) == as_read(records)
+    cut, found = read_in_pieces(spark, {file.as_uri(): file.stat().st_size}, "abc", piece_bytes=101)
+    assert cut == [file.as_uri()]
+    assert Counter(map(tuple, found.collect())) == as_read(records)
 
 
 def test_huge_files_are_shared_between_tasks_unless_a_quote_is_stray(
@@ -95,8 +95,10 @@ def test_huge_files_are_shared_between_tasks_unless_a_quote_is_stray(
     csv_file(tmp_path / "huge é%20.csv", huge, lineterminator="\n")
     csv_file(tmp_path / "small.csv", [("small", "1", "x")])
     (tmp_path / "stray.csv").write_text("a,b,c\n" + 'stray,5" disk,"two\nlines"\n' * 3000)
+    (tmp_path / "return.csv").write_bytes(b"a,b,c\n" + b"return,one\rtwo,x\n" * 3000)
     found = read_csv(spark, str(tmp_path), "abc", piece_bytes=1000)
     expected = [*huge, ("small", "1", "x"), *[("stray", '5" disk', "two\nlines")] * 3000]
+    expected += [("return", "one\rtwo", "x")] * 3000
     rows = found.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in rows) == as_read(expected)
     assert len({row["task"] for row in rows if row["a"] == "huge"}) >= 5
