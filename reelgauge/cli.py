@@ -95,17 +95,16 @@ def _compare_workers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score_digits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score all images with the classifier that train-digits stored in the output folder."""
-    model = models.load_model(spark, f"{args.output_dir}/digit_model")
-    scored = models.score_images(read_table(spark, args.data_dir, "digit_images"), model)
-    return write_table(scored, f"{args.output_dir}/digit_predictions")
+    images, folder = read_table(spark, args.data_dir, "digit_images"), args.output_dir
+    return models.write_predictions(images, f"{folder}/digit_model", f"{folder}/digit_predictions")
 
 
 def _parameters(query: Callable) -> Collection[str]:
     return inspect.signature(query).parameters
 
 
-def _seconds_as_micros(text: str) -> int:
-    return round(float(text) * SECOND)
+def _micros(seconds: str) -> int:
+    return round(float(seconds) * SECOND)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,7 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
         named.add_argument("--output-dir", help="where to keep the result and what the job writes")
         if "max_delay" in _parameters(query):
             bound = "ignore records that are later than this, so that the state stops growing"
-            named.add_argument("--max-delay", type=_seconds_as_micros, metavar="SECONDS", help=bound)
+            named.add_argument("--max-delay", type=_micros, metavar="SECONDS", help=bound)
     return parser
 
 

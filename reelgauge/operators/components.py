@@ -67,8 +67,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         shares = edges.select("a", "b").distinct()
+        proposals = shares.mapInArrow(partial(_propose_leaders, seed), schema)
         # Proposals depend on which edges met in a task, so they are fixed before they are used.
-        proposals = materialise(shares.mapInArrow(partial(_propose_leaders, seed), schema), "leaders")
+        proposals = materialise(proposals, "leaders")
         choices = proposals.groupBy("node").agg(
             F.min(F.struct("priority", "leader"))["leader"].alias("component"),
             (F.min("leader") != F.max("leader")).alias("disputed"),

@@ -37,7 +37,7 @@ def in_blocks(samples: DataFrame, labels: Sequence[str], reach: int = 1) -> Data
 
 
 def neighbours(blocks: DataFrame) -> DataFrame:
-    """Every point of `in_blocks` as `earlier`, with the next one in its block, if any, as `later`."""
+    """Every point of `in_blocks` as `earlier`, with the next in its block, if any, as `later`."""
     following = F.slice("points", 2, F.size("points"))
     pairs = F.inline(F.arrays_zip("points", following)).alias("earlier", "later")
     return blocks.select("*", pairs).drop("points")

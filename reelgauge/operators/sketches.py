@@ -16,7 +16,7 @@ _LOG2_KEPT_HASHES = 14
 
 
 class Measure(NamedTuple):
-    """An aggregate over a share of the rows, and the aggregate that makes a result of the shares."""
+    """An aggregate over a share of the rows, and one that makes a result of the shares."""
 
     share: Column
     result: Callable[[Column], Column]

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.plans.digits.images import TEST, TRAIN, in_split
 from reelgauge.plans.digits.models import Model, score_packed
-from reelgauge.plans.digits.packing import is_usable, pack_images
+from reelgauge.plans.digits.packing import SMALL_BATCHES, is_usable, pack_images
 from reelgauge.plans.digits.trainers import Epoch, Settings
+from reelgauge.session import lent_settings
 from reelgauge.sources.scratch import materialise
 from reelgauge.sources.tables import small_table
 
@@ -55,7 +56,8 @@ class Run(NamedTuple):
 
 def prepare(images: DataFrame) -> Dataset:
     """Validate and pack the table of images in one pass, and log how many are of no use."""
-    packed = materialise(pack_images(images), "packed-images")
+    with lent_settings(images.sparkSession, SMALL_BATCHES):
+        packed = materialise(pack_images(images), "packed-images")
     splits = (TRAIN, TEST)
     tallies = [F.array(F.count_if(is_usable(name)), F.count_if(in_split(name))) for name in splits]
     counts = packed.agg(*tallies).first()
@@ -83,7 +85,8 @@ def evaluate(run: Run) -> tuple[DataFrame, float | None]:
     correct = predictions.where(F.col("predicted") == F.col("label")).count()
     accuracy = 100 * correct / run.data.test_rows if run.data.test_rows else None
     shown = math.nan if accuracy is None else accuracy
-    log.info(_RESULT_LINE, run.settings.workers, len(run.epochs), run.seconds, run.throughput, shown)
+    workers, epochs = run.settings.workers, len(run.epochs)
+    log.info(_RESULT_LINE, workers, epochs, run.seconds, run.throughput, shown)
     return predictions, accuracy
 
 

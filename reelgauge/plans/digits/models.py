@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelgauge.functions.arrays import argmax
 from reelgauge.plans.digits.images import CLASSES
 from reelgauge.plans.digits.networks import NETWORKS, log_softmax
-from reelgauge.plans.digits.packing import in_slices, pack_images, pixel_rows
-from reelgauge.session import Batches
+from reelgauge.plans.digits.packing import SMALL_BATCHES, in_slices, pack_images, pixel_rows
+from reelgauge.session import Batches, lent_settings
 from reelgauge.sources.tables import write_table
 
 
@@ -64,3 +64,10 @@ def score_packed(packed: DataFrame, model: Model | None) -> DataFrame:
 def score_images(images: DataFrame, model: Model | None) -> DataFrame:
     """`score_packed` for images as the table holds them."""
     return score_packed(pack_images(images), model)
+
+
+def write_predictions(images: DataFrame, model_path: str, path: str) -> DataFrame:
+    """Score images with the model stored at `model_path`, and replace the table at `path`."""
+    spark = images.sparkSession
+    with lent_settings(spark, SMALL_BATCHES):
+        return write_table(score_images(images, load_model(spark, model_path)), path)

@@ -16,6 +16,9 @@ from reelgauge.session import Batches
 
 # The most images that go through a network at once, which bounds a task's memory.
 IMAGES_AT_ONCE = 128
+# The setting to pack with. Spark's usual batch would be 16 MB of pixels, far more than the socket
+# between a task and its Python worker can hold.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1024"}
 
 _SCHEMA = "image_id bigint, data_split string, label int, pixels binary"
 

@@ -1,5 +1,7 @@
 """The digit jobs, bound to the table `digit_images` of a data folder."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from reelgauge.sources.tables import read_table, small_table, write_table
 
 # Unless the caller names the workers, each gets at least this many images to be worth its task.
 _MIN_SHARD = 500
+_CLASSIFIER = Settings("linear", epochs=4, batch_size=16)
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +28,7 @@ def _workers_for(data: jobs.Dataset) -> int:
 
 def _train_classifier(spark: SparkSession, data_dir: str, settings: Settings | None) -> jobs.Run:
     data = jobs.prepare(_images(spark, data_dir))
-    settings = settings or Settings("linear", _workers_for(data), epochs=4, batch_size=16)
+    settings = settings or replace(_CLASSIFIER, workers=_workers_for(data))
     return jobs.train(data, settings, trainers.average_every_epoch)
 
 
@@ -85,6 +88,13 @@ def digit_cnn_data_parallel(
     return small_table(spark, rows, schema)
 
 
+def digit_worker_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training time, throughput and test accuracy before and after doubling the workers."""
+    data = jobs.prepare(_images(spark, data_dir))
+    half = max(1, _workers_for(data) // 2)
+    return jobs.compare_workers(data, _CLASSIFIER, trainers.average_every_epoch, (half, 2 * half))
+
+
 def softmax_synchronous_training(
     spark: SparkSession, data_dir: str, workers: int | None = None
 ) -> DataFrame:

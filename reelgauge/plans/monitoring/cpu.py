@@ -52,7 +52,7 @@ def series_rates(samples: DataFrame) -> DataFrame:
 
 
 def panel_point() -> list[Column]:
-    """Aggregates over the idle `rate` of cores: their number, and 100 minus their idle percentage."""
+    """Aggregates over the idle `rate` of cores: their number and their mean utilisation."""
     return [F.count("*").alias("cores"), (100 - 100 * F.avg("rate")).alias("cpu_pct")]
 
 

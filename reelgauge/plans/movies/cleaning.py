@@ -17,12 +17,14 @@ from reelgauge.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+# The plausible years of release, both included.
 FIRST_YEAR, LAST_YEAR = 1920, 2025
 DECADES = LAST_YEAR // 10 - FIRST_YEAR // 10 + 1
 
 _FILTERED_TYPES = {"year": "int", "rating_score": "double"}
 _COUNT_TYPES = {"rating_count": "bigint", "collect_count": "bigint"}
 NUMBER_TYPES = _FILTERED_TYPES | _COUNT_TYPES
+# What cleaning puts in place of null text.
 TEXT_DEFAULTS = {"genres": UNKNOWN, "countries": UNKNOWN, "directors": UNKNOWN, "summary": ""}
 
 

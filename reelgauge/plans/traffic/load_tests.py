@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelgauge.functions.numbers import ceil_to
 from reelgauge.functions.times import MINUTE, SECOND, micros_between, seconds_between, to_micros
 from reelgauge.operators.cleaning import UNKNOWN
-from reelgauge.operators.joins import join_overlapping, join_skewed
+from reelgauge.operators.joins import join_overlapping, join_skewed, with_group_facts
 from reelgauge.plans.monitoring.cpu import busy_pct, idle_rises
 from reelgauge.plans.traffic.requests import count_requests, each_once, is_ok, partial_counts
+from reelgauge.sources.scratch import materialise
 
 TICK_SECONDS = 5
 
@@ -78,8 +79,10 @@ def pod_balance(requests: DataFrame) -> DataFrame:
         .groupBy("run_id", "served_by")
         .agg(F.count("*").alias("requests"), F.avg("latency_ms").alias("mean_latency_ms"))
     )
-    share = F.col("requests") / F.sum("requests").over(Window.partitionBy("run_id"))
-    return pods.select("run_id", "served_by", "requests", share.alias("share"), "mean_latency_ms")
+    of_run = F.sum("requests").alias("of_run")
+    with_totals = with_group_facts(materialise(pods, "pod-requests"), "run_id", of_run)
+    share = (F.col("requests") / F.col("of_run")).alias("share")
+    return with_totals.select("run_id", "served_by", "requests", share, "mean_latency_ms")
 
 
 def node_load(

@@ -11,6 +11,7 @@ from reelgauge.operators.distinct import partial_id_counts
 from reelgauge.operators.gauges import gauge_as_of, gauge_spans
 from reelgauge.plans.monitoring.dashboard import APP_NAMESPACE, LOOKBACK, MEMORY_LABELS, MIB
 
+# The paths that the site's API serves.
 ENDPOINTS = ("/api/compute", "/api/ping", "/api/visits", "/api/info")
 
 

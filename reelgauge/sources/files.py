@@ -25,8 +25,9 @@ def connect(location: Location) -> tuple[fs.FileSystem, str]:
 
 def save_mode(spark: SparkSession, path: str) -> str:
     """The mode in which to write a result, so that it replaces an earlier one and nothing else."""
-    if others := [name for name in Folder(spark, path).names() if not _WRITTEN_BY_SPARK.match(name)]:
-        raise FileExistsError(f"{path} is not an earlier result: it holds {others[0]!r}")
+    for name in Folder(spark, path).names():
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{path} is not an earlier result: it holds {name!r}")
     return "overwrite"
 
 
@@ -34,8 +35,7 @@ class Folder:
     """A folder addressed the way Spark addresses it: a bare path means the default file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._make_path = self._jvm.org.apache.hadoop.fs.Path
+        self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         given = self._make_path(path)
         self._file_system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(given)

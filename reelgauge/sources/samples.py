@@ -21,11 +21,6 @@ def _block_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
-def _newest_by_block(samples: DataFrame) -> dict[int, int]:
-    """The newest time in each block that holds samples: at most eight entries per day."""
-    return dict(samples.groupBy(_block()).agg(to_micros(F.max("ts"))).collect())
-
-
 class SampleStore:
     """Holds every sample once, until it is more than `retention` older than the newest.
 
@@ -41,6 +36,11 @@ class SampleStore:
         self._retention = retention
         self._max_parts = max_parts
 
+    def _newest_by_block(self, samples: DataFrame) -> dict[int, int]:
+        """The newest time in each of the samples' last blocks; earlier ones have expired anyway."""
+        blocks = samples.groupBy(_block().alias("block")).agg(to_micros(F.max("ts")))
+        return dict(blocks.orderBy(F.desc("block")).take(self._retention // _BLOCK + 2))
+
     def _read_blocks(self, parts: list[str], blocks: Collection[int]) -> DataFrame:
         return self.files.read([part for part in parts if _block_of(part) in blocks])
 
@@ -48,7 +48,7 @@ class SampleStore:
         newest = newest_arrival
         if parts:
             last_block = self._read_blocks(parts, {max(map(_block_of, parts))})
-            newest = max(newest, *_newest_by_block(last_block).values())
+            newest = max(newest, *self._newest_by_block(last_block).values())
         return newest - self._retention
 
     def read(self) -> DataFrame:
@@ -61,7 +61,7 @@ class SampleStore:
         `scope` is a condition that all of the batch meets, such as its metric. Stored samples that
         do not meet it need not be compared with the batch.
         """
-        touched = _newest_by_block(samples)
+        touched = self._newest_by_block(samples)
         if not touched:
             return
         cutoff = self._cutoff(self.files.parts(), max(touched.values()))
@@ -76,7 +76,7 @@ class SampleStore:
         staying = self._read_blocks(parts, touched.keys() - rewritten)
         if scope is not None:
             staying = staying.where(scope)
-        # One aggregation drops repeats and what is stored already; an anti-join would add a shuffle.
+        # One aggregation drops both repeats and stored samples; an anti-join would add a shuffle.
         missing = (
             candidates.where(F.col("ts") >= from_micros(F.lit(cutoff)))
             .withColumn("is_stored", F.lit(False))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.sources.files import save_mode
-from reelgauge.sources.tables import MICRO_BATCH_BYTES
+from reelgauge.sources.tables import MICRO_BATCH_BYTES, file_stream
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -16,7 +16,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """The lines of the files that are in a folder now or arrive there later."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path).toDF("line")
+    return file_stream(spark, batch_bytes).text(path).toDF("line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

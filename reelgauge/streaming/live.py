@@ -1,8 +1,7 @@
 """How a stream is run, checkpointed and stored."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgauge.functions.times import to_micros
-from reelgauge.session import Batches, task_count
+from reelgauge.session import Batches, lent_settings, task_count
 from reelgauge.sources.keyed import KeyedTable
 
 # State that never expires belongs on disk, and a checkpoint should hold only what changed.
@@ -23,20 +22,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the settings it has not chosen; a stream copies them when it starts."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    lent = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in lent:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
-
-
 def _distinct_per_batch(batches: Batches) -> Batches:
     for batch in batches:
         rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
@@ -87,10 +72,12 @@ class LiveTable(ABC):
         """The result as of the last stored batch; the stream need not be running."""
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume the stream: at an interval such as '30 seconds', or else until it has caught up."""
+        """Resume the stream: at an interval such as '30 seconds', or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
-        with _stream_defaults(stream.sparkSession):
+        width = {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
+        # A stream copies the session's settings when it starts.
+        with lent_settings(stream.sparkSession, _STATE_SETTINGS | width):
             return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -137,9 +137,11 @@ def _images(rng: Random) -> list:
     rows = []
     for image_id in range(-3, 70):
         ink = [0] * 100 + [7] + rng.choices([0, 0, 128, 255], k=682)
-        pixels = rng.choice([[*ink, 0]] * 12 + [None, [], ink, [*ink, None], [*ink, 256], [*ink, -1]])
+        unreadable = [None, [], ink, [*ink, None], [*ink, 256], [*ink, -1]]
+        pixels = rng.choice([[*ink, 0]] * 12 + unreadable)
         label = rng.choice([None, -1, 10, *range(10)])
-        rows.append((image_id, rng.choice(["train", "train", "test", "test", "Test"]), label, pixels))
+        split = rng.choice(["train", "train", "test", "test", "Test"])
+        rows.append((image_id, split, label, pixels))
     return rows
 
 
@@ -148,7 +150,8 @@ def _train_runs(rng: Random) -> list:
     for run in range(40):
         started = 7195 + rng.randrange(3)
         finished = rng.choice([None, *[at(started + took) for took in (-1, 0, 2.5, 10, 4000)]])
-        settings = rng.choice([0, 1, 2, 2, 3]), 2, rng.choice([0, 4, 4]), 1.0, rng.choice([0, 25, 32])
+        workers, batch_size = rng.choice([0, 1, 2, 2, 3]), rng.choice([0, 4, 4])
+        settings = workers, 2, batch_size, 1.0, rng.choice([0, 25, 32])
         rows.append((run, rng.choice("ab"), *settings, at(started), finished))
     return rows
 

@@ -144,6 +144,14 @@ def test_the_classifier_beats_the_nearest_mean_image(spark, shared_dir, job_log)
         assert expected in job_log.text
 
 
+def test_doubling_the_workers_keeps_the_accuracy(spark, shared_dir):
+    one, two = sorted(queries.digit_worker_scaling(spark, shared_dir).collect())
+    assert (one["world_size"], two["world_size"]) == (1, 2)
+    assert min(one["test_acc"], two["test_acc"]) > nearest_mean_accuracy(shared_dir)
+    seen = 4 * len(usable(shared_dir, "train")[0])
+    assert two["throughput_samples_s"] * two["train_time_s"] == pytest.approx(seen)
+
+
 def test_the_convolutional_network_learns(spark, shared_dir):
     first, second = queries.digit_cnn_data_parallel(spark, shared_dir).orderBy("epoch").collect()
     assert second["world_size"] == 2

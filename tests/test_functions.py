@@ -19,7 +19,8 @@ def evaluate(spark, expression, values, data_type="string") -> list:
 
 def test_only_decimal_text_is_a_double(spark):
     good = {" 7.5 ": 7.5, "+.5": 0.5, "8.": 8.0, "-1E3": -1000.0, "1e-999": 0.0}
-    bad = [None, "", ".", "e3", "1e", "NaN", "Infinity", "1e999", "0x1p3", "1d", "\t7", "7\n", "7,5"]
+    bad = [None, "", ".", "e3", "1e", "NaN", "Infinity", "1e999"]
+    bad += ["0x1p3", "1d", "\t7", "7\n", "7,5"]
     assert evaluate(spark, numbers.parse_double, good) == list(good.values())
     assert set(evaluate(spark, numbers.parse_double, bad)) == {None}
 
@@ -53,7 +54,8 @@ def test_grid_arithmetic_on_both_sides_of_zero(spark):
 
 
 def test_a_mean_on_a_half_goes_up(spark):
-    assert evaluate(spark, lambda x: means.rounded_mean(x, 2), [7.1, 7.35] * 500, "double") == [7.23]
+    scores = [7.1, 7.35] * 500
+    assert evaluate(spark, lambda x: means.rounded_mean(x, 2), scores, "double") == [7.23]
 
 
 @pytest.mark.parametrize("value", [0.1, 7.3, 1 / 3, 1e-30, 1e20, 1.7e308])
@@ -79,7 +81,9 @@ def test_times_ignore_a_skipped_hour(spark):
     moments = [skipped, before_1970]
     hours = evaluate(spark, lambda x: times.floor_time(x, times.HOUR), moments, "timestamp_ntz")
     assert hours == [at(2 * 3600), datetime(1969, 12, 31, 23)]
-    back = evaluate(spark, lambda x: times.from_micros(times.to_micros(x)), moments, "timestamp_ntz")
+    back = evaluate(
+        spark, lambda x: times.from_micros(times.to_micros(x)), moments, "timestamp_ntz"
+    )
     assert back == moments
 
 

@@ -49,10 +49,12 @@ def test_groups_beyond_the_broadcast_are_joined_too(spark, hot_keys):
 
 def test_lanes_bound_a_hot_key_and_keep_the_join_whole(spark):
     rows = spark.range(3000).withColumn("k", F.greatest(F.col("id") - 2000, F.lit(0)))
-    partners = small_table(spark, [(0, "x"), (0, "y"), (5, "z"), (-1, "unused")], "k long, p string")
+    named = [(0, "x"), (0, "y"), (5, "z"), (-1, "unused")]
+    partners = small_table(spark, named, "k long, p string")
     left, right = split_hot_keys(rows, partners, ["k"], lane_rows=100)
     assert left.groupBy("k", "lane").count().agg(F.max("count")).first()[0] < 150
-    assert rows_of(left.join(right, ["k", "lane"]).drop("lane")) == rows_of(rows.join(partners, "k"))
+    joined = left.join(right, ["k", "lane"]).drop("lane")
+    assert rows_of(joined) == rows_of(rows.join(partners, "k"))
 
 
 def test_ids_count_once_per_group_whatever_their_sign_and_size(spark):
@@ -72,8 +74,9 @@ def test_overlapping_ranges_meet_exactly_once(spark):
         return [(rng.randrange(2), start, start + rng.choice([-12, 0, 3, 40])) for start in starts]
 
     left, right = ranges(), ranges()
-    sides = small_table(spark, left, "k int, a int, b int"), small_table(spark, right, "k int, c int, d int")
-    joined = join_overlapping(*sides, ["k"], ("a", "b"), ("c", "d"), cell_width=10)
+    lefts = small_table(spark, left, "k int, a int, b int")
+    rights = small_table(spark, right, "k int, c int, d int")
+    joined = join_overlapping(lefts, rights, ["k"], ("a", "b"), ("c", "d"), cell_width=10)
     pairs = [(k, a, b, c, d) for k, a, b in left for j, c, d in right if k == j and a < d and c < b]
     assert rows_of(joined) == sorted(pairs)
 
@@ -84,8 +87,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     hub = [(1000, leaf) for leaf in range(1001, 1400)]
     scattered = [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)]
     edges = chain + hub + hub + scattered + [(3000, 3000)]
-    found = {}
-    for node, component in connected_components(small_table(spark, edges, "a int, b int")).collect():
+    labels, found = connected_components(small_table(spark, edges, "a int, b int")), {}
+    for node, component in labels.collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == linked_groups(edges)
 

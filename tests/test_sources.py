@@ -61,7 +61,8 @@ def test_csv_bodies_give_back_every_character(spark, line_end, quoting):
 
 def test_a_stray_quote_spoils_no_other_record(spark):
     bodies = small_table(spark, [('a,b\n5" disk,x\nnext,y\n',)], "body string")
-    assert rows_of(parse_csv_bodies(bodies, "ab")) == [('5" disk', "x", False), ("next", "y", False)]
+    records = parse_csv_bodies(bodies, "ab")
+    assert rows_of(records) == [('5" disk', "x", False), ("next", "y", False)]
 
 
 def csv_file(path: Path, records: list, encoding: str = "utf-8", **dialect) -> Path:

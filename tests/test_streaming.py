@@ -1,5 +1,6 @@
 """Live tables give the batch answer whatever the batches, their order and the restarts."""
 
+import os
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -66,9 +67,10 @@ def test_late_rows_repeats_and_crashes_change_nothing(spark, tmp_path, monkeypat
     feed.check(spark, query)
     for arrivals, stop in [(rows[1::3], stop_before_commit), (rows[2::3], stop_after_commit)]:
         feed.deliver(arrivals)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(VersionedTable, "commit", stop)
-            query(spark, feed.data_dir, feed.output_dir)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                query(spark, feed.data_dir, feed.output_dir)
         feed.check(spark, query)
 
 
@@ -148,6 +150,16 @@ def test_word_counts_follow_a_folder_while_running(spark, tmp_path):
         running.stop()
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    (tmp_path / "text").mkdir()
+    counts = WordCounts(spark, str(tmp_path / "counts"))
+    for name, written_at in [("fresh", None), ("from-the-archive", (1e9, 1e9))]:
+        (tmp_path / "text" / name).write_text("word")
+        os.utime(tmp_path / "text" / name, written_at)
+        found = counts.catch_up(stream_lines(spark, str(tmp_path / "text")))
+    assert rows_of(found) == [("word", 2)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     queries.genre_stats_stream(spark, empty_dir)
