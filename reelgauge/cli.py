@@ -42,9 +42,7 @@ def _movie_sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _time_decades(spark: SparkSession, args: Namespace) -> DataFrame:
     """Time loading movie CSV files together with the decade report."""
-    return benchmark.time_load_and_report(
-        spark, lambda: benchmark.load_movie_files(spark, args.csv_path)
-    )
+    return benchmark.time_csv_report(spark, args.csv_path)
 
 
 def _measure_scaling(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -18,8 +18,7 @@ def pieces(packed: Column, separator: str = "/") -> Column:
     Items are trimmed of spaces and empty ones are dropped; repeated items stay.
     """
     mark = rf"\x{{{ord(separator):x}}}"
-    word, inner_spaces = f"[^{mark} ]++", f"(?!{mark}) ++"
-    return F.regexp_extract_all(packed, F.lit(f"{word}(?:{inner_spaces}{word})*+"), 0)
+    return F.regexp_extract_all(packed, F.lit(f"[^{mark} ](?:[^{mark}]*[^{mark} ])?"), 0)
 
 
 def is_blank(text: Column) -> Column:

@@ -6,7 +6,7 @@ from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.plans.movies.cleaning import rated_movies, type_movies
+from reelgauge.plans.movies.cleaning import rated_from_raw, type_movies
 from reelgauge.plans.movies.reports import trend_by_decade
 from reelgauge.plans.timings.log import result_line
 from reelgauge.plans.timings.results import record_timings, result_store
@@ -30,13 +30,18 @@ def load_movie_files(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def time_load_and_report(spark: SparkSession, load: Callable[[], DataFrame]) -> DataFrame:
-    """Time `load`, which gives typed movies, together with the decade report that is returned."""
+    """Time `load`, which gives raw records, together with the decade report that is returned."""
     started = perf_counter()
-    report = trend_by_decade(rated_movies(load())).toArrow()
+    report = trend_by_decade(rated_from_raw(load())).toArrow()
     log.info(result_line(perf_counter() - started, _executors(spark), engine="spark"))
     return spark.createDataFrame(report)
 
 
+def time_csv_report(spark: SparkSession, csv_path: str) -> DataFrame:
+    """`time_load_and_report` for a CSV file or folder."""
+    return time_load_and_report(spark, lambda: read_csv(spark, csv_path, MOVIE_COLUMNS))
+
+
 def time_cached_report(rated: DataFrame) -> float:
     """The seconds that the decade report takes once the rated movies are in memory."""
     with cached(rated.select("year", "rating_score")) as in_memory:
@@ -63,8 +68,8 @@ def measure_scaling(
 
     def run(executors: int) -> tuple[int, float]:
         started = perf_counter()
-        movies = load_movie_files(spark, csv_path).coalesce(executors * cores)
-        report = trend_by_decade(rated_movies(movies)).collect()
+        records = read_csv(spark, csv_path, MOVIE_COLUMNS).coalesce(executors * cores)
+        report = trend_by_decade(rated_from_raw(records)).collect()
         return sum(row["cnt"] for row in report), perf_counter() - started
 
     run(max(executor_counts))

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 FIRST_YEAR, LAST_YEAR = 1920, 2025
 DECADES = LAST_YEAR // 10 - FIRST_YEAR // 10 + 1
 
+# How the catalogue usually spells the score of an unrated movie.
+_UNRATED_TEXT = "0.0"
+
 _FILTERED_TYPES = {"year": "int", "rating_score": "double"}
 _COUNT_TYPES = {"rating_count": "bigint", "collect_count": "bigint"}
 NUMBER_TYPES = _FILTERED_TYPES | _COUNT_TYPES
@@ -62,6 +65,12 @@ def rated_movies(typed: DataFrame) -> DataFrame:
     return typed.where(is_rated())
 
 
+def rated_from_raw(raw: DataFrame) -> DataFrame:
+    """The `rated_movies` of raw records. Most are plainly unrated, and are dropped unparsed."""
+    may_be_rated = (F.col("rating_score") != _UNRATED_TEXT) & F.col("year").isNotNull()
+    return rated_movies(type_movies(raw.where(may_be_rated)))
+
+
 def genre_rows(movies: DataFrame) -> DataFrame:
     """One row per movie and `genre`."""
     return unpack(movies, "genres", "genre")

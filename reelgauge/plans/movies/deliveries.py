@@ -21,10 +21,10 @@ def delivered_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame
     return parse_csv_bodies(files, MOVIE_COLUMNS, keep_empty)
 
 
-def current_movies(uploads: DataFrame) -> DataFrame:
-    """The typed records of the deliveries that no later upload has replaced, ragged ones too."""
+def current_records(uploads: DataFrame) -> DataFrame:
+    """The raw records of the deliveries that no later upload has replaced, ragged ones too."""
     records = delivered_records(current_objects(uploads, DELIVERY_SUFFIX))
-    return type_movies(records.select("object_key", *MOVIE_COLUMNS, "malformed"))
+    return records.select("object_key", *MOVIE_COLUMNS, "malformed")
 
 
 def delivery_quality(uploads: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rated_movies(_typed(spark, data_dir))
+    return cleaning.rated_from_raw(_raw(spark, data_dir))
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def movie_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the current CSV deliveries as one typed table, with ragged records flagged."""
-    movies = deliveries.current_movies(_uploads(spark, data_dir))
+    movies = cleaning.type_movies(deliveries.current_records(_uploads(spark, data_dir)))
     return write_table(movies, output_path(spark, output_dir, "ingested_movies"))
 
 
@@ -156,7 +156,9 @@ def classics_above_decade_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decade report of the current CSV deliveries, timed from loading to result."""
-    return time_load_and_report(spark, lambda: deliveries.current_movies(_uploads(spark, data_dir)))
+    return time_load_and_report(
+        spark, lambda: deliveries.current_records(_uploads(spark, data_dir))
+    )
 
 
 def genre_decade_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.means import exact_sum, mean_of_sums, merge_exact_sums
-from reelgauge.plans.movies.cleaning import decade, genre_rows, is_rated, rated_movies, type_movies
+from reelgauge.plans.movies import cleaning
 from reelgauge.plans.movies.deliveries import delivered_records
 from reelgauge.plans.movies.reports import count_and_rating
 from reelgauge.sources.keyed import KeyedTable
@@ -19,7 +19,7 @@ class GenreStats(LiveAggregate):
     keys = ("genre",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        genres = genre_rows(rated_movies(type_movies(stream)))
+        genres = cleaning.genre_rows(cleaning.rated_from_raw(stream))
         return genres.groupBy("genre").agg(*count_and_rating())
 
 
@@ -46,8 +46,8 @@ class DecadeReport(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Unrated records stay, under a null decade: an upload with nothing else still replaces.
-        records = type_movies(delivered_records(stream, keep_empty=True))
-        rated_decade = F.when(is_rated(), decade()).alias("decade")
+        records = cleaning.type_movies(delivered_records(stream, keep_empty=True))
+        rated_decade = F.when(cleaning.is_rated(), cleaning.decade()).alias("decade")
         return records.select(*self._UPLOAD, rated_decade, "rating_score")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -34,6 +34,7 @@ def test_results_come_without_cross_joins_or_python(plan_of, name):
     "name, expected",
     [
         ("decade_trend", "ReadSchema: struct<year:string,rating_score:string>"),
+        ("decade_trend", "Not(EqualTo(rating_score,0.0))"),
         ("run_test_accuracy", "ReadSchema: struct<image_id:bigint,data_split:string,label:int>"),
         ("node_cpu_utilisation", "EqualTo(mode,idle)"),
         ("pod_memory_top10", "GreaterThan(ts,"),
