@@ -9,6 +9,7 @@ import re
 import shutil
 import uuid
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +22,7 @@ from reelgauge.sources.files import Folder, Location, connect
 _SCHEMES_WITH_ATOMIC_PUT = {"s3", "s3a", "gs"}
 _DRAFT_FOLDER = re.compile(r"_drafts-[0-9a-f]{32}")
 _ENTRY = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64())])
+_ENTRIES_PER_BATCH = 10_000
 _LEVELS_SPREAD_OVER_TASKS = 2
 
 
@@ -93,12 +95,13 @@ def _open_folders(location: Location, recursive: bool, batches: Batches) -> Batc
         yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRY)
         for folder in batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist():
             selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), True, recursive)
-            sizes = {
-                entry.path.removeprefix(f"{root}/"): entry.size
+            entries = (
+                {"object_key": entry.path.removeprefix(f"{root}/"), "size_bytes": entry.size}
                 for entry in store.get_file_info(selector)
                 if entry.is_file or not (recursive or _DRAFT_FOLDER.fullmatch(entry.base_name))
-            }
-            yield pa.record_batch([list(sizes), list(sizes.values())], schema=_ENTRY)
+            )
+            for some in batched(entries, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
 
 
 def list_objects(spark: SparkSession, target: str) -> DataFrame:

@@ -46,6 +46,8 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str], max_delay: int | None)
     to one task. They are thinned out within each Arrow batch first.
     """
     thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
+    if max_delay is None:
+        return thinned.dropDuplicates(list(keys))
     timed = with_event_time(thinned, to_micros(F.col("ts")), max_delay)
     return timed.dropDuplicates([*keys, "event_time"])
 

@@ -16,12 +16,14 @@ from reelgauge.streaming.live import LiveLogAggregate, LiveTable, with_event_tim
 
 _PERIOD = 30 * MINUTE
 _CORES_PER_BANK = 16
+# `event_time` is the start of the period.
+_STATE_KEY = ("event_time", "instance", "bank")
 
 
 def _bank() -> Column:
     """The first core number of a core's bank; a core whose name is no number is its own bank."""
     first_core = floor_to(F.col("cpu").try_cast("int"), _CORES_PER_BANK)
-    return F.coalesce(first_core.cast("string"), "cpu").alias("bank")
+    return F.coalesce(first_core.cast("string"), "cpu")
 
 
 class CpuPanel(LiveLogAggregate):
@@ -42,18 +44,17 @@ class CpuPanel(LiveLogAggregate):
         in_periods = samples.withColumn("period", F.explode(periods_with_its_windows))
         # The newest sample can open the next period, and the oldest can lie at the end of its own.
         kept_for = None if self.max_delay is None else self.max_delay + RATE_WINDOW + _PERIOD
-        return (
-            with_event_time(in_periods, F.col("period"), kept_for)
-            .groupBy("period", "event_time", "instance", _bank())
-            .agg(F.collect_set(F.struct("cpu", "ts", "value")).alias("samples"))
-        )
+        timed = with_event_time(in_periods, F.col("period"), kept_for).withColumn("bank", _bank())
+        kept = F.collect_set(F.struct("cpu", "ts", "value")).alias("samples")
+        return timed.groupBy(*_STATE_KEY).agg(kept)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        samples = batch.select("period", "instance", "bank", F.inline("samples"))
-        rates = counter_rates(samples, ["period", "instance", "bank", "cpu"], RATE_WINDOW, REFRESH)
-        complete = rates.where(floor_to(to_micros(F.col("t")), _PERIOD) == F.col("period"))
-        points = complete.groupBy("period", *self.keys).agg(*panel_point())
-        super().store(points.drop("period"), batch_id)
+        # Every grouping below includes this key, so one shuffle of the packed samples serves all.
+        samples = batch.repartition(*_STATE_KEY).select(*_STATE_KEY, F.inline("samples"))
+        rates = counter_rates(samples, [*_STATE_KEY, "cpu"], RATE_WINDOW, REFRESH)
+        in_own_period = floor_to(to_micros(F.col("t")), _PERIOD) == F.unix_micros("event_time")
+        points = rates.where(in_own_period).groupBy(*_STATE_KEY, "t").agg(*panel_point())
+        super().store(points.select(*self.keys, "cores", "cpu_pct"), batch_id)
 
     def read(self) -> DataFrame:
         cores, weighted = F.sum("cores"), F.sum(F.col("cores") * F.col("cpu_pct"))

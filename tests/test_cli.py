@@ -9,6 +9,7 @@ import pytest
 from reelgauge.cli import build_parser
 from reelgauge.plans.timings.queries import perf_speedup_report
 from reelgauge.plans.timings.results import result_store
+from reelgauge.registry import all_queries
 from tests.support import at, rows_of, write_tables
 
 # A made-up delivery, with a line break inside a field and a short record.
@@ -82,6 +83,19 @@ def test_a_named_query_keeps_its_outputs(spark, run, odd_dir, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{folder}").count() == result.count() > 0
 
 
+def test_a_stream_takes_its_max_delay_in_seconds(run, odd_dir):
+    words = ["query", "visit_counter_stream", odd_dir]
+    assert build_parser().parse_args([*words, "--max-delay", "1.5"]).max_delay == 1_500_000
+    assert rows_of(run(*words, "--max-delay", 200_000)) == rows_of(run(*words))
+
+
+def test_the_help_and_the_guide_name_every_query(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    for text in (capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()):
+        assert [name for name in all_queries() if name not in text] == []
+
+
 def test_the_package_runs_as_a_program(store):
     command = [sys.executable, "-m", "reelgauge", "count-words", str(store / "text")]
     repository = Path(__file__).parents[1]

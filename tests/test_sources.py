@@ -6,6 +6,7 @@ import json
 from collections import Counter
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -164,6 +165,18 @@ def test_the_newest_row_wins_in_any_order(spark, tmp_path, options):
     assert stored == [(None, at(2), 5), ("", at(1), 1), ("a", at(2.000001), None)]
 
 
+def test_parts_are_folded_and_a_read_shuffles_only_changed_keys(spark, tmp_path, largest_task):
+    table = keyed(spark, tmp_path, fan_in=3)
+    table.upsert(batch(spark, *[(str(key), 0, 0) for key in range(5000)]))
+    part_counts = []
+    for second in range(1, 7):
+        table.upsert(batch(spark, ("7", second, second), (f"new-{second}", second, 1)))
+        part_counts.append(len(table.files.parts()))
+    assert part_counts == [2, 1, 2, 3, 2, 3]
+    assert tuple(table.read().agg(F.count("*"), F.sum("v")).first()) == (5006, 12)
+    assert largest_task(table.read().collect) < 20
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = keyed(spark, tmp_path, file_format="json", fan_in=1)
     table.upsert(batch(spark, ("a", 1, 1)))
@@ -201,6 +214,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert folder in scratch.materialise(spark.range(3), "rows").inputFiles()[0]
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=cluster)
+    assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
 def test_store_keys_never_reach_the_configuration():
     # These credentials are made up for the test.
     environment = {
