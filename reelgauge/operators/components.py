@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.session import Batches
-from reelgauge.sources.scratch import materialise
+from reelgauge.sources.scratch import materialise, release
 
 # A task holds at most this many Arrow batches of edges at a time.
 _BATCHES_IN_MEMORY = 100
@@ -64,25 +64,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node_type = dict(edges.dtypes)["a"]
     schema = f"node {node_type}, priority bigint, leader {node_type}"
-    passes = []
+    passes, spent = [], []
     for seed in count():
         shares = edges.select("a", "b").distinct()
         proposals = shares.mapInArrow(partial(_propose_leaders, seed), schema)
         # Proposals depend on which edges met in a task, so they are fixed before they are used.
         proposals = materialise(proposals, "leaders")
+        release(*spent)
+        spent = [proposals]
         choices = proposals.groupBy("node").agg(
             F.min(F.struct("priority", "leader"))["leader"].alias("component"),
             (F.min("leader") != F.max("leader")).alias("disputed"),
         )
         choices = materialise(choices, "choices")
-        passes.append(choices.drop("disputed"))
+        passes.append(choices)
         if choices.where("disputed").isEmpty():
             break
         edges = _contract(proposals, choices)
+    release(*spent)
 
     labels = passes.pop()
-    while passes:
-        merged = passes.pop().join(labels.toDF("component", "merged"), "component", "left")
+    for choices in reversed(passes):
+        moves = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        merged = choices.join(moves, "component", "left")
         relabelled = merged.select("node", F.coalesce("merged", "component").alias("component"))
-        labels = materialise(relabelled, "components")
-    return labels
+        spent, labels = [choices, labels], materialise(relabelled, "components")
+        release(*spent)
+    return labels.select("node", "component")

@@ -22,12 +22,14 @@ def split_hot_keys(
     sizes: DataFrame | None = None,
     lane_rows: int = LANE_ROWS,
     hot_keys: int = HOT_KEYS,
+    spread_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Add a column `lane` to both sides, to be used beside `keys` in a join or a window.
 
     The `rows` of a key that has more than `lane_rows` of them are dealt over several lanes, and
     that key's `partners` are copied to each lane. Other keys keep one lane. If the rows of each key
-    have been counted already, pass the keys and their `count` as `sizes`.
+    have been counted already, pass the keys and their `count` as `sizes`. A row's lane follows from
+    the columns `spread_by`, by default from all.
     """
     if sizes is None:
         sizes = rows.groupBy(*keys).count()
@@ -40,7 +42,8 @@ def split_hot_keys(
         return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
 
     # Identical rows move on one lane per partition. Unlike a random lane, this holds on a retry.
-    own_lane = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), lanes)
+    row_hash = F.hash(*(spread_by or rows.columns)).cast("bigint")
+    own_lane = F.pmod(row_hash + F.spark_partition_id(), lanes)
     return in_lanes(rows, own_lane), in_lanes(partners, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 

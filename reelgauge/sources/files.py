@@ -55,6 +55,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(folder))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._file_system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._child(name))

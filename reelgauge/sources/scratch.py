@@ -5,15 +5,20 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.session import is_local
+from reelgauge.session import is_local, lent_settings
 from reelgauge.sources.files import Folder
 from reelgauge.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a stored table again, so they can go as soon as it stands.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @cache
 def _run_folder(spark: SparkSession, shared_folder: str) -> str:
@@ -37,7 +42,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back: lineage is cut and the planner learns their size."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    with lent_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        stored = write_table(rows, path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk space of tables that `materialise` returned, once nothing will read them."""
+    for table in tables:
+        folder, _, name = _stored_at.pop(table).rpartition("/")
+        Folder(table.sparkSession, folder).remove(name)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

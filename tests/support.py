@@ -22,6 +22,8 @@ NAN, INF = float("nan"), float("inf")
 
 def shared_tables(size: str) -> str:
     """The folder of the shared test tables at a size such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
