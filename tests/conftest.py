@@ -4,17 +4,20 @@ import logging
 import re
 import time
 import uuid
-from functools import cache
+from functools import cache, partial
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from reelgauge.registry import all_queries
-from reelgauge.session import build_session
+from reelgauge.session import Batches, build_session
+from reelgauge.sources import scratch
 from tests.odd_rows import odd_tables
 from tests.support import shared_tables, write_tables
 
 _BULKY_EVENTS = [
-    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
     "SparkListenerStageSubmitted",
     "SparkListenerStageCompleted",
@@ -27,7 +30,7 @@ def event_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def spark(event_dir):
+def spark(event_dir, tmp_path_factory):
     # A zone with daylight saving shows up any result that depends on the session's time zone.
     # A failed task gets a second attempt, as it would on a cluster.
     settings = {
@@ -36,8 +39,10 @@ def spark(event_dir):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(event_dir),
         "spark.eventLog.compress": "false",
@@ -74,9 +79,9 @@ def like_a_cluster(configure):
     )
 
 
-@pytest.fixture
-def largest_task(spark, event_dir):
-    """Run an action, and give the most shuffled records that one of its tasks received."""
+@pytest.fixture(scope="session")
+def events_of(spark, event_dir):
+    """Run an action, and give its result and what Spark wrote to its event log meanwhile."""
 
     def read_up_to_now(events) -> str:
         # Events are logged in order but with a delay, so a marked job shows how far the log is.
@@ -89,16 +94,49 @@ def largest_task(spark, event_dir):
             time.sleep(0.02)
         return text
 
-    def measure(action) -> int:
+    def record(action) -> tuple:
         with next(event_dir.glob("local-*")).open("rb") as events:
             events.seek(0, 2)
             read_up_to_now(events)
-            action()
-            return max(map(int, re.findall(r'"Total Records Read":(\d+)', read_up_to_now(events))))
+            return action(), read_up_to_now(events)
+
+    return record
+
+
+@pytest.fixture
+def largest_task(events_of):
+    """Run an action, and give the most shuffled records that one of its tasks received."""
+
+    def measure(action) -> int:
+        return max(map(int, re.findall(r'"Total Records Read":(\d+)', events_of(action)[1])))
 
     return measure
 
 
+@pytest.fixture
+def kill_first_attempts(spark, monkeypatch):
+    """From the call on, each task that runs Python or stores a stage dies once, after its work."""
+    frame_type = type(spark.range(0))
+    map_in_arrow, write_table = frame_type.mapInArrow, scratch.write_table
+
+    def dying_once(rows: DataFrame, task, schema) -> DataFrame:
+        def attempt(batches: Batches) -> Batches:
+            yield from task(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("this task was lost")
+
+        return map_in_arrow(rows, attempt, schema)
+
+    def write_dying_once(rows: DataFrame, path: str) -> DataFrame:
+        return write_table(dying_once(rows, iter, rows.schema), path)
+
+    def start() -> None:
+        monkeypatch.setattr(frame_type, "mapInArrow", dying_once)
+        monkeypatch.setattr(scratch, "write_table", write_dying_once)
+
+    return start
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, logger="reelgauge")
@@ -126,16 +164,24 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="session")
-def odd_runs(spark, odd_dir):
-    @cache
-    def run(name: str):
+def odd_runs(spark, odd_dir, events_of):
+    def finish(name: str) -> tuple:
         frame = all_queries()[name](spark, odd_dir)
         return frame, frame.toArrow()
 
+    @cache
+    def run(name: str) -> SimpleNamespace:
+        (frame, rows), events = events_of(partial(finish, name))
+        nodes = set(re.findall(r'"nodeName":"(\w+)', events))
+        return SimpleNamespace(frame=frame, rows=rows, nodes=nodes)
+
     return run
 
 
 @pytest.fixture
 def on_odd_rows(odd_runs, like_a_cluster):
-    """A query's finished DataFrame and its rows. Tests of its result and its plan share one run."""
+    """A query's finished `frame`, its `rows`, and the `nodes` of all plans that ran on the way.
+
+    Tests of its result and of its plans share one run.
+    """
     return odd_runs

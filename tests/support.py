@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +74,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def roughly(*rows: tuple) -> list[tuple]:
+    """Rows to compare with `rows_of`, in which floating-point values need not be exact."""
+    return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in rows]
+
+
 def _in_fixed_order(table: pa.Table) -> pa.Table:
     scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))

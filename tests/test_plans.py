@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,24 +11,35 @@ from reelgauge.operators.joins import LANE_ROWS
 from reelgauge.plans.traffic.load_tests import progress
 from reelgauge.registry import all_queries
 from reelgauge.sources.tables import read_table
+from tests.support import at, write_tables
 
 QUERIES = all_queries()
+# These need what Spark has no operator for: gradients, graph contraction or files with given names.
+WITH_ARROW_TASKS = {
+    "digit_batch_inference",
+    "digit_train_eval",
+    "digit_worker_scaling",
+    "softmax_synchronous_training",
+    "director_collaboration_groups",
+    "dataset_publish",
+    "store_publish_analyse_job",
+}
 
 
 @pytest.fixture
 def plan_of(capsys, on_odd_rows):
     def final_plan(name: str) -> str:
-        frame, _ = on_odd_rows(name)
-        frame.explain()
+        on_odd_rows(name).frame.explain()
         return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
 
     return final_plan
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "dataset_publish"])
-def test_results_come_without_cross_joins_or_python(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow|InPandas", plan)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_has_a_cross_join_or_needless_python(on_odd_rows, name):
+    costly = re.compile("Cartesian|NestedLoop|Python|Arrow|Pandas")
+    found = set(filter(costly.search, on_odd_rows(name).nodes))
+    assert found == ({"MapInArrow"} if name in WITH_ARROW_TASKS else set())
 
 
 @pytest.mark.parametrize(
@@ -77,3 +89,34 @@ def test_a_huge_load_test_is_split_between_tasks(spark, odd_dir, like_a_cluster,
     )
     runs = read_table(spark, odd_dir, "load_runs")
     assert 0 < largest_task(progress(runs, requests).collect) < size / 2
+
+
+def shuffled(events: str, measure: str) -> int:
+    return sum(map(int, re.findall(rf'"Shuffle {measure} Written":(\d+)', events)))
+
+
+@pytest.mark.parametrize("name, times", [("decade_benchmark_job", 0), ("dataset_publish", 1)])
+def test_only_current_bodies_are_shuffled_and_only_if_needed(
+    spark, tmp_path, like_a_cluster, events_of, name, times
+):
+    # Made-up bodies that do not compress: two current ones of a megabyte, and two replaced ones.
+    bodies = [Random(number).randbytes(500_000).hex() for number in range(4)]
+    uploads = [(n, f"{n % 2}.csv", at(n), None, body) for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, object_uploads=uploads)
+    _, events = events_of(lambda: QUERIES[name](spark, data_dir).collect())
+    assert shuffled(events, "Bytes") / 2e6 == pytest.approx(times, abs=0.1)
+
+
+def test_longer_load_tests_move_no_more_rows(spark, tmp_path, like_a_cluster, events_of):
+    def moved(duration_s: int) -> int:
+        data_dir = write_tables(
+            tmp_path / str(duration_s),
+            load_runs=[(run, "url", at(run), 1, duration_s) for run in range(50)],
+            api_requests=[{"request_id": n, "run_id": n, "served_by": "pod"} for n in range(50)],
+            pod_memory_samples=[{"pod": "pod", "instance": "node"}],
+            node_cpu_samples=[("node", "0", "idle", at(t), t / 2) for t in range(0, 90_000, 300)],
+        )
+        _, events = events_of(lambda: QUERIES["load_run_node_cpu"](spark, data_dir).collect())
+        return shuffled(events, "Records")
+
+    assert moved(80_000) < 1.05 * moved(60)

@@ -23,7 +23,7 @@ def test_on_shared_tables(spark, shared_dir, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_odd_rows(on_odd_rows, odd_dir, name):
-    _, actual = on_odd_rows(name)
+    actual = on_odd_rows(name).rows
     assert_same_rows(actual, run_sql(sql_of(QUERIES[name]), odd_dir))
     assert actual.num_rows > 0
 
