@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelgauge.operators.batches import split_by_time
 from reelgauge.operators.profile import approx_cardinality
 from reelgauge.plans.movies import breakdowns, cleaning, deliveries, directors, profile, reports
-from reelgauge.plans.movies.benchmark import time_load_and_report
+from reelgauge.plans.movies.benchmark import time_report
 from reelgauge.plans.movies.catalogue import Catalogue
 from reelgauge.plans.movies.rating_model import impute_ratings
-from reelgauge.sources.csv import EXPORT_LINE_END, read_csv, write_csv
+from reelgauge.sources.csv import read_csv, write_csv
 from reelgauge.sources.scratch import output_path
 from reelgauge.sources.tables import MOVIE_COLUMNS, read_table, write_table
 
@@ -44,7 +44,7 @@ def movie_csv_roundtrip(
     """Export the raw movies as quoted multi-line CSV and return what the files hold."""
     path = output_path(spark, output_dir, "movies_csv")
     write_csv(_raw(spark, data_dir), path)
-    return read_csv(spark, path, MOVIE_COLUMNS, EXPORT_LINE_END)
+    return read_csv(spark, path, MOVIE_COLUMNS)
 
 
 def movie_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +156,7 @@ def classics_above_decade_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decade report of the current CSV deliveries, timed from loading to result."""
-    return time_load_and_report(
-        spark, lambda: deliveries.current_records(_uploads(spark, data_dir))
-    )
+    return time_report(spark, lambda: deliveries.current_decades(_uploads(spark, data_dir))).report
 
 
 def genre_decade_trend(spark: SparkSession, data_dir: str) -> DataFrame:

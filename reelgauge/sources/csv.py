@@ -1,4 +1,4 @@
-"""Quoted multi-line CSV, in files and in the bodies of uploaded objects.
+"""Quoted multi-line CSV, in files and in the bodies of uploaded objects. One parser reads both.
 
 The dialect: a header, commas between fields, LF or CRLF between records, and double quotes
 around fields that hold commas, line breaks or doubled quotes. Backslashes are ordinary
@@ -7,20 +7,18 @@ characters. Empty fields read as null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgauge.sources.csv_pieces import oversized_files, read_in_pieces
 from reelgauge.sources.files import save_mode
+from reelgauge.sources.scratch import materialise
+from reelgauge.sources.text import BYTE_ORDER_MARK
 
-# Without `charToEscapeQuoteEscaping` the reader takes NUL for that role and swallows it.
-_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-EXPORT_LINE_END = "\n"
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "quoteAll": True,
-    "lineSep": EXPORT_LINE_END,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -28,40 +26,13 @@ _WRITE_OPTIONS = {
 # No repeat gives back what it has matched, so matching takes linear time and no stack, however
 # long a field is. Runs of plain characters use atomic groups, which Java matches fastest.
 _QUOTED_TEXT = r'(?>[^"]*)(?:""[^"]*)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?>[^,\r\n]*)(?:\r(?!\n)[^,\r\n]*)*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?>[^,\r\n]*)(?:\r(?!\n|\z)[^,\r\n]*)*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 # A field and its comma. The group leaves out the quotes if they enclose the whole field.
 _FIELD_TEXT = rf'"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")(?:"{_QUOTED_TEXT}")?+(?>[^,]*))"?,'
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    line_end: str | None = None,
-    piece_bytes: int = 8 * 2**20,
-) -> DataFrame:
-    """CSV files as text columns. Short records are padded with nulls and long ones are cut.
-
-    Each file's line end is detected unless `line_end` names it; naming it also keeps CRLF
-    inside the fields of a CRLF file. A file goes to one task, unless it is such a large share of
-    the input that it pays to read it in pieces of about `piece_bytes`.
-    """
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    records = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path, lineSep=line_end)
-    if not (oversized := oversized_files(spark, path, piece_bytes)):
-        return records
-    cut, from_pieces = read_in_pieces(spark, oversized, columns, piece_bytes)
-    return records.where(~F.col("_metadata.file_path").isin(cut)).union(from_pieces)
-
-
-def write_csv(rows: DataFrame, path: str, records_per_file: int = 250_000) -> None:
-    """Replace the folder at `path` with files that `read_csv` restores character for character.
-
-    Files are kept small, because reading is cheapest when a task can take a whole file.
-    """
-    writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file)
-    writer.csv(path, save_mode(rows.sparkSession, path))
+# A record that is sure to end at its line feed, whatever follows.
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?>[^,\n]*)'
+_CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
 
 
 def _field_value(index: int) -> Column:
@@ -70,19 +41,19 @@ def _field_value(index: int) -> Column:
 
 
 def parse_csv_bodies(
-    files: DataFrame, columns: Sequence[str], keep_empty: bool = False
+    files: DataFrame, columns: Sequence[str], keep_empty: bool = False, header: Column | bool = True
 ) -> DataFrame:
     """One row per record of each `body`, beside the file's other columns.
 
     `malformed` marks records with more or fewer fields than `columns`. With `keep_empty`, a file
-    without records gives one row in which `malformed` is null.
+    without records gives one row in which `malformed` is null. `header` says which bodies have one.
 
-    Bodies are parsed where they are read, with no shuffle. `from_csv` is avoided because it drops
-    NUL characters and lets a U+FFFF in one record corrupt the records after it.
+    Bodies are parsed where they are read, with no shuffle. Spark's own CSV reader is avoided
+    because it allows only one kind of line end per file, and `from_csv` drops NUL characters.
     """
     carried = [name for name in files.columns if name != "body"]
     lines = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORD), 1), "")
-    after_header = F.slice(lines, 2, 2**30)
+    after_header = F.slice(lines, F.lit(header).cast("int") + 1, 2**30)
     explode = F.explode_outer if keep_empty else F.explode
     records = files.select(*carried, explode(after_header).alias("record"))
 
@@ -92,3 +63,98 @@ def parse_csv_bodies(
         *[_field_value(index).alias(name) for index, name in enumerate(columns)],
         (F.array_size("fields") != len(columns)).alias("malformed"),
     )
+
+
+def _joined(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+
+
+def _piece_starts(pieces: DataFrame) -> DataFrame:
+    """Per piece: how many leading characters end a record of the earlier piece `owner`.
+
+    A piece may start inside a quoted field or outside. It is scanned under both assumptions, and a
+    pass over one small row per piece settles which is true.
+    """
+    text, as_if_inside = F.col("text"), F.concat(F.lit('"'), "text")
+    ends_outside = rf"\A(?:{_CLOSED_RECORD})*+\z"
+    first_record = F.regexp_extract(as_if_inside, rf"\A{_CLOSED_RECORD}", 0)
+    facts = pieces.select(
+        "file",
+        "piece",
+        (~text.rlike(ends_outside)).alias("opens"),
+        (~as_if_inside.rlike(ends_outside)).alias("stays_open"),
+        (F.length(first_record) - 1).alias("rest_of_record"),
+        F.length(text).alias("length"),
+        text.rlike(r"[^\r\n]|\r(?!\n)").alias("has_record"),
+    )
+    in_file = Window.partitionBy("file").orderBy("piece")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, inside = F.col("opens"), F.col("stays_open"), F.col("inside")
+    # A piece either keeps the state, flips it, or ends in a state that it alone decides.
+    flipped = F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
+    decided = F.last(F.when(opens == stays_open, opens != F.col("flipped")), ignorenulls=True)
+    starts_record = ~inside | (F.col("rest_of_record") > 0)
+    carried = F.when(starts_record, F.col("rest_of_record")).otherwise(F.col("length"))
+    return (
+        facts.withColumn("flipped", flipped)
+        .withColumn("inside", decided.over(earlier).eqNullSafe(True) != F.col("flipped"))
+        .select(
+            "file",
+            "piece",
+            F.when(inside, carried).otherwise(0).alias("leading"),
+            F.max(F.when(starts_record, F.col("piece"))).over(earlier).alias("owner"),
+            (F.count_if("has_record").over(earlier) == 0).alias("has_header"),
+        )
+    )
+
+
+def _bodies_of_whole_records(lines: DataFrame, piece_lines: int) -> DataFrame:
+    """Regroup the lines of files that many tasks have read into bodies that end with a record."""
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
+    piece = F.struct("block", (F.col("line") - F.col("line") % piece_lines).alias("first_line"))
+    pieces = numbered.groupBy("file", piece.alias("piece")).agg(_joined("line").alias("text"))
+    # The pieces follow Spark's splits of the files, so they are fixed before they are read twice.
+    pieces = materialise(pieces, "csv-pieces")
+    before, after = F.left("text", "leading"), F.substr("text", F.col("leading") + 1)
+    halves = F.stack(F.lit(2), "owner", before, "piece", after).alias("body_id", "text")
+    placed = pieces.join(_piece_starts(pieces), ["file", "piece"])
+    parts = placed.select("file", "piece", "has_header", halves).where(F.col("text") != "")
+    bodies = parts.groupBy("file", "body_id").agg(_joined("piece"), F.bool_or("has_header"))
+    return bodies.drop("file", "body_id").toDF("body", "has_header")
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    whole_bytes: int = 32 * 2**20,
+    piece_lines: int = 10_000,
+) -> DataFrame:
+    """CSV files as text columns. Short records are padded with nulls and long ones are cut.
+
+    A file of up to `whole_bytes` is parsed by the task that reads it. A larger one is shared
+    between tasks and regrouped into pieces of about `piece_lines`, which costs shuffles but changes
+    no value.
+    """
+    is_small, text = F.col("_metadata.file_size") <= whole_bytes, F.col("value")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    small = spark.read.text(path, wholetext=True).where(is_small)
+    bodies = small.select(unmarked.alias("body"), F.lit(True).alias("has_header"))
+    lines = spark.read.text(path, lineSep="\n").where(~is_small)
+    if not lines.isEmpty():
+        bodies = bodies.union(_bodies_of_whole_records(lines, piece_lines))
+    return parse_csv_bodies(bodies, columns, header=F.col("has_header")).select(*columns)
+
+
+def write_csv(rows: DataFrame, path: str, records_per_file: int = 50_000) -> None:
+    """Replace the folder at `path` with files that `read_csv` restores character for character.
+
+    Files are kept small, because reading is cheapest when a task can take a whole file.
+    """
+    writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file)
+    writer.csv(path, save_mode(rows.sparkSession, path))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelgauge.sources.files import save_mode
 from reelgauge.sources.tables import MICRO_BATCH_BYTES, file_stream
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,5 +23,5 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Replace the folder at `path` with files that hold the lines, each ended by LF."""
     # Readers drop a byte order mark that opens a file, so an empty line goes in front of one.
     line = F.col("line")
-    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    guarded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     lines.select(guarded).write.mode(save_mode(lines.sparkSession, path)).text(path)
