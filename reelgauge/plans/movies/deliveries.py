@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.plans.movies.cleaning import is_kept, is_rated, type_movies
+from reelgauge.functions.means import exact_sum, mean_of_sums, merge_exact_sums
+from reelgauge.operators.ranking import latest_per_key
+from reelgauge.plans.movies.cleaning import decade, is_kept, is_rated, type_movies
 from reelgauge.sources.csv import parse_csv_bodies
-from reelgauge.sources.objects import current_objects
+from reelgauge.sources.objects import PUT_ORDER, current_objects
 from reelgauge.sources.tables import MOVIE_COLUMNS
 
 DELIVERY_SUFFIX = ".csv"
@@ -27,6 +29,35 @@ def current_records(uploads: DataFrame) -> DataFrame:
     return records.select("object_key", *MOVIE_COLUMNS, "malformed")
 
 
+def decade_sums(uploads: DataFrame) -> DataFrame:
+    """One small row per delivery, whose `decades` count and sum up its rated movies."""
+    # Unrated records stay, under a null decade: an upload with nothing else still replaces another.
+    records = type_movies(delivered_records(uploads, keep_empty=True))
+    upload, score = ["object_key", *PUT_ORDER], F.col("rating_score")
+    sums = records.groupBy(*upload, F.when(is_rated(), decade()).alias("decade")).agg(
+        F.count("*").alias("cnt"), exact_sum(score).alias("exact"), F.sum(score).alias("total")
+    )
+    of_decade = F.when(F.col("decade").isNotNull(), F.struct("decade", "cnt", "exact", "total"))
+    return sums.groupBy(*upload).agg(F.collect_list(of_decade).alias("decades"))
+
+
+def decade_report(sums: DataFrame) -> DataFrame:
+    """Rated movies and their mean score per decade, over the given rows of `decade_sums`."""
+    movies = F.sum("cnt")
+    rating = mean_of_sums(movies, merge_exact_sums(F.col("exact")), F.sum("total"), places=2)
+    decades = sums.select(F.inline("decades")).groupBy("decade")
+    return decades.agg(movies.alias("cnt"), rating.alias("avg_rating"))
+
+
+def current_decades(uploads: DataFrame) -> DataFrame:
+    """The `decade_report` of the deliveries that no later upload has replaced.
+
+    Every body is reduced to its sums where it is read, so none is shuffled to find the current
+    ones.
+    """
+    return decade_report(latest_per_key(decade_sums(uploads), ["object_key"], PUT_ORDER))
+
+
 def delivery_quality(uploads: DataFrame) -> DataFrame:
     """Per delivery, replaced or not: its records, and how many are malformed, kept and rated."""
     records = type_movies(delivered_records(uploads, keep_empty=True))

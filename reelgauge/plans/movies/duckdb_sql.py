@@ -1,9 +1,13 @@
 """The movie jobs in DuckDB's SQL, for testing. Constants are named after their queries."""
 
 from reelgauge.plans.corpus.duckdb_sql import words_of
-from reelgauge.plans.publishing.duckdb_sql import CURRENT_OBJECTS
 from reelgauge.sources.tables import MOVIE_COLUMNS
 
+CURRENT_OBJECTS = """(
+    SELECT * FROM object_uploads
+    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY put_at DESC, upload_id DESC) = 1
+)"""
+
 _COLUMNS = ", ".join(MOVIE_COLUMNS)
 _NUMBERS = ("year", "rating_score", "rating_count", "collect_count")
 
@@ -83,6 +87,11 @@ by_genre AS {_unpacked("rated", "genres", "genre")}
 """
 
 
+def decades_of(uploads: str) -> str:
+    """The decade report over the CSV bodies among some uploads."""
+    return _relations(_records(uploads)) + _DECADES
+
+
 _MOVIES = _relations("movies_raw")
 _CURRENT_DELIVERIES = _relations(_records(CURRENT_OBJECTS))
 _BEST_FIRST = "rating_score DESC, rating_count DESC NULLS LAST, movie_id, title, year"
@@ -193,7 +202,7 @@ FROM rated WHERE rating_count >= 50000 QUALIFY position <= 10
 
 DECADE_TREND = _MOVIES + _DECADES
 
-DECADE_BENCHMARK_JOB = _CURRENT_DELIVERIES + _DECADES
+DECADE_BENCHMARK_JOB = decades_of(CURRENT_OBJECTS)
 
 BEST_MOVIE_PER_GENRE = f"""{_MOVIES}
 SELECT row_number() OVER (ORDER BY rating_score DESC, genre)::INT AS position,

@@ -5,12 +5,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.operators.ranking import top_n_per_group
 from reelgauge.session import task_count
-from reelgauge.sources.objects import current_objects, is_safe_key, list_objects, put_objects
+from reelgauge.sources.objects import (
+    PUT_ORDER,
+    current_objects,
+    is_safe_key,
+    list_objects,
+    put_objects,
+)
 from reelgauge.sources.text import read_lines, write_lines
 
 log = logging.getLogger(__name__)
 
+# The content types that data files are published with.
+CONTENT_TYPES = {".csv": "text/csv", ".txt": "text/plain"}
+
 
 def publish_uploads(uploads: DataFrame, target: str) -> DataFrame:
     """Write the latest upload of every key below `target`, and return what `target` then holds.
@@ -18,8 +28,8 @@ def publish_uploads(uploads: DataFrame, target: str) -> DataFrame:
     Keys that would lead out of the folder are refused, and counted in the log.
     """
     is_safe = is_safe_key(F.col("object_key"))
-    latest = current_objects(uploads.where(is_safe)).select("object_key", "body")
-    written = put_objects(latest, target)
+    latest = top_n_per_group(uploads.where(is_safe), ["object_key"], [*map(F.desc, PUT_ORDER)], 1)
+    written = put_objects(latest.select("object_key", "content_type", "body"), target)
     log.info("published %d objects to %s", written, target)
     if refused := uploads.where(~is_safe).count():
         log.warning("refused %d uploads whose key has an empty, '.' or '..' piece", refused)
@@ -28,7 +38,10 @@ def publish_uploads(uploads: DataFrame, target: str) -> DataFrame:
 
 def publish_files(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
     """Copy the files below `source_dir` to the same keys below `target`, and list `target`."""
-    written = put_objects(list_objects(spark, source_dir), target, source_dir)
+    key = F.col("object_key")
+    kinds = [F.when(key.endswith(suffix), kind) for suffix, kind in CONTENT_TYPES.items()]
+    files = list_objects(spark, source_dir).withColumn("content_type", F.coalesce(*kinds))
+    written = put_objects(files.repartition(task_count(spark), key), target, source_dir)
     log.info("published %d objects to %s", written, target)
     return list_objects(spark, target)
 

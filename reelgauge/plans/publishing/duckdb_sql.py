@@ -1,16 +1,24 @@
 """The publishing jobs in DuckDB's SQL, for testing. Constants are named after their queries."""
 
 from reelgauge.plans.corpus.duckdb_sql import words_of
+from reelgauge.plans.movies.duckdb_sql import CURRENT_OBJECTS, decades_of
 
-CURRENT_OBJECTS = """(
-    SELECT * FROM object_uploads
-    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY put_at DESC, upload_id DESC) = 1
+_PUBLISHED = f"""(
+    SELECT * FROM {CURRENT_OBJECTS}
+    WHERE NOT list_has_any(string_split(object_key, '/'), ['', '.', '..'])
 )"""
 
-DATASET_PUBLISH = f"""
-SELECT object_key, strlen(body) AS size_bytes
-FROM {CURRENT_OBJECTS}
-WHERE NOT list_has_any(string_split(object_key, '/'), ['', '.', '..'])
+DATASET_PUBLISH = f"SELECT object_key, strlen(body) AS size_bytes FROM {_PUBLISHED}"
+
+STORE_PUBLISH_ANALYSE_JOB = f"""
+SELECT 'object' AS section, object_key AS label, strlen(body) AS n, NULL AS value, content_type
+FROM {_PUBLISHED}
+UNION ALL SELECT 'decade', decade::TEXT, cnt, avg_rating, NULL FROM ({decades_of(_PUBLISHED)})
+UNION ALL (
+    SELECT 'word', word, count(*), NULL, NULL
+    FROM (SELECT {words_of("body")} AS word FROM {_PUBLISHED} WHERE object_key LIKE '%.txt')
+    GROUP BY word ORDER BY count(*) DESC, word LIMIT 10
+)
 """
 
 REPEATED_CORPUS_PUBLISH = f"""

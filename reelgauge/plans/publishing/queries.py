@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.plans.corpus.counts import count_words
 from reelgauge.plans.publishing import datasets
+from reelgauge.plans.publishing.overview import store_overview
 from reelgauge.sources.scratch import output_path
 from reelgauge.sources.tables import read_table
 
@@ -14,6 +15,15 @@ def dataset_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
     return datasets.publish_uploads(uploads, output_path(spark, output_dir, "objects"))
 
 
+def store_publish_analyse_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the current objects, then list them and report decades and words from the store."""
+    target = output_path(spark, output_dir, "objects")
+    listed = datasets.publish_uploads(read_table(spark, data_dir, "object_uploads"), target)
+    return store_overview(spark, listed, target)
+
+
 def repeated_corpus_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,25 +2,49 @@
 
 import re
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Scheme, authority and absolute path.
-Location = tuple[str, str, str]
-
-_ARROW_SCHEMES = {"s3a": "s3"}
+_S3_SCHEMES = ("s3", "s3a")
 # What Spark's writers put into a folder: parts, partitions, markers, checksums and staging areas.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-)|\w+=")
 
 
+class Location(NamedTuple):
+    """A folder's address, with all that a task needs to reach its store but the credentials."""
+
+    scheme: str
+    authority: str
+    path: str
+    s3_options: dict[str, str | bool]
+
+
+def s3_options(setting: Callable[[str], str | None]) -> dict[str, str | bool]:
+    """Hadoop's endpoint, region, TLS and addressing settings, as arguments of Arrow's S3 client."""
+
+    def is_on(name: str, default: str) -> bool:
+        return (setting(f"fs.s3a.{name}") or default).lower() == "true"
+
+    named = {"endpoint_override": "fs.s3a.endpoint", "region": "fs.s3a.endpoint.region"}
+    return {
+        "scheme": "https" if is_on("connection.ssl.enabled", "true") else "http",
+        "force_virtual_addressing": not is_on("path.style.access", "false"),
+        **{option: setting(name) for option, name in named.items() if setting(name)},
+    }
+
+
 def connect(location: Location) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path through which a task reaches a location."""
-    scheme, authority, path = location
+    scheme, authority, path = location.scheme, location.authority, location.path.rstrip("/")
     if scheme == "file":
-        return fs.LocalFileSystem(), path.rstrip("/")
-    store, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return store, root.rstrip("/") + path.rstrip("/")
+        return fs.LocalFileSystem(), path
+    if scheme in _S3_SCHEMES:
+        return fs.S3FileSystem(**location.s3_options), authority + path
+    store, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return store, root.rstrip("/") + path
 
 
 def save_mode(spark: SparkSession, path: str) -> str:
@@ -37,7 +61,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         given = self._make_path(path)
-        self._file_system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._file_system = given.getFileSystem(self._settings)
         self._path = self._file_system.makeQualified(given)
 
     def _child(self, name: str):
@@ -45,8 +70,8 @@ class Folder:
 
     def location(self) -> Location:
         """The folder's address, for `connect`."""
-        uri = self._path.toUri()
-        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+        uri, options = self._path.toUri(), s3_options(self._settings.get)
+        return Location(uri.getScheme(), uri.getAuthority() or "", uri.getPath(), options)
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in this folder or a subfolder; none if it does not exist."""

@@ -1,9 +1,12 @@
 """Objects in a store: which upload is current, writing files under their keys, and listing them.
 
 Spark's own writers choose the file names, and its listing hides empty files and names that start
-with '_' or '.', so the tasks here talk to the file system through Arrow.
+with '_' or '.', so the tasks here talk to the file system through Arrow, with the session's
+store settings.
 """
 
+import hashlib
+import json
 import posixpath
 import re
 import shutil
@@ -19,8 +22,13 @@ from pyspark.sql import functions as F
 from reelgauge.session import Batches, task_count
 from reelgauge.sources.files import Folder, Location, connect
 
+# Of the uploads of one key, the greatest by these columns is the current one.
+PUT_ORDER = ("put_at", "upload_id")
+
 _SCHEMES_WITH_ATOMIC_PUT = {"s3", "s3a", "gs"}
-_DRAFT_FOLDER = re.compile(r"_drafts-[0-9a-f]{32}")
+# Not every store has headers, and those that do cannot say "no type", so types are also kept here.
+_TYPES_FOLDER = "_reelgauge-content-types"
+_OWN_FOLDER = re.compile(rf"_drafts-[0-9a-f]{{32}}|{_TYPES_FOLDER}")
 _ENTRY = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64())])
 _ENTRIES_PER_BATCH = 10_000
 _LEVELS_SPREAD_OVER_TASKS = 2
@@ -32,7 +40,7 @@ def current_objects(uploads: DataFrame, suffix: str = "") -> DataFrame:
     Winners are chosen without reading the bodies, so a key that is put very often costs little.
     """
     matching = uploads.where(F.col("object_key").endswith(suffix))
-    latest = F.max(F.struct("put_at", "upload_id"))["upload_id"].alias("upload_id")
+    latest = F.max(F.struct(*PUT_ORDER))["upload_id"].alias("upload_id")
     winners = matching.groupBy("object_key").agg(latest).select("upload_id")
     return matching.join(winners, "upload_id", "left_semi")
 
@@ -42,33 +50,49 @@ def is_safe_key(key: Column) -> Column:
     return ~F.arrays_overlap(F.split(key, "/"), F.lit(["", ".", ".."]))
 
 
+def _type_file(root: str, key: str) -> str:
+    return f"{root}/{_TYPES_FOLDER}/{hashlib.sha256(key.encode()).hexdigest()}"
+
+
+def _read(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path, compression=None) as file:
+        return file.read()
+
+
 def _put(
     target: Location, source: Location | None, drafts: str | None, batches: Batches
 ) -> Batches:
     store, root = connect(target)
     origin, origin_root = connect(source) if source else (None, None)
+
+    def write(final: str, content: pa.NativeFile, headers: dict | None = None) -> None:
+        first = f"{root}/{drafts}/{uuid.uuid4().hex}" if drafts else final
+        with content, store.open_output_stream(first, compression=None, metadata=headers) as file:
+            shutil.copyfileobj(content, file)
+        if drafts:
+            store.create_dir(posixpath.dirname(final))
+            store.move(first, final)
+
     for batch in batches:
         for index, key in enumerate(batch["object_key"].to_pylist()):
             if origin:
                 content = origin.open_input_stream(f"{origin_root}/{key}", compression=None)
             else:
                 content = pa.BufferReader(batch["body"][index].as_buffer())
-            final = f"{root}/{key}"
-            first = f"{root}/{drafts}/{uuid.uuid4().hex}" if drafts else final
-            with content, store.open_output_stream(first, compression=None) as file:
-                shutil.copyfileobj(content, file)
-            if drafts:
-                store.create_dir(posixpath.dirname(final))
-                store.move(first, final)
+            kind = batch["content_type"][index].as_py()
+            write(f"{root}/{key}", content, {"Content-Type": kind} if kind else None)
+            if kind is not None or store.get_file_info(_type_file(root, key)).is_file:
+                write(_type_file(root, key), pa.BufferReader(json.dumps(kind).encode()))
         yield pa.record_batch({"written": [batch.num_rows]})
 
 
 def put_objects(objects: DataFrame, target: str, source_dir: str | None = None) -> int:
     """Write the file `<target>/<object_key>` for each row, and return how many were written.
 
-    It holds the row's `body` or, with a `source_dir`, a copy of the file with that key there. Keys
-    must be distinct. A file appears whole or not at all, so a retried task does no harm. A failed
-    write or an unsafe key fails the job.
+    It holds the row's `body` or, with a `source_dir`, a copy of the file with that key there. A
+    column `content_type`, if there is one, is stored with it. Rows are written where they lie, and
+    keys must be distinct. A file appears whole or not at all, so a retried task does no harm. A
+    failed write or an unsafe key fails the job.
     """
     spark = objects.sparkSession
     location = Folder(spark, target).location()
@@ -77,11 +101,12 @@ def put_objects(objects: DataFrame, target: str, source_dir: str | None = None)
     drafts = None if location[0] in _SCHEMES_WITH_ATOMIC_PUT else f"_drafts-{uuid.uuid4().hex}"
     key = F.col("object_key")
     checked = F.when(is_safe_key(key), key).otherwise(F.raise_error(F.lit("unsafe object key")))
-    spread = objects.withColumn("object_key", checked).repartition(task_count(spark), key)
+    kind = F.col("content_type") if "content_type" in objects.columns else F.lit(None)
+    rows = objects.withColumns({"object_key": checked, "content_type": kind.cast("string")})
     if drafts:
         store.create_dir(f"{root}/{drafts}")
     try:
-        written = spread.mapInArrow(partial(_put, location, source, drafts), "written bigint")
+        written = rows.mapInArrow(partial(_put, location, source, drafts), "written bigint")
         return written.agg(F.sum("written")).first()[0] or 0
     finally:
         if drafts:
@@ -98,7 +123,7 @@ def _open_folders(location: Location, recursive: bool, batches: Batches) -> Batc
             entries = (
                 {"object_key": entry.path.removeprefix(f"{root}/"), "size_bytes": entry.size}
                 for entry in store.get_file_info(selector)
-                if entry.is_file or not (recursive or _DRAFT_FOLDER.fullmatch(entry.base_name))
+                if entry.is_file or not (recursive or _OWN_FOLDER.fullmatch(entry.base_name))
             )
             for some in batched(entries, _ENTRIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
@@ -113,3 +138,29 @@ def list_objects(spark: SparkSession, target: str) -> DataFrame:
         entries = entries.mapInArrow(partial(_open_folders, location, False), schema)
         entries = entries.repartition(task_count(spark), "object_key")
     return entries.mapInArrow(partial(_open_folders, location, True), schema)
+
+
+def _add_types(location: Location, batches: Batches) -> Batches:
+    store, root = connect(location)
+    for batch in batches:
+        files = store.get_file_info([_type_file(root, k) for k in batch["object_key"].to_pylist()])
+        kinds = [json.loads(_read(store, file.path)) if file.is_file else None for file in files]
+        yield batch.append_column("content_type", pa.array(kinds, pa.string()))
+
+
+def with_content_types(listed: DataFrame, target: str) -> DataFrame:
+    """Add to rows with an `object_key` the `content_type` that it was put with below `target`."""
+    task = partial(_add_types, Folder(listed.sparkSession, target).location())
+    return listed.mapInArrow(task, f"{listed.schema.toDDL()}, content_type string")
+
+
+def _get(location: Location, batches: Batches) -> Batches:
+    store, root = connect(location)
+    for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+        yield pa.record_batch({"body": pa.array([_read(store, f"{root}/{key}")], pa.binary())})
+
+
+def read_bodies(listed: DataFrame, target: str) -> DataFrame:
+    """The `body` of each listed object below `target`, whatever characters its key holds."""
+    task = partial(_get, Folder(listed.sparkSession, target).location())
+    return listed.mapInArrow(task, "body binary").select(F.col("body").cast("string"))

@@ -1,13 +1,12 @@
 """Live movie reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelgauge.functions.means import exact_sum, mean_of_sums, merge_exact_sums
 from reelgauge.plans.movies import cleaning
-from reelgauge.plans.movies.deliveries import delivered_records
+from reelgauge.plans.movies.deliveries import decade_report, decade_sums
 from reelgauge.plans.movies.reports import count_and_rating
 from reelgauge.sources.keyed import KeyedTable
+from reelgauge.sources.objects import PUT_ORDER
 from reelgauge.sources.versioned import VersionedTable
 from reelgauge.streaming.live import LiveAggregate, LiveTable
 
@@ -30,8 +29,6 @@ class DecadeReport(LiveTable):
     replaces them, which takes the old records back, and an older one that arrives late loses.
     """
 
-    _UPLOAD = ("object_key", "put_at", "upload_id")
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         schema = (
@@ -39,30 +36,14 @@ class DecadeReport(LiveTable):
             "decades array<struct<decade: int, cnt: bigint, exact: decimal(38,18), total: double>>"
         )
         self._contributions = KeyedTable(
-            spark, f"{path}/contributions", schema, ["object_key"], ["put_at", "upload_id"]
+            spark, f"{path}/contributions", schema, ["object_key"], PUT_ORDER
         )
         report_schema = "decade int, cnt bigint, avg_rating double"
         self._report = VersionedTable(spark, f"{path}/report", report_schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Unrated records stay, under a null decade: an upload with nothing else still replaces.
-        records = cleaning.type_movies(delivered_records(stream, keep_empty=True))
-        rated_decade = F.when(cleaning.is_rated(), cleaning.decade()).alias("decade")
-        return records.select(*self._UPLOAD, rated_decade, "rating_score")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        score = F.col("rating_score")
-        sums = batch.groupBy(*self._UPLOAD, "decade").agg(
-            F.count("*").alias("cnt"), exact_sum(score).alias("exact"), F.sum(score).alias("total")
-        )
-        of_decade = F.when(F.col("decade").isNotNull(), F.struct("decade", "cnt", "exact", "total"))
-        at_most_eleven = F.collect_list(of_decade).alias("decades")
-        self._contributions.upsert(sums.groupBy(*self._UPLOAD).agg(at_most_eleven))
-
-        movies = F.sum("cnt")
-        rating = mean_of_sums(movies, merge_exact_sums(F.col("exact")), F.sum("total"), places=2)
-        decades = self._contributions.read().select(F.inline("decades")).groupBy("decade")
-        report = decades.agg(movies.alias("cnt"), rating.alias("avg_rating"))
+        self._contributions.upsert(decade_sums(batch))
+        report = decade_report(self._contributions.read())
         self._report.commit(self._report.write(report))
 
     def read(self) -> DataFrame:

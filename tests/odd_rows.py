@@ -62,7 +62,8 @@ def _uploads(rng: Random) -> list:
     for upload_id in rng.sample(range(60), 60):
         suffix = rng.choice([".csv", ".csv", ".txt", ".CSV.gz"])
         body = _delivery(rng) if suffix != ".txt" else "".join(rng.choices(_TEXTS[1:], k=2))
-        rows.append((upload_id, rng.choice(names) + suffix, at(rng.randrange(4)), None, body))
+        kind = [None, "", "text/csv; charset=é"][upload_id % 3]
+        rows.append((upload_id, rng.choice(names) + suffix, at(rng.randrange(4)), kind, body))
     return rows
 
 

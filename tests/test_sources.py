@@ -8,17 +8,18 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import HOUR
 from reelgauge.session import object_store_settings
-from reelgauge.sources import csv_pieces, scratch
-from reelgauge.sources.csv import EXPORT_LINE_END, parse_csv_bodies, read_csv, write_csv
-from reelgauge.sources.csv_pieces import read_in_pieces
+from reelgauge.sources import scratch
+from reelgauge.sources.csv import parse_csv_bodies, read_csv, write_csv
+from reelgauge.sources.files import Location, connect, s3_options
 from reelgauge.sources.keyed import KeyedTable
-from reelgauge.sources.objects import list_objects, put_objects
+from reelgauge.sources.objects import _put, list_objects, put_objects, with_content_types
 from reelgauge.sources.samples import SampleStore
 from reelgauge.sources.tables import small_table, write_table
 from reelgauge.sources.text import write_lines
@@ -39,7 +40,7 @@ def test_csv_files_give_back_every_character(spark, tmp_path):
     records = awkward_records(Random(1), [3] * 3000) + [(None, None, None)]
     write_csv(small_table(spark, [("old",) * 3], "a string, b string, c string"), str(tmp_path))
     write_csv(small_table(spark, records, "a string, b string, c string"), str(tmp_path), 200)
-    back = read_csv(spark, str(tmp_path), "abc", EXPORT_LINE_END).collect()
+    back = read_csv(spark, str(tmp_path), "abc").collect()
     expected = [tuple(field or None for field in record) for record in records]
     assert sorted(map(tuple, back), key=repr) == sorted(expected, key=repr)
 
@@ -66,45 +67,48 @@ def test_a_stray_quote_spoils_no_other_record(spark):
     assert rows_of(records) == [('5" disk', "x", False), ("next", "y", False)]
 
 
-def csv_file(path: Path, records: list, encoding: str = "utf-8", **dialect) -> Path:
-    with path.open("w", encoding=encoding, newline="") as file:
-        csv.writer(file, **dialect).writerows(["abc", *records])
-    return path
+def read_all_ways(spark, folder: Path, bodies: list[str], piece_lines: int) -> list[Counter]:
+    """The records of the bodies, and of the same bytes as files, read whole and in pieces."""
+    for number, body in enumerate(bodies):
+        (folder / f"{number} é%20.csv").write_bytes(body.encode())
+    as_rows = small_table(spark, [(body.removeprefix("\ufeff"),) for body in bodies], "body string")
+    readings = [
+        parse_csv_bodies(as_rows, "abc").drop("malformed"),
+        read_csv(spark, str(folder), "abc"),
+        read_csv(spark, str(folder), "abc", whole_bytes=0, piece_lines=piece_lines),
+    ]
+    return [Counter(map(tuple, rows.collect())) for rows in readings]
+
+
+def test_files_and_bodies_give_the_same_hand_written_rows(spark, tmp_path):
+    mixed = "a,b,c\r\n" + "1,lf,w\n" * 5 + "2,crlf,w\r\n" * 5
+    quoted = '\ufeff\n\na,b,c\n3,"x\r\ny",w\r\n4,"x" ,w\n\r\n5,5" disk,one\rtwo\n6,"open\n7\r'
+    expected = {
+        ("1", "lf", "w"): 5,
+        ("2", "crlf", "w"): 5,
+        ("3", "x\r\ny", "w"): 1,
+        ("4", '"x" ', "w"): 1,
+        ("5", '5" disk', "one\rtwo"): 1,
+        ("6", '"open', None): 1,
+        ("7", None, None): 1,
+    }
+    assert read_all_ways(spark, tmp_path, [mixed, quoted, ""], piece_lines=1) == [expected] * 3
 
 
-def as_read(records: list) -> Counter:
-    return Counter(tuple(field or None for field in (*record, "", "")[:3]) for record in records)
+def test_how_a_file_is_cut_changes_no_value(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    rng = Random(3)
+    bodies = ["".join(rng.choices(FRAGMENTS, k=size)) for size in (*range(30), 20_000)]
+    parsed, whole, in_pieces = read_all_ways(spark, tmp_path, bodies, piece_lines=3)
+    assert parsed == whole == in_pieces and parsed.total() > 1000
 
 
-@pytest.mark.parametrize(
-    "line_end, quoting, encoding",
-    [("\n", csv.QUOTE_MINIMAL, "utf-8"), ("\r\n", csv.QUOTE_ALL, "utf-8-sig")],
-)
-def test_pieces_of_a_csv_file_hold_every_record_once(spark, tmp_path, line_end, quoting, encoding):
-    rng = Random(3)
-    records = awkward_records(rng, rng.choices([2, 3, 3, 4], k=3000))
-    file = csv_file(tmp_path / "a.csv", records, encoding, lineterminator=line_end, quoting=quoting)
-    cut, found = read_in_pieces(spark, {file.as_uri(): file.stat().st_size}, "abc", piece_bytes=101)
-    assert cut == [file.as_uri()]
-    assert Counter(map(tuple, found.collect())) == as_read(records)
-
-
-def test_huge_files_are_shared_between_tasks_unless_a_quote_is_stray(
-    spark, tmp_path, monkeypatch, job_log
-):
-    monkeypatch.setattr(csv_pieces, "_COST_OF_CUTTING", 0)
-    huge = [("huge", str(n), 'two\n"lines"') for n in range(3000)]
-    csv_file(tmp_path / "huge é%20.csv", huge, lineterminator="\n")
-    csv_file(tmp_path / "small.csv", [("small", "1", "x")])
-    (tmp_path / "stray.csv").write_text("a,b,c\n" + 'stray,5" disk,"two\nlines"\n' * 3000)
-    (tmp_path / "return.csv").write_bytes(b"a,b,c\n" + b"return,one\rtwo,x\n" * 3000)
-    found = read_csv(spark, str(tmp_path), "abc", piece_bytes=1000)
-    expected = [*huge, ("small", "1", "x"), *[("stray", '5" disk', "two\nlines")] * 3000]
-    expected += [("return", "one\rtwo", "x")] * 3000
+def test_a_huge_file_is_shared_between_tasks(spark, tmp_path, like_a_cluster):
+    (tmp_path / "huge.csv").write_text("a,b,c\n" + 'stray,5" disk,"two\nlines"\n' * 3000)
+    found = read_csv(spark, str(tmp_path), "abc", whole_bytes=1000, piece_lines=101)
     rows = found.withColumn("task", F.spark_partition_id()).collect()
-    assert Counter(row[:3] for row in rows) == as_read(expected)
-    assert len({row["task"] for row in rows if row["a"] == "huge"}) >= 5
-    assert "stray.csv" in job_log.text and "huge" not in job_log.messages[0].rpartition("/")[2]
+    assert Counter(row[:3] for row in rows) == {("stray", '5" disk', "two\nlines"): 3000}
+    assert max(Counter(row["task"] for row in rows).values()) < 1000
 
 
 @pytest.mark.parametrize("write", [write_table, write_csv, write_lines])
@@ -135,6 +139,46 @@ def test_objects_are_written_byte_for_byte_beside_what_is_there(spark, tmp_path)
     assert dict(listed.collect()) == {key: len(body) for key, body in expected.items()}
 
 
+def test_an_object_keeps_the_content_type_of_its_last_put(spark, tmp_path):
+    schema = "object_key string, content_type string, body string"
+    for kinds in [("text/csv", "text/csv", None), (None, "", "text/plain")]:
+        rows = [(key, kind, "") for key, kind in zip("abc", kinds)]
+        put_objects(small_table(spark, rows, schema), str(tmp_path))
+    typed = with_content_types(list_objects(spark, str(tmp_path)), str(tmp_path))
+    assert rows_of(typed) == [("a", 0, None), ("b", 0, ""), ("c", 0, "text/plain")]
+
+
+def test_a_store_is_sent_the_content_type_as_a_header(monkeypatch):
+    headers = {}
+
+    def open_output_stream(path, compression, metadata):
+        headers[path] = metadata
+        return io.BytesIO()
+
+    store = SimpleNamespace(open_output_stream=open_output_stream)
+    monkeypatch.setattr("reelgauge.sources.objects.connect", lambda location: (store, "bucket"))
+    row = pa.record_batch({"object_key": ["a.csv"], "content_type": ["text/csv"], "body": [""]})
+    list(_put(None, None, None, [row]))
+    assert headers["bucket/a.csv"] == {"Content-Type": "text/csv"}
+
+
+def test_tasks_reach_a_store_with_the_settings_of_the_session(monkeypatch):
+    environment = {"AWS_ENDPOINT_URL": "store.invalid", "AWS_REGION": "north"}
+    settings = object_store_settings(environment)
+    options = s3_options(lambda name: settings.get(f"spark.hadoop.{name}"))
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict)
+    client, path = connect(Location("s3a", "bucket", "/data/", options))
+    assert path == "bucket/data"
+    assert client == {
+        "endpoint_override": "store.invalid",
+        "region": "north",
+        "scheme": "https",
+        "force_virtual_addressing": True,
+    }
+    plain = {"fs.s3a.connection.ssl.enabled": "false", "fs.s3a.path.style.access": "true"}
+    assert s3_options(plain.get) == {"scheme": "http", "force_virtual_addressing": False}
+
+
 @pytest.mark.parametrize("key", ["../escape", "file/below-a-file"])
 def test_an_object_that_cannot_be_written_fails_the_job(spark, tmp_path, key):
     (tmp_path / "store").mkdir()
@@ -214,6 +258,16 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert folder in scratch.materialise(spark.range(3), "rows").inputFiles()[0]
 
 
+def test_only_a_table_of_this_run_can_be_released(spark):
+    table = scratch.materialise(spark.range(3), "rows")
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    scratch.release(table)
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
