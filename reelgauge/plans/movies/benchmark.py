@@ -1,15 +1,19 @@
 """The decade report as a benchmark. Every timing is logged as a `PERF_RESULT` line."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 from time import perf_counter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgauge.plans.movies.cleaning import rated_from_raw, type_movies
 from reelgauge.plans.movies.reports import trend_by_decade
 from reelgauge.plans.timings.log import result_line
-from reelgauge.plans.timings.results import record_timings, result_store
+from reelgauge.plans.timings.results import record_timings, result_store, spark_timings
+from reelgauge.session import executor_count
 from reelgauge.sources.csv import read_csv
 from reelgauge.sources.scratch import cached
 from reelgauge.sources.tables import MOVIE_COLUMNS, small_table
@@ -19,9 +23,21 @@ log = logging.getLogger(__name__)
 SUITE = "decade_report"
 
 
-def _executors(spark: SparkSession) -> int | None:
-    configured = spark.conf.get("spark.executor.instances", None)
-    return int(configured) if configured else None
+class Timing(NamedTuple):
+    """A finished report. `executors` is 0 on one machine, and None if it changed during the run."""
+
+    report: DataFrame
+    seconds: float
+    executors: int | None
+
+
+def _timed(spark: SparkSession, build: Callable[[], DataFrame], engine: str | None) -> Timing:
+    at_start, started = executor_count(spark), perf_counter()
+    report = build().toArrow()
+    seconds = perf_counter() - started
+    executors = at_start if executor_count(spark) == at_start else None
+    log.info(result_line(seconds, executors, engine))
+    return Timing(spark.createDataFrame(report), seconds, executors)
 
 
 def load_movie_files(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -29,57 +45,47 @@ def load_movie_files(spark: SparkSession, csv_path: str) -> DataFrame:
     return type_movies(read_csv(spark, csv_path, MOVIE_COLUMNS))
 
 
-def time_load_and_report(spark: SparkSession, load: Callable[[], DataFrame]) -> DataFrame:
-    """Time `load`, which gives raw records, together with the decade report that is returned."""
-    started = perf_counter()
-    report = trend_by_decade(rated_from_raw(load())).toArrow()
-    log.info(result_line(perf_counter() - started, _executors(spark), engine="spark"))
-    return spark.createDataFrame(report)
+def _csv_report(spark: SparkSession, csv_path: str) -> DataFrame:
+    return trend_by_decade(rated_from_raw(read_csv(spark, csv_path, MOVIE_COLUMNS)))
+
+
+def time_report(spark: SparkSession, build: Callable[[], DataFrame]) -> Timing:
+    """Time a decade report from planning and loading to its last row."""
+    return _timed(spark, build, engine="spark")
 
 
 def time_csv_report(spark: SparkSession, csv_path: str) -> DataFrame:
-    """`time_load_and_report` for a CSV file or folder."""
-    return time_load_and_report(spark, lambda: read_csv(spark, csv_path, MOVIE_COLUMNS))
+    """The timed decade report of a CSV file or folder."""
+    return time_report(spark, partial(_csv_report, spark, csv_path)).report
 
 
 def time_cached_report(rated: DataFrame) -> float:
     """The seconds that the decade report takes once the rated movies are in memory."""
     with cached(rated.select("year", "rating_score")) as in_memory:
         in_memory.count()
-        started = perf_counter()
-        trend_by_decade(in_memory).collect()
-        seconds = perf_counter() - started
-    log.info(result_line(seconds, _executors(rated.sparkSession)))
-    return seconds
-
-
-def measure_scaling(
-    spark: SparkSession, csv_path: str, results_path: str, executor_counts: Sequence[int] = (1, 2)
-) -> DataFrame:
-    """Time loading and reporting with the task slots of each number of executors.
-
-    An application cannot hand executors back at will, so each run is held to as many tasks as
-    that many executors have cores. An untimed run first warms the compiler and the file cache.
-    `speedup` compares each run with the first. The timings are also merged into the stored map of
-    results at `results_path`.
+        return _timed(rated.sparkSession, partial(trend_by_decade, in_memory), engine=None).seconds
+
+
+def measure_scaling(spark: SparkSession, csv_path: str, results_path: str) -> DataFrame:
+    """Time loading and reporting on this application's executors, and compare with earlier ones.
+
+    Submit the job once for each number of executors with the same `results_path`. The result holds
+    the latest `seconds` for each number, 0 being one machine, and the `speedup` over one executor
+    once that has been measured. `rated_rows` is filled in for this run.
     """
-    share_of_cores = max(1, spark.sparkContext.defaultParallelism // max(executor_counts))
-    cores = int(spark.conf.get("spark.executor.cores", None) or share_of_cores)
-
-    def run(executors: int) -> tuple[int, float]:
-        started = perf_counter()
-        records = read_csv(spark, csv_path, MOVIE_COLUMNS).coalesce(executors * cores)
-        report = trend_by_decade(rated_from_raw(records)).collect()
-        return sum(row["cnt"] for row in report), perf_counter() - started
-
-    run(max(executor_counts))
-    runs = [(executors, *run(executors)) for executors in executor_counts]
-    first_seconds = runs[0][-1]
-    rows = []
-    for executors, rated, seconds in runs:
-        log.info(result_line(seconds, executors, engine="spark"))
-        rows.append((executors, executors * cores, rated, seconds, first_seconds / seconds))
-    schema = "executors int, task_slots int, rated_rows bigint, seconds double, speedup double"
-    measured = small_table(spark, rows, schema)
-    record_timings(result_store(spark, results_path), SUITE, measured)
-    return measured
+    timing = time_report(spark, partial(_csv_report, spark, csv_path))
+    if timing.executors is None:
+        raise RuntimeError("executors came or went during the run, so its timing is not stored")
+    store = result_store(spark, results_path)
+    measured = [(timing.executors, timing.seconds)]
+    record_timings(store, SUITE, small_table(spark, measured, "executors int, seconds double"))
+
+    stored = spark_timings(store, SUITE)
+    one_executor = stored.where("executors = 1").select("seconds").scalar()
+    rated_rows = timing.report.agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
+    return stored.select(
+        "executors",
+        F.when(F.col("executors") == timing.executors, rated_rows).alias("rated_rows"),
+        "seconds",
+        F.try_divide(one_executor, "seconds").alias("speedup"),
+    )

@@ -48,6 +48,14 @@ def record_timings(store: KeyedTable, suite: str, measured: DataFrame) -> None:
     _merge(store, measured.withColumns(origin))
 
 
+def spark_timings(store: KeyedTable, suite: str) -> DataFrame:
+    """The stored `seconds` that Spark took with each number of `executors`."""
+    key = F.col("result_key")
+    own = store.read().where((F.col("suite") == suite) & key.rlike(r"\Aspark(_exec[0-9]+)?\z"))
+    executors = F.zeroifnull(F.regexp_extract(key, "[0-9]+", 0).try_cast("int"))
+    return own.select(executors.alias("executors"), "seconds")
+
+
 def speedups(log_lines: DataFrame) -> DataFrame:
     """Each suite's latest timings on one machine, one executor and two, and the speed-up of two.
 

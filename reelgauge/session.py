@@ -69,6 +69,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def executor_count(spark: SparkSession) -> int:
+    """How many executors the application has right now; 0 if it all runs in one process."""
+    return len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that adaptive execution cannot size, such as one that holds state.
 
