@@ -4,12 +4,11 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.functions.times import SECOND
 from reelgauge.plans.corpus.counts import report_top_words
 from reelgauge.plans.digits import jobs, models, trainers
 from reelgauge.plans.movies import benchmark
@@ -22,11 +21,7 @@ from reelgauge.sources.tables import read_table, write_table
 from reelgauge.sources.text import stream_lines
 from reelgauge.streaming.corpus import WordCounts
 
-_TRAINERS = {
-    "step": trainers.average_every_step,
-    "epoch": trainers.average_every_epoch,
-    "full-batch": trainers.full_batch,
-}
+_TRAINERS = {"l-bfgs": trainers.quasi_newton, "adadelta": trainers.adadelta}
 
 
 def _analyse_movies(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -46,9 +41,8 @@ def _time_decades(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _measure_scaling(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Time that job with the cores of several numbers of executors, and store the timings."""
-    results_path = f"{args.output_dir}/perf_results"
-    return benchmark.measure_scaling(spark, args.csv_path, results_path, args.executors)
+    """Time that job on this application's executors, and compare it with the stored timings."""
+    return benchmark.measure_scaling(spark, args.csv_path, f"{args.output_dir}/perf_results")
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -68,27 +62,29 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_files(spark, args.source_dir, args.target)
 
 
+@contextmanager
 def _training_task(
     spark: SparkSession, args: Namespace
-) -> tuple[jobs.Dataset, trainers.Settings, jobs.Trainer]:
-    chosen = {field.name: getattr(args, field.name) for field in fields(trainers.Settings)}
-    settings = trainers.Settings(**chosen)
-    data = jobs.prepare(read_table(spark, args.data_dir, "digit_images"))
-    if not data.train_rows:
-        raise SystemExit("there are no usable training images")
-    return data, settings, _TRAINERS[args.average_every]
+) -> Iterator[tuple[jobs.Dataset, trainers.Settings, jobs.Trainer]]:
+    settings = trainers.Settings(args.workers, args.epochs, args.learning_rate)
+    with jobs.prepared(read_table(spark, args.data_dir, "digit_images")) as data:
+        if not data.train_rows:
+            raise SystemExit("there are no usable training images")
+        yield data, settings, _TRAINERS[args.optimiser]
 
 
 def _train_digits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a digit classifier across workers, test it and store it."""
-    run = jobs.train(*_training_task(spark, args))
-    models.save_model(spark, run.model, f"{args.output_dir}/digit_model")
-    return jobs.evaluate(run)[0]
+    with _training_task(spark, args) as task:
+        run = jobs.train(*task)
+        models.save_model(spark, run.model, f"{args.output_dir}/digit_model")
+        return jobs.evaluate(run)[0]
 
 
 def _compare_workers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a digit classifier on one worker and on several, and report the speed-up."""
-    return jobs.compare_workers(*_training_task(spark, args), worker_counts=(1, args.workers))
+    with _training_task(spark, args) as task:
+        return jobs.compare_workers(*task, worker_counts=(1, args.workers))
 
 
 def _score_digits(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,10 +97,6 @@ def _parameters(query: Callable) -> Collection[str]:
     return inspect.signature(query).parameters
 
 
-def _micros(seconds: str) -> int:
-    return round(float(seconds) * SECOND)
-
-
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the named queries on the tables of a data folder."""
     query = all_queries()[args.name]
@@ -115,11 +107,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return result
 
 
-def _add_training_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--average-every", choices=_TRAINERS, default="step")
-    for field in fields(trainers.Settings):
-        flag = f"--{field.name.replace('_', '-')}"
-        parser.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
+def _add_training_options(parser: argparse.ArgumentParser, defaults: trainers.Settings) -> None:
+    parser.add_argument("--optimiser", choices=_TRAINERS, default="l-bfgs")
+    parser.add_argument("--workers", type=int, default=defaults.workers)
+    parser.add_argument("--epochs", type=int, default=defaults.epochs)
+    parser.add_argument("--learning-rate", type=float, default=defaults.learning_rate)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -142,15 +134,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(_analyse_movies, "csv_path", "output_dir")
     command(_movie_sql, "csv_path", "statement")
     command(_time_decades, "csv_path")
-    scaling = command(_measure_scaling, "csv_path", "output_dir")
-    scaling.add_argument("--executors", type=int, nargs="+", default=[1, 2])
+    command(_measure_scaling, "csv_path", "output_dir")
     command(_count_words, "text_path").add_argument("--top", type=int, default=10)
     following = command(_follow_words, "text_path", "output_dir")
     following.add_argument("--every", help="such as '30 seconds'; without it, stop when caught up")
     command(_publish, "source_dir", "target")
 
-    _add_training_options(command(_train_digits, "data_dir", "output_dir"))
-    _add_training_options(command(_compare_workers, "data_dir"))
+    _add_training_options(command(_train_digits, "data_dir", "output_dir"), trainers.Settings())
+    _add_training_options(command(_compare_workers, "data_dir"), trainers.Settings(workers=2))
     command(_score_digits, "data_dir", "output_dir")
 
     names = command(_query).add_subparsers(dest="name", required=True, metavar="name")
@@ -158,9 +149,6 @@ def build_parser() -> argparse.ArgumentParser:
         named = names.add_parser(name, help=query.__doc__, description=query.__doc__)
         named.add_argument("data_dir")
         named.add_argument("--output-dir", help="where to keep the result and what the job writes")
-        if "max_delay" in _parameters(query):
-            bound = "ignore records that are later than this, so that the state stops growing"
-            named.add_argument("--max-delay", type=_micros, metavar="SECONDS", help=bound)
     return parser
 
 

@@ -3,24 +3,26 @@
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from time import perf_counter
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.plans.digits.images import TEST, TRAIN, in_split
-from reelgauge.plans.digits.models import Model, score_packed
+from reelgauge.plans.digits.models import score_packed
 from reelgauge.plans.digits.packing import SMALL_BATCHES, is_usable, pack_images
-from reelgauge.plans.digits.trainers import Epoch, Settings
+from reelgauge.plans.digits.trainers import Epoch, Objective, Settings, mean_loss_over
 from reelgauge.session import lent_settings
-from reelgauge.sources.scratch import materialise
+from reelgauge.sources.scratch import materialise, release
 from reelgauge.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-Trainer = Callable[[DataFrame, Settings], Iterator[Epoch]]
+Trainer = Callable[[Objective, Settings], Iterator[Epoch]]
 
 # The format of the line that sums up a run, as log collectors expect it.
 _RESULT_LINE = (
@@ -45,8 +47,9 @@ class Run(NamedTuple):
     epochs: list[Epoch]
 
     @property
-    def model(self) -> Model | None:
-        return self.epochs[-1].model if self.epochs else None
+    def model(self) -> np.ndarray | None:
+        """The final weights."""
+        return self.epochs[-1].weights if self.epochs else None
 
     @property
     def throughput(self) -> float:
@@ -54,8 +57,9 @@ class Run(NamedTuple):
         return self.data.train_rows * len(self.epochs) / self.seconds
 
 
-def prepare(images: DataFrame) -> Dataset:
-    """Validate and pack the table of images in one pass, and log how many are of no use."""
+@contextmanager
+def prepared(images: DataFrame) -> Iterator[Dataset]:
+    """Validate and pack the images for the length of a block, and log how many are of no use."""
     with lent_settings(images.sparkSession, SMALL_BATCHES):
         packed = materialise(pack_images(images), "packed-images")
     splits = (TRAIN, TEST)
@@ -63,16 +67,21 @@ def prepare(images: DataFrame) -> Dataset:
     counts = packed.agg(*tallies).first()
     for name, (usable, total) in zip(splits, counts):
         log.info("%s images: %d usable, %d left out", name, usable, total - usable)
-    return Dataset(packed, *(usable for usable, _ in counts))
+    try:
+        yield Dataset(packed, *(usable for usable, _ in counts))
+    finally:
+        release(packed)
 
 
 def train(data: Dataset, settings: Settings, trainer: Trainer) -> Run:
     """Train on all usable training images."""
     started, epochs = perf_counter(), []
     if data.train_rows:
-        for epoch in trainer(data.packed.where(is_usable(TRAIN)).drop("data_split"), settings):
-            epochs.append(epoch)
-            log.info("epoch %d mean loss=%.4f", len(epochs), epoch.loss)
+        training = data.packed.where(is_usable(TRAIN)).drop("data_split")
+        with mean_loss_over(training, settings.workers) as objective:
+            for epoch in trainer(objective, settings):
+                epochs.append(epoch)
+                log.info("epoch %d mean loss=%.4f", len(epochs), epoch.loss)
     return Run(data, settings, perf_counter() - started, epochs)
 
 
@@ -80,13 +89,13 @@ def evaluate(run: Run) -> tuple[DataFrame, float | None]:
     """The `predicted` digit of every usable test image, and the percentage that is right."""
     scored = score_packed(run.data.packed.where(is_usable(TEST)), run.model).drop("probabilities")
     if run.model is None:
-        return scored.limit(0), None
+        return small_table(scored.sparkSession, [], scored.schema.toDDL()), None
     predictions = materialise(scored, "test-predictions")
     correct = predictions.where(F.col("predicted") == F.col("label")).count()
     accuracy = 100 * correct / run.data.test_rows if run.data.test_rows else None
     shown = math.nan if accuracy is None else accuracy
-    workers, epochs = run.settings.workers, len(run.epochs)
-    log.info(_RESULT_LINE, workers, epochs, run.seconds, run.throughput, shown)
+    workers = run.settings.workers or run.data.packed.rdd.getNumPartitions()
+    log.info(_RESULT_LINE, workers, len(run.epochs), run.seconds, run.throughput, shown)
     return predictions, accuracy
 
 

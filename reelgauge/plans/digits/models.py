@@ -1,7 +1,6 @@
 """Trained classifiers: storing them, loading them and scoring images with them."""
 
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,44 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.arrays import argmax
+from reelgauge.plans.digits import linear
 from reelgauge.plans.digits.images import CLASSES
-from reelgauge.plans.digits.networks import NETWORKS, log_softmax
 from reelgauge.plans.digits.packing import SMALL_BATCHES, in_slices, pack_images, pixel_rows
 from reelgauge.session import Batches, lent_settings
 from reelgauge.sources.tables import write_table
 
 
-class Model(NamedTuple):
-    """The name of one of `NETWORKS`, and its weights."""
+def save_model(spark: SparkSession, weights: np.ndarray, path: str) -> None:
+    """Store a model's weights as a Parquet table of one row, replacing an earlier one."""
+    write_table(spark.createDataFrame(pa.table({"weights": [weights]})), path)
 
-    network: str
-    weights: np.ndarray
 
+def load_model(spark: SparkSession, path: str) -> np.ndarray:
+    """The weights stored by `save_model`."""
+    return spark.read.parquet(path).toArrow()["weights"][0].values.to_numpy()
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Store a model as a Parquet table of one row, replacing an earlier one."""
-    row = pa.table({"network": [model.network], "weights": [model.weights]})
-    write_table(spark.createDataFrame(row), path)
 
-
-def load_model(spark: SparkSession, path: str) -> Model:
-    """A model stored by `save_model`."""
-    row = spark.read.parquet(path).toArrow()
-    return Model(row["network"][0].as_py(), row["weights"][0].values.to_numpy())
-
-
-def _score(model: Model, batches: Batches) -> Batches:
-    network = NETWORKS[model.network]
+def _score(model: np.ndarray, batches: Batches) -> Batches:
     for batch in batches:
-        scores = [network.scores(model.weights, pixel_rows(few)) for few in in_slices([batch])]
-        values = np.exp(log_softmax(np.concatenate(scores, dtype=np.float64))).ravel()
+        shares = [linear.probabilities(model, pixel_rows(few)) for few in in_slices([batch])]
+        values = np.concatenate(shares).ravel()
         unreadable = batch["pixels"].is_null()
         offsets = np.append(0, np.cumsum(~unreadable.to_numpy(zero_copy_only=False))) * CLASSES
         probabilities = pa.ListArray.from_arrays(offsets, values, mask=unreadable)
         yield batch.drop_columns("pixels").append_column("probabilities", probabilities)
 
 
-def score_packed(packed: DataFrame, model: Model | None) -> DataFrame:
+def score_packed(packed: DataFrame, model: np.ndarray | None) -> DataFrame:
     """Every packed image's id and label, with the `predicted` digit and class `probabilities`.
 
     Both are null for an unreadable image, and for all images if there is no model.
@@ -61,7 +50,7 @@ def score_packed(packed: DataFrame, model: Model | None) -> DataFrame:
     return scored.select("image_id", "label", predicted, "probabilities")
 
 
-def score_images(images: DataFrame, model: Model | None) -> DataFrame:
+def score_images(images: DataFrame, model: np.ndarray | None) -> DataFrame:
     """`score_packed` for images as the table holds them."""
     return score_packed(pack_images(images), model)
 

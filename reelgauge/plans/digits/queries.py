@@ -1,6 +1,6 @@
 """The digit jobs, bound to the table `digit_images` of a data folder."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,29 +9,14 @@ from pyspark.sql import functions as F
 from reelgauge.plans.digits import images, jobs, models, trainers
 from reelgauge.plans.digits.sampler import deal_images
 from reelgauge.plans.digits.trainers import Settings
-from reelgauge.session import task_count
 from reelgauge.sources.scratch import output_path
 from reelgauge.sources.tables import read_table, small_table, write_table
 
-# Unless the caller names the workers, each gets at least this many images to be worth its task.
-_MIN_SHARD = 500
-_CLASSIFIER = Settings("linear", epochs=4, batch_size=16)
-
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "digit_images")
 
 
-def _workers_for(data: jobs.Dataset) -> int:
-    return max(1, min(task_count(data.packed.sparkSession), data.train_rows // _MIN_SHARD))
-
-
-def _train_classifier(spark: SparkSession, data_dir: str, settings: Settings | None) -> jobs.Run:
-    data = jobs.prepare(_images(spark, data_dir))
-    settings = settings or replace(_CLASSIFIER, workers=_workers_for(data))
-    return jobs.train(data, settings, trainers.average_every_epoch)
-
-
 def image_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable image, standardised with the trainer's fixed mean and deviation."""
     return images.normalise(_images(spark, data_dir))
@@ -42,21 +27,17 @@ def pixel_stats_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.pixel_statistics(_images(spark, data_dir))
 
 
-def epoch_shard_sampler(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings()
-) -> DataFrame:
+def epoch_shard_sampler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training images, shuffled per epoch and dealt into equal shards and batches."""
-    training = images.usable(_images(spark, data_dir), images.TRAIN)
-    return deal_images(
-        training, settings.workers, settings.batch_size, settings.epochs, settings.seed
-    )
+    return deal_images(images.usable(_images(spark, data_dir), images.TRAIN))
 
 
 def digit_train_eval(
-    spark: SparkSession, data_dir: str, settings: Settings | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Train a classifier across workers; return its test predictions and accuracy."""
-    predictions, accuracy = jobs.evaluate(_train_classifier(spark, data_dir, settings))
+    with jobs.prepared(_images(spark, data_dir)) as data:
+        predictions, accuracy = jobs.evaluate(jobs.train(data, settings, trainers.quasi_newton))
     return predictions.withColumn("test_acc", F.lit(accuracy).cast("double"))
 
 
@@ -64,46 +45,32 @@ def digit_batch_inference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and store a classifier, then score all images, unlabelled too, with the stored one."""
-    run, stored = _train_classifier(spark, data_dir, None), None
-    if run.model is not None:
-        model_path = output_path(spark, output_dir, "digit_model")
-        models.save_model(spark, run.model, model_path)
-        stored = models.load_model(spark, model_path)
-    predictions = models.score_packed(run.data.packed, stored).drop("label")
-    return write_table(predictions, output_path(spark, output_dir, "digit_predictions"))
-
-
-def digit_cnn_data_parallel(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+    with jobs.prepared(_images(spark, data_dir)) as data:
+        run, stored = jobs.train(data, Settings(), trainers.quasi_newton), None
+        if run.model is not None:
+            model_path = output_path(spark, output_dir, "digit_model")
+            models.save_model(spark, run.model, model_path)
+            stored = models.load_model(spark, model_path)
+        predictions = models.score_packed(data.packed, stored).drop("label")
+        return write_table(predictions, output_path(spark, output_dir, "digit_predictions"))
+
+
+def digit_worker_scaling(
+    spark: SparkSession, data_dir: str, worker_counts: Sequence[int] = (1, 2)
 ) -> DataFrame:
-    """Train the convolutional network with gradients averaged at every step: one row per epoch."""
-    data = jobs.prepare(_images(spark, data_dir))
-    run = jobs.train(data, settings, trainers.average_every_step)
-    _, accuracy = jobs.evaluate(run)
-    rows = [
-        (number, settings.workers, data.train_rows, epoch.loss, accuracy)
-        for number, epoch in enumerate(run.epochs, 1)
-    ]
-    schema = "epoch int, world_size int, train_rows bigint, mean_loss double, final_test_acc double"
-    return small_table(spark, rows, schema)
-
-
-def digit_worker_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training time, throughput and test accuracy before and after doubling the workers."""
-    data = jobs.prepare(_images(spark, data_dir))
-    half = max(1, _workers_for(data) // 2)
-    return jobs.compare_workers(data, _CLASSIFIER, trainers.average_every_epoch, (half, 2 * half))
+    """Training time, throughput and test accuracy with each of the given numbers of workers."""
+    with jobs.prepared(_images(spark, data_dir)) as data:
+        return jobs.compare_workers(data, Settings(), trainers.quasi_newton, worker_counts)
 
 
 def softmax_synchronous_training(
     spark: SparkSession, data_dir: str, workers: int | None = None
 ) -> DataFrame:
     """Loss and weight norm after each of 20 full-batch updates, the same on any worker count."""
-    data = jobs.prepare(_images(spark, data_dir))
-    settings = Settings("linear", workers or _workers_for(data), epochs=20)
-    run = jobs.train(data, settings, trainers.full_batch)
+    with jobs.prepared(_images(spark, data_dir)) as data:
+        run = jobs.train(data, Settings(workers, epochs=20), trainers.adadelta)
     rows = [
-        (number, epoch.loss, float(np.linalg.norm(epoch.model.weights)))
+        (number, epoch.loss, float(np.linalg.norm(epoch.weights)))
         for number, epoch in enumerate(run.epochs, 1)
     ]
     return small_table(spark, rows, "round_no int, train_loss double, weight_norm double")

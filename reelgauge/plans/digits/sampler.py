@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.ranking import number_rows
-from reelgauge.sources.scratch import materialise
+from reelgauge.sources.scratch import materialise, release
 
 
 def deal_images(
@@ -26,6 +26,7 @@ def deal_images(
     drawn = ids.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     lot = F.xxhash64(F.lit(seed), "epoch", "image_id")
     numbered = number_rows(drawn, ["epoch", lot, "image_id"], "number")
+    release(ids)
     first_position = F.col("number") - 1 - (F.col("epoch") - 1).cast("bigint") * size
     positions = F.sequence(first_position, F.lit(padded_size - 1), F.lit(size))
     position = F.col("position")

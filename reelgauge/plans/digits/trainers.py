@@ -1,166 +1,106 @@
-"""Data-parallel training by cross-entropy and Adadelta, in three rhythms of synchronisation.
+"""Data-parallel training by cross-entropy, with the exact gradient over all images.
 
-Workers are Spark tasks. Each exchange is one job that takes the weights out and brings a sum
-back; images stay on the executors. Tasks keep no state between jobs and draw their random
-numbers from the seed, so a lost task is simply run again with the same outcome.
+Workers are Spark tasks. An epoch is one job that takes the weights out and brings a sum back;
+images stay on the executors. So the model depends neither on the number of workers nor on how the
+images are dealt to them, and a lost task is simply run again.
 """
 
-import logging
-import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
-from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelgauge.operators.vectors import sum_over_partitions
-from reelgauge.plans.digits.models import Model
-from reelgauge.plans.digits.networks import NETWORKS, Adadelta
+from reelgauge.plans.digits.linear import WEIGHT_COUNT, loss_and_gradient
 from reelgauge.plans.digits.packing import in_slices, pixel_rows
-from reelgauge.plans.digits.sampler import deal_images
 from reelgauge.session import Batches
-from reelgauge.sources.scratch import cached, scratch_path
-from reelgauge.sources.tables import write_table
+from reelgauge.sources.scratch import cached
 
-log = logging.getLogger(__name__)
-
-_STEPS_IN_MEMORY = 100
+# From weights to the mean loss and its gradient.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How to train. `batch_size` counts the images of one worker in one step."""
+    """How to train. Without `workers`, each stored partition is one and no image is shuffled."""
 
-    network: str = "convolutional"
-    workers: int = 2
-    epochs: int = 2
-    batch_size: int = 64
+    workers: int | None = None
+    epochs: int = 12
     learning_rate: float = 1.0
-    seed: int = 42
 
     def __post_init__(self):
-        if self.network not in NETWORKS:
-            raise ValueError(f"network must be one of {', '.join(NETWORKS)}")
-        if min(self.workers, self.epochs, self.batch_size) < 1:
-            raise ValueError("workers, epochs and batch_size must be at least 1")
-        if self.seed < 0:
-            raise ValueError("seed must not be negative")
+        if self.epochs < 1 or self.workers is not None and self.workers < 1:
+            raise ValueError("workers and epochs must be at least 1")
 
 
 class Epoch(NamedTuple):
     """What a trainer yields after each pass over the images."""
 
     loss: float
-    model: Model
-
-
-def _loss_and_gradient(
-    settings: Settings, epoch: int, weights: np.ndarray, batch: pa.RecordBatch
-) -> tuple[float, np.ndarray]:
-    rng = np.random.default_rng([settings.seed, epoch, abs(batch["image_id"][0].as_py())])
-    network = NETWORKS[settings.network]
-    return network.loss_and_gradient(weights, pixel_rows(batch), batch["label"].to_numpy(), rng)
+    weights: np.ndarray
 
 
-def _sum_gradients(
-    settings: Settings, epoch: int, weights: np.ndarray, batches: Batches
-) -> Iterator[np.ndarray]:
+def _sum_gradients(weights: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
     for batch in in_slices(batches):
-        loss, gradient = _loss_and_gradient(settings, epoch, weights, batch)
-        yield np.concatenate([[batch.num_rows, loss], gradient], dtype=gradient.dtype)
-
-
-def _mean_gradient(
-    shards: DataFrame, settings: Settings, epoch: int, weights: np.ndarray
-) -> tuple[float, np.ndarray]:
-    task = partial(_sum_gradients, settings, epoch)
-    total = sum_over_partitions(shards, settings.workers, task, weights)
-    return float(total[1] / total[0]), total[2:] / total[0]
-
-
-def _descend_shard(
-    settings: Settings, epoch: int, state: tuple, batches: Batches
-) -> Iterator[np.ndarray]:
-    state, images, total_loss = Adadelta(*state), 0, 0.0
-    for batch in in_slices(batches, settings.batch_size):
-        loss, gradient = _loss_and_gradient(settings, epoch, state.weights, batch)
-        state = state.step(gradient / batch.num_rows, settings.learning_rate)
-        images, total_loss = images + batch.num_rows, total_loss + loss
-    if images:
-        weighted = [images * part for part in state]
-        yield np.concatenate([[images, total_loss], *weighted], dtype=state.weights.dtype)
-
-
-def _start(settings: Settings) -> Adadelta:
-    return Adadelta(NETWORKS[settings.network].initial_weights(settings.seed))
-
-
-def _shards(packed: DataFrame, settings: Settings) -> DataFrame:
-    return packed.repartition(settings.workers, F.xxhash64(F.lit(settings.seed), "image_id"))
-
-
-def average_every_step(packed: DataFrame, settings: Settings) -> Iterator[Epoch]:
-    """Synchronous mini-batches: the workers' gradients are averaged after every batch.
-
-    The dealt batches are stored in stretches of steps, and only one stretch is in memory at a
-    time, so the cost of a step does not grow with the number of images. The number of steps
-    does; more workers or larger batches bring it down.
-    """
-    workers, batch_size = settings.workers, settings.batch_size
-    dealt = deal_images(packed, workers, batch_size, settings.epochs, settings.seed)
-    stretch = F.floor(F.col("step") / _STEPS_IN_MEMORY)
-    in_stretches = dealt.withColumn("stretch", stretch).join(packed, "image_id")
-    path = scratch_path(packed.sparkSession, "dealt-batches")
-    stored = write_table(in_stretches.hint("rebalance", "stretch", "epoch"), path, "stretch")
-    steps = range(math.ceil(packed.count() / (workers * batch_size)))
-
-    state = _start(settings)
-    for epoch in range(1, settings.epochs + 1):
-        losses = []
-        for index, its_steps in enumerate(batched(steps, _STEPS_IN_MEMORY)):
-            due = stored.where((F.col("stretch") == index) & (F.col("epoch") == epoch))
-            shards = due.repartitionById(workers, "worker_rank").sortWithinPartitions("position")
-            with cached(shards):
-                for step in its_steps:
-                    batches = shards.where(F.col("step") == step)
-                    loss, gradient = _mean_gradient(batches, settings, epoch, state.weights)
-                    state = state.step(gradient, settings.learning_rate)
-                    losses.append(loss)
-            log.info("epoch %d step %d loss=%.4f", epoch, its_steps[0], losses[its_steps[0]])
-        yield Epoch(fmean(losses), Model(settings.network, state.weights))
-
-
-def average_every_epoch(packed: DataFrame, settings: Settings) -> Iterator[Epoch]:
-    """Each worker runs mini-batches over its own shard, and the models are averaged per epoch.
-
-    An epoch is one job without a shuffle, however many images there are.
-    """
-    state = _start(settings)
-    with cached(_shards(packed, settings)) as shards:
-        for epoch in range(1, settings.epochs + 1):
-            lot = F.xxhash64(F.lit(settings.seed), F.lit(epoch), "image_id")
-            task = partial(_descend_shard, settings, epoch)
-            shuffled = shards.sortWithinPartitions(lot)
-            total = sum_over_partitions(shuffled, settings.workers, task, tuple(state))
-            state = Adadelta(*np.split(total[2:] / total[0], len(state)))
-            yield Epoch(float(total[1] / total[0]), Model(settings.network, state.weights))
-
-
-def full_batch(packed: DataFrame, settings: Settings) -> Iterator[Epoch]:
-    """One update per epoch, from the gradient over all images; the loss is taken after it.
-
-    The outcome does not depend on the number of workers.
-    """
-    state = _start(settings)
-    with cached(_shards(packed, settings)) as shards:
-        _, gradient = _mean_gradient(shards, settings, 0, state.weights)
-        for epoch in range(1, settings.epochs + 1):
-            state = state.step(gradient, settings.learning_rate)
-            loss, gradient = _mean_gradient(shards, settings, epoch, state.weights)
-            yield Epoch(loss, Model(settings.network, state.weights))
+        loss, gradient = loss_and_gradient(weights, pixel_rows(batch), batch["label"].to_numpy())
+        yield np.concatenate([[batch.num_rows, loss], gradient])
+
+
+@contextmanager
+def mean_loss_over(packed: DataFrame, workers: int | None) -> Iterator[Objective]:
+    """The objective over one or more packed images, which stay cached during the block."""
+    with cached(packed.repartition(workers, "image_id") if workers else packed) as shards:
+        partitions = workers or packed.rdd.getNumPartitions()
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            total = sum_over_partitions(shards, partitions, _sum_gradients, weights)
+            return float(total[1] / total[0]), total[2:] / total[0]
+
+        yield objective
+
+
+def adadelta(
+    objective: Objective, settings: Settings, decay: float = 0.9, epsilon: float = 1e-6
+) -> Iterator[Epoch]:
+    """One Adadelta update (Zeiler, 2012) per epoch; the loss is taken after it."""
+    weights, squared_gradients, squared_updates = np.zeros((3, WEIGHT_COUNT))
+    _, gradient = objective(weights)
+    for _ in range(settings.epochs):
+        squared_gradients = decay * squared_gradients + (1 - decay) * gradient**2
+        update = gradient * np.sqrt((squared_updates + epsilon) / (squared_gradients + epsilon))
+        squared_updates = decay * squared_updates + (1 - decay) * update**2
+        weights = weights - settings.learning_rate * update
+        loss, gradient = objective(weights)
+        yield Epoch(loss, weights)
+
+
+def _curved(gradient: np.ndarray, history: Iterable[tuple], scale: float) -> np.ndarray:
+    """The gradient times the inverse curvature that the (step, gradient change) pairs suggest."""
+    if not history:
+        return scale * gradient
+    *older, (step, change) = history
+    along = step @ gradient / (step @ change)
+    rest = _curved(gradient - along * change, older, scale)
+    return rest + (along - change @ rest / (step @ change)) * step
+
+
+def quasi_newton(objective: Objective, settings: Settings, memory: int = 10) -> Iterator[Epoch]:
+    """One L-BFGS step per epoch. A step that raises the loss is undone and tried at half size."""
+    weights, history = np.zeros(WEIGHT_COUNT), deque(maxlen=memory)
+    loss, gradient = objective(weights)
+    rate, scale = settings.learning_rate, 1 / max(np.linalg.norm(gradient), 1)
+    for _ in range(settings.epochs):
+        step = -rate * _curved(gradient, history, scale)
+        new_loss, new_gradient = objective(weights + step)
+        change = new_gradient - gradient
+        if new_loss < loss and step @ change > 0:
+            history.append((step, change))
+            weights, loss, gradient = weights + step, new_loss, new_gradient
+            rate, scale = settings.learning_rate, step @ change / (change @ change)
+        else:
+            rate /= 2
+        yield Epoch(loss, weights)

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from reelgauge.cli import build_parser
+from reelgauge.plans.movies import benchmark
 from reelgauge.plans.timings.queries import perf_speedup_report
-from reelgauge.plans.timings.results import result_store
 from reelgauge.registry import all_queries
 from tests.support import at, rows_of, write_tables
 
@@ -38,22 +38,29 @@ def store(run, tmp_path) -> Path:
 def test_movie_commands(run, store, tmp_path, job_log):
     movies = store / "movies.csv"
     assert rows_of(run("time-decades", movies)) == [(1990, 2, 8.25)]
-    assert "PERF_RESULT engine=spark executor_instances=? elapsed_seconds=" in job_log.text
+    assert "PERF_RESULT engine=spark executor_instances=0 elapsed_seconds=" in job_log.text
     assert rows_of(run("movie-sql", movies, "SELECT count(*) FROM movies_genre")) == [(3,)]
     overview = rows_of(run("analyse-movies", movies, tmp_path / "out"))
     assert ("movie_drop_accounting", 1, "kept", 2, 8.25) in overview
 
 
-def test_logged_timings_feed_the_speedup_report(spark, run, store, tmp_path, job_log):
-    one, two = sorted(run("measure-scaling", store / "movies.csv", tmp_path).collect())
-    stored = result_store(spark, f"{tmp_path}/perf_results").read().select("result_key", "seconds")
-    timings = {"spark_exec1": one["seconds"], "spark_exec2": two["seconds"]}
-    assert dict(stored.collect()) == pytest.approx(timings, abs=0.001)
-    assert (one["rated_rows"], two["rated_rows"], one["speedup"]) == (2, 2, 1.0)
-    assert two["task_slots"] == 2 * one["task_slots"]
+def test_the_speedup_compares_the_stored_timings_of_applications(
+    spark, run, store, tmp_path, job_log, monkeypatch
+):
+    def measure(executors: list[int], seconds: float) -> list[tuple]:
+        counts = iter(executors)
+        monkeypatch.setattr(benchmark, "executor_count", lambda spark: next(counts))
+        monkeypatch.setattr(benchmark, "perf_counter", iter([0, seconds]).__next__)
+        return rows_of(run("measure-scaling", store / "movies.csv", tmp_path))
+
+    assert measure([2, 2], 4.0) == [(2, 2, 4.0, None)]
+    with pytest.raises(RuntimeError, match="came or went"):
+        measure([1, 2], 5.0)
+    assert measure([1, 1], 6.0) == [(1, 2, 6.0, 1.0), (2, None, 4.0, 1.5)]
+    assert "executor_instances=? elapsed_seconds=5.000" in job_log.text
     lines = [(n, 1, "suite", at(n), line) for n, line in enumerate(job_log.messages)]
     report = perf_speedup_report(spark, write_tables(tmp_path / "logs", perf_log_lines=lines))
-    assert report.first()["speedup"] == pytest.approx(two["speedup"], rel=0.05)
+    assert report.first()["speedup"] == 1.5
 
 
 def test_word_commands(run, store, tmp_path):
@@ -69,7 +76,7 @@ def test_a_trained_model_scores_the_same_when_loaded(run, odd_dir, tmp_path):
 
 
 def test_one_worker_and_three_are_timed_on_the_same_work(run, shared_dir, job_log):
-    options = "--network linear --average-every full-batch --epochs 2 --workers 3".split()
+    options = "--optimiser adadelta --epochs 2 --workers 3".split()
     one, three = run("compare-workers", shared_dir, *options).orderBy("world_size").collect()
     assert (one["world_size"], three["world_size"], one["speedup"]) == (1, 3, 1.0)
     assert three["speedup"] == pytest.approx(one["train_time_s"] / three["train_time_s"])
@@ -83,12 +90,6 @@ def test_a_named_query_keeps_its_outputs(spark, run, odd_dir, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{folder}").count() == result.count() > 0
 
 
-def test_a_stream_takes_its_max_delay_in_seconds(run, odd_dir):
-    words = ["query", "visit_counter_stream", odd_dir]
-    assert build_parser().parse_args([*words, "--max-delay", "1.5"]).max_delay == 1_500_000
-    assert rows_of(run(*words, "--max-delay", 200_000)) == rows_of(run(*words))
-
-
 def test_the_help_and_the_guide_name_every_query(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "--help"])

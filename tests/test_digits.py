@@ -5,12 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.plans.digits import jobs, models, queries, trainers
-from reelgauge.plans.digits.networks import NETWORKS
+from reelgauge.plans.digits import jobs, linear, models, queries, trainers
 from reelgauge.plans.digits.sampler import deal_images
 from reelgauge.plans.digits.trainers import Settings
 from reelgauge.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 
 def is_readable(image: dict) -> bool:
@@ -84,24 +83,6 @@ def test_epochs_are_shuffled_independently(spark, shared_dir):
     assert np.abs(positions.reset_index().corr("spearman") - np.eye(3)).max(axis=None) < 0.1
 
 
-@pytest.mark.parametrize("name", NETWORKS)
-def test_gradients_match_finite_differences(name):
-    network, rng = NETWORKS[name], np.random.default_rng(1)
-    pixels = rng.integers(256, size=(3, 784)) * (np.arange(784) > 300)
-    weights = network.initial_weights(1).astype(float)
-
-    def measure(at_weights: np.ndarray) -> tuple:
-        same_dropout = np.random.default_rng(2)
-        return network.loss_and_gradient(at_weights, pixels, np.array([0, 3, 9]), same_dropout)
-
-    gradient = measure(weights)[1]
-    for stretch in np.split(np.arange(len(weights)), [288, 320, 5000, len(weights) - 1290]):
-        nudge = np.zeros_like(weights)
-        nudge[stretch] = rng.normal(scale=1e-8, size=len(stretch))
-        change = (measure(weights + nudge)[0] - measure(weights - nudge)[0]) / 2
-        assert change == pytest.approx(gradient @ nudge, rel=1e-4, abs=0)
-
-
 @pytest.mark.parametrize("workers", [None, 3])
 def test_full_batch_training_matches_one_machine(spark, data_dir, workers):
     _, inputs, labels = usable(data_dir, "train")
@@ -117,21 +98,20 @@ def test_full_batch_training_matches_one_machine(spark, data_dir, workers):
 def test_gradients_of_many_workers_are_summed_in_a_tree(spark, shared_dir):
     _, inputs, labels = usable(shared_dir, "train")
     (expected,) = descend(inputs, labels, [slice(None)])
-    data = jobs.prepare(read_table(spark, shared_dir, "digit_images"))
-    run = jobs.train(data, Settings("linear", workers=40, epochs=1), trainers.full_batch)
-    np.testing.assert_allclose(run.model.weights, expected.T.ravel(), atol=1e-12)
+    with jobs.prepared(read_table(spark, shared_dir, "digit_images")) as data:
+        run = jobs.train(data, Settings(workers=40, epochs=1), trainers.adadelta)
+    np.testing.assert_allclose(run.model, expected.T.ravel(), atol=1e-12)
+
 
+def test_quasi_newton_steps_never_raise_the_loss_and_find_the_minimum():
+    curvature = np.linspace(1, 30, linear.WEIGHT_COUNT)
 
-def test_synchronous_steps_match_one_machine(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(trainers, "_STEPS_IN_MEMORY", 2)
-    settings = Settings("linear", workers=3, batch_size=2)
-    ids, inputs, labels = usable(odd_dir, "train")
-    dealt = queries.epoch_shard_sampler(spark, odd_dir, settings).toPandas()
-    batches = [list(rows.image_id.map(ids.index)) for _, rows in dealt.groupby(["epoch", "step"])]
-    *_, expected = descend(inputs, labels, batches)
-    data = jobs.prepare(read_table(spark, odd_dir, "digit_images"))
-    run = jobs.train(data, settings, trainers.average_every_step)
-    np.testing.assert_allclose(run.model.weights, expected.T.ravel(), atol=1e-10)
+    def bowl(weights: np.ndarray) -> tuple:
+        return curvature @ (weights - 1e-3) ** 2 / 2, curvature * (weights - 1e-3)
+
+    losses, weights = zip(*trainers.quasi_newton(bowl, Settings(epochs=40)))
+    assert list(losses) == sorted(losses, reverse=True)
+    np.testing.assert_allclose(weights[-1], 1e-3, rtol=1e-3)
 
 
 def test_the_classifier_beats_the_nearest_mean_image(spark, shared_dir, job_log):
@@ -147,27 +127,22 @@ def test_the_classifier_beats_the_nearest_mean_image(spark, shared_dir, job_log)
 def test_doubling_the_workers_keeps_the_accuracy(spark, shared_dir):
     one, two = sorted(queries.digit_worker_scaling(spark, shared_dir).collect())
     assert (one["world_size"], two["world_size"]) == (1, 2)
-    assert min(one["test_acc"], two["test_acc"]) > nearest_mean_accuracy(shared_dir)
-    seen = 4 * len(usable(shared_dir, "train")[0])
+    assert one["test_acc"] == two["test_acc"] > nearest_mean_accuracy(shared_dir)
+    seen = Settings().epochs * len(usable(shared_dir, "train")[0])
     assert two["throughput_samples_s"] * two["train_time_s"] == pytest.approx(seen)
 
 
-def test_the_convolutional_network_learns(spark, shared_dir):
-    first, second = queries.digit_cnn_data_parallel(spark, shared_dir).orderBy("epoch").collect()
-    assert second["world_size"] == 2
-    assert second["mean_loss"] < first["mean_loss"] < np.log(10)
-    assert second["final_test_acc"] > 70
+def test_neither_test_labels_nor_workers_affect_the_model(spark, shared_dir):
+    images = read_table(spark, shared_dir, "digit_images")
+    wrong = images.withColumn("label", F.expr("if(data_split = 'test', 9 - label, label)"))
 
+    def model(rows, workers: int | None) -> np.ndarray:
+        with jobs.prepared(rows) as data:
+            return jobs.train(data, Settings(workers), trainers.quasi_newton).model
 
-def test_neither_test_labels_nor_layout_affect_the_model(spark, odd_dir):
-    images = read_table(spark, odd_dir, "digit_images")
-    wrong = images.withColumn("label", F.expr("if(data_split = 'test', 9 - label, label)"))
-    settings = Settings(batch_size=4)
-    first, second = (
-        jobs.train(jobs.prepare(rows), settings, trainers.average_every_epoch).model.weights
-        for rows in (images, wrong.repartition(5))
-    )
-    np.testing.assert_array_equal(first, second)
+    alone = model(images, 1)
+    np.testing.assert_allclose(model(wrong.repartition(4), None), alone, atol=1e-9)
+    np.testing.assert_allclose(model(images, 16), alone, atol=1e-9)
 
 
 def test_exactly_the_readable_images_are_scored(spark, data_dir):
@@ -184,13 +159,23 @@ def test_exactly_the_readable_images_are_scored(spark, data_dir):
             assert (predicted, shares) == (None, None)
 
 
-@pytest.mark.parametrize("name", NETWORKS)
-def test_a_stored_model_is_unchanged_and_copes_without_readable_images(
-    spark, odd_dir, tmp_path, name
-):
-    model = models.Model(name, NETWORKS[name].initial_weights(1))
+def test_a_stored_model_is_unchanged_and_copes_without_readable_images(spark, odd_dir, tmp_path):
+    model = np.random.default_rng(1).random(linear.WEIGHT_COUNT)
     models.save_model(spark, model, str(tmp_path))
     loaded = models.load_model(spark, str(tmp_path))
-    np.testing.assert_array_equal(loaded.weights, model.weights, strict=True)
+    np.testing.assert_array_equal(loaded, model, strict=True)
     broken = read_table(spark, odd_dir, "digit_images").where("size(pixels) < 784")
     assert rows_of(models.score_images(broken, loaded).select("predicted").distinct()) == [(None,)]
+
+
+def test_pixels_are_standardised_and_measured_by_hand(spark, tmp_path):
+    black, dot = [0] * 784, [255] + [0] * 783
+    images = [(1, "train", None, dot), (2, "train", 3, black), (3, "test", 1, dot)]
+    data_dir = write_tables(tmp_path, digit_images=[*images, (4, "train", 1, [256, *dot[1:]])])
+    ends = queries.image_normalise(spark, data_dir).selectExpr("features[0]", "features[783]")
+    np.testing.assert_allclose(rows_of(ends), [(-0.4242, -0.4242), *[(2.8215, -0.4242)] * 2], 1e-4)
+    first, second, *others = rows_of(queries.pixel_stats_fit(spark, data_dir))
+    overall = 1 / 1568, 1567**0.5 / 1568
+    assert first == pytest.approx((0, 2, 0.5, 0.5, *overall))
+    assert second == pytest.approx((1, 2, 0, 0, *overall))
+    assert len(others) == 782

@@ -3,45 +3,17 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from reelgauge.plans.digits import jobs, trainers
 from reelgauge.plans.digits.sampler import deal_images
 from reelgauge.plans.movies.directors import collaboration_groups
 from reelgauge.plans.publishing.datasets import publish_uploads
 from reelgauge.plans.traffic.visits import numbered_visits
-from reelgauge.sources import scratch
 from reelgauge.sources.tables import read_table
 from tests.support import rows_of
 
 
-@pytest.fixture
-def kill_first_attempts(spark, monkeypatch):
-    """From the call on, each task that runs Python or stores a stage dies once, after its work."""
-    frame_type = type(spark.range(0))
-    map_in_arrow, write_table = frame_type.mapInArrow, scratch.write_table
-
-    def dying_once(rows: DataFrame, task, schema) -> DataFrame:
-        def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from task(batches)
-            if TaskContext.get().attemptNumber() == 0:
-                raise RuntimeError("this task was lost")
-
-        return map_in_arrow(rows, attempt, schema)
-
-    def write_dying_once(rows: DataFrame, path: str) -> DataFrame:
-        return write_table(dying_once(rows, iter, rows.schema), path)
-
-    def start() -> None:
-        monkeypatch.setattr(frame_type, "mapInArrow", dying_once)
-        monkeypatch.setattr(scratch, "write_table", write_dying_once)
-
-    return start
-
-
 @pytest.mark.parametrize(
     "job, table",
     [
@@ -67,13 +39,15 @@ def test_retried_tasks_publish_the_same_files(spark, odd_dir, tmp_path, kill_fir
 
 
 def test_training_survives_lost_tasks_and_lost_caches(spark, odd_dir, kill_first_attempts):
-    def forgetful(packed: DataFrame, settings: trainers.Settings) -> Iterator[trainers.Epoch]:
-        for epoch in trainers.average_every_epoch(packed, settings):
+    def forgetful(*task) -> Iterator[trainers.Epoch]:
+        for epoch in trainers.quasi_newton(*task):
             spark.catalog.clearCache()
             yield epoch
 
-    images, settings = read_table(spark, odd_dir, "digit_images"), trainers.Settings(batch_size=4)
-    undisturbed = jobs.train(jobs.prepare(images), settings, trainers.average_every_epoch)
+    def model(trainer: jobs.Trainer) -> np.ndarray:
+        with jobs.prepared(read_table(spark, odd_dir, "digit_images")) as data:
+            return jobs.train(data, trainers.Settings(workers=2, epochs=2), trainer).model
+
+    undisturbed = model(trainers.quasi_newton)
     kill_first_attempts()
-    disturbed = jobs.train(jobs.prepare(images), settings, forgetful)
-    np.testing.assert_array_equal(disturbed.model.weights, undisturbed.model.weights)
+    np.testing.assert_array_equal(model(forgetful), undisturbed)
