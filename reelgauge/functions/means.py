@@ -1,20 +1,21 @@
-"""Means that do not depend on the order of the rows.
+"""Rounded means that do not depend on the order of the rows.
 
 A floating-point sum changes in its last digit with the partitioning, which flips a rounded mean
-that sits on a half and a comparison of a value with the mean of its equals. These aggregates add
-decimals instead, and fall back to floating point only for magnitudes that a decimal cannot hold.
+that sits on a half. These aggregates add decimals instead. Only a group with a value so large that
+a double has no places left to round is added in floating point. To compare values with their mean,
+see `operators.means`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_TYPE = "decimal(34,18)"
-_DECIMAL_MAGNITUDES = (1e-3, 1e15)
+_DECIMAL_LIMIT = 1e15
 
 
 def exact_sum(value: Column) -> Column:
     """Aggregate: the decimal sum of a double column, or null where decimals cannot hold it."""
-    fits = F.max(F.abs(value)).between(*_DECIMAL_MAGNITUDES)
+    fits = F.max(F.abs(value)) <= _DECIMAL_LIMIT
     return F.when(fits, F.try_sum(value.try_cast(_DECIMAL_TYPE)))
 
 
@@ -36,9 +37,3 @@ def mean_of_sums(
 def rounded_mean(value: Column, places: int) -> Column:
     """Aggregate: the exact mean, rounded half up."""
     return mean_of_sums(F.count(value), exact_sum(value), F.sum(value), places)
-
-
-def exact_mean(value: Column) -> Column:
-    """Aggregate: the double nearest to the exact mean; equal values give that very value."""
-    mean = mean_of_sums(F.count(value), exact_sum(value), F.sum(value))
-    return F.least(F.greatest(mean, F.min(value)), F.max(value))

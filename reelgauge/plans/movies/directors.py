@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.means import exact_mean
 from reelgauge.functions.text import pieces
 from reelgauge.operators.cleaning import UNKNOWN, unpack
 from reelgauge.operators.components import connected_components
-from reelgauge.operators.joins import with_group_facts
+from reelgauge.operators.joins import join_skewed, with_group_facts
+from reelgauge.operators.means import exact_means, is_above_mean
 from reelgauge.operators.ranking import top_n_per_group
 from reelgauge.plans.movies.reports import best_first
+from reelgauge.sources.scratch import materialise
 
 
 def best_per_director(rated: DataFrame, n: int = 3) -> DataFrame:
@@ -27,11 +28,11 @@ def above_own_credit(rated: DataFrame) -> DataFrame:
     """All movies that score above the mean of the movies with the very same `directors` text."""
     movies = rated.select("movie_id", "title", "year", "directors", "rating_score")
     movies = movies.fillna({"directors": UNKNOWN})
-    mean = exact_mean(F.col("rating_score")).alias("director_avg")
+    means = materialise(exact_means(movies, "directors", "rating_score"), "credit-means")
     return (
-        with_group_facts(movies, "directors", mean)
-        .where(F.col("rating_score") > F.col("director_avg"))
-        .select(*movies.columns, "director_avg")
+        join_skewed(movies, means, "directors", sizes=means)
+        .where(is_above_mean(F.col("rating_score")))
+        .select(*movies.columns, F.col("mean").alias("director_avg"))
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.means import exact_mean, rounded_mean
+from reelgauge.functions.means import rounded_mean
+from reelgauge.operators.means import exact_means, is_above_mean
 from reelgauge.operators.ranking import top_n, top_n_per_group
 from reelgauge.plans.movies.cleaning import DECADES, decade, genre_rows
 
@@ -57,11 +58,10 @@ def genre_winners(rated: DataFrame, n: int = 15, min_votes: int = GENRE_WINNER_V
 def classics(rated: DataFrame, n: int = 10, min_votes: int = CLASSIC_VOTES) -> DataFrame:
     """The `n` best much-voted movies that beat the mean of all rated movies of their decade."""
     score = F.col("rating_score")
-    decades = rated.groupBy(decade()).agg(
-        exact_mean(score).alias("decade_mean"), rounded_mean(score, 2).alias("decade_avg")
-    )
+    decades = exact_means(rated.select(decade(), score), "decade", "rating_score")
+    decades = decades.withColumn("decade_avg", F.round("mean", 2))
     candidates = rated.where(F.col("rating_count") >= min_votes).select("*", decade())
     # Rated movies span `DECADES` decades at most, which bounds the broadcast.
-    above = candidates.join(F.broadcast(decades), "decade").where(score > F.col("decade_mean"))
+    above = candidates.join(F.broadcast(decades), "decade").where(is_above_mean(score))
     shown = above.select("movie_id", "title", "year", "rating_score", "decade_avg")
     return top_n(shown, [score.desc(), *_tie_break()], n)
