@@ -9,13 +9,14 @@ from reelgauge.functions.times import SECOND, micros_between
 STEP_KEY = ("train_run_id", "epoch", "step", "worker_rank")
 
 
-def _bad_steps() -> Column:
+def bad_steps() -> Column:
+    """Aggregate: the number of losses that are NaN or infinite."""
     return F.count_if(~is_finite(F.col("loss")))
 
 
 def mean_loss() -> Column:
     """Aggregate: the mean loss, or null once training has diverged to NaN or infinity."""
-    return F.when(_bad_steps() == 0, F.avg("loss")).alias("mean_loss")
+    return F.when(bad_steps() == 0, F.avg("loss")).alias("mean_loss")
 
 
 def epoch_losses(steps: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def epoch_losses(steps: DataFrame) -> DataFrame:
         steps.select(*STEP_KEY, "loss")
         .distinct()
         .groupBy("train_run_id", "epoch", "worker_rank")
-        .agg(F.count("*").alias("steps"), _bad_steps().alias("bad_steps"), mean_loss())
+        .agg(F.count("*").alias("steps"), bad_steps().alias("bad_steps"), mean_loss())
     )
 
 

@@ -3,13 +3,11 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelgauge.functions.times import to_micros
-from reelgauge.session import Batches, lent_settings, task_count
+from reelgauge.session import lent_settings, task_count
 from reelgauge.sources.keyed import KeyedTable
 
 # State that never expires belongs on disk, and a checkpoint should hold only what changed.
@@ -22,36 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-def _distinct_per_batch(batches: Batches) -> Batches:
-    for batch in batches:
-        rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
-
-
-def with_event_time(stream: DataFrame, micros: Column, max_delay: int | None) -> DataFrame:
-    """Add `event_time`, and with a `max_delay` in microseconds also a watermark on it."""
-    timed = stream.withColumn("event_time", F.timestamp_micros(micros))
-    if max_delay is None:
-        return timed
-    # Watermarks count milliseconds, and a row that is exactly at one is late already.
-    return timed.withWatermark("event_time", f"{max_delay // 1000 + 2} milliseconds")
-
-
-def drop_repeats(stream: DataFrame, keys: Sequence[str], max_delay: int | None) -> DataFrame:
-    """The first delivery of each record, where rows with equal `keys` are copies.
-
-    With a `max_delay`, a record is forgotten once its `ts` is that far behind the newest.
-
-    Streaming deduplication has no partial step, so a flood of copies of one record would all go
-    to one task. They are thinned out within each Arrow batch first.
-    """
-    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
-    if max_delay is None:
-        return thinned.dropDuplicates(list(keys))
-    timed = with_event_time(thinned, to_micros(F.col("ts")), max_delay)
-    return timed.dropDuplicates([*keys, "event_time"])
-
-
 class LiveTable(ABC):
     """A result stored below `path`, together with the checkpoint of the stream that feeds it.
 
@@ -107,14 +75,34 @@ class LiveAggregate(LiveTable):
         return self._groups.read().drop("batch_id")
 
 
-class LiveLogAggregate(LiveAggregate):
-    """An aggregation over a log, which has to remember records to cope with late and repeated ones.
+class LiveTally(LiveAggregate):
+    """Sums over a log in which each record counts once, however late and however often it comes.
 
-    By default it remembers all of them, and a record counts however late it comes. With a
-    `max_delay` in microseconds, the state holds only that much of the log, and a record that is
-    further behind the newest may be ignored.
+    The stream's state remembers every record. Each batch adds those that are new to the stored
+    sums.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay: int | None = None):
-        super().__init__(spark, path)
-        self.max_delay = max_delay
+    @abstractmethod
+    def records(self, stream: DataFrame) -> DataFrame:
+        """What identifies each record, with the `keys` and whatever `sums` needs."""
+
+    @abstractmethod
+    def sums(self) -> dict[str, Column]:
+        """The aggregates to keep by name, in the order of the schema. They must be additive."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # `dropDuplicates` has no partial step, so a flood of copies would all go to one task. In a
+        # stream the current time is that of the batch, and stays the same when a batch is rerun.
+        records = self.records(stream)
+        copies = records.withColumn("batch_time", F.current_timestamp()).groupBy(records.columns)
+        return copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        sums = self.sums()
+        added = F.struct(*[total.alias(name) for name, total in sums.items()]).alias("added")
+        gains = batch.where("is_new").groupBy(*self.keys).agg(added)
+        groups = gains.join(self._groups.read(), list(self.keys), "left")
+        # A rerun finds the sums that its first attempt stored, and leaves them alone.
+        pending = groups.where(~F.col("batch_id").eqNullSafe(batch_id))
+        totals = [(F.zeroifnull(name) + F.col("added")[name]).alias(name) for name in sums]
+        super().store(pending.select(*self.keys, *totals), batch_id)

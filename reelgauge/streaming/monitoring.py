@@ -12,12 +12,11 @@ from reelgauge.plans.monitoring.cpu import idle_samples, panel_point
 from reelgauge.plans.monitoring.dashboard import MEMORY_LABELS, RATE_WINDOW, REFRESH
 from reelgauge.sources.keyed import KeyedTable
 from reelgauge.sources.tables import SCHEMAS
-from reelgauge.streaming.live import LiveLogAggregate, LiveTable, with_event_time
+from reelgauge.streaming.live import LiveAggregate, LiveTable
 
 _PERIOD = 30 * MINUTE
 _CORES_PER_BANK = 16
-# `event_time` is the start of the period.
-_STATE_KEY = ("event_time", "instance", "bank")
+_STATE_KEY = ("period", "instance", "bank")
 
 
 def _bank() -> Column:
@@ -26,7 +25,7 @@ def _bank() -> Column:
     return F.coalesce(first_core.cast("string"), "cpu")
 
 
-class CpuPanel(LiveLogAggregate):
+class CpuPanel(LiveAggregate):
     """Each node's utilisation at every refresh, from observed five-minute idle rates.
 
     A late sample can fall between any two earlier ones, so the stream's state holds the samples
@@ -42,17 +41,14 @@ class CpuPanel(LiveLogAggregate):
         periods_with_its_windows = cells_covering(at, at + (RATE_WINDOW - 1), _PERIOD)
         samples = finite_samples(idle_samples(stream))
         in_periods = samples.withColumn("period", F.explode(periods_with_its_windows))
-        # The newest sample can open the next period, and the oldest can lie at the end of its own.
-        kept_for = None if self.max_delay is None else self.max_delay + RATE_WINDOW + _PERIOD
-        timed = with_event_time(in_periods, F.col("period"), kept_for).withColumn("bank", _bank())
         kept = F.collect_set(F.struct("cpu", "ts", "value")).alias("samples")
-        return timed.groupBy(*_STATE_KEY).agg(kept)
+        return in_periods.withColumn("bank", _bank()).groupBy(*_STATE_KEY).agg(kept)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Every grouping below includes this key, so one shuffle of the packed samples serves all.
         samples = batch.repartition(*_STATE_KEY).select(*_STATE_KEY, F.inline("samples"))
         rates = counter_rates(samples, [*_STATE_KEY, "cpu"], RATE_WINDOW, REFRESH)
-        in_own_period = floor_to(to_micros(F.col("t")), _PERIOD) == F.unix_micros("event_time")
+        in_own_period = floor_to(to_micros(F.col("t")), _PERIOD) == F.col("period")
         points = rates.where(in_own_period).groupBy(*_STATE_KEY, "t").agg(*panel_point())
         super().store(points.select(*self.keys, "cores", "cpu_pct"), batch_id)
 

@@ -1,6 +1,6 @@
 """Live tallies of the request log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import SECOND, floor_time
@@ -8,35 +8,35 @@ from reelgauge.operators.cleaning import UNKNOWN
 from reelgauge.plans.traffic.load_tests import TICK_SECONDS
 from reelgauge.plans.traffic.requests import is_ok
 from reelgauge.plans.traffic.visits import is_visit
-from reelgauge.streaming.live import LiveLogAggregate, drop_repeats
+from reelgauge.streaming.live import LiveTally
 
 
-class VisitCounter(LiveLogAggregate):
+class VisitCounter(LiveTally):
     """The site's visit counter. It is kept per pod and added up when it is read."""
 
     schema = "served_by string, visits bigint"
     keys = ("served_by",)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.where(is_visit()).select("request_id", "ts", "served_by")
-        visits = drop_repeats(deliveries, ["request_id"], self.max_delay)
-        by_pod = visits.fillna({"served_by": UNKNOWN}).groupBy("served_by")
-        return by_pod.agg(F.count("*").alias("visits"))
+    def records(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_visit()).select("request_id", "served_by").fillna(UNKNOWN)
+
+    def sums(self) -> dict[str, Column]:
+        return {"visits": F.count("*")}
 
     def read(self) -> DataFrame:
         pods = super().read()
         return pods.withColumn("total_visits", pods.agg(F.sum("visits")).scalar())
 
 
-class OutcomeTicks(LiveLogAggregate):
+class OutcomeTicks(LiveTally):
     """Successful and failed requests per five-second tick; a late request corrects its tick."""
 
     schema = "tick_start timestamp_ntz, ok bigint, err bigint"
     keys = ("tick_start",)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.select("request_id", "ts", "status")
-        requests = drop_repeats(deliveries, ["request_id"], self.max_delay)
+    def records(self, stream: DataFrame) -> DataFrame:
         tick = floor_time(F.col("ts"), TICK_SECONDS * SECOND).alias("tick_start")
-        outcomes = F.count_if(is_ok()).alias("ok"), F.count_if(~is_ok()).alias("err")
-        return requests.groupBy(tick).agg(*outcomes)
+        return stream.select("request_id", tick, "status")
+
+    def sums(self) -> dict[str, Column]:
+        return {"ok": F.count_if(is_ok()), "err": F.count_if(~is_ok())}

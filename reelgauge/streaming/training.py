@@ -1,33 +1,31 @@
 """Live progress of training runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.plans.training.losses import STEP_KEY, mean_loss
+from reelgauge.plans.training.losses import STEP_KEY, bad_steps
 from reelgauge.plans.training.runs import steps_per_epoch
-from reelgauge.streaming.live import LiveLogAggregate, drop_repeats
+from reelgauge.streaming.live import LiveTally
 
 
-class EpochProgress(LiveLogAggregate):
+class EpochProgress(LiveTally):
     """Per run and epoch: the steps logged so far, their mean loss, and whether that is all."""
 
-    schema = (
-        "train_run_id bigint, epoch int, steps bigint, mean_loss double, expected_steps bigint, "
-        "is_complete boolean"
-    )
+    schema = "train_run_id bigint, epoch int, steps bigint, bad_steps bigint, total_loss double"
     keys = ("train_run_id", "epoch")
 
-    def __init__(
-        self, spark: SparkSession, path: str, runs: DataFrame, max_delay: int | None = None
-    ):
-        super().__init__(spark, path, max_delay)
+    def __init__(self, spark: SparkSession, path: str, runs: DataFrame):
+        super().__init__(spark, path)
         self._expected = runs.select("train_run_id", steps_per_epoch().alias("expected_steps"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        steps = drop_repeats(stream.select(*STEP_KEY, "ts", "loss"), STEP_KEY, self.max_delay)
-        return steps.groupBy(*self.keys).agg(F.count("*").alias("steps"), mean_loss())
+    def records(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*STEP_KEY, "loss")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        epochs = batch.join(self._expected, "train_run_id", "left")
-        is_complete = F.col("steps").eqNullSafe(F.col("expected_steps"))
-        super().store(epochs.withColumn("is_complete", is_complete), batch_id)
+    def sums(self) -> dict[str, Column]:
+        return {"steps": F.count("*"), "bad_steps": bad_steps(), "total_loss": F.sum("loss")}
+
+    def read(self) -> DataFrame:
+        epochs, steps = super().read().join(self._expected, "train_run_id", "left"), F.col("steps")
+        mean_loss = F.when(F.col("bad_steps") == 0, F.col("total_loss") / steps).alias("mean_loss")
+        is_complete = steps.eqNullSafe(F.col("expected_steps")).alias("is_complete")
+        return epochs.select(*self.keys, steps, mean_loss, "expected_steps", is_complete)

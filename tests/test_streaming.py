@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from reelgauge.functions.times import HOUR
 from reelgauge.sources.tables import stream_table
 from reelgauge.sources.text import stream_lines
 from reelgauge.sources.versioned import VersionedTable
@@ -90,37 +89,14 @@ def test_single_late_samples_correct_exactly_their_windows(spark, tmp_path):
     assert_same_rows(panel.read().toArrow(), expected)
 
 
-def visit_at(second: int) -> dict:
-    return {"request_id": second, "ts": at(second), "url_path": "/api/visits", "status": 200}
-
-
-def sample_at(second: int) -> tuple:
-    return "n", "0", "idle", at(second), second / 2
-
-
-@pytest.mark.parametrize(
-    "live, query, record_at",
-    [
-        (VisitCounter, queries.visit_counter_stream, visit_at),
-        (CpuPanel, queries.cpu_utilisation_stream, sample_at),
-    ],
-)
-def test_a_max_delay_bounds_the_state_and_loses_no_record_within_it(
-    spark, tmp_path, live, query, record_at
-):
-    feed, states = Feed(tmp_path, FEEDS[query]), []
-    table = live(spark, feed.output_dir, max_delay=HOUR)
-    for newest in (1790, 37_790, 73_790):
-        for seconds in ([newest - 30, newest], [newest - 3600, newest - 3595, newest]):
-            feed.deliver(list(map(record_at, seconds)))
-            running = table.follow(stream_table(spark, feed.data_dir, FEEDS[query]))
-            running.awaitTermination()
-        operators = spark.read.format("state-metadata").load(f"{feed.output_dir}/checkpoint")
-        nearest_source = max(row["operatorId"] for row in operators.collect())
-        state = spark.read.format("statestore").option("operatorId", nearest_source)
-        states.append(state.load(f"{feed.output_dir}/checkpoint").count())
-    assert states[0] == states[1] == states[2] > 0
-    assert_same_rows(table.read().toArrow(), run_sql(sql_of(query), feed.data_dir))
+def test_a_visit_counts_once_however_late_and_often_it_comes(spark, tmp_path):
+    feed = Feed(tmp_path, "api_requests")
+    for seconds in ([9_000_000, 9_000_000], [1, 9_000_000], [2, 1], [1]):
+        visit = {"url_path": "/api/visits", "status": 200}
+        feed.deliver([visit | {"request_id": second, "ts": at(second)} for second in seconds])
+    one_file_at_a_time = stream_table(spark, feed.data_dir, "api_requests", batch_bytes=1)
+    counted = VisitCounter(spark, feed.output_dir).catch_up(one_file_at_a_time)
+    assert rows_of(counted) == [("unknown", 3, 3)]
 
 
 def test_a_replaced_upload_leaves_no_trace(spark, tmp_path):
