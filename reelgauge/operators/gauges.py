@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.numbers import cells_covering, floor_to, multiples_between
 from reelgauge.functions.times import MINUTE, from_micros, to_micros
 from reelgauge.operators.joins import split_hot_keys
+from reelgauge.operators.running import in_bands, total_of_bands
 from reelgauge.operators.series import BLOCK, before_newest, finite_samples, in_blocks, neighbours
 
 _SWEEP_CELL = 5 * MINUTE
@@ -55,36 +56,48 @@ def gauge_on_grid(spans: DataFrame, key: str, step: int) -> DataFrame:
     return totals.withColumn("t", from_micros(F.col("t")))
 
 
-def _steps(spans: DataFrame, key: str) -> DataFrame:
-    """How a key's total and its number of live `series` change, from zero in each sweep cell."""
+def _levels(spans: DataFrame, key: str) -> DataFrame:
+    """A key's `level`, the total and number of its live series, wherever it changes in a cell."""
 
-    def step(at: Column, change: Column, series: int) -> Column:
-        return F.struct(at.alias("at"), change.alias("change"), F.lit(series).alias("series"))
+    def step(at: Column, sign: int) -> Column:
+        change = (F.col("units") if sign > 0 else -F.col("units")).alias("units")
+        return F.struct(at.alias("at"), change, F.lit(sign).alias("series"))
+
+    def changes(steps: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("units", "series")]
+        return steps.groupBy(key, "cell", "band", "at").agg(*sums)
 
     cells = cells_covering(F.col("start"), F.col("end") - 1, _SWEEP_CELL)
-    up = step(F.greatest("start", "cell"), F.col("value"), 1)
-    down = step(F.col("end"), -F.col("value"), -1)
-    return (
-        spans.withColumn("cell", F.explode(cells))
-        .select(key, "cell", F.inline(F.array(up, down)))
+    up_and_down = F.array(step(F.greatest("start", "cell"), 1), step(F.col("end"), -1))
+    steps = changes(
+        in_bands(spans, "value")
+        .withColumn("cell", F.explode(cells))
+        .select(key, "cell", "band", F.inline(up_and_down))
         .where(F.col("at") < F.col("cell") + _SWEEP_CELL)
-        .groupBy(key, "cell", "at")
-        .agg(F.sum("change").alias("change"), F.sum("series").alias("series"))
     )
+    # Each band of a cell needs a row at every moment at which any of them changes.
+    bands = steps.withColumn("bands", F.collect_set("band").over(Window.partitionBy(key, "cell")))
+    in_all = bands.withColumnRenamed("band", "own").withColumn("band", F.explode("bands"))
+    own_units = F.when(F.col("own") == F.col("band"), F.col("units"))
+    so_far = Window.partitionBy(key, "cell", "band").orderBy("at")
+    running = {name: F.sum(name).over(so_far) for name in ("units", "series")}
+    level = F.struct(total_of_bands().alias("total"), F.max("series").alias("series"))
+    by_band = changes(in_all.withColumn("units", own_units)).withColumns(running)
+    return by_band.groupBy(key, "cell", "at").agg(level.alias("level"))
 
 
 def gauge_as_of(events: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """Add to each event the `total` of its key's `gauge_spans` at its `ts`, if there are any.
 
     Events are not joined to spans, which would pair every event of a busy key with each of its
-    series. One running sum per key and cell of time sweeps over the events and the moments at
-    which the total changes, and a cell with very many events is swept in several lanes. For whole
-    numbers such as byte counts, the running sum is exact up to 2^53.
+    series. The total is worked out wherever it changes, in a way that leaves no trace of superseded
+    samples, and carried forward over the events. A cell with very many is swept in several lanes.
     """
     at = to_micros(F.col("ts"))
     probes = events.withColumns({"at": at, "cell": floor_to(at, _SWEEP_CELL)})
-    probes, steps = split_hot_keys(probes, _steps(spans, key), [key, "cell"])
+    probes, levels = split_hot_keys(probes, _levels(spans, key), [key, "cell"])
     so_far = Window.partitionBy("cell", key, "lane").orderBy("at")
-    total = F.when(F.sum("series").over(so_far) > 0, F.sum("change").over(so_far))
-    swept = probes.unionByName(steps, allowMissingColumns=True).withColumn("total", total)
-    return swept.where(F.col("series").isNull()).select(*events.columns, "total")
+    current = F.last("level", ignorenulls=True).over(so_far)
+    total = F.when(current["series"] > 0, current["total"])
+    swept = probes.unionByName(levels, allowMissingColumns=True).withColumn("total", total)
+    return swept.where(F.col("level").isNull()).select(*events.columns, "total")

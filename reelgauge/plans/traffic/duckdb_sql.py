@@ -27,6 +27,22 @@ LEFT JOIN {REQUESTS} r ON r.run_id = t.run_id AND ts <= started_at + to_seconds(
 GROUP BY 1, 2
 """
 
+LOAD_TEST_SCALE_OUT = f"""
+WITH joins AS (
+    SELECT run_id, min(ts) AS ts, count(*) OVER (PARTITION BY run_id ORDER BY min(ts)) AS pods
+    FROM api_requests WHERE served_by <> '' GROUP BY run_id, served_by
+),
+stages AS (
+    SELECT r.run_id, coalesce(pods, 0) AS pods, min(r.ts) AS first_ts, max(r.ts) AS last_ts,
+        {OUTCOMES}, avg(latency_ms) FILTER (status BETWEEN 200 AND 299) AS mean_latency_ms
+    FROM {REQUESTS} r ASOF LEFT JOIN joins j ON r.run_id = j.run_id AND r.ts >= j.ts GROUP BY 1, 2
+)
+SELECT run_id, pods, epoch(first_ts - started_at) AS from_s,
+    epoch(coalesce(lead(first_ts) OVER in_order, last_ts) - first_ts) AS stage_s,
+    ok, err, ok / nullif(stage_s, 0) AS ok_per_s, mean_latency_ms
+FROM stages JOIN load_runs USING (run_id) WINDOW in_order AS (PARTITION BY run_id ORDER BY pods)
+"""
+
 LOAD_BALANCE_BY_POD = f"""
 SELECT run_id, coalesce(served_by, 'unknown') AS served_by, count(*) AS requests,
     count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share, avg(latency_ms) AS mean_latency_ms

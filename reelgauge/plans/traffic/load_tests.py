@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import ceil_to
-from reelgauge.functions.times import MINUTE, SECOND, micros_between, seconds_between, to_micros
+from reelgauge.functions.times import HOUR, SECOND, micros_between, seconds_between, to_micros
 from reelgauge.operators.cleaning import UNKNOWN
 from reelgauge.operators.joins import join_overlapping, join_skewed, with_group_facts
-from reelgauge.plans.monitoring.cpu import busy_pct, idle_rises
+from reelgauge.operators.running import in_bands, sums_so_far, total_of_bands
+from reelgauge.plans.monitoring.cpu import idle_rises
 from reelgauge.plans.traffic.requests import count_requests, each_once, is_ok, partial_counts
-from reelgauge.sources.scratch import materialise
+from reelgauge.sources.scratch import materialise, release
 
 TICK_SECONDS = 5
 
@@ -85,35 +86,108 @@ def pod_balance(requests: DataFrame) -> DataFrame:
     return with_totals.select("run_id", "served_by", "requests", share, "mean_latency_ms")
 
 
-def node_load(
-    runs: DataFrame, requests: DataFrame, memory_samples: DataFrame, cpu_samples: DataFrame
-) -> DataFrame:
-    """Per run and node that served it: the requests, and the node's utilisation during the run.
+def scale_out(runs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each run's stages: its requests, throughput and latency while so many pods had joined it.
 
-    The memory samples tell which pod ran on which node. `cpu_pct` covers every scrape interval
-    that overlaps the planned run, and is null if there is none.
+    A pod joins a run with its first answer and never leaves. Requests are summed up per moment
+    before the pods are counted along the run, and the last window sees one row per stage.
     """
+    own = _of_runs(requests).withColumn("at", to_micros(F.col("ts")))
+    answers = own.where(F.col("served_by") != "").groupBy("run_id", "served_by")
+    joins = answers.agg(F.min("at").alias("at"), F.lit(1).alias("pods")).drop("served_by")
+    latency = F.when(is_ok(), F.col("latency_ms")).alias("latency")
+    events = each_once(own, "run_id", "at", is_ok().alias("is_ok"), latency)
+    moments = events.unionByName(joins, allowMissingColumns=True).groupBy("run_id", "at")
+    moments = moments.agg(
+        F.sum("pods").alias("pods"),
+        F.count_if("is_ok").alias("ok"),
+        F.count_if(~F.col("is_ok")).alias("err"),
+        F.sum("latency").alias("latency"),
+        F.count("latency").alias("timed"),
+    )
+    counted = sums_so_far(materialise(moments, "run-moments"), ["run_id"], ["pods"], 5 * SECOND)
+    stages = counted.groupBy("run_id", "pods").agg(
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.sum("ok").alias("ok"),
+        F.sum("err").alias("err"),
+        F.try_divide(F.sum("latency"), F.sum("timed")).alias("mean_latency_ms"),
+    )
+    first_at, in_order = F.col("first_at"), Window.partitionBy("run_id").orderBy("pods")
+    stage_s = (F.coalesce(F.lead(first_at).over(in_order), "last_at") - first_at) / SECOND
+    return stages.withColumn("stage_s", stage_s).join(runs, "run_id").select(
+        "run_id",
+        "pods",
+        ((first_at - to_micros(F.col("started_at"))) / SECOND).alias("from_s"),
+        "stage_s",
+        "ok",
+        "err",
+        F.try_divide("ok", "stage_s").alias("ok_per_s"),
+        "mean_latency_ms",
+    )
+
+
+def _nodes_of_runs(runs: DataFrame, requests: DataFrame, memory_samples: DataFrame) -> DataFrame:
+    """Per run and node that served it: the `requests`, and the run's `start` and `end`."""
     placements = memory_samples.select(F.col("pod").alias("served_by"), "instance").distinct()
     counts = partial_counts(_of_runs(requests), ["run_id", "served_by"])
     per_pod = counts.groupBy("run_id", "served_by").agg(count_requests().alias("requests"))
+    per_pod = materialise(per_pod, "pod-requests")
     start = to_micros(F.col("started_at"))
     end = start + F.col("duration_s").cast("bigint") * SECOND
     served = (
-        per_pod.join(placements, "served_by")
+        join_skewed(per_pod, placements, "served_by")
         .groupBy("run_id", "instance")
         .agg(F.sum("requests").alias("requests"))
         .join(runs.select("run_id", start.alias("start"), end.alias("end")), "run_id")
     )
-    # The cores of a node are scraped together, so their intervals collapse before the join.
-    intervals = (
-        idle_rises(cpu_samples)
-        .groupBy("instance", "prev_at", "at")
-        .agg(F.sum("rise").alias("rise"), F.sum("seconds").alias("seconds"))
-    )
-    during = join_overlapping(
-        served, intervals, ["instance"], ("start", "end"), ("prev_at", "at"), 5 * MINUTE
-    )
-    with_unmonitored = during.unionByName(served, allowMissingColumns=True)
-    return with_unmonitored.groupBy("run_id", "instance", "requests").agg(
-        busy_pct().alias("cpu_pct")
-    )
+    served = materialise(served, "run-nodes")
+    release(per_pod)
+    return served
+
+
+def _idle_during(served: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Rows whose `units` and `micros` add up to those of the intervals that overlap each run.
+
+    They are all that began before the run's end, less all that were over by its start: two look-ups
+    in a node's running sums, however long the run is.
+    """
+
+    def on_both_sides(begun: Column, over: Column) -> Column:
+        return F.stack(F.lit(2), F.lit(True), begun, F.lit(False), over).alias("begun", "at")
+
+    amounts, node = ["units", "micros"], ["instance", "band"]
+    bands = intervals.select(*node).distinct()
+    forward = join_skewed(served.where("start <= end"), bands, "instance")
+    look_ups = forward.select("*", on_both_sides(F.col("end") - 1, F.col("start")))
+    edges = intervals.select(*node, *amounts, on_both_sides(F.col("prev_at"), F.col("at")))
+    rows = look_ups.unionByName(edges, allowMissingColumns=True)
+    sums = sums_so_far(rows, [*node, "begun"], amounts, HOUR).where("run_id is not null")
+    signed = {name: F.when(F.col("begun"), F.col(name)).otherwise(-F.col(name)) for name in amounts}
+
+    # A run of negative duration overlaps only intervals that enclose it, and so hold its start.
+    backward, at_start = served.where("end < start"), ("start", "start")
+    around = join_overlapping(backward, intervals, ["instance"], at_start, ("prev_at", "at"), HOUR)
+    enclosing = around.where("prev_at < end")
+    return sums.withColumns(signed).unionByName(enclosing, allowMissingColumns=True)
+
+
+def node_load(
+    runs: DataFrame, requests: DataFrame, memory_samples: DataFrame, cpu_samples: DataFrame
+) -> DataFrame:
+    """Per run and node that served it: the requests, and the node's utilisation during the run.
+
+    The memory samples tell which pod ran on which node. `cpu_pct` covers every scrape interval
+    that overlaps the planned run, and is null if there is none.
+    """
+    served = _nodes_of_runs(runs, requests, memory_samples)
+    # The cores of a node are scraped together, so their intervals collapse.
+    rises = in_bands(idle_rises(cpu_samples), "rise")
+    intervals = rises.groupBy("instance", "band", "prev_at", "at")
+    idle, span = F.sum("units").alias("units"), F.col("at") - F.col("prev_at")
+    intervals = materialise(intervals.agg(idle, F.sum(span).alias("micros")), "idle-intervals")
+    with_unmonitored = _idle_during(served, intervals).unionByName(served, allowMissingColumns=True)
+    result = ["run_id", "instance", "requests"]
+    by_band = with_unmonitored.groupBy(*result, "band").agg(idle, F.sum("micros").alias("micros"))
+    idle_share = F.try_divide(total_of_bands(), F.sum("micros") / SECOND)
+    return by_band.groupBy(*result).agg((100 - 100 * idle_share).alias("cpu_pct"))

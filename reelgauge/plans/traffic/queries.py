@@ -34,6 +34,11 @@ def load_balance_by_pod(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tests.pod_balance(_requests(spark, data_dir))
 
 
+def load_test_scale_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When further pods began to answer each load test, and how it fared at each number of pods."""
+    return load_tests.scale_out(_runs(spark, data_dir), _requests(spark, data_dir))
+
+
 def load_run_node_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU utilisation of the nodes that served each load test, while it ran."""
     return load_tests.node_load(

@@ -1,7 +1,8 @@
 """Table operators against brute force, with the data kept in many partitions."""
 
 from collections import Counter
-from itertools import pairwise
+from fractions import Fraction
+from itertools import pairwise, permutations
 from random import Random
 from statistics import median
 
@@ -13,8 +14,10 @@ from reelgauge.operators.cleaning import unpack
 from reelgauge.operators.components import connected_components
 from reelgauge.operators.distinct import partial_id_counts
 from reelgauge.operators.joins import join_overlapping, split_hot_keys, with_group_facts
+from reelgauge.operators.means import exact_means, is_above_mean
 from reelgauge.operators.medians import spread_per_group
 from reelgauge.operators.ranking import number_rows
+from reelgauge.operators.running import sums_so_far
 from reelgauge.sources.tables import small_table
 from tests.support import at, linked_groups, rows_of
 
@@ -104,3 +107,27 @@ def test_unpacking_keeps_repeats_unless_told_otherwise(spark):
     rows = small_table(spark, [("a/a",), (None,), (" ",)], "tags string")
     assert rows_of(unpack(rows, "tags", "tag").select("tag")) == [("a",), ("a",), ("unknown",)]
     assert unpack(rows, "tags", "tag", distinct=True).count() == 2
+
+
+def test_means_are_exact_at_any_magnitude_and_in_any_order(spark):
+    groups = [[value] * 777 for value in (0.1, 7.3, 1 / 3, 1e-30, 1e20, 1.7e308)]
+    groups += [[0.0009, 0.001, 0.0011], [1e-300, 1.0, 2.0], [0.1, 0.1, 0.09999999999999999]]
+    for power in (-300, -4, -1, 18, 300):
+        groups += permutations(float(f"{digit}e{power}") for digit in (1, 2, 3))
+    pairs = [(key, value) for key, values in enumerate(groups) for value in values]
+    rows = small_table(spark, pairs, "k int, v double")
+    found = rows.join(exact_means(rows, "k", "v"), "k")
+    means = [sum(map(Fraction, map(repr, values))) / len(values) for values in groups]
+    assert rows_of(found.select("k", "v", "mean", is_above_mean(F.col("v")))) == sorted(
+        (key, value, float(means[key]), Fraction(repr(value)) > means[key]) for key, value in pairs
+    )
+
+
+def test_sums_run_on_across_cells_and_include_ties(spark):
+    rng = Random(5)
+    rows = [(rng.randrange(2), rng.randrange(-40, 40), rng.choice([None, 1, 7])) for _ in range(99)]
+    found = sums_so_far(small_table(spark, rows, "k int, at bigint, n int"), ["k"], ["n"], 10)
+    assert rows_of(found) == sorted(
+        (key, time, sum(n or 0 for k, t, n in rows if k == key and t <= time))
+        for key, time, _ in rows
+    )
