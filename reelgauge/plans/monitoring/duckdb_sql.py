@@ -152,3 +152,16 @@ SELECT metric, instance, ts::DATE AS day, count(*) AS samples,
     count(*) FILTER (isnan(value)) AS stale_marks, min(ts) AS first_ts, max(ts) AS last_ts
 FROM samples WHERE ts >= (SELECT max(ts) FROM samples) - INTERVAL 48 HOUR GROUP BY 1, 2, 3
 """
+
+CONTAINER_RESTART_REPORT = """
+SELECT namespace, pod, container, row_number() OVER lives - 1 AS restart_no,
+    min(ts) AS restarted_at, lag(max(ts)) OVER lives AS last_seen,
+    epoch(restarted_at - last_seen) AS gap_s,
+    lag(arg_max(value, ts)) OVER lives / 1048576 AS last_mib,
+    lag(max(value)) OVER lives / 1048576 AS peak_mib
+FROM pod_memory_samples
+WHERE isfinite(value) AND namespace <> '' AND pod <> '' AND container <> ''
+GROUP BY namespace, pod, container, instance, cgroup
+WINDOW lives AS (PARTITION BY namespace, pod, container ORDER BY min(ts), instance, cgroup)
+QUALIFY restart_no > 0
+"""

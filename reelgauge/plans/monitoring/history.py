@@ -1,5 +1,7 @@
 """What is kept of the metrics: raw samples for two days, and hourly memory figures beyond."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from reelgauge.plans.monitoring.memory import hourly_figures
 from reelgauge.sources.samples import SampleStore
 from reelgauge.sources.tables import replace_partitions, small_table
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = (
     "metric string, instance string, cpu string, mode string, namespace string, pod string, "
     "container string, cgroup string, ts timestamp_ntz, value double"
@@ -27,6 +31,12 @@ def merge_feed(store: SampleStore, metric: str, samples: DataFrame) -> None:
     store.merge(batch, scope=F.col("metric") == metric)
 
 
+def report_unused(store: SampleStore) -> None:
+    """Log the files of earlier runs that have expired. A run removes only what it wrote itself."""
+    for path in store.files.unused():
+        log.warning("no longer part of the sample store, and safe to delete: %s", path)
+
+
 def inventory(stored: DataFrame) -> DataFrame:
     """What a metric store holds per metric, node and day."""
     return stored.groupBy("metric", "instance", F.col("ts").cast("date").alias("day")).agg(

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import floor_to
-from reelgauge.functions.times import HOUR, from_micros
+from reelgauge.functions.times import HOUR, from_micros, seconds_between
 from reelgauge.operators.gauges import current_samples, gauge_on_grid, gauge_spans
 from reelgauge.operators.ranking import top_n, top_n_per_group
 from reelgauge.operators.series import finite_samples, in_blocks
@@ -84,3 +84,32 @@ def use_of_limits(samples: DataFrame) -> DataFrame:
         (F.avg("value") / MIB).alias("mean_mib"),
         (peak / limit).alias("peak_share"),
     )
+
+
+def restarts(samples: DataFrame) -> DataFrame:
+    """Every restart of a container, with how long it was unseen and its memory before.
+
+    Each node and control group in which a container appears is one life. Samples are reduced to one
+    row per life before the lives are put in order.
+    """
+    container = ["namespace", "pod", "container"]
+    named = finite_samples(samples).where("namespace != '' AND pod != '' AND container != ''")
+    ending = F.struct(
+        F.max("ts").alias("last_seen"),
+        (F.max_by("value", "ts") / MIB).alias("last_mib"),
+        (F.max("value") / MIB).alias("peak_mib"),
+    )
+    lives = named.groupBy(*MEMORY_LABELS).agg(F.min("ts").alias("start"), ending.alias("ending"))
+    in_order = Window.partitionBy(*container).orderBy("start", "instance", "cgroup")
+    numbered = lives.withColumns(
+        {"before": F.lag("ending").over(in_order), "life": F.row_number().over(in_order)}
+    )
+    return numbered.where("life > 1").select(
+        *container,
+        (F.col("life") - 1).cast("bigint").alias("restart_no"),
+        F.col("start").alias("restarted_at"),
+        "before.last_seen",
+        seconds_between(F.col("before.last_seen"), F.col("start")).alias("gap_s"),
+        "before.last_mib",
+        "before.peak_mib",
+    )

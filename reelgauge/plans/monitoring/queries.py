@@ -71,6 +71,11 @@ def pod_memory_vs_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.use_of_limits(_memory(spark, data_dir))
 
 
+def container_restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every container restart, with how long it was unseen and how much memory it used before."""
+    return memory.restarts(_memory(spark, data_dir))
+
+
 def memory_hourly_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,4 +91,5 @@ def metrics_retention_store(
     store = history.metric_store(spark, output_path(spark, output_dir, "metric_samples"))
     history.merge_feed(store, CPU_METRIC, _cpu(spark, data_dir))
     history.merge_feed(store, MEMORY_METRIC, _memory(spark, data_dir))
+    history.report_unused(store)
     return history.inventory(store.read())

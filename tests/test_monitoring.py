@@ -3,7 +3,7 @@
 import pytest
 
 from reelgauge.plans.monitoring import queries
-from tests.support import NAN, at, rows_of, write_tables
+from tests.support import NAN, at, roughly, rows_of, write_tables
 
 MIB = 2.0**20
 
@@ -62,3 +62,74 @@ def test_a_rollup_replaces_only_the_hours_it_covers(spark, tmp_path):
 def test_a_rerun_gives_the_same_metric_store(spark, odd_dir, tmp_path):
     first = rows_of(queries.metrics_retention_store(spark, odd_dir, str(tmp_path)))
     assert rows_of(queries.metrics_retention_store(spark, odd_dir, str(tmp_path))) == first
+
+
+def test_expired_files_of_earlier_runs_are_reported_but_left_alone(spark, tmp_path, job_log):
+    for day in (0, 3, 6):
+        data_dir = write_tables(tmp_path / str(day), node_cpu_samples=idle((day * 86_400, 1)))
+        assert queries.metrics_retention_store(spark, data_dir, str(tmp_path)).count() == 1
+    reported = [line.rpartition(" ")[2] for line in job_log.messages if "block=" in line]
+    assert rows_of(spark.read.parquet(*reported).select("ts")) == [(at(0),)]
+
+
+def test_a_rate_needs_two_samples_in_a_window_that_is_open_on_the_left(spark, tmp_path):
+    data_dir = write_tables(tmp_path, node_cpu_samples=idle((0, 100), (240, 220), (300, 30)) * 2)
+    assert rows_of(queries.cpu_series_rate(spark, data_dir).select("t", "samples", "rate")) == [
+        (at(second), 2, 0.5) for second in range(240, 540, 30)
+    ]
+
+
+def test_the_recent_panel_spans_the_half_hour_up_to_the_newest_sample(spark, tmp_path):
+    steady = idle(*[(second, 900 + second / 4) for second in range(0, 3001, 30)])
+    panel = queries.node_cpu_recent_panel(spark, write_tables(tmp_path, node_cpu_samples=steady))
+    assert rows_of(panel) == roughly(*[("node", at(t), 1, 75.0) for t in range(1200, 3001, 30)])
+
+
+def test_a_rise_counts_in_the_hour_of_its_later_sample(spark, tmp_path):
+    busy = [("node", "0", "user", at(second), value) for second, value in [(0, 5.0), (3700, 1.0)]]
+    data_dir = write_tables(tmp_path, node_cpu_samples=idle((0, 7), (3599, 7), (3600, 10)) + busy)
+    assert rows_of(queries.cpu_mode_breakdown(spark, data_dir)) == [
+        ("node", at(0), "idle", 0.0, None),
+        ("node", at(3600), "idle", 3.0, 0.75),
+        ("node", at(3600), "user", 1.0, 0.25),
+    ]
+
+
+def test_an_episode_ends_at_sixty_percent_or_without_evidence(spark, tmp_path):
+    points = (0, 0), (60, 6), (120, 18), (180, 42), (240, 42), (540, 72), (841, 72)
+    data_dir = write_tables(tmp_path, node_cpu_samples=idle(*points))
+    assert rows_of(queries.cpu_busy_episodes(spark, data_dir)) == [
+        ("node", at(60), at(120), 2, 90.0),
+        ("node", at(240), at(240), 1, 100.0),
+        ("node", at(540), at(540), 1, 90.0),
+    ]
+
+
+def test_the_timeline_keeps_ten_pods_and_breaks_ties_by_name(spark, tmp_path):
+    samples = [sample for pod in "abcdefghijk" for sample in memory(pod, (0, MIB), (30, NAN))]
+    data_dir = write_tables(tmp_path, pod_memory_samples=samples + memory("z", (0, 2 * MIB)))
+    assert rows_of(queries.pod_memory_top_timeline(spark, data_dir)) == [
+        (at(0), 1, "z", 2.0),
+        *[(at(0), position, pod, 1.0) for position, pod in enumerate("abcdefghi", 2)],
+        *[(at(second), 1, "z", 2.0) for second in range(30, 300, 30)],
+    ]
+
+
+def test_the_peak_dates_from_when_it_was_first_reached(spark, tmp_path):
+    samples = memory("p", (9, 640 * MIB), (5, 640 * MIB), (1, 10 * MIB), (1, 10 * MIB), (0, NAN))
+    data_dir = write_tables(tmp_path, pod_memory_samples=samples + memory("", (0, MIB)))
+    assert rows_of(queries.pod_memory_vs_limit(spark, data_dir)) == [
+        ("p", "backend", 512, 640.0, at(5), 430.0, 1.25)
+    ]
+
+
+def test_each_further_life_of_a_container_is_a_restart(spark, tmp_path):
+    points = [("z", 0, 5), ("z", 30, 2), ("z", 60, NAN)]
+    points += [("a", 40.5, 1), ("a", 99, 3), ("b", 40.5, 9)]
+    samples = [("ns", "p", "c", "node", group, at(t), mib * MIB) for group, t, mib in points]
+    totals = [("ns", "p", "", "node", group, at(0), MIB) for group in "xy"]
+    data_dir = write_tables(tmp_path, pod_memory_samples=samples * 2 + totals)
+    assert rows_of(queries.container_restart_report(spark, data_dir)) == [
+        ("ns", "p", "c", 1, at(40.5), at(30), 10.5, 2.0, 5.0),
+        ("ns", "p", "c", 2, at(40.5), at(99), -58.5, 3.0, 3.0),
+    ]

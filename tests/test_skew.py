@@ -52,6 +52,7 @@ SHUFFLING_WHOLE_TABLES = [
     "director_collaboration_groups",
     "movie_catalog_merge",
     "movie_csv_ingest",
+    "decade_benchmark_job",
     "word_frequencies",
     "perf_results_upsert",
     "perf_timing_stats",
@@ -60,10 +61,12 @@ SHUFFLING_WHOLE_TABLES = [
     "scrape_gaps",
     "pod_memory_top_timeline",
     "memory_hourly_rollup",
+    "container_restart_report",
     "metrics_retention_store",
     "load_test_summary",
     "load_test_progress",
     "load_balance_by_pod",
+    "load_test_scale_out",
     "load_run_node_cpu",
     "request_memory_asof",
     "visit_sequence_numbers",
