@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelgauge.plans.movies import cleaning, profile, reports
 from reelgauge.plans.movies.benchmark import load_movie_files, time_cached_report
 from reelgauge.session import run_together
-from reelgauge.sources.scratch import materialise
+from reelgauge.sources.scratch import materialise, release
 from reelgauge.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -84,6 +84,7 @@ def analyse_movies(spark: SparkSession, csv_path: str, output_dir: str) -> DataF
         "classics_above_decade_avg": reports.classics(rated),
     }
     tables = run_together(spark, [partial(publish, *report) for report in pending.items()])
+    release(typed)
     written = {"movie_drop_accounting": accounting, **dict(zip(pending, tables))}
     time_cached_report(rated)
     return reduce(DataFrame.union, [_overview_rows(name, written[name]) for name in _SECTIONS])

@@ -18,7 +18,7 @@ from reelgauge.operators.cleaning import UNKNOWN, fill_missing, list_items
 from reelgauge.operators.joins import with_group_facts
 from reelgauge.plans.movies.cleaning import given_score, is_kept
 from reelgauge.session import run_together
-from reelgauge.sources.scratch import cached, materialise
+from reelgauge.sources.scratch import cached, materialise, release
 from reelgauge.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -118,6 +118,7 @@ def impute_ratings(typed: DataFrame, path: str, folds: int = 4) -> DataFrame:
     facts = _training_facts(movies, folds)
     regressed = _with_regressions(movies, [fact["size"] for fact in facts])
     regressed = materialise(regressed.drop("genres", "countries", "directors"), "regressed")
+    release(movies)
 
     def own(values: Column | str) -> Column:
         return F.get(values, F.col("fold"))
@@ -132,5 +133,6 @@ def impute_ratings(typed: DataFrame, path: str, folds: int = 4) -> DataFrame:
         fill_missing(F.col("rating_score"), predicted).alias("rating_filled"),
     )
     estimates = write_table(estimates, path)
+    release(regressed)
     log.info("held-out error of the rating model: %s; of the mean: %s", *held_out_error(estimates))
     return estimates

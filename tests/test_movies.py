@@ -74,7 +74,7 @@ def test_the_analysis_writes_the_same_reports_as_the_single_queries(
         assert written.num_rows == size
         assert_same_rows(written, run_sql(getattr(duckdb_sql, name.upper()), delivered_dir))
     assert "rating_score: double" in job_log.text
-    assert "PERF_RESULT executor_instances=? elapsed_seconds=" in job_log.text
+    assert "PERF_RESULT executor_instances=0 elapsed_seconds=" in job_log.text
 
 
 def test_the_catalogue_ignores_order_and_replays(spark, odd_dir, tmp_path):
