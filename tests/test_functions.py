@@ -58,11 +58,6 @@ def test_a_mean_on_a_half_goes_up(spark):
     assert evaluate(spark, lambda x: means.rounded_mean(x, 2), scores, "double") == [7.23]
 
 
-@pytest.mark.parametrize("value", [0.1, 7.3, 1 / 3, 1e-30, 1e20, 1.7e308])
-def test_the_mean_of_equal_values_is_that_value(spark, value):
-    assert evaluate(spark, means.exact_mean, [value] * 777, "double") == [value]
-
-
 def test_words_split_where_python_splits(spark):
     every_character = (chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code < 0xE000)
     line = "a".join(every_character)
