@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,16 @@ _PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every `queries` module. Each takes a session and a data folder."""
-    modules = [import_module(f"reelgauge.{package}.queries") for package in _PACKAGES]
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a `queries` module. Each takes a session and a data folder."""
     return {
         name: query
-        for module in modules
         for name, query in vars(module).items()
         if inspect.getmodule(query) is module and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all subjects."""
+    modules = [import_module(f"reelgauge.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
