@@ -36,8 +36,9 @@ class ModelSettings:
 
     states: int = 8
     iterations: int = 3
-    # Words with emissions of their own: at most so many, each seen at least so often.
+    # The words with emissions of their own, which are broadcast: how many, how long and how common.
     frequent_words: int = 2**16 - _FIRST_WORD
+    max_letters: int = 100
     min_count: int = 3
     # What is added to every word's count, and to that of the unknown word.
     smoothing: float = 0.1
@@ -60,6 +61,13 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
+def _symbol_table(vocabulary: DataFrame, ends: int, settings: ModelSettings) -> _Symbols:
+    eligible = (F.col("count") >= settings.min_count) & (F.length("word") <= settings.max_letters)
+    most_common = vocabulary.where(eligible).orderBy(F.desc("count"), "word")
+    words, counts = most_common.limit(settings.frequent_words).toArrow().columns
+    return _Symbols(words.combine_chunks(), np.concatenate([[0, ends], counts.to_numpy()]))
+
+
 def _encode(table: _Symbols, batches: Batches) -> Batches:
     for batch in in_slices(batches):
         words, offsets = split_words(pc.ascii_lower(batch["text"]))
@@ -178,16 +186,13 @@ def score_documents(
 
     counted = training.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
     vocabulary = materialise(counted.agg(F.sum("count").alias("count")), "vocabulary")
-    frequent = vocabulary.where(F.col("count") >= settings.min_count)
-    frequent = frequent.orderBy(F.desc("count"), "word").limit(settings.frequent_words)
-    words, counts = frequent.toArrow().columns
     ends = training.count()
-    table = _Symbols(words.combine_chunks(), np.concatenate([[0, ends], counts.to_numpy()]))
-    all_words, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    table = _symbol_table(vocabulary, ends, settings)
+    tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")) + ends, F.count("*")).first()
     # The log10 probability of an unknown word among all tokens, and among the rare words.
-    unknown = -math.log10((all_words + ends) / smoothing + distinct + (ends > 0) + 1)
-    rare_words = all_words - int(counts.to_numpy().sum())
-    unknown_if_rare = -math.log10(rare_words / smoothing + distinct - len(words) + 1)
+    unknown = -math.log10(tokens / smoothing + distinct + (ends > 0) + 1)
+    rare_tokens = tokens - int(table.counts.sum())
+    unknown_if_rare = -math.log10(rare_tokens / smoothing + distinct - len(table.words) + 1)
 
     schema = "doc_id bigint, held_out boolean, symbols binary, rare array<string>"
     encoded = texts.mapInArrow(partial(_encode, table), schema)
@@ -206,7 +211,7 @@ def score_documents(
         "held_out",
         "n_tokens",
         (F.col("frequent_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        F.lit(all_words + ends).cast("bigint").alias("train_tokens"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("n_tokens") * unknown + F.col("frequent_gain") + rare_gain).alias("base_score"),
         (F.col("symbol_score") + F.col("n_rare") * unknown_if_rare + rare_gain).alias("score"),
     )
