@@ -146,8 +146,7 @@ def clean_by_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     n_words = F.size("words").cast("bigint")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
-    return rows.withColumn("lost_share", lost).select(
-        "doc_id",
+    results = F.struct(
         n_words.alias("n_words"),
         characters("words").alias("word_chars"),
         characters_matching(text, _SYMBOL).cast("bigint").alias("n_symbols"),
@@ -159,3 +158,5 @@ def clean_by_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         "lost_share",
         F.concat_ws("\n", "passed").alias("clean_text"),
     )
+    # A caller's filter cannot pass a generator. Pushed further, it would split the text per word.
+    return rows.withColumn("lost_share", lost).select("doc_id", F.inline(F.array(results)))

@@ -70,3 +70,9 @@ def test_verdicts_agree_with_the_quality_labels(spark, shared_dir):
     judged = queries.line_quality(spark, shared_dir).join(labels, "doc_id").toPandas()
     kept_share = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
+
+
+def test_a_filter_on_the_verdict_does_not_split_the_text_again(spark, shared_dir, capsys):
+    queries.line_quality(spark, shared_dir).where("kept").select("clean_text").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
