@@ -2,11 +2,13 @@
 
 import hashlib
 
+import duckdb
 from pyspark.sql import functions as F
 
+from reelgauge.llm import queries
 from reelgauge.llm.digest_index import DigestIndex
 from tests.llm.support import corpus
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, sql_of
 
 
 def verdicts(index: DigestIndex, docs, batch: str) -> list[tuple]:
@@ -53,3 +55,9 @@ def test_the_anti_join_merges_buckets_without_shuffling_the_index(spark, tmp_pat
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
     assert len(list(tmp_path.glob("part-*"))) == 4
+
+
+def test_the_shared_documents_match_sql(spark, shared_dir):
+    documents = duckdb.read_parquet(f"{shared_dir}/documents.parquet")
+    expected = documents.query("documents", sql_of(queries.exact_duplicates)).to_arrow_table()
+    assert_same_rows(queries.exact_duplicates(spark, shared_dir).toArrow(), expected)

@@ -16,6 +16,7 @@ from reelgauge.llm.simhash import near_duplicate_groups
 from reelgauge.llm.tables import SCHEMAS, is_held_out
 from reelgauge.llm.text_cnn import NetworkSettings
 from reelgauge.llm.toxicity import fit_toxicity, score_toxicity
+from reelgauge.registry import queries_of
 from reelgauge.sources.scratch import materialise, scratch_path
 from reelgauge.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, corpus, prose
@@ -50,11 +51,7 @@ ONE_ROW_EACH = {
     ).add(docs, "only"),
     "passages": lambda docs: remove_passages(docs, find_passages(docs)),
 }
-QUERIES = [
-    query
-    for name, query in vars(queries).items()
-    if getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
-]
+QUERIES = queries_of(queries).values()
 
 
 @pytest.fixture(scope="module")
