@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.numbers import ceil_to
+from reelgauge.functions.numbers import ceil_to, cells_covering
 from reelgauge.functions.times import HOUR, SECOND, micros_between, seconds_between, to_micros
 from reelgauge.operators.cleaning import UNKNOWN
 from reelgauge.operators.joins import join_overlapping, join_skewed, with_group_facts
@@ -13,6 +13,7 @@ from reelgauge.plans.traffic.requests import count_requests, each_once, is_ok, p
 from reelgauge.sources.scratch import materialise, release
 
 TICK_SECONDS = 5
+_DAY_SECONDS = 86_400
 
 
 def _of_runs(requests: DataFrame) -> DataFrame:
@@ -54,22 +55,23 @@ def _first_tick_after_request() -> Column:
 def progress(runs: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that each run had finished by every five-second tick of its planned duration.
 
-    Requests are counted per tick first, so the running total sees one row per tick.
+    Requests are counted per tick first, and a task adds up at most one day of a run's ticks.
     """
     last_tick = ceil_to(F.col("duration_s").cast("bigint"), TICK_SECONDS).alias("last_tick")
     planned = runs.where(F.col("duration_s") > 0).select("run_id", "started_at", last_tick)
-    every_tick = F.sequence(F.lit(TICK_SECONDS), "last_tick", F.lit(TICK_SECONDS))
-    ticks = planned.select("run_id", F.explode(every_tick).alias("tick_s"), F.lit(0).alias("ids"))
+    day, days = F.col("day"), cells_covering(F.lit(0), F.col("last_tick") - 1, _DAY_SECONDS)
+    day_end = F.least(day + _DAY_SECONDS, "last_tick")
+    in_day = F.explode(F.sequence(day + TICK_SECONDS, day_end, F.lit(TICK_SECONDS))).alias("tick_s")
+    ticks = planned.withColumn("day", F.explode(days)).select("run_id", in_day)
     in_time = (
         join_skewed(_of_runs(requests).select("request_id", "run_id", "ts"), planned, "run_id")
         .withColumn("tick_s", _first_tick_after_request())
         .where(F.col("tick_s") <= F.col("last_tick"))
     )
-    counts = ticks.unionByName(partial_counts(in_time, ["run_id", "tick_s"]))
-    per_tick = counts.groupBy("run_id", "tick_s").agg(count_requests().alias("ended"))
-    so_far = F.sum("ended").over(Window.partitionBy("run_id").orderBy("tick_s"))
-    totals = per_tick.withColumn("requests", so_far)
-    return totals.select("run_id", F.col("tick_s").cast("int"), "requests")
+    counts = partial_counts(in_time, ticks.columns).unionByName(ticks, allowMissingColumns=True)
+    per_tick = counts.groupBy(ticks.columns).agg(count_requests()).toDF("run_id", "at", "requests")
+    totals = sums_so_far(materialise(per_tick, "run-ticks"), ["run_id"], ["requests"], _DAY_SECONDS)
+    return totals.select("run_id", F.col("at").cast("int").alias("tick_s"), "requests")
 
 
 def pod_balance(requests: DataFrame) -> DataFrame:

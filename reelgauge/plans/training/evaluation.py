@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.functions.arrays import all_finite, argmax, cross_entropy
+from reelgauge.operators.joins import join_skewed
 from reelgauge.plans.digits.images import CLASSES, TEST, in_split, is_labelled
 
 
@@ -13,7 +14,7 @@ def _valid(scores: DataFrame) -> DataFrame:
 
 def _with_labels(scored: DataFrame, images: DataFrame) -> DataFrame:
     labels = images.where(in_split(TEST) & is_labelled()).select("image_id", "label")
-    return scored.distinct().join(labels, "image_id")
+    return join_skewed(scored.distinct(), labels, "image_id")
 
 
 def _predictions(scores: DataFrame, images: DataFrame) -> DataFrame:

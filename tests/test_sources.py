@@ -106,6 +106,8 @@ def test_how_a_file_is_cut_changes_no_value(spark, tmp_path, configure):
 def test_a_huge_file_is_shared_between_tasks(spark, tmp_path, like_a_cluster):
     (tmp_path / "huge.csv").write_text("a,b,c\n" + 'stray,5" disk,"two\nlines"\n' * 3000)
     found = read_csv(spark, str(tmp_path), "abc", whole_bytes=1000, piece_lines=101)
+    # Its pieces are stored by now, and no task may open it again to read it whole.
+    (tmp_path / "huge.csv").unlink()
     rows = found.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in rows) == {("stray", '5" disk', "two\nlines"): 3000}
     assert max(Counter(row["task"] for row in rows).values()) < 1000

@@ -52,6 +52,15 @@ def test_load_reports(spark, load_dir, query):
     assert rows_of(query(spark, load_dir)) == roughly(*LOAD_REPORTS[query])
 
 
+def test_progress_runs_on_from_day_to_day(spark, tmp_path):
+    requests = [request(second, second, run_id=1) for second in (86_400, 86_401)]
+    runs = [(1, "url", at(0), 1, 2 * 86_400)]
+    data_dir = write_tables(tmp_path, load_runs=runs, api_requests=requests)
+    assert rows_of(queries.load_test_progress(spark, data_dir)) == [
+        (1, tick, (tick >= 86_400) + (tick > 86_400)) for tick in range(5, 2 * 86_400 + 1, 5)
+    ]
+
+
 def test_a_record_is_late_only_beyond_the_limit(spark, tmp_path):
     requests = [request(n, 3599, delay) for n, delay in enumerate([5, 5.5, 3600, 3601])]
     data_dir = write_tables(tmp_path, api_requests=[*requests, requests[1], request(9, 3600, -2)])
