@@ -1,10 +1,9 @@
 """Run a job. Locations are paths or URLs; store credentials come from the AWS_* variables."""
 
 import argparse
-import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from reelgauge.plans.movies import benchmark
 from reelgauge.plans.movies.analysis import analyse_movies
 from reelgauge.plans.movies.cleaning import register_views
 from reelgauge.plans.publishing.datasets import publish_files
-from reelgauge.registry import all_queries
+from reelgauge.registry import all_queries, run_query
 from reelgauge.session import build_session
-from reelgauge.sources.tables import read_table, write_table
+from reelgauge.sources.tables import read_table
 from reelgauge.sources.text import stream_lines
 from reelgauge.streaming.corpus import WordCounts
 
@@ -93,18 +92,9 @@ def _score_digits(spark: SparkSession, args: Namespace) -> DataFrame:
     return models.write_predictions(images, f"{folder}/digit_model", f"{folder}/digit_predictions")
 
 
-def _parameters(query: Callable) -> Collection[str]:
-    return inspect.signature(query).parameters
-
-
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the named queries on the tables of a data folder."""
-    query = all_queries()[args.name]
-    options = {name: value for name, value in vars(args).items() if name in _parameters(query)}
-    result = query(spark, **options)
-    if args.output_dir:
-        return write_table(result, f"{args.output_dir}/results/{args.name}")
-    return result
+    return run_query(spark, all_queries()[args.name], args.data_dir, args.output_dir)
 
 
 def _add_training_options(parser: argparse.ArgumentParser, defaults: trainers.Settings) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelgauge.plans.digits.images import PIXELS, in_split, is_labelled, is_readable
 from reelgauge.session import Batches
 
-# The most images that go through a network at once, which bounds a task's memory.
+# The most images that go through the model at once, which bounds a task's memory.
 IMAGES_AT_ONCE = 128
 # The setting to pack with. Spark's usual batch would be 16 MB of pixels, far more than the socket
 # between a task and its Python worker can hold.

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from importlib import import_module
 from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from reelgauge.sources.tables import write_table
 
 _PACKAGES = (
     "plans.movies",
@@ -33,3 +35,12 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries of all subjects."""
     modules = [import_module(f"reelgauge.{package}.queries") for package in _PACKAGES]
     return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def run_query(
+    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, output_dir: str | None
+) -> DataFrame:
+    """Run a query. With an `output_dir`, its result and whatever else it writes are kept there."""
+    writes = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, data_dir, output_dir=output_dir) if writes else query(spark, data_dir)
+    return write_table(result, f"{output_dir}/results/{query.__name__}") if output_dir else result

@@ -1,5 +1,5 @@
 """Stored results that Structured Streaming keeps current.
 
-Unless a `max_delay` is set, a row counts however late it comes, and each result is the same for
-any batch sizes, any order of arrival and any number of restarts.
+A row counts however late it comes, and each result is the same for any batch sizes, any order of
+arrival and any number of restarts.
 """
