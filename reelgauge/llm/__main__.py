@@ -1,25 +1,25 @@
 """Apply one corpus operator to the tables of a data folder, and store its result."""
 
 import argparse
-import inspect
 
 from reelgauge.llm import queries
-from reelgauge.registry import queries_of
+from reelgauge.registry import queries_of, run_query
 from reelgauge.session import build_session
-from reelgauge.sources.tables import write_table
 
-parser = argparse.ArgumentParser(prog="python -m reelgauge.llm", description=__doc__)
-names = parser.add_subparsers(dest="name", required=True, metavar="name")
-for name, query in queries_of(queries).items():
-    named = names.add_parser(name, help=query.__doc__, description=query.__doc__)
-    named.add_argument("data_dir")
-    named.add_argument("output_dir")
-    named.set_defaults(query=query)
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser, whose result holds the chosen `query` and both folders."""
+    parser = argparse.ArgumentParser(prog="python -m reelgauge.llm", description=__doc__)
+    names = parser.add_subparsers(dest="name", required=True, metavar="name")
+    for name, query in queries_of(queries).items():
+        named = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        named.add_argument("data_dir")
+        named.add_argument("output_dir")
+        named.set_defaults(query=query)
+    return parser
+
 
 if __name__ == "__main__":
-    given = parser.parse_args()
-    wanted = inspect.signature(given.query).parameters
-    options = {option: value for option, value in vars(given).items() if option in wanted}
-    with build_session(f"reelgauge {given.name}") as spark:
-        result = given.query(spark, **options)
-        write_table(result, f"{given.output_dir}/results/{given.name}").show(truncate=40)
+    args = build_parser().parse_args()
+    with build_session(f"reelgauge {args.name}") as spark:
+        run_query(spark, args.query, args.data_dir, args.output_dir).show(truncate=40)

@@ -5,7 +5,9 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from reelgauge.llm.__main__ import build_parser
 from reelgauge.llm.tables import SCHEMAS, read_corpus_table
+from reelgauge.registry import run_query
 from reelgauge.sources.scratch import materialise
 from reelgauge.sources.tables import small_table
 from tests.llm.support import corpus, words
@@ -43,3 +45,10 @@ def test_each_stage_takes_effect_and_lost_tasks_change_nothing(
     assert sorted(pieces[pieces.start == 0].doc_id) == mixed
     stored = spark.read.parquet(f"{tmp_path}/sequences").toPandas()
     assert stored.n_tokens.sum() == pieces[pieces.start == 0].doc_tokens.sum()
+
+
+def test_the_command_line_keeps_a_result_and_its_index(spark, planted_dir, tmp_path):
+    args = build_parser().parse_args(["exact_duplicates", planted_dir, str(tmp_path)])
+    result = run_query(spark, args.query, args.data_dir, args.output_dir)
+    assert rows_of(result.where("not kept").select("doc_id", "keep_id")) == [(130, 0), (131, 1)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["digest_index", "results"]
