@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm.batches import from_binary, in_slices, to_binary, window_hashes
@@ -56,31 +56,38 @@ def _scores(docs: DataFrame, network: Network | None, *carried: str) -> DataFram
     return texts.mapInArrow(partial(_score_batches, network), unscored.schema)
 
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_words: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed whole texts and their labels, drawn by a hash of the id within each label's bounds."""
-    draw = [F.xxhash64("doc_id"), "doc_id"]
+def _collect_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_words: int) -> pa.Table:
+    """The hashed `words` of whole texts, drawn by a hash of the id within each label's bounds."""
+    lots = labels.withColumn("lot", F.xxhash64("doc_id"))
     clean, toxic = (
-        labels.where(F.col("toxic") == label).orderBy(*draw).limit(max_rows) for label in (0, 1)
+        lots.where(F.col("toxic") == label).orderBy("lot").limit(max_rows) for label in (0, 1)
     )
     drawn = docs.join(F.broadcast(clean.union(toxic)), "doc_id")
-    texts = drawn.select("doc_id", "toxic", text_hash(), whole_text().alias("text"))
+    texts = drawn.select("toxic", "lot", text_hash(), whole_text().alias("text"))
     hashed = texts.mapInArrow(_hash_batches, texts.drop("text").schema.add("words", "binary"))
     hashed = materialise(hashed.distinct(), "toxicity-sample")
-    so_far = F.sum(F.length("words")).over(Window.partitionBy("toxic").orderBy(*draw, "text_hash"))
-    within = hashed.select("doc_id", "toxic", "text_hash", so_far.alias("bytes"))
-    within = within.where(F.col("bytes") <= max_words * _BYTES_PER_WORD)
-    sample = hashed.join(F.broadcast(within), ["doc_id", "toxic", "text_hash"]).toArrow()
+
+    room, last_lot = [max_words * _BYTES_PER_WORD] * 2, [None] * 2
+    sizes = hashed.groupBy("toxic", "lot").agg(F.sum(F.length("words")))
+    for label, lot, size in sorted(sizes.collect()):
+        room[label] -= size
+        if room[label] >= 0:
+            last_lot[label] = lot
+    sample = hashed.where(F.col("lot") <= F.get(F.lit(last_lot), "toxic")).toArrow()
     release(hashed)
+    return sample
+
 
-    rows = []
+def _examples(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sample's texts and labels in a fixed order, with one text for each group of near copies.
+
+    Copies would make all their rare words look telling. Most share their least shingle hash.
+    """
+    rows, distinct = [], {}
     for batch in sample.to_batches():
         buckets, offsets = from_binary(batch["words"], np.uint32)
-        keys = zip(*(batch[name].to_pylist() for name in ("toxic", "doc_id", "text_hash")))
+        keys = zip(*(batch[name].to_pylist() for name in ("toxic", "lot", "text_hash")))
         rows += zip(keys, np.split(buckets.reshape(-1, 2), offsets[1:] // 2))
-    # Near copies would make all their rare words look telling. Most share their least shingle hash.
-    distinct = {}
     for (label, _, own_hash), words in sorted(rows, key=lambda row: row[0]):
         shingles = window_hashes(words[:, 0], _SHINGLE_WORDS)
         distinct.setdefault((label, shingles.min() if len(shingles) else own_hash), words)
@@ -98,7 +105,7 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 20) -> dict[str,
     trials = cells.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
     is_toxic = F.col("toxic") == 1
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     outcomes = trials.groupBy("lang", "cut").agg(
@@ -130,12 +137,12 @@ def fit_toxicity(
     """
     docs = docs.select("doc_id", "text", "lang")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    known = known.agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
+    known = known.agg(F.max("toxic").cast("int").alias("toxic")).join(docs, "doc_id", "left_semi")
     known = materialise(known, "toxicity-labels")
     calibrates = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
 
     network = None
-    texts, targets = _sample(docs, known.where(~calibrates), max_rows, max_words)
+    texts, targets = _examples(_collect_sample(docs, known.where(~calibrates), max_rows, max_words))
     if texts:
         network = train_network(texts, targets, settings)
     scored = _scores(docs.join(known.where(calibrates), "doc_id"), network, "lang", "toxic")

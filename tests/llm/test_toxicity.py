@@ -101,9 +101,9 @@ def test_layout_repeats_and_useless_labels_leave_the_model_alone(spark, examples
 
 
 def test_the_sample_stays_within_its_bounds(examples):
-    texts, labels = toxicity._sample(*examples, max_rows=20, max_words=10**6)
-    assert np.bincount(labels).tolist() == [20, 20]
-    texts, labels = toxicity._sample(*examples, max_rows=20, max_words=92)
+    by_rows = toxicity._collect_sample(*examples, max_rows=20, max_words=10**6)
+    assert np.bincount(by_rows["toxic"]).tolist() == [20, 20]
+    texts, _ = toxicity._examples(toxicity._collect_sample(*examples, max_rows=20, max_words=92))
     assert sorted(map(len, texts)) == [30, 30, 30, 31, 31]
 
 
