@@ -17,6 +17,9 @@ from reelgauge.session import task_count
 from reelgauge.sources.scratch import materialise, release
 from reelgauge.sources.tables import small_table
 
+# The most rates that are broadcast. With more sources, documents are shuffled to meet theirs.
+_BROADCAST_SOURCES = 100_000
+
 
 def _uniform(hashed: Column) -> Column:
     """A 64-bit hash as a number strictly between 0 and 1."""
@@ -91,7 +94,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw")
     rows = docs.select(key, draw, F.struct("*").alias("document"))
     wanted = rates.where("rate > 0").select(key, "target_share", "rate")
-    rated = join_skewed(rows, wanted, "key", sizes=rates.select(key, "count"), spread_by=["draw"])
+    if rates.count() <= _BROADCAST_SOURCES:
+        rated = rows.join(F.broadcast(wanted), "key")
+    else:
+        sizes = rates.select(key, "count")
+        rated = join_skewed(rows, wanted, "key", sizes=sizes, spread_by=["draw"])
 
     counted = rated.withColumn("copies", poisson_quantile(_uniform(F.col("draw")), F.col("rate")))
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
