@@ -11,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,12 +29,21 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def document_key(hashed: Column | str = "text_hash") -> Column:
+    """`doc_id` and a text's hash as one join key, in which null ids are equal.
+
+    The type is fixed because a join would cast sides that differ, and so shuffle them again.
+    """
+    return F.struct("doc_id", hashed).cast(KEY_TYPE).alias("document")
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `doc_id` and `text_hash` of `chosen`.
 
     Among rows that are equal in both, the other columns decide, compared as text.
     """
-    rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
-    single = top_n_per_group(rows, ["key"], [F.col("row").dropFields("text").cast("string")], 1)
-    keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
-    return single.join(keys, "key", "left_semi").select("row.*")
+    rows = docs.select(document_key(text_hash()), F.struct("*").alias("row"))
+    others = F.col("row").dropFields("text").cast("string")
+    keys = chosen.select(document_key()).distinct()
+    # Spark would move a semi-join below the ranking, and then shuffle the texts for each of them.
+    return top_n_per_group(rows, ["document"], [others], 1).join(keys, "document").select("row.*")

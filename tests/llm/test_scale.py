@@ -1,10 +1,14 @@
 """Hot groups are shared between tasks, and the operators that need no Python run none."""
 
 import re
+from random import Random
 
 import pytest
 
+import corpus_pipeline
 from reelgauge.llm import queries
+from reelgauge.sources.scratch import materialise
+from tests.llm.support import corpus
 from tests.support import shared_tables
 
 ROWS = 150_000
@@ -36,6 +40,16 @@ def test_no_task_gets_a_quarter_of_the_rows(
     assert found == [expected] and 0 < most < ROWS / 4
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.mix])
+def test_texts_are_shuffled_once(spark, like_a_cluster, events_of, stage):
+    # Made-up texts of 100 kB that do not compress.
+    texts = [Random(number).randbytes(50_000).hex() for number in range(20)]
+    docs = materialise(corpus(spark, texts), "documents")
+    rows, events = events_of(lambda: stage(spark, docs, "batch").collect())
+    shuffled = sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', events)))
+    assert shuffled == pytest.approx(100_000 * len(rows), rel=0.1)
+
+
 def test_copies_move_rows_in_proportion_to_their_number(spark, tmp_path, events_of):
     def moved(query, copies: int) -> int:
         shared = "concat_ws(' ', transform(sequence(1, 300), n -> hex(xxhash64(n))))"
