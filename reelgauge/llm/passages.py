@@ -31,19 +31,18 @@ from reelgauge.llm.batches import (
     window_hashes,
 )
 from reelgauge.llm.chaining import PassageRules, align_chain, collinear_chains
-from reelgauge.llm.tables import text_hash
+from reelgauge.llm.tables import KEY_TYPE, document_key, text_hash
 from reelgauge.llm.text import WHITE_SPACE, spaced_words, whole_text
 from reelgauge.operators.joins import join_skewed
 from reelgauge.session import Batches
 from reelgauge.sources.scratch import materialise, release
 
-_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 _PASSAGE = """struct<start: int, end: int, source_id: bigint, source_start: int, source_end: int,
     identity: double>"""
-_SEED_SCHEMA = f"seed bigint, document {_KEY}, ours int"
-_CHAIN_SCHEMA = f"""document {_KEY}, source {_KEY}, span struct<start: int, end: int>,
+_SEED_SCHEMA = f"seed bigint, document {KEY_TYPE}, ours int"
+_CHAIN_SCHEMA = f"""document {KEY_TYPE}, source {KEY_TYPE}, span struct<start: int, end: int>,
     chains array<array<struct<ours: int, theirs: int>>>"""
-_FOUND_SCHEMA = f"""document {_KEY}, passages array<{_PASSAGE}>,
+_FOUND_SCHEMA = f"""document {KEY_TYPE}, passages array<{_PASSAGE}>,
     runs array<struct<seed: bigint, ours: int>>"""
 # Excerpts start and end at multiples of this many words, so that similar requests share one.
 _EXCERPT_GRID = 32
@@ -51,8 +50,7 @@ _PAIRS_PER_BATCH = 1_000
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
-    document = F.struct("doc_id", text_hash()).cast(_KEY)
-    return docs.select(document.alias("document"), whole_text().alias("text"))
+    return docs.select(document_key(text_hash()), whole_text().alias("text"))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
