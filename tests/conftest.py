@@ -83,7 +83,7 @@ def like_a_cluster(configure):
 @pytest.fixture(scope="session")
 def events_of(spark):
     """Run an action, and give its result and what Spark wrote to its event log meanwhile."""
-    event_dir = Path(spark.conf.get("spark.eventLog.dir"))
+    event_dir = Path(spark.sparkContext.getConf().get("spark.eventLog.dir"))
 
     def read_up_to_now(events) -> str:
         # Events are logged in order but with a delay, so a marked job shows how far the log is.
