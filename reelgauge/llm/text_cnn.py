@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from reelgauge.llm.batches import hash_strings, offsets_of, owners, split_words
 
 _STEM_LETTERS = 5
-# How many texts' worth of belief that a word means nothing its first vector starts from.
-_PRIOR_TEXTS = 10
+# Scoring convolves this many places at a time, however long a text is.
+_BLOCK_PLACES = 2**14
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,8 @@ class Network:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def _convolve(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The embedding rows at each place, each filter's response there, and the texts' offsets.
+    def _lay_out(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embedding rows at each place, and the texts' offsets among the places.
 
         Blank places between the texts keep a window from seeing two, and give an empty text one.
         """
@@ -74,23 +74,38 @@ class Network:
         rows = np.full((spaced[-1] + width, 2), -1)
         places = np.arange(len(words)) + width * (owners(offsets) + 1)
         rows[places] = self.buckets.get_indexer(words.ravel()).reshape(-1, 2)
+        return rows, spaced
+
+    def _convolve(self, rows: np.ndarray) -> np.ndarray:
+        """Each filter's response at each place, but for a last stretch as long as the widest."""
+        width = len(self.filters)
         vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
-        windows = np.hstack([vectors[step : step + spaced[-1]] for step in range(width)])
-        return rows, self.filters.reshape(windows.shape[1], -1).T @ windows.T, spaced
+        windows = np.hstack([vectors[step : step - width] for step in range(width)])
+        return self.filters.reshape(windows.shape[1], -1).T @ windows.T
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.filter_bias, 0)
         return features, _sigmoid(features.astype(float) @ self.output + self.output_bias)
 
-    def predict(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each text from `hash_words`."""
-        _, responses, spaced = self._convolve(words, offsets)
-        return self._classify(np.maximum.reduceat(responses, spaced[:-1], axis=1).T)[1]
+    def predict(
+        self, words: np.ndarray, offsets: np.ndarray, block: int = _BLOCK_PLACES
+    ) -> np.ndarray:
+        """The probability of label 1 for each text from `hash_words`, whatever the `block` size."""
+        rows, spaced = self._lay_out(words, offsets)
+        pooled = np.full((len(offsets) - 1, len(self.output)), -np.inf)
+        for start in range(0, spaced[-1], block):
+            responses = self._convolve(rows[start : start + block + len(self.filters)])
+            first, stop = np.searchsorted(spaced[:-1], [start + 1, start + block])
+            touched = slice(first - 1, stop)
+            best = np.maximum.reduceat(responses, np.maximum(spaced[touched] - start, 0), axis=1)
+            pooled[touched] = np.maximum(pooled[touched], best.T)
+        return self._classify(pooled)[1]
 
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy. It flows through each filter's best window."""
         offsets = offsets_of([len(text) for text in texts])
-        rows, responses, spaced = self._convolve(np.concatenate(texts), offsets)
+        rows, spaced = self._lay_out(np.concatenate(texts), offsets)
+        responses = self._convolve(rows)
         best = np.stack([at + responses[:, at:end].argmax(axis=1) for at, end in pairwise(spaced)])
         features, predicted = self._classify(responses[np.arange(len(responses)), best])
 
@@ -110,16 +125,28 @@ class Network:
         }
 
 
+def credible_log_odds(positives: np.ndarray, counts: np.ndarray, base_rate: float) -> np.ndarray:
+    """How much each bucket raises the log-odds of label 1, as far as chance cannot explain it.
+
+    Among n buckets that mean nothing, the luckiest reaches a likelihood ratio of about n.
+    """
+    rates = (positives + base_rate) / (counts + 1)
+    gain, loss = np.log(rates / base_rate), np.log((1 - rates) / (1 - base_rate))
+    evidence = positives * gain + (counts - positives) * loss
+    return (gain - loss) * _sigmoid(evidence - np.log1p(len(counts)))
+
+
 def _initial_network(
     texts: list[np.ndarray],
     labels: np.ndarray,
     settings: NetworkSettings,
     random: np.random.Generator,
 ) -> Network:
-    """Small random weights, but for one dimension that holds each bucket's log-odds of label 1.
+    """Small random weights, but for one dimension of each bucket that holds its log-odds.
 
     Max pooling lets few windows of a text learn at a time, so from a wholly random start the
-    network would take very long to find the few telling words of a long text.
+    network would take very long to find the few telling words of a long text. Buckets and filters
+    are dealt over the dimensions, so that different words add up however far apart they stand.
     """
     in_texts = [np.unique(text) for text in texts]
     buckets, counts = np.unique(np.concatenate(in_texts), return_counts=True)
@@ -131,14 +158,16 @@ def _initial_network(
         positives[buckets.get_indexer(in_texts[index])] += 1
     base_rate = (labels.sum() + 0.5) / (len(labels) + 1)
     base_odds = np.log(base_rate / (1 - base_rate))
-    rates = (positives[:-1] + _PRIOR_TEXTS * base_rate) / (counts + _PRIOR_TEXTS)
+    log_odds = credible_log_odds(positives[:-1], counts, base_rate)
 
     embeddings = random.normal(0, 0.01, (len(buckets) + 1, settings.dimensions))
-    embeddings[:-1, 0] = np.log(rates / (1 - rates)) - base_odds
+    # A word has two buckets, and each brings half of the evidence.
+    embeddings[np.arange(len(buckets)), buckets % settings.dimensions] = log_odds / 2
     embeddings[-1] = 0
     widths = np.repeat(settings.widths, settings.filters_per_width)
     filters = random.normal(0, 0.1, (widths.max(), settings.dimensions, len(widths)))
-    filters[:, 0] += 1 / widths
+    numbers = np.arange(len(widths))
+    filters[:, numbers % settings.dimensions, numbers] += 1 / widths
     filters *= np.arange(len(filters))[:, None, None] < widths
     filter_bias, output = -random.random(len(widths)), np.full(len(widths), 4 / len(widths))
     weights = (embeddings, filters, filter_bias, output, np.array([base_odds - 2]))

@@ -8,7 +8,7 @@ import pytest
 
 from reelgauge.llm import queries, toxicity
 from reelgauge.llm.tables import read_corpus_table
-from reelgauge.llm.text_cnn import NetworkSettings, hash_words, train_network
+from reelgauge.llm.text_cnn import NetworkSettings, credible_log_odds, hash_words, train_network
 from reelgauge.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, words
 from tests.support import rows_of
@@ -91,6 +91,32 @@ def test_a_score_depends_on_no_neighbouring_text(model):
     np.testing.assert_allclose(model.network.predict(*hash_words(pa.array(texts))), alone, 1e-5)
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 34])
+def test_a_score_is_the_same_wherever_the_blocks_cut_a_text(model, block):
+    rng = Random(7)
+    texts = ["", sentence(rng, "grumble"), "", "", sentence(rng), "grumble", sentence(rng), ""]
+    given = hash_words(pa.array(texts))
+    in_one_block = model.network.predict(*given, block=10_000)
+    np.testing.assert_allclose(model.network.predict(*given, block=block), in_one_block, 1e-4)
+
+
+def test_a_word_starts_as_telling_only_if_chance_cannot_explain_it():
+    positives, counts = np.array([(30, 30), (3, 3), *[(10, 100)] * 50_000]).T
+    proven, lucky, neutral, *_ = credible_log_odds(positives, counts, base_rate=0.1)
+    assert proven > 5 and 0 < lucky < 0.1 and neutral == pytest.approx(0)
+
+
+def test_telling_words_add_up_across_a_text():
+    rng, labels, rude = Random(8), (np.arange(1200) % 4 == 0).astype(int), words(9, 12)
+    texts = []
+    for label in labels:
+        planted = rng.sample(rude, 5) if label else [rng.choice(rude), "", "", "", ""]
+        texts.append(" ".join(sentence(rng, word) for word in planted))
+    network = train_network(hashed(texts[:900]), labels[:900])
+    predicted = network.predict(*hash_words(pa.array(texts[900:]))) >= 0.5
+    assert (predicted == labels[900:]).mean() > 0.95
+
+
 def test_layout_repeats_and_useless_labels_leave_the_model_alone(spark, examples, model):
     docs, labels = examples
     useless = labels_of(spark, [(None, 1), (1, None), (2, 7), (999, 1)])
