@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Poisson replication.
 
 Each document appears a Poisson-distributed number of times, with its source's repetition rate as
-the mean. The draw comes from a hash of the document, so it needs no ranking within a source and
-comes out the same after any retry and on any cluster.
+the mean. The draw comes from a hash of the document, so it needs no ranking within a source. For
+documents with ids of their own, it comes out the same after any retry and on any cluster.
 """
 
 import math
@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm.text import whole_text
-from reelgauge.operators.joins import join_skewed
+from reelgauge.operators.joins import HOT_KEYS, join_skewed
 from reelgauge.session import task_count
 from reelgauge.sources.scratch import materialise, release
 from reelgauge.sources.tables import small_table
 
 # The most rates that are broadcast. With more sources, documents are shuffled to meet theirs.
 _BROADCAST_SOURCES = 100_000
+# More rows than this under one id are a flood, whose rows must not all share one draw.
+_FLOOD_ROWS = 100
 
 
 def _uniform(hashed: Column) -> Column:
@@ -79,6 +81,21 @@ def source_rates(
     return rates
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each row as the struct `document`, beside its `source` and the hash `draw`.
+
+    Rows that share a draw are all left out together or all sent to the same tasks. Those of the
+    largest floods are told apart by their place; any other id holds too few rows to matter.
+    """
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    floods = docs.groupBy(id_hash).count().where(F.col("count") > _FLOOD_ROWS)
+    largest = F.broadcast(floods.orderBy(F.desc("count"), "id_hash").limit(HOT_KEYS))
+    rows = docs.select(id_hash, "doc_id", "text", "source", F.struct("*").alias("document"))
+    place = F.when(F.col("count").isNotNull(), F.monotonically_increasing_id())
+    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text(), place).alias("draw")
+    return rows.join(largest, "id_hash", "left").select("document", "source", draw)
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Replicate `docs` at the `rates` from `source_rates`, and shuffle all copies together.
 
@@ -87,12 +104,12 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     the `shuffle_key` by which all rows are ordered, across partitions too.
 
     A source meets its target in expectation, and a document that draws zero is left out. The draw
-    depends on the seed, the `doc_id` and the whole text, null or not, so repeated rows are each
-    replicated alike. No rows give no rows.
+    depends on the seed, the `doc_id` and the whole text, null or not, so a few repeated rows are
+    replicated alike. Where over 100 rows share an id or lack one, their place in the input counts
+    too, so that they draw independently and spread over all tasks. No rows give no rows.
     """
     key = F.struct("source").alias("key")
-    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw")
-    rows = docs.select(key, draw, F.struct("*").alias("document"))
+    rows = _with_draws(docs, seed).select(key, "draw", "document")
     wanted = rates.where("rate > 0").select(key, "target_share", "rate")
     if rates.count() <= _BROADCAST_SOURCES:
         rated = rows.join(F.broadcast(wanted), "key")

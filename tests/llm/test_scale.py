@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from reelgauge.llm import queries
+from reelgauge.session import task_count
 from reelgauge.sources.scratch import materialise
 from tests.llm.support import corpus
 from tests.support import shared_tables
@@ -40,6 +41,19 @@ def test_no_task_gets_a_quarter_of_the_rows(
     assert found == [expected] and 0 < most < ROWS / 4
 
 
+@pytest.mark.parametrize("repeated_id", ["0", "null"])
+def test_a_flood_of_one_row_is_mixed_evenly(
+    spark, tmp_path, like_a_cluster, largest_task, repeated_id
+):
+    doc_id, text = f"if(id % 3 = 0, {repeated_id}, id)", "if(id % 3 = 0, 0, id)::string"
+    docs = spark.range(30_000).selectExpr(f"{doc_id} doc_id", f"{text} text", "'web' source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed, found = queries.source_mix(spark, str(tmp_path)), []
+    most = largest_task(lambda: found.extend(mixed.toArrow()["text"].to_pylist()))
+    assert found.count("0") == pytest.approx(10_000, rel=0.04)
+    assert 0 < most < 1.1 * 30_000 / task_count(spark)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.mix])
 def test_texts_are_shuffled_once(spark, like_a_cluster, events_of, stage):
     # Made-up texts of 100 kB that do not compress.
