@@ -21,6 +21,9 @@ from reelgauge.sources.tables import small_table
 _BROADCAST_SOURCES = 100_000
 # More rows than this under one id are a flood, whose rows must not all share one draw.
 _FLOOD_ROWS = 100
+# A source that is repeated more often than this is dealt to all tasks before it is copied.
+_HIGH_RATE = 8
+_COPIES_PER_RUN = 256
 
 
 def _uniform(hashed: Column) -> Column:
@@ -96,6 +99,22 @@ def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
     return rows.join(largest, "id_hash", "left").select("document", "source", draw)
 
 
+def _replicate(rated: DataFrame, highest_rate: float) -> DataFrame:
+    """One row for each `copy` among the `copies` that a row draws at its `rate`.
+
+    A small source with a large share lies in few partitions, whose tasks would write all that
+    share. Runs of its copies are therefore spread first, which changes no result.
+    """
+    counted = rated.withColumn("copies", poisson_quantile(_uniform(F.col("draw")), F.col("rate")))
+    firsts = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN)))
+    runs, is_high = counted.withColumn("first", F.explode(firsts)), F.col("rate") > _HIGH_RATE
+    if highest_rate > _HIGH_RATE:
+        spread = runs.where(is_high).repartition(task_count(rated.sparkSession), "draw", "first")
+        runs = runs.where(~is_high).union(spread)
+    last = F.least("copies", F.col("first") + _COPIES_PER_RUN - 1)
+    return runs.withColumn("copy", F.explode(F.sequence("first", last)))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Replicate `docs` at the `rates` from `source_rates`, and shuffle all copies together.
 
@@ -111,15 +130,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     key = F.struct("source").alias("key")
     rows = _with_draws(docs, seed).select(key, "draw", "document")
     wanted = rates.where("rate > 0").select(key, "target_share", "rate")
-    if rates.count() <= _BROADCAST_SOURCES:
+    sources, highest_rate = wanted.agg(F.count("*"), F.zeroifnull(F.max("rate"))).first()
+    if sources <= _BROADCAST_SOURCES:
         rated = rows.join(F.broadcast(wanted), "key")
     else:
         sizes = rates.select(key, "count")
         rated = join_skewed(rows, wanted, "key", sizes=sizes, spread_by=["draw"])
 
-    counted = rated.withColumn("copies", poisson_quantile(_uniform(F.col("draw")), F.col("rate")))
-    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
-    copies = counted.withColumn("copy", F.explode(numbers))
+    copies = _replicate(rated, highest_rate)
     shuffle_key = _uniform(F.xxhash64("draw", "copy")).alias("shuffle_key")
     mixed = copies.select("document", "copy", "copies", "target_share", "rate", shuffle_key)
     # The keys are uniform, so equal ranges of them sort the rows without a pass to sample bounds.

@@ -1,6 +1,7 @@
 """Poisson replication: the inversion, the shares that come out, and the global order."""
 
 import math
+import re
 from itertools import accumulate, count
 
 import pytest
@@ -38,6 +39,17 @@ def test_sources_reach_their_weights_with_poisson_counts(docs, like_a_cluster):
     assert copies.size().var() == pytest.approx(5.25, rel=0.1)
 
 
+def test_all_tasks_share_the_copies_of_a_tiny_source(spark, like_a_cluster, events_of):
+    source = "if(id = 0, 'tiny', 'large') AS source"
+    docs = spark.range(40_000, numPartitions=8).selectExpr("id AS doc_id", "'text' AS text", source)
+    mixed = mix_sources(docs, source_rates(docs, {"tiny": 3, "large": 1}))
+    found, events = events_of(mixed.select("document.source", "copy", "copies").toPandas)
+    tiny = found[found.source == "tiny"]
+    assert sorted(tiny["copy"]) == list(range(1, tiny.copies.max() + 1))
+    assert (len(tiny), len(found)) == pytest.approx((30_000, 40_000), rel=0.03)
+    assert max(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events))) < len(tiny) / 3
+
+
 def test_smoothing_weighs_sources_by_a_power_of_their_size(docs):
     shares = dict(source_rates(docs).select("source", "target_share").collect())
     assert shares == pytest.approx({"large": 3 / 6, "small": 1 / 6, None: 2 / 6})
