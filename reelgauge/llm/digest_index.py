@@ -59,8 +59,11 @@ class DigestIndex:
         counts the equal texts in this batch, and `text_sha256` is their digest.
 
         Adding the same rows again under the same `batch` name, say after a crash, completes the
-        index and gives the same verdicts. Null and blank texts form one group. Texts of any length
-        are read whole, no rows give no rows, and other columns are ignored.
+        index and gives the same verdicts. A batch that has grown since is judged anew, while the
+        index goes on naming the row that brought each text first.
+
+        Null and blank texts form one group. Texts of any length are read whole, no rows give no
+        rows, and other columns are ignored.
         """
         squeezed = F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]+", "")
         digests = docs.select(
@@ -82,11 +85,12 @@ class DigestIndex:
 
         indexed = groups.join(self.entries().hint("merge"), "digest")
         sizes = groups.select("digest", F.col("group_size").alias("count"))
+        is_new = F.col("batch") == batch
         return join_skewed(digests, indexed, "digest", sizes=sizes).select(
             "doc_id",
-            "keep_id",
+            F.when(is_new, F.col("best_id")).otherwise(F.col("keep_id")).alias("keep_id"),
             "group_size",
-            ((F.col("batch") == batch) & (F.col("row") == F.col("best_row"))).alias("kept"),
+            (is_new & (F.col("row") == F.col("best_row"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
             "text_hash",
         )

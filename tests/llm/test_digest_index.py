@@ -44,6 +44,14 @@ def test_the_index_outlives_its_catalog_and_a_replay_adds_nothing(spark, tmp_pat
     assert reopened.new_documents(later, "wednesday").isEmpty()
 
 
+def test_a_batch_that_has_grown_names_the_row_that_it_keeps(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path))
+    index.add(corpus(spark, [(1, "ab")]), "crawl")
+    grown = corpus(spark, [(1, "ab"), (2, "a b")])
+    assert verdicts(index, grown, "crawl") == [(1, 2, 2, False), (2, 2, 2, True)]
+    assert rows_of(index.entries().drop("digest")) == [(1, "crawl")]
+
+
 def test_the_anti_join_merges_buckets_without_shuffling_the_index(spark, tmp_path, capsys):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     index.add(corpus(spark, list(map(str, range(50)))), "first")
