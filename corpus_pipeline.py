@@ -60,6 +60,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents. The sequences last if there is an `output_dir`."""
+    # Only the last stage needs the tokenizer, but a missing one should not cost all the others.
+    read_tokenizer(TOKENIZER_FILE)
     *preparing, (_, last_stage) = STAGES
     docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in preparing:
