@@ -20,7 +20,9 @@ _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The definition in a tokenizer file. The folder defaults to the variable `TOKENIZER_DIR`."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name).read_text(encoding="utf-8")
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

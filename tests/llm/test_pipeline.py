@@ -47,6 +47,12 @@ def test_each_stage_takes_effect_and_lost_tasks_change_nothing(
     assert stored.n_tokens.sum() == pieces[pieces.start == 0].doc_tokens.sum()
 
 
+def test_a_missing_tokenizer_stops_the_run_before_any_table_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(tmp_path))
+
+
 def test_the_command_line_keeps_a_result_and_its_index(spark, planted_dir, tmp_path):
     args = build_parser().parse_args(["exact_duplicates", planted_dir, str(tmp_path)])
     result = run_query(spark, args.query, args.data_dir, args.output_dir)
