@@ -6,6 +6,7 @@ An anchor is a pair of word positions, ours and theirs, at which both texts hold
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -22,9 +23,6 @@ class PassageRules:
     min_words: int = 50
     # One minus the edits per word.
     min_identity: float = 0.8
-    seed_words: int = 8
-    # Of so many consecutive word sequences, the one with the least hash is a seed.
-    seed_window: int = 16
     # The stretch without seeds, in both texts, that one anchor pays for in a chain.
     gap_words: int = 60
     # More edits than this between two matches end a passage.
@@ -35,6 +33,23 @@ class PassageRules:
         """How far a passage is followed beyond its outer anchors."""
         return self.min_words * 3 // 2
 
+    def _worst_cases(self) -> Iterator[tuple[int, int]]:
+        """Per length, the fewest unedited words and the most runs that they can fall into."""
+        for length in range(self.min_words, 2 * self.min_words + 1):
+            edits = max(n for n in range(length) if 1 - n / length >= self.min_identity)
+            yield length - edits, edits + 1
+
+    @cached_property
+    def seed_words(self) -> int:
+        """So many words in a row are unedited in every passage, wherever its edits fall."""
+        return min(math.ceil(intact / runs) for intact, runs in self._worst_cases())
+
+    @cached_property
+    def min_seeds(self) -> int:
+        """So many seeds are intact in every passage."""
+        spoilt = self.seed_words - 1
+        return min(intact - spoilt * runs for intact, runs in self._worst_cases())
+
 
 class Passage(NamedTuple):
     """Our words from `start` up to `end`, the words of theirs that they repeat, and the edits."""

@@ -1,7 +1,7 @@
 """Substring deduplication: find and cut passages that repeat an earlier document, edits allowed.
 
-1. Minimizers of word sequences are the seeds. Each use of a seed is joined to its first use in the
-   corpus, so a passage in n documents gives n - 1 pairs.
+1. Every word sequence of a length that no passage can lack is a seed. Each use of a seed is joined
+   to its first use in the corpus, so a passage in n documents gives n - 1 pairs.
 2. The anchors of a pair are chained, and the chains aligned with an excerpt of the earlier text.
 3. A passage can escape that if all its seeds first occur in shorter fragments elsewhere. Wherever
    that is possible, every run of the minimum length is hashed and matched in the same way.
@@ -10,13 +10,12 @@ So no run of the minimum length is left standing in two documents.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,6 +46,10 @@ _FOUND_SCHEMA = f"""document {KEY_TYPE}, passages array<{_PASSAGE}>,
 # Excerpts start and end at multiples of this many words, so that similar requests share one.
 _EXCERPT_GRID = 32
 _PAIRS_PER_BATCH = 1_000
+# An unedited run is chained by its two ends and by one anchor in so many between them.
+_ANCHOR_STEP = 8
+# The seeds take several times the space of the texts, so they are joined one share at a time.
+_SEED_SHARES = 4
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -63,33 +66,11 @@ def _fits(offsets: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(offsets[-1]) + width <= offsets[1:][owners(offsets)])
 
 
-def _minimizers(
-    hashes: np.ndarray, offsets: np.ndarray, rules: PassageRules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of the word sequence at each position; the windows that pick one; and their picks.
-
-    A window whose least hash occurs twice is mere stutter and picks nothing.
-    """
-    sequences = window_hashes(hashes, rules.seed_words)
-    windows = _fits(offsets, rules.seed_words + rules.seed_window - 1)
-    if not len(windows):
-        return sequences, windows, windows
-    members = sliding_window_view(sequences, rules.seed_window).T
-    least = members.min(axis=0)
-    ties, steps = np.zeros((2, len(least)), np.uint16)
-    for step, member in enumerate(members):
-        is_least = member == least
-        ties += is_least
-        steps += is_least * np.uint16(step)
-    windows = windows[ties[windows] == 1]
-    return sequences, windows, windows + steps[windows]
-
-
-def _seed_batches(rules: PassageRules, schema: pa.Schema, batches: Batches) -> Batches:
+def _seed_batches(share: int, rules: PassageRules, schema: pa.Schema, batches: Batches) -> Batches:
     for batch in in_slices(batches):
         hashes, offsets = _word_hashes(batch["text"])
-        sequences, _, picks = _minimizers(hashes, offsets, rules)
-        picks = picks[np.diff(picks, prepend=-1) > 0]
+        sequences, picks = window_hashes(hashes, rules.seed_words), _fits(offsets, rules.seed_words)
+        picks = picks[sequences[picks] % _SEED_SHARES == share]
         rows = owners(offsets)[picks]
         seeds, positions = sequences[picks].view(np.int64), picks - offsets[rows]
         yield pa.record_batch([seeds, batch["document"].take(rows), positions], schema=schema)
@@ -109,9 +90,34 @@ def _anchors_by_pair(seeds: DataFrame) -> DataFrame:
     return stored
 
 
+def _seed_pairs(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """What `_anchors_by_pair` gives for all seeds of the texts."""
+    shares = []
+    for share in range(_SEED_SHARES):
+        seeds = _run_step(partial(_seed_batches, share), texts, rules, _SEED_SCHEMA)
+        shares.append(_anchors_by_pair(seeds))
+        release(seeds)
+    pairs = reduce(lambda rows, more: rows.union(more), shares).groupBy("document", "source")
+    pairs = materialise(pairs.agg(F.flatten(F.collect_list("anchors")).alias("anchors")), "anchors")
+    release(*shares)
+    return pairs
+
+
+def _worth_chaining(pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The pairs of two documents that share enough seeds for a passage."""
+    enough = F.size(F.array_distinct("anchors.theirs")) >= rules.min_seeds
+    chosen = pairs.where("document != source").where(enough)
+    return chosen.select("document", "source", "anchors.ours", "anchors.theirs")
+
+
 def _chains_by_span(pair: dict, rules: PassageRules) -> list[dict]:
     """The chains of one pair, grouped by the disjoint spans of the source that they need."""
-    anchors, groups = [tuple(anchor.values()) for anchor in pair["anchors"]], []
+    matches, groups = set(zip(pair.pop("ours"), pair.pop("theirs"))), []
+    anchors = [
+        (a, b)
+        for a, b in matches
+        if a % _ANCHOR_STEP == 0 or (a - 1, b - 1) not in matches or (a + 1, b + 1) not in matches
+    ]
     for chain in sorted(collinear_chains(anchors, rules.gap_words), key=lambda chain: chain[0][1]):
         start = max(chain[0][1] - rules.reach, 0) // _EXCERPT_GRID * _EXCERPT_GRID
         end = -(-(chain[-1][1] + rules.reach) // _EXCERPT_GRID) * _EXCERPT_GRID
@@ -178,16 +184,14 @@ def _undecided_runs(
     covered: np.ndarray,
     rules: PassageRules,
 ) -> np.ndarray:
-    """Where runs of the minimum length start that touch no passage and hold no first use of a seed.
+    """Where runs of the minimum length start that touch no passage and hold few first uses.
 
-    Any copy of a run that does hold one is anchored right there, and so has been aligned.
+    Any copy of a run that holds `min_seeds` is anchored right there, and so has been aligned.
     """
-    _, windows, picks = _minimizers(hashes, offsets, rules)
-    first_uses = offsets_of(np.bincount(windows[~anchored[picks]], minlength=len(hashes)))
-    in_passages = offsets_of(covered)
+    first_uses, in_passages = offsets_of(~anchored), offsets_of(covered)
     starts = _fits(offsets, rules.min_words)
-    windows_in_run = rules.min_words - rules.seed_words - rules.seed_window + 2
-    is_new = first_uses[starts + windows_in_run] > first_uses[starts]
+    seeds_in_run = rules.min_words - rules.seed_words + 1
+    is_new = first_uses[starts + seeds_in_run] - first_uses[starts] >= rules.min_seeds
     return starts[~is_new & (in_passages[starts + rules.min_words] == in_passages[starts])]
 
 
@@ -219,7 +223,8 @@ def _verbatim_passages(pairs: DataFrame, length: int) -> DataFrame:
     """Merge the overlapping runs that a document shares with one source."""
     runs = pairs.where("document != source").select("document", "source", F.inline("anchors"))
     in_order = Window.partitionBy("document", "source").orderBy("ours")
-    apart = runs.withColumn("apart", F.col("ours") - F.lag("ours").over(in_order) > length)
+    ours, theirs = (F.col(side) - F.lag(side).over(in_order) for side in ("ours", "theirs"))
+    apart = runs.withColumn("apart", (ours > length) | ((ours > 1) & (ours != theirs)))
     numbered = apart.withColumn("number", F.count_if("apart").over(in_order))
     passage = F.struct(
         F.min("ours"),
@@ -252,14 +257,9 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     as the earliest, `text_hash` orders texts with one id, and repeated rows are one document. No
     rows give no rows, and other columns are ignored.
     """
-    if rules.seed_words + rules.seed_window - 1 > rules.min_words:
-        raise ValueError("a window of seeds must fit into the shortest passage")
     texts = _keyed_texts(docs)
-    seeds = _run_step(_seed_batches, texts, rules, _SEED_SCHEMA)
-    pairs = _anchors_by_pair(seeds)
-    release(seeds)
-
-    chains = _run_step(_chain_batches, pairs.where("document != source"), rules, _CHAIN_SCHEMA)
+    pairs = _seed_pairs(texts, rules)
+    chains = _run_step(_chain_batches, _worth_chaining(pairs, rules), rules, _CHAIN_SCHEMA)
     aligned = _run_step(_align_batches, _alignment_work(texts, pairs, chains), rules, _FOUND_SCHEMA)
     release(pairs, chains)
 

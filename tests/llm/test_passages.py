@@ -1,7 +1,7 @@
 """Substring deduplication, against quadratic chaining, plain edit distance and planted copies."""
 
 import math
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 from reelgauge.llm.chaining import PassageRules, collinear_chains, edit_distance
@@ -24,6 +24,11 @@ def passages_in(spark, texts: list[list[str]], rules: PassageRules = PassageRule
     return rows_of(find_passages(docs, rules).drop("text_hash"))
 
 
+def changed(text: list[str], places) -> list[str]:
+    """A copy with edits that are made up for the tests."""
+    return [f"{word}-changed" if at in places else word for at, word in enumerate(text)]
+
+
 def test_the_first_chain_is_the_best_of_all():
     rng = Random(1)
     for size in range(1, 60):
@@ -67,6 +72,17 @@ def test_verbatim_and_edited_passages_are_found_with_their_bounds(spark, like_a_
     ]
 
 
+def test_evenly_spread_edits_are_found_whenever_plain_edit_distance_allows(spark):
+    texts, expected = [], []
+    for length, step in product((50, 60, 100, 300), range(4, 24)):
+        original = words(len(texts), length)
+        copy = changed(original, range(3, length - 3, step))
+        if (identity := 1 - levenshtein(copy, original) / length) >= 0.8:
+            expected.append((len(texts) + 1, 0, length, len(texts), 0, length, identity))
+        texts += [original, copy]
+    assert sorted(passages_in(spark, texts)) == expected and len(expected) == 76
+
+
 def test_a_passage_is_found_although_earlier_fragments_own_all_its_seeds(spark):
     shared = words(1, 80)
     fragments = [shared[start : start + 40] for start in range(0, 41, 10)]
@@ -79,7 +95,7 @@ def test_every_passage_is_real_and_no_long_run_is_left_in_two_documents(spark):
     for number in range(1, 120):
         parts = [rng.choice(texts)[rng.randrange(40) :][: rng.randrange(30)] for _ in range(4)]
         texts.append(sum(parts, words(number, rng.randrange(20))) + ["la"] * rng.randrange(16))
-    rules = PassageRules(min_words=12, seed_words=3, seed_window=4, gap_words=10)
+    rules = PassageRules(min_words=12, gap_words=10)
     left = [list(text) for text in texts]
     for number, start, end, source, first, last, identity in passages_in(spark, texts, rules):
         ours, theirs = texts[number][start:end], texts[source][first:last]
