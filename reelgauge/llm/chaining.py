@@ -50,6 +50,11 @@ class PassageRules:
         spoilt = self.seed_words - 1
         return min(intact - spoilt * runs for intact, runs in self._worst_cases())
 
+    @property
+    def end_words(self) -> int:
+        """A passage starts and ends with so many unedited words: fewer never pay for an edit."""
+        return min(_EDIT_COST, self.seed_words)
+
 
 class Passage(NamedTuple):
     """Our words from `start` up to `end`, the words of theirs that they repeat, and the edits."""

@@ -5,6 +5,8 @@
 2. The anchors of a pair are chained, and the chains aligned with an excerpt of the earlier text.
 3. A passage can escape that if all its seeds first occur in shorter fragments elsewhere. Wherever
    that is possible, every run of the minimum length is hashed and matched in the same way.
+4. Seeds that still lie in no passage are tried against all their earlier uses, cut out or not. That
+   finds the edited passages that step 3 cannot.
 
 So no run of the minimum length is left standing in two documents.
 """
@@ -26,10 +28,12 @@ from reelgauge.llm.batches import (
     in_slices,
     offsets_of,
     owners,
+    ranges,
     split_words,
     window_hashes,
 )
 from reelgauge.llm.chaining import PassageRules, align_chain, collinear_chains
+from reelgauge.llm.shared_seeds import dense_enough, open_anchors, passages_among
 from reelgauge.llm.tables import KEY_TYPE, document_key, text_hash
 from reelgauge.llm.text import WHITE_SPACE, spaced_words, whole_text
 from reelgauge.operators.joins import join_skewed
@@ -43,6 +47,10 @@ _CHAIN_SCHEMA = f"""document {KEY_TYPE}, source {KEY_TYPE}, span struct<start: i
     chains array<array<struct<ours: int, theirs: int>>>"""
 _FOUND_SCHEMA = f"""document {KEY_TYPE}, passages array<{_PASSAGE}>,
     runs array<struct<seed: bigint, ours: int>>"""
+_OPEN_SCHEMA = f"document {KEY_TYPE}, source {KEY_TYPE}, ours int, theirs int, is_open boolean"
+_EXCERPT_SCHEMA = f"""document {KEY_TYPE}, source {KEY_TYPE}, start int, excerpt string,
+    ours array<int>, theirs array<int>, is_open array<boolean>"""
+_LATER_SCHEMA = f"document {KEY_TYPE}, passage {_PASSAGE}"
 # Excerpts start and end at multiples of this many words, so that similar requests share one.
 _EXCERPT_GRID = 32
 _PAIRS_PER_BATCH = 1_000
@@ -245,13 +253,117 @@ def _run_step(step: Callable, rows: DataFrame, rules: PassageRules, definition:
     return materialise(rows.mapInArrow(task, schema), "passage-search")
 
 
+def _open_batches(rules: PassageRules, schema: pa.Schema, batches: Batches) -> Batches:
+    for batch in batches:
+        pairs = batch["pairs"].flatten()
+        anchors, sizes = pairs.field("anchors").flatten(), pairs.field("anchors").value_lengths()
+        pair = owners(offsets_of(sizes.to_numpy()))
+        row = pc.list_parent_indices(batch["pairs"]).to_numpy()[pair]
+        ours = anchors.field("ours").to_numpy()
+        bounds = pairwise(np.searchsorted(row, np.arange(len(batch) + 1)))
+        is_open, near = flags = np.zeros((2, len(ours)), bool)
+        for (start, end), found in zip(bounds, batch["passages"].to_pylist()):
+            flags[:, start:end] = open_anchors(ours[start:end], found or [], rules)
+        keys = batch["document"].take(row[near]), pairs.field("source").take(pair[near])
+        anchors = anchors.filter(near).flatten()
+        yield pa.record_batch([*keys, *anchors, is_open[near]], schema=schema)
+
+
+def _uses_of_open_seeds(pairs: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """Per `document`, its `uses` of seeds unresolved in it or later, and its `open` places."""
+    seed = F.struct("source", "theirs").alias("seed")
+    facts = F.max("document").alias("last"), F.bool_or("is_open").alias("is_tried")
+    wanted = unresolved.groupBy(seed).agg(*facts)
+    later = pairs.select("document", "source", F.inline("anchors")).select("document", "ours", seed)
+    later = join_skewed(later, wanted, "seed").where("document <= last")
+    first = wanted.select("seed.source", "seed.source", "seed.theirs", "seed.theirs", "is_tried")
+    uses = later.select("document", "seed.source", "ours", "seed.theirs", "is_tried").union(first)
+    use = F.struct("source", "ours", "theirs", "is_tried")
+    listed = F.sort_array(F.collect_list(use)).alias("uses")
+    places = unresolved.where("is_open").groupBy("document")
+    places = places.agg(F.collect_list("ours").alias("open"))
+    rows = uses.groupBy("document").agg(listed).join(places, "document", "left")
+    return rows.withColumn("open", F.coalesce("open", F.array()))
+
+
+def _excerpt_batches(rules: PassageRules, schema: pa.Schema, batches: Batches) -> Batches:
+    """Cut out the words within reach of the `uses`: one excerpt for those close in one source."""
+    for batch in in_slices(batches):
+        sources, ours, theirs, is_tried = batch["uses"].flatten().flatten()
+        row, ours = pc.list_parent_indices(batch["uses"]).to_numpy(), ours.to_numpy()
+        by_row = np.split(ours, np.flatnonzero(np.diff(row)) + 1)
+        shortest = rules.min_words * rules.min_identity
+        kept = np.concatenate([dense_enough(own, shortest, rules) for own in by_row])
+        kept &= is_tried.to_numpy(zero_copy_only=False)
+        if not kept.any():
+            continue
+        sources, theirs = sources.filter(kept), theirs.filter(kept)
+        row, ours = row[kept], ours[kept]
+        words, offsets = split_words(batch["text"])
+        open_rows = pc.list_parent_indices(batch["open"]).to_numpy()
+        is_open = np.zeros(len(words), bool)
+        is_open[offsets[open_rows] + batch["open"].flatten().to_numpy()] = True
+
+        ids, text_hashes = sources.flatten()
+        is_apart = (np.diff(row) > 0) | (np.diff(ours) > 2 * rules.reach)
+        for key in (ids.is_null(), ids.fill_null(0), text_hashes):
+            is_apart |= np.diff(key.to_numpy(zero_copy_only=False)) != 0
+        cuts = np.flatnonzero(np.concatenate([[True], is_apart, [True]]))
+        first, last = cuts[:-1], cuts[1:] - 1
+        starts = np.maximum(ours[first] - rules.reach, 0)
+        sizes = np.minimum(ours[last] + rules.reach, np.diff(offsets)[row[first]]) - starts
+        taken = words.take(ranges(offsets[row[first]] + starts, sizes))
+        excerpts = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), taken), " ")
+        anchors = ours - np.repeat(starts, np.diff(cuts)), theirs, is_open[offsets[row] + ours]
+        lists = (pa.ListArray.from_arrays(cuts, pa.array(values)) for values in anchors)
+        keys = batch["document"].take(row[first]), sources.take(first)
+        yield pa.record_batch([*keys, starts, excerpts, *lists], schema=schema)
+
+
+def _later_passages(
+    texts: DataFrame, pairs: DataFrame, passages: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """A stored table of what `passages` lacks because its source is not its seeds' first use."""
+    listed = F.collect_list(F.struct("source", "anchors")).alias("pairs")
+    anchored = pairs.where("document != source").groupBy("document").agg(listed)
+    found = passages.groupBy("document").agg(F.collect_list("passage").alias("passages"))
+    anchored = anchored.join(found, "document", "left")
+    unresolved = _run_step(_open_batches, anchored, rules, _OPEN_SCHEMA)
+    work = _uses_of_open_seeds(pairs, unresolved).join(texts, "document")
+    work = work.dropDuplicates(["document"])
+    excerpts = _run_step(_excerpt_batches, work, rules, _EXCERPT_SCHEMA)
+    release(unresolved)
+    schema = to_arrow_schema(StructType.fromDDL(_LATER_SCHEMA))
+
+    def search(group: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in ("document.doc_id", "document.text_hash", "start")]
+        group = group.take(pc.sort_indices(group.flatten(), order, null_placement="at_start"))
+        parts = [_word_hashes(part["excerpt"]) for part in in_slices(group.to_batches(), "excerpt")]
+        hashes = np.concatenate([hashes for hashes, _ in parts])
+        offsets = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in parts]))
+        rows = group.drop_columns(["source", "excerpt"]).to_pylist()
+        return pa.Table.from_pylist(list(passages_among(rows, hashes, offsets, rules)), schema)
+
+    later = excerpts.groupBy("source").applyInArrow(search, _LATER_SCHEMA)
+    # A passage is found once for each document in which some of its seeds first occur.
+    in_order = Window.partitionBy("document").orderBy(
+        "passage.start", F.desc("passage.end"), "passage"
+    )
+    reached = F.max("passage.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("reached", F.zeroifnull(reached)).where("passage.end > reached")
+    later = materialise(later.drop("reached"), "later-passages")
+    release(excerpts)
+    return later
+
+
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage that repeats an earlier document, which is one with a smaller `doc_id`.
 
     The words from `start` up to `end` of `doc_id` match those from `source_start` up to
     `source_end` of `source_id` with the given `identity`. Words lie between ASCII white space,
-    count from 0, and are compared with A to Z in lower case. Verbatim repeats are always found; an
-    edited one is found if it keeps a seed intact. Repeats within one document are left alone.
+    count from 0, and are compared with A to Z in lower case. Verbatim repeats are always found. An
+    edited one counts from its first to its last `end_words` unedited words in a row, and is found
+    whichever documents used its seeds before. Repeats within one document are left alone.
 
     Null and empty texts hold no passage, and texts of any length are read whole. A null id counts
     as the earliest, `text_hash` orders texts with one id, and repeated rows are one document. No
@@ -261,12 +373,14 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     pairs = _seed_pairs(texts, rules)
     chains = _run_step(_chain_batches, _worth_chaining(pairs, rules), rules, _CHAIN_SCHEMA)
     aligned = _run_step(_align_batches, _alignment_work(texts, pairs, chains), rules, _FOUND_SCHEMA)
-    release(pairs, chains)
+    release(chains)
 
     run_pairs = _anchors_by_pair(aligned.select("document", F.inline("runs")))
     passages = aligned.select("document", F.explode("passages").alias("passage"))
     passages = passages.union(_verbatim_passages(run_pairs, rules.min_words))
-    return passages.distinct().select("document.*", "passage.*")
+    later = _later_passages(texts, pairs, passages, rules)
+    release(pairs)
+    return passages.union(later).distinct().select("document.*", "passage.*")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Substring deduplication, against quadratic chaining, plain edit distance and planted copies."""
 
 import math
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 from random import Random
 
-from reelgauge.llm.chaining import PassageRules, collinear_chains, edit_distance
+from reelgauge.llm.chaining import PassageRules, align_chain, collinear_chains, edit_distance
 from reelgauge.llm.passages import find_passages, remove_passages
 from tests.llm.support import by_id, corpus, words
 from tests.support import rows_of
@@ -90,6 +90,34 @@ def test_a_passage_is_found_although_earlier_fragments_own_all_its_seeds(spark):
     assert passages_in(spark, texts) == [(6, 0, 80, 5, 5, 85, 1.0), (8, 1, 61, 7, 0, 50, 1.0)]
 
 
+def test_an_edited_passage_is_found_behind_any_number_of_fragments(spark, like_a_cluster):
+    shared = words(1, 80)
+    fragments = [shared[start : start + 40] for start in range(0, 41, 10)] * 4
+    copies = [changed(shared, [40]), changed(shared, range(4, 75, 5))]
+    assert passages_in(spark, [*fragments, words(2, 5) + shared, *copies]) == [
+        (21, 0, 80, 20, 5, 85, 1 - 1 / 80),
+        (22, 0, 80, 20, 5, 85, 1 - 15 / 80),
+    ]
+
+
+def test_no_seed_is_left_that_aligns_with_any_earlier_use(spark):
+    rng, texts, rules = Random(4), [], PassageRules()
+    lines = [words(number, rng.randrange(8, 45)) for number in range(6)]
+    for number in range(70):
+        text = sum(rng.sample([*lines, words(100 + number, rng.randrange(12))], 4), [])
+        for _ in range(rng.randrange(len(text) // 6)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = words(rng.randrange(10**6), rng.randrange(2))
+        texts.append(text)
+    found = {(row[0], at) for row in passages_in(spark, texts) for at in range(*row[1:3])}
+    seeds = [{tuple(text[at : at + 4]): at for at in range(len(text) - 3)} for text in texts]
+    for source, number in combinations(range(len(texts)), 2):
+        for seed in seeds[number].keys() & seeds[source].keys():
+            ours, theirs = seeds[number][seed], seeds[source][seed]
+            if any((number, ours + step) not in found for step in range(4)):
+                assert not list(align_chain(texts[number], texts[source], [(ours, theirs)], rules))
+
+
 def test_every_passage_is_real_and_no_long_run_is_left_in_two_documents(spark):
     rng, texts = Random(3), [words(0, 60)]
     for number in range(1, 120):
