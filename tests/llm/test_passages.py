@@ -118,6 +118,16 @@ def test_no_seed_is_left_that_aligns_with_any_earlier_use(spark):
                 assert not list(align_chain(texts[number], texts[source], [(ours, theirs)], rules))
 
 
+def test_a_verbatim_repeat_across_the_edge_of_a_found_passage_is_reported(spark):
+    texts, expected = [], []
+    for beyond in range(3, 21):
+        first, head, tail = len(texts), words(beyond, 60), words(100 + beyond, 30)
+        texts += [head, head + tail, head[8 + beyond :] + tail[:beyond]]
+        expected.append((first + 1, 0, 60, first, 0, 60, 1.0))
+        expected.append((first + 2, 0, 52, first + 1, 8 + beyond, 60 + beyond, 1.0))
+    assert sorted(passages_in(spark, texts)) == expected
+
+
 def test_every_passage_is_real_and_no_long_run_is_left_in_two_documents(spark):
     rng, texts = Random(3), [words(0, 60)]
     for number in range(1, 120):
