@@ -4,6 +4,7 @@ The rules are class association rules, after Liu, Hsu and Ma, "Integrating class
 association rule mining" (KDD 1998), and FP-growth finds them.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.fpm import FPGrowth
@@ -30,15 +31,16 @@ _ROLES = {
     "extension": ("shape", r"/[^/.]*+\.([^/]*+)\z"),
     "parameters": ("parameters", r"(?s)(.*)"),
 }
-# A URL supports at most 2^9 token combinations, so at most 2^9 / support of them can be frequent.
-# The lowest support therefore bounds the rules, which are broadcast, to half a million.
+# Besides, each run of letters in the host, the path or the query is a token, wherever it stands.
+_WORD = r"[\p{L}\p{M}]++"
+# The rules are broadcast, and their number grows as the support falls.
 LOWEST_SUPPORT = 0.001
 
 _RULE_SCHEMA = "key string, tokens array<string>, verdict string, confidence double, support double"
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
-    """Add the `host`, the `path` and the `tokens` of each `url`; a role without a token is null."""
+    """Add the `host`, the `path` and the `tokens` of each `url`."""
     url = F.coalesce("url", F.lit(""))
     host, path, query = (
         F.regexp_extract(url, r"://([^/?#]*+)([^?#]*+)\??([^#]*+)", part) for part in (1, 2, 3)
@@ -54,7 +56,10 @@ def _with_parts(rows: DataFrame) -> DataFrame:
         F.concat(F.lit(f"{role}="), F.nullif(F.regexp_extract(part, pattern, 1), F.lit("")))
         for role, (part, pattern) in _ROLES.items()
     ]
-    return rows.withColumns(parts).withColumn("tokens", F.array(*tokens))
+    words = F.regexp_extract_all(lower_ascii(F.concat_ws(" ", host, path, query)), F.lit(_WORD), 0)
+    words = F.transform(F.array_distinct(words), lambda word: F.concat(F.lit("word="), word))
+    tokens = F.concat(F.array_compact(F.array(*tokens)), words)
+    return rows.withColumns(parts).withColumn("tokens", tokens)
 
 
 def _with_listed_rule(pages: DataFrame, listed: Mapping[str, str]) -> DataFrame:
@@ -87,6 +92,40 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
+def _frequent_items(uses: DataFrame, least: int) -> DataFrame:
+    """One `item` for all `tokens` that occur in the same URLs, at `least` so often with a verdict.
+
+    `certain` is the verdict that all those URLs have, if they agree.
+    """
+    tokens = uses.groupBy("token").agg(
+        F.count("*").alias("count"),
+        F.count_if(F.col("verdict") == BLOCK).alias("blocked"),
+        F.bit_xor(F.xxhash64("example")).alias("examples"),
+    )
+    blocked, allowed = F.col("blocked"), F.col("count") - F.col("blocked")
+    alike = tokens.where(F.greatest(blocked, allowed) >= least)
+    alike = alike.groupBy("count", "blocked", "examples")
+    items = alike.agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return items.withColumn("certain", F.when(blocked == 0, ALLOW).when(allowed == 0, BLOCK))
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """From rules on items, the rules on each choice of their tokens, with the rarest as `key`."""
+    listed = items.select("item", F.struct("count", "item", "tokens").alias("choices"))
+    joined = rules.withColumn("item", F.explode("tokens")).join(listed, "item")
+    rows = joined.groupBy(*rules.columns).agg(F.sort_array(F.collect_list("choices")).alias("all"))
+
+    def extended(chosen: Column, tokens: Column) -> Column:
+        def with_each(start: Column) -> Column:
+            return F.transform(tokens, lambda token: F.array_append(start, token))
+
+        return F.flatten(F.transform(chosen, with_each))
+
+    choices = F.aggregate("all.tokens", F.array(F.array()).cast("array<array<string>>"), extended)
+    rows = rows.withColumn("tokens", F.explode(choices)).withColumn("key", F.col("tokens")[0])
+    return rows.withColumn("tokens", F.sort_array("tokens")).select("key", *rules.columns)
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.95, min_urls: int = 5
 ) -> DataFrame:
@@ -101,15 +140,22 @@ def mine_rules(
         raise ValueError(f"min_support must be from {LOWEST_SUPPORT} to 1")
     spark = labelled.sparkSession
     examples = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
-    items = F.array_append(F.array_compact("tokens"), F.col("verdict")).alias("items")
-    baskets = materialise(_with_parts(examples.distinct()).select(items), "url-baskets")
-    if (count := baskets.count()) < max(min_urls, 1):
+    example = F.unhex(F.md5(F.concat_ws(" ", "verdict", "url"))).alias("example")
+    examples = _with_parts(examples.distinct()).select(example, "verdict", "tokens")
+    examples = materialise(examples, "url-examples")
+    if (count := examples.count()) < max(min_urls, 1):
         return small_table(spark, [], _RULE_SCHEMA)
 
+    support = max(min_support, (min_urls - 0.5) / count)
+    uses = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
+    items = materialise(_frequent_items(uses.dropna(), math.ceil(support * count)), "url-items")
+    # Each item can double the work of FP-growth, and no longer rule improves on a certain one.
+    uncertain = items.where("certain is null").select("item", F.col("item").alias("token"))
+    baskets = uses.join(F.broadcast(uncertain), "token", "left").groupBy("example", "verdict")
+    baskets = baskets.agg(F.array_append(F.collect_list("item"), F.col("verdict")).alias("items"))
+    baskets = materialise(baskets.select("items"), "url-baskets")
     model = FPGrowth(
-        minSupport=max(min_support, (min_urls - 0.5) / count),
-        minConfidence=min_confidence,
-        numPartitions=task_count(spark),
+        minSupport=support, minConfidence=min_confidence, numPartitions=task_count(spark)
     ).fit(baskets)
     rules = model.associationRules.select(
         F.sort_array("antecedent").alias("tokens"),
@@ -119,32 +165,35 @@ def mine_rules(
     )
     rules = materialise(rules.where(F.col("verdict").isin(ALLOW, BLOCK)), "url-candidate-rules")
 
-    frequencies = baskets.select(F.explode("items").alias("key")).groupBy("key").count()
-    keyed = _without_redundant(rules).withColumn("key", F.explode("tokens"))
-    rarest = F.min_by("key", F.struct("count", "key")).alias("key")
-    pruned = keyed.join(frequencies, "key").groupBy(*rules.columns).agg(rarest)
-    pruned = materialise(pruned, "url-rules")
-    release(baskets, rules)
-    return pruned.select("key", *rules.columns)
+    certain = items.where("certain is not null")
+    certain = certain.select(F.array("item"), "certain", F.lit(1.0), F.col("count") / count)
+    pruned = materialise(_spelled_out(_without_redundant(rules).union(certain), items), "url-rules")
+    release(examples, items, baskets, rules)
+    return pruned
 
 
 def _with_mined_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the best rule whose tokens are all among a row's `tokens` as `mined`, or null.
 
-    The inverted index lists each rule under its rarest token. A row looks up one list per role and
-    checks the rules on it, so no row is copied or shuffled, however common its host.
+    The inverted index lists each rule under its rarest token, and is broadcast. A row looks up one
+    list per token and checks the rules on it, so a common host or word crowds no task.
     """
     entry = F.struct("confidence", "support", -F.size("tokens"), "verdict", "tokens")
     index = F.broadcast(rules.groupBy("key").agg(F.collect_list(entry).alias("listed")))
 
     def applies(rule: Column) -> Column:
-        return F.size(F.array_except(rule["tokens"], "tokens")) == 0
+        return F.forall(rule["tokens"], lambda token: F.array_contains("tokens", token))
 
-    best = F.array_max(F.filter("listed", applies))
-    for role in range(len(_ROLES)):
-        rows = rows.withColumn("key", F.col("tokens")[role]).join(index, "key", "left")
-        rows = rows.withColumn("mined", F.greatest("mined", best) if role else best).drop("listed")
-    return rows
+    keyed = rows.select("*", F.posexplode_outer("tokens").alias("place", "key"))
+    best = keyed.join(index, "key", "left").select(
+        F.struct("page_id", "url", "host", "path", "rule", "verdict").alias("row"),
+        (F.zeroifnull("place") == 0).alias("is_first"),
+        F.array_max(F.filter("listed", applies)).alias("mined"),
+    )
+    copies = F.count_if("is_first").cast("int").alias("copies")
+    judged = best.where("is_first or mined is not null").groupBy("row")
+    judged = judged.agg(F.max("mined").alias("mined"), copies)
+    return judged.select("row.*", "mined", F.explode(F.array_repeat(F.lit(True), "copies")))
 
 
 def filter_urls(

@@ -9,7 +9,7 @@ import pytest
 from reelgauge.llm.queries import URL_LIST
 from reelgauge.llm.urls import filter_urls, label_by_list, mine_rules
 from reelgauge.sources.tables import small_table
-from tests.llm.support import by_id
+from tests.llm.support import by_id, words
 from tests.support import rows_of
 
 
@@ -43,13 +43,14 @@ def test_mining_and_matching_equal_exhaustive_search(spark, like_a_cluster):
     for number in range(400):
         site, tld, section = rng.choice("abc"), rng.choice(["com", "org"]), rng.choice("xyz")
         tokens = f"site={site}", "domain=d", f"tld={tld}", f"section={section}", "page=0"
+        tokens += tuple(f"word={word}" for word in (site, "d", tld, section))
         is_bad = (site, section) == ("a", "x") or (site, tld) == ("b", "org")
         verdict = "block" if is_bad != (rng.random() < 0.05) else "allow"
         examples[f"http://{site}.d.{tld}/{section}/{number}"] = sorted(tokens), verdict
     uses = Counter(
         (subset, outcome)
         for tokens, verdict in examples.values()
-        for size in range(1, 6)
+        for size in range(1, len(tokens) + 1)
         for subset in combinations(tokens, size)
         for outcome in (verdict, "any")
     )
@@ -81,6 +82,21 @@ def test_mining_and_matching_equal_exhaustive_search(spark, like_a_cluster):
         assert (found[number]["confidence"], found[number]["verdict"]) == (confidence, verdict)
 
 
+def test_a_word_is_learned_and_matched_wherever_it_stands(spark):
+    shapes = ["/a/x{}/casino/p", "/b/best-casino-bonus-{}", "/c?id={}&topic=casino"]
+    shared = "/".join(words(1, 60))
+    rows = [
+        (f"http://d.org/{shared}{shape.format(number)}".replace("casino", word), verdict)
+        for word, verdict in (("casino", "block"), ("garden", "allow"))
+        for shape in shapes
+        for number in range(2)
+    ]
+    unseen = ["http://my-Casino.net/", f"http://e.net/{shared}/casino_9/q", "http://e.net/casinos"]
+    found = filter_urls(pages(spark, unseen), {}, mine_rules(labelled(spark, rows)))
+    expected = [(0, "block", "word=casino"), (1, "block", "word=casino"), (2, "allow", None)]
+    assert rows_of(found.select("page_id", "verdict", "mined_rule")) == expected
+
+
 def test_long_similar_urls_repeated_rows_and_clashing_columns(spark):
     long = "http://" + "sub." * 3000 + "spam.net/fr/" + "deep/" * 3000
     rows = [(7, f"{long}{number}", "x", "x", "x") for number in range(6)]
