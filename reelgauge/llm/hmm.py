@@ -74,19 +74,23 @@ def expected_counts(model: Parameters, symbols: np.ndarray, offsets: np.ndarray)
     return Parameters(posteriors[0].sum(axis=0), transitions * model.transition, emissions)
 
 
-def estimate(counts: Parameters, prior_weight: float) -> Parameters:
+def estimate(
+    counts: Parameters, prior_weight: float, whole: tuple[int, np.ndarray] | None = None
+) -> Parameters:
     """Probabilities from counts, none of them zero.
 
     Each state also sees `prior_weight` symbols drawn from all states together, so that a state with
-    little data falls back on the overall frequencies.
+    little data falls back on the overall frequencies. If `counts` holds only some of the symbols,
+    `whole` gives the number of all, and how many each state emitted.
     """
 
     def normalised(values: np.ndarray, axis: int) -> np.ndarray:
         return values / values.sum(axis=axis, keepdims=True)
 
-    overall = normalised(counts.emission.sum(axis=1, keepdims=True) + 1, axis=0)
+    symbols, emitted = whole or (len(counts.emission), counts.emission.sum(axis=0))
+    overall = (counts.emission.sum(axis=1, keepdims=True) + 1) / (emitted.sum() + symbols)
     return Parameters(
         normalised(counts.start + 1, axis=0),
         normalised(counts.transition + 1, axis=1),
-        normalised(counts.emission + prior_weight * overall, axis=0),
+        (counts.emission + prior_weight * overall) / (emitted + prior_weight),
     )

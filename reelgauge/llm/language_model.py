@@ -1,8 +1,8 @@
 """Language-model scores from a hidden Markov model that Baum-Welch trains on the corpus itself.
 
-States emit the corpus's most frequent words, the end of a text, and one symbol for all rare words.
-Which rare word it is follows its corpus count, whatever the state. So the model covers the whole
-vocabulary, while only a matrix of fixed size is ever broadcast and the long tail stays a table.
+States emit every word that is common enough to learn from, the end of a text, and one symbol for
+all other words, which their corpus counts tell apart. Only the most frequent words are broadcast.
+The long tail stays a table, from which each block of texts is joined to the words that it uses.
 """
 
 import math
@@ -22,7 +22,7 @@ from reelgauge.llm.batches import from_binary, in_slices, offsets_of, ranges, sp
 from reelgauge.llm.text import whole_text
 from reelgauge.operators.joins import join_skewed
 from reelgauge.session import Batches
-from reelgauge.sources.scratch import materialise
+from reelgauge.sources.scratch import materialise, release
 
 _RARE, _END, _FIRST_WORD = 0, 1, 2
 _SYMBOL_TYPE = "<u2"
@@ -36,8 +36,9 @@ class ModelSettings:
 
     states: int = 8
     iterations: int = 3
-    # The words with emissions of their own, which are broadcast: how many, how long and how common.
+    # So many words' emissions are broadcast; those of the tail are joined.
     frequent_words: int = 2**16 - _FIRST_WORD
+    # The words with emissions of their own: how long and how common.
     max_letters: int = 100
     min_count: int = 3
     # What is added to every word's count, and to that of the unknown word.
@@ -55,6 +56,18 @@ class _Symbols(NamedTuple):
     counts: np.ndarray
 
 
+class _Counts(NamedTuple):
+    """What a pass has counted: the broadcast part, the tail by `cell`, and the sums over both."""
+
+    frequent: hmm.Parameters
+    tail: DataFrame
+    whole: tuple[int, np.ndarray]
+
+
+def _has_emissions(settings: ModelSettings) -> Column:
+    return (F.col("count") >= settings.min_count) & (F.length("word") <= settings.max_letters)
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in in_slices(batches, size=8 * 2**20):
         counted = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0])
@@ -62,34 +75,33 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _symbol_table(vocabulary: DataFrame, ends: int, settings: ModelSettings) -> _Symbols:
-    eligible = (F.col("count") >= settings.min_count) & (F.length("word") <= settings.max_letters)
-    most_common = vocabulary.where(eligible).orderBy(F.desc("count"), "word")
+    most_common = vocabulary.where(_has_emissions(settings)).orderBy(F.desc("count"), "word")
     words, counts = most_common.limit(settings.frequent_words).toArrow().columns
     return _Symbols(words.combine_chunks(), np.concatenate([[0, ends], counts.to_numpy()]))
 
 
 def _encode(table: _Symbols, batches: Batches) -> Batches:
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, size=8 * 2**20):
         words, offsets = split_words(pc.ascii_lower(batch["text"]))
         symbols = pc.add(pc.index_in(words, table.words), _FIRST_WORD).fill_null(_RARE).to_numpy()
         is_rare = symbols == _RARE
         rare = pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], words.filter(is_rare))
         ended = np.insert(symbols, offsets[1:], _END).astype(_SYMBOL_TYPE)
         packed = to_binary(ended, offsets + np.arange(len(offsets)))
-        rows = batch.drop_columns("text")
+        rows = batch.drop_columns("text").append_column("place", pa.array(np.arange(len(batch))))
         yield rows.append_column("symbols", packed).append_column("rare", rare)
 
 
 def _seed_counts(
-    shape: tuple[int, int], symbols: np.ndarray, offsets: np.ndarray
+    frequent: int, model: hmm.Parameters, symbols: np.ndarray, offsets: np.ndarray
 ) -> hmm.Parameters:
     """Counts as if each sequence stayed in one state, chosen by the word that it uses most.
 
     Texts of one language or kind tend to agree in that word, which sets the states apart far sooner
     than a random start would.
     """
-    size, states = shape
-    pieces = np.split(symbols, offsets[1:-1])
+    size, states = shape = model.emission.shape
+    pieces = np.split(np.where(symbols < frequent, symbols, _RARE), offsets[1:-1])
     used = (np.unique(piece[piece >= _FIRST_WORD], return_counts=True) for piece in pieces)
     chosen = np.array([words[uses.argmax()] % states if len(words) else 0 for words, uses in used])
     cells = symbols.astype(np.intp) * states + np.repeat(chosen, np.diff(offsets))
@@ -100,66 +112,130 @@ def _seed_counts(
     )
 
 
-def _count_batches(count: Callable, piece_tokens: int, batches: Batches) -> Batches:
-    totals = 0
-    for batch in in_slices(batches, "symbols", 2**19):
-        symbols, offsets = from_binary(batch["symbols"], _SYMBOL_TYPE)
-        pieces = -(-np.diff(offsets) // piece_tokens)
-        starts = np.repeat(offsets[:-1], pieces) + ranges(0, pieces) * piece_tokens
-        totals += count(symbols, np.append(starts, len(symbols))).stacked()
-    if np.ndim(totals):
-        used = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([used, *totals[used].T], ["cell", *_state_columns(totals.shape[1])])
+def _expected_counts(
+    jump_rate: float, model: hmm.Parameters, symbols: np.ndarray, offsets: np.ndarray
+) -> hmm.Parameters:
+    loosened = (1 - jump_rate) * model.transition + jump_rate / len(model.start)
+    return hmm.expected_counts(model._replace(transition=loosened), symbols, offsets)
 
 
 def _state_columns(states: int) -> list[str]:
     return [f"state_{state}" for state in range(states)]
 
 
-def _train(encoded: DataFrame, size: int, settings: ModelSettings) -> hmm.Parameters:
-    """Baum-Welch: every partition sums its expected counts, and a shuffle adds those up."""
-    states, columns = settings.states, _state_columns(settings.states)
-    schema = ", ".join(["cell bigint", *(f"{name} double" for name in columns)])
-
-    def reestimate(count: Callable) -> hmm.Parameters:
-        partials = encoded.mapInArrow(partial(_count_batches, count, settings.piece_tokens), schema)
-        cells, *sums = partials.groupBy("cell").sum(*columns).toArrow().columns
-        counts = np.zeros((1 + states + size, states))
-        counts[cells.to_numpy()] = np.stack([column.to_numpy() for column in sums], axis=1)
-        return hmm.estimate(hmm.Parameters.from_stacked(counts), settings.prior_weight)
+def _by_state(rows: pa.Table, states: int) -> np.ndarray:
+    return np.stack([rows[name].to_numpy() for name in _state_columns(states)], axis=1)
 
-    model = reestimate(partial(_seed_counts, (size, states)))
-    loosened = (1 - _FIRST_JUMP_RATE) * model.transition + _FIRST_JUMP_RATE / states
-    model = model._replace(transition=loosened)
-    for _ in range(settings.iterations):
-        model = reestimate(partial(hmm.expected_counts, model))
-    return model
 
+def _on_blocks(
+    rows: DataFrame, needs: DataFrame, counts: _Counts, prior: float, task: Callable, schema: str
+) -> DataFrame:
+    """Run `task(block, cells, model, symbols, offsets)` on each block of the encoded `rows`.
 
-def _score_batches(
-    model: hmm.Parameters, counts: np.ndarray, smoothing: float, batches: Batches
-) -> Batches:
+    The model and the symbols cover the frequent words and then the tail's `cells` in that block.
+    """
+    frequent, whole = counts.frequent, counts.whole
+
+    def run(block: pa.Table, tail: pa.Table) -> pa.Table:
+        symbols, offsets = from_binary(block["symbols"].combine_chunks(), _SYMBOL_TYPE)
+        symbols, cells = symbols.astype(np.int32), tail["cell"].combine_chunks()
+        in_tail = pc.add(pc.index_in(pc.list_flatten(block["rare"]), cells), len(frequent.emission))
+        symbols[symbols == _RARE] = in_tail.fill_null(_RARE).to_numpy()
+        emission = np.vstack([frequent.emission, _by_state(tail, len(frequent.start))])
+        model = hmm.estimate(frequent._replace(emission=emission), prior, whole)
+        return task(block, cells.to_numpy(), model, symbols, offsets)
+
+    hashed = rows.withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word)))
+    tails = needs.join(counts.tail, "cell").groupBy("block")
+    return hashed.groupBy("block").cogroup(tails).applyInArrow(run, schema)
+
+
+def _needed_cells(rows: DataFrame) -> DataFrame:
+    """A stored table of each `block` and the hash, or `cell`, of each of its rare words."""
+    uses = rows.select("block", F.explode("rare").alias("word"))
+    return materialise(uses.select("block", F.xxhash64("word").alias("cell")).distinct(), "cells")
+
+
+def _count_block(
+    count: Callable,
+    piece_tokens: int,
+    _block: pa.Table,
+    cells: np.ndarray,
+    model: hmm.Parameters,
+    symbols: np.ndarray,
+    offsets: np.ndarray,
+) -> pa.Table:
+    pieces = -(-np.diff(offsets) // piece_tokens)
+    starts = np.repeat(offsets[:-1], pieces) + ranges(0, pieces) * piece_tokens
+    bounds, totals, at_once = np.append(starts, len(symbols)), 0, -(-(2**19) // piece_tokens)
+    for first in range(0, len(starts), at_once):
+        some = bounds[first : first + at_once + 1]
+        totals += count(model, symbols[some[0] : some[-1]], some - some[0]).stacked()
+    used, frequent = np.flatnonzero(totals.any(axis=1)), len(totals) - len(cells)
+    keys = used >= frequent, np.append(np.arange(frequent), cells)[used]
+    names = ["in_tail", "cell", *_state_columns(totals.shape[1])]
+    return pa.table([*keys, *totals[used].T.astype(float)], names)
+
+
+def _train(rows: DataFrame, vocabulary: DataFrame, size: int, settings: ModelSettings) -> _Counts:
+    """Baum-Welch: every block sums its expected counts, and a shuffle adds those up."""
+    states, columns, needs = settings.states, _state_columns(settings.states), _needed_cells(rows)
+    schema = ", ".join(["in_tail boolean, cell bigint", *(f"{name} double" for name in columns)])
+    cells = vocabulary.where(_has_emissions(settings)).select(F.xxhash64("word").alias("cell"))
+    blank, tail = np.zeros((1 + states + size, states)), dict.fromkeys(columns, F.lit(0.0))
+    counts = _Counts(hmm.Parameters.from_stacked(blank), cells.withColumns(tail), (size, blank[0]))
+    rates = (0 if number else _FIRST_JUMP_RATE for number in range(settings.iterations))
+    spent = []
+    for count in [partial(_seed_counts, size), *(partial(_expected_counts, r) for r in rates)]:
+        task = partial(_count_block, count, settings.piece_tokens)
+        partials = _on_blocks(rows, needs, counts, settings.prior_weight, task, schema)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in columns]
+        stored = materialise(partials.groupBy("in_tail", "cell").agg(*sums), "state-counts")
+        release(*spent)
+        spent, tail = [stored], stored.where("in_tail").drop("in_tail")
+        broadcast, stacked = stored.where("not in_tail").toArrow(), blank.copy()
+        stacked[broadcast["cell"].to_numpy()] = _by_state(broadcast, states)
+        frequent = hmm.Parameters.from_stacked(stacked)
+        words, *emitted = tail.agg(F.count("*"), *sums).first()
+        counts = _Counts(frequent, tail, (size + words, frequent.emission.sum(axis=0) + emitted))
+    release(needs)
+    return counts
+
+
+def _score_block(
+    counts: np.ndarray,
+    smoothing: float,
+    block: pa.Table,
+    cells: np.ndarray,
+    model: hmm.Parameters,
+    symbols: np.ndarray,
+    offsets: np.ndarray,
+) -> pa.Table:
+    counts = np.append(counts, np.zeros(len(cells)))
     gains = np.log10(1 + counts / smoothing)
-    for batch in in_slices(batches, "symbols", 8 * 2**20):
-        symbols, offsets = from_binary(batch["symbols"], _SYMBOL_TYPE)
-        sums = {
-            "n_tokens": np.diff(offsets),
-            "n_rare": np.add.reduceat(symbols == _RARE, offsets[:-1]),
-            "frequent_known": np.add.reduceat((counts > 0)[symbols], offsets[:-1]),
-            "frequent_gain": np.add.reduceat(gains[symbols], offsets[:-1]),
-            "symbol_score": hmm.log10_likelihoods(model, symbols, offsets),
-        }
-        yield pa.record_batch({name: batch[name] for name in ("row", "doc_id", "held_out")} | sums)
-
-
-def _rare_word_sums(encoded: DataFrame, vocabulary: DataFrame, smoothing: float) -> DataFrame:
-    """Per `row`, how many of its rare words are known, and their log gain over unknown ones."""
-    uses = encoded.select("row", "held_out", F.explode("rare").alias("word"))
+    sums = {
+        "n_tokens": np.diff(offsets),
+        "n_rare": np.add.reduceat(symbols == _RARE, offsets[:-1]),
+        "frequent_known": np.add.reduceat((counts > 0)[symbols], offsets[:-1]),
+        "frequent_gain": np.add.reduceat(gains[symbols], offsets[:-1]),
+        "symbol_score": hmm.log10_likelihoods(model, symbols, offsets),
+    }
+    return pa.table({name: block[name] for name in ("row", "doc_id", "held_out")} | sums)
+
+
+def _rare_word_sums(rows: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Per `row`, how many of its rare words are known, and their log gain over unknown ones.
+
+    `pooled_gain` is that of the words without emissions of their own.
+    """
+    uses = rows.select("row", "held_out", F.explode("rare").alias("word"))
     # A word that is rare in training can be a hot key only among the held-out rows.
     sizes = uses.where("held_out").groupBy("word").count()
-    gains = vocabulary.select("word", F.log10(1 + F.col("count") / smoothing).alias("gain"))
+    gain = F.log10(1 + F.col("count") / settings.smoothing).alias("gain")
+    gains = vocabulary.select("word", gain, (~_has_emissions(settings)).alias("is_pooled"))
     known = join_skewed(uses.drop("held_out"), gains, "word", sizes=sizes).groupBy("row")
-    return known.agg(F.count("*").alias("rare_known"), F.sum("gain").alias("rare_gain"))
+    pooled = F.sum(F.when(F.col("is_pooled"), F.col("gain"))).alias("pooled_gain")
+    return known.agg(F.count("*").alias("rare_known"), F.sum("gain").alias("rare_gain"), pooled)
 
 
 def score_documents(
@@ -194,18 +270,26 @@ def score_documents(
     rare_tokens = tokens - int(table.counts.sum())
     unknown_if_rare = -math.log10(rare_tokens / smoothing + distinct - len(table.words) + 1)
 
-    schema = "doc_id bigint, held_out boolean, symbols binary, rare array<string>"
+    schema = "doc_id bigint, held_out boolean, place bigint, symbols binary, rare array<string>"
     encoded = texts.mapInArrow(partial(_encode, table), schema)
-    encoded = materialise(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
-    model = _train(encoded.where("not held_out").select("symbols"), len(table.counts), settings)
-
-    scored = encoded.drop("rare").mapInArrow(
-        partial(_score_batches, model, table.counts, smoothing),
+    encoded = encoded.withColumn("row", F.monotonically_increasing_id())
+    encoded = encoded.withColumn("block", F.col("row") - F.col("place")).drop("place")
+    encoded = materialise(encoded, "symbols")
+    trained_on = encoded.where("not held_out").select("block", "symbols", "rare")
+    counts = _train(trained_on, vocabulary, len(table.counts), settings)
+
+    scored = _on_blocks(
+        encoded,
+        _needed_cells(encoded),
+        counts,
+        settings.prior_weight,
+        partial(_score_block, table.counts, smoothing),
         "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_rare bigint, "
         "frequent_known bigint, frequent_gain double, symbol_score double",
     )
-    scored = scored.join(_rare_word_sums(encoded, vocabulary, smoothing), "row", "left")
-    rare_gain = F.zeroifnull("rare_gain")
+    scored = materialise(scored, "symbol-scores")
+    scored = scored.join(_rare_word_sums(encoded, vocabulary, settings), "row", "left")
+    rare_gain, pooled_gain = F.zeroifnull("rare_gain"), F.zeroifnull("pooled_gain")
     return scored.select(
         "doc_id",
         "held_out",
@@ -213,5 +297,5 @@ def score_documents(
         (F.col("frequent_known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("n_tokens") * unknown + F.col("frequent_gain") + rare_gain).alias("base_score"),
-        (F.col("symbol_score") + F.col("n_rare") * unknown_if_rare + rare_gain).alias("score"),
+        (F.col("symbol_score") + F.col("n_rare") * unknown_if_rare + pooled_gain).alias("score"),
     )

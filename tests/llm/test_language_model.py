@@ -84,6 +84,18 @@ def test_states_beat_word_counts_on_held_out_text_in_any_layout(spark, texts):
     assert (held_out.score - held_out.base_score) / held_out.n_tokens > 0.7 * math.log10(2)
 
 
+def test_words_that_are_not_broadcast_are_learned_per_state(spark):
+    """Two made-up languages, of which only the commonest word each is broadcast."""
+    training = ["a a a a b c d e", "v v v v w x y z"] * 30
+    docs = corpus(spark, ["a a b c", "a a w x", *training])
+    few, every = (
+        by_id(score_documents(docs, F.col("doc_id") < 2, ModelSettings(2, 2, size, prior_weight=1)))
+        for size in (2, 100)
+    )
+    assert few[0]["score"] > few[1]["score"] + 1
+    assert [few[n]["score"] for n in few] == pytest.approx([every[n]["score"] for n in few])
+
+
 def test_the_first_token_has_a_proper_distribution(spark):
     """With one state, a one-word text scores its word and the end, and an empty text the end."""
     probes = ["", "a", "b", "c", "d", "unseen"]
