@@ -10,8 +10,11 @@ from reelgauge.functions.times import MINUTE, from_micros, to_micros
 from reelgauge.operators.joins import split_hot_keys
 from reelgauge.operators.running import in_bands, total_of_bands
 from reelgauge.operators.series import BLOCK, before_newest, finite_samples, in_blocks, neighbours
+from reelgauge.session import task_count
 
 _SWEEP_CELL = 5 * MINUTE
+# The samples and events that one task of a sweep takes.
+SWEEP_ROWS = 200_000
 
 
 def latest_samples(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -33,14 +36,25 @@ def current_samples(
     return finite_samples(latest_samples(recent, labels))
 
 
-def gauge_spans(samples: DataFrame, labels: Sequence[str], lookback: int) -> DataFrame:
+def sweep_tasks(*tables: DataFrame) -> int:
+    """So many tasks keep the memory of each the same, however large the tables are.
+
+    Adaptive execution sizes tasks by compressed bytes, of which a regular series takes very few.
+    """
+    rows = sum(table.count() for table in tables)
+    return max(task_count(tables[0].sparkSession), rows // SWEEP_ROWS + 1)
+
+
+def gauge_spans(
+    samples: DataFrame, labels: Sequence[str], lookback: int, tasks: int | None = None
+) -> DataFrame:
     """The times [`start`, `end`) at which each finite sample is its gauge's current `value`.
 
     A sample stands until the next one, stale marks included, and for `lookback` at most. A span
-    that crosses into another block comes in pieces.
+    that crosses into another block comes in pieces. The blocks are dealt to `tasks`, if given.
     """
-    at = F.col("earlier.at")
-    spans = neighbours(in_blocks(samples, labels, reach=lookback)).select(
+    at, blocks = F.col("earlier.at"), in_blocks(samples, labels, reach=lookback)
+    spans = neighbours(blocks.repartition(tasks, "block", *labels) if tasks else blocks).select(
         *labels,
         "earlier.value",
         F.greatest(at, "block").alias("start"),
@@ -56,7 +70,7 @@ def gauge_on_grid(spans: DataFrame, key: str, step: int) -> DataFrame:
     return totals.withColumn("t", from_micros(F.col("t")))
 
 
-def _levels(spans: DataFrame, key: str) -> DataFrame:
+def _levels(spans: DataFrame, key: str, tasks: int) -> DataFrame:
     """A key's `level`, the total and number of its live series, wherever it changes in a cell."""
 
     def step(at: Column, sign: int) -> Column:
@@ -74,7 +88,7 @@ def _levels(spans: DataFrame, key: str) -> DataFrame:
         .withColumn("cell", F.explode(cells))
         .select(key, "cell", "band", F.inline(up_and_down))
         .where(F.col("at") < F.col("cell") + _SWEEP_CELL)
-    )
+    ).repartition(tasks, key, "cell")
     # Each band of a cell needs a row at every moment at which any of them changes.
     bands = steps.withColumn("bands", F.collect_set("band").over(Window.partitionBy(key, "cell")))
     in_all = bands.withColumnRenamed("band", "own").withColumn("band", F.explode("bands"))
@@ -86,18 +100,20 @@ def _levels(spans: DataFrame, key: str) -> DataFrame:
     return by_band.groupBy(key, "cell", "at").agg(level.alias("level"))
 
 
-def gauge_as_of(events: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+def gauge_as_of(events: DataFrame, spans: DataFrame, key: str, tasks: int) -> DataFrame:
     """Add to each event the `total` of its key's `gauge_spans` at its `ts`, if there are any.
 
     Events are not joined to spans, which would pair every event of a busy key with each of its
     series. The total is worked out wherever it changes, in a way that leaves no trace of superseded
     samples, and carried forward over the events. A cell with very many is swept in several lanes.
+    The cells are dealt to `tasks`; see `sweep_tasks`.
     """
     at = to_micros(F.col("ts"))
     probes = events.withColumns({"at": at, "cell": floor_to(at, _SWEEP_CELL)})
-    probes, levels = split_hot_keys(probes, _levels(spans, key), [key, "cell"])
+    probes, levels = split_hot_keys(probes, _levels(spans, key, tasks), [key, "cell"])
     so_far = Window.partitionBy("cell", key, "lane").orderBy("at")
     current = F.last("level", ignorenulls=True).over(so_far)
     total = F.when(current["series"] > 0, current["total"])
-    swept = probes.unionByName(levels, allowMissingColumns=True).withColumn("total", total)
+    moments = probes.unionByName(levels, allowMissingColumns=True)
+    swept = moments.repartition(tasks, "cell", key, "lane").withColumn("total", total)
     return swept.where(F.col("level").isNull()).select(*events.columns, "total")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.times import HOUR, floor_time, seconds_between
 from reelgauge.operators import sketches
 from reelgauge.operators.distinct import partial_id_counts
-from reelgauge.operators.gauges import gauge_as_of, gauge_spans
+from reelgauge.operators.gauges import gauge_as_of, gauge_spans, sweep_tasks
 from reelgauge.plans.monitoring.dashboard import APP_NAMESPACE, LOOKBACK, MEMORY_LABELS, MIB
 
 # The paths that the site's API serves.
@@ -79,7 +79,8 @@ def with_pod_memory(requests: DataFrame, memory_samples: DataFrame) -> DataFrame
     """Every answered request with the memory of its pod at that moment; null if none was known."""
     answered = each_once(requests.where(F.col("served_by") != ""), "ts", "served_by", "latency_ms")
     pods = memory_samples.where((F.col("namespace") == APP_NAMESPACE) & (F.col("pod") != ""))
-    spans = gauge_spans(pods, MEMORY_LABELS, LOOKBACK).withColumnRenamed("pod", "served_by")
-    return gauge_as_of(answered, spans, "served_by").select(
+    tasks = sweep_tasks(requests, pods)
+    spans = gauge_spans(pods, MEMORY_LABELS, LOOKBACK, tasks).withColumnRenamed("pod", "served_by")
+    return gauge_as_of(answered, spans, "served_by", tasks).select(
         *answered.columns, (F.col("total") / MIB).alias("memory_mib")
     )

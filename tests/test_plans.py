@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgauge.functions.times import from_micros
+from reelgauge.operators import gauges
 from reelgauge.operators.joins import LANE_ROWS
 from reelgauge.plans.traffic.load_tests import progress
 from reelgauge.registry import all_queries
@@ -120,3 +121,29 @@ def test_longer_load_tests_move_no_more_rows(spark, tmp_path, like_a_cluster, ev
         return shuffled(events, "Records")
 
     assert moved(80_000) < 1.05 * moved(60)
+
+
+def test_more_samples_and_requests_make_more_tasks_not_larger_ones(
+    spark, tmp_path, configure, events_of, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(gauges, "SWEEP_ROWS", 100)
+
+    def widest_stage(pods: int) -> int:
+        moments = [(f"pod-{pod}", at(30 * n), n) for pod in range(pods) for n in range(10)]
+        data_dir = write_tables(
+            tmp_path / str(pods),
+            api_requests=[
+                {"request_id": number, "ts": ts, "served_by": pod, "latency_ms": n}
+                for number, (pod, ts, n) in enumerate(moments)
+            ],
+            pod_memory_samples=[
+                {"namespace": "default", "pod": pod, "ts": ts, "value": n * 2.0**20}
+                for pod, ts, n in moments
+            ],
+        )
+        rows, events = events_of(lambda: QUERIES["request_memory_asof"](spark, data_dir).collect())
+        assert [row["memory_mib"] for row in sorted(rows)] == [n for _, _, n in moments]
+        return 1 + max(map(int, re.findall(r'"Index":(\d+)', events)))
+
+    assert widest_stage(100) - widest_stage(20) == 80 * 20 / gauges.SWEEP_ROWS
