@@ -78,7 +78,7 @@ def train(data: Dataset, settings: Settings, trainer: Trainer) -> Run:
     started, epochs = perf_counter(), []
     if data.train_rows:
         training = data.packed.where(is_usable(TRAIN)).drop("data_split")
-        with mean_loss_over(training, settings.workers) as objective:
+        with mean_loss_over(training, data.train_rows, settings.workers) as objective:
             for epoch in trainer(objective, settings):
                 epochs.append(epoch)
                 log.info("epoch %d mean loss=%.4f", len(epochs), epoch.loss)

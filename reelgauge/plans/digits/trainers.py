@@ -1,24 +1,29 @@
 """Data-parallel training by cross-entropy, with the exact gradient over all images.
 
-Workers are Spark tasks. An epoch is one job that takes the weights out and brings a sum back;
-images stay on the executors. So the model depends neither on the number of workers nor on how the
-images are dealt to them, and a lost task is simply run again.
+A worker runs one Spark task at a time, each on a bounded shard. An epoch takes the weights out and
+brings sums back; images stay on the executors. So the model depends neither on the number of
+workers nor on how the images are dealt to them, and a lost task is simply run again.
 """
 
+import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelgauge.operators.vectors import sum_over_partitions
 from reelgauge.plans.digits.linear import WEIGHT_COUNT, loss_and_gradient
 from reelgauge.plans.digits.packing import in_slices, pixel_rows
 from reelgauge.session import Batches
-from reelgauge.sources.scratch import cached
+from reelgauge.sources.scratch import cached, materialise, release
+
+# No task of a worker takes more than about this many images, which is 50 MB.
+SHARD_IMAGES = 2**16
 
 # From weights to the mean loss and its gradient.
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -51,13 +56,34 @@ def _sum_gradients(weights: np.ndarray, batches: Batches) -> Iterator[np.ndarray
 
 
 @contextmanager
-def mean_loss_over(packed: DataFrame, workers: int | None) -> Iterator[Objective]:
-    """The objective over one or more packed images, which stay cached during the block."""
-    with cached(packed.repartition(workers, "image_id") if workers else packed) as shards:
+def _in_turns(packed: DataFrame, images: int, workers: int) -> Iterator[list[DataFrame]]:
+    """The images as tables to go through one after another, with a shard per worker in each."""
+    turns = math.ceil(images / (workers * SHARD_IMAGES))
+    if turns == 1:
+        yield [packed.repartition(workers, "image_id")]
+        return
+    shard = F.pmod(F.xxhash64("image_id"), F.lit(turns * workers)).cast("int")
+    shards = packed.repartitionById(turns * workers, shard).withColumn("turn", shard % turns)
+    stored = materialise(shards, "image-shards", partition_by="turn")
+    try:
+        tables = (stored.where(F.col("turn") == turn).drop("turn") for turn in range(turns))
+        yield [table.repartition(workers, "image_id") for table in tables]
+    finally:
+        release(stored)
+
+
+@contextmanager
+def mean_loss_over(packed: DataFrame, images: int, workers: int | None) -> Iterator[Objective]:
+    """The objective over one or more packed `images`, which stay cached during the block."""
+    with ExitStack() as stack:
+        turns = stack.enter_context(_in_turns(packed, images, workers)) if workers else [packed]
+        turns = [stack.enter_context(cached(shards)) for shards in turns]
         partitions = workers or packed.rdd.getNumPartitions()
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            total = sum_over_partitions(shards, partitions, _sum_gradients, weights)
+            total = sum(
+                sum_over_partitions(shards, partitions, _sum_gradients, weights) for shards in turns
+            )
             return float(total[1] / total[0]), total[2:] / total[0]
 
         yield objective

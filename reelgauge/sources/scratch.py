@@ -40,11 +40,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and read them back: lineage is cut and the planner learns their size."""
+def materialise(rows: DataFrame, label: str, **layout) -> DataFrame:
+    """Compute rows once and read them back: lineage is cut and the planner learns their size.
+
+    `layout` takes the optional arguments of `write_table`.
+    """
     path = scratch_path(rows.sparkSession, label)
     with lent_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        stored = write_table(rows, path)
+        stored = write_table(rows, path, **layout)
     _stored_at[stored] = path
     return stored
 

@@ -132,6 +132,22 @@ def test_doubling_the_workers_keeps_the_accuracy(spark, shared_dir):
     assert two["throughput_samples_s"] * two["train_time_s"] == pytest.approx(seen)
 
 
+@pytest.mark.parametrize("workers", [1, 2])
+def test_a_worker_takes_its_images_in_bounded_shards(spark, monkeypatch, largest_task, workers):
+    pixels = "transform(sequence(1, 784), n -> (n * id % 256)::smallint) AS pixels"
+    columns = "id AS image_id", "'train' AS data_split", "(id % 10)::int AS label", pixels
+    runs = []
+    with jobs.prepared(spark.range(1200).selectExpr(*columns)) as data:
+
+        def train() -> None:
+            runs.append(jobs.train(data, Settings(workers, epochs=1), trainers.adadelta))
+
+        train()
+        monkeypatch.setattr(trainers, "SHARD_IMAGES", 300)
+        assert 0 < largest_task(train) < 400
+    np.testing.assert_allclose(runs[1].model, runs[0].model, atol=1e-12)
+
+
 def test_neither_test_labels_nor_workers_affect_the_model(spark, shared_dir):
     images = read_table(spark, shared_dir, "digit_images")
     wrong = images.withColumn("label", F.expr("if(data_split = 'test', 9 - label, label)"))
