@@ -57,10 +57,16 @@ def log10_likelihoods(model: Parameters, symbols: np.ndarray, offsets: np.ndarra
     return totals[np.argsort(_longest_first(offsets)), 0]
 
 
+def add_to_rows(totals: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each row of `amounts` to one of the `rows` of contiguous `totals`; rows may repeat."""
+    cells = rows.astype(np.intp)[:, None] * totals.shape[1] + np.arange(totals.shape[1])
+    np.add.at(totals.ravel(), cells.ravel(), amounts.ravel())
+
+
 def expected_counts(model: Parameters, symbols: np.ndarray, offsets: np.ndarray) -> Parameters:
     """How often one or more non-empty sequences are expected to use each parameter."""
     steps = list(_forward(model, symbols, offsets))
-    transitions = np.zeros_like(model.transition)
+    transitions, emissions = np.zeros_like(model.transition), np.zeros(model.emission.shape)
     ahead = np.empty((0, len(model.start)))
     for seen, belief, scale in reversed(steps):
         transitions += belief[: len(ahead)].T @ ahead
@@ -68,10 +74,8 @@ def expected_counts(model: Parameters, symbols: np.ndarray, offsets: np.ndarray)
         backward[: len(ahead)] = ahead @ model.transition.T
         ahead = backward * model.emission.take(seen, axis=0) / scale
         belief *= backward
-    seen, posteriors, _ = zip(*steps)
-    seen, by_state = np.concatenate(seen).astype(np.intp), np.concatenate(posteriors).T
-    emissions = np.stack([np.bincount(seen, share, len(model.emission)) for share in by_state], 1)
-    return Parameters(posteriors[0].sum(axis=0), transitions * model.transition, emissions)
+        add_to_rows(emissions, seen, belief)
+    return Parameters(belief.sum(axis=0), transitions * model.transition, emissions)
 
 
 def estimate(

@@ -3,12 +3,13 @@
 States emit every word that is common enough to learn from, the end of a text, and one symbol for
 all other words, which their corpus counts tell apart. Only the most frequent words are broadcast.
 The long tail stays a table, from which each block of texts is joined to the words that it uses.
+Its counts are stored and moved as packed arrays, one for each bucket of words and block of texts.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +19,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm import hmm
-from reelgauge.llm.batches import from_binary, in_slices, offsets_of, ranges, split_words, to_binary
+from reelgauge.llm.batches import (
+    from_binary,
+    hash_strings,
+    in_slices,
+    offsets_of,
+    ranges,
+    runs_of,
+    split_words,
+    to_binary,
+)
 from reelgauge.llm.text import whole_text
 from reelgauge.operators.joins import join_skewed
-from reelgauge.session import Batches
+from reelgauge.session import Batches, task_count
 from reelgauge.sources.scratch import materialise, release
 
 _RARE, _END, _FIRST_WORD = 0, 1, 2
 _SYMBOL_TYPE = "<u2"
 # The chance of a jump to a random state with which training starts.
 _FIRST_JUMP_RATE = 0.01
+# A cell is the number of a row of the broadcast counts, or a tail word's hash with this bit set.
+_IN_TAIL = np.uint64(2**63)
+_CELL_TYPE = "<u8"
+# The seed of Spark's `xxhash64`.
+_HASH_SEED = 42
+_TOKENS_PER_BUCKET = 2**21
+# The counts that a pass moves outweigh the texts, so it takes the blocks one share at a time.
+_SHARES = 3
+_MIN_SHARE_TOKENS = 2**22
+_COUNTS_SCHEMA = "bucket bigint, cells binary, counts binary"
+_SCORE_SCHEMA = """row bigint, doc_id bigint, held_out boolean, n_tokens bigint,
+    pooled array<bigint>, symbol_known bigint, symbol_gain double, symbol_score double"""
 
 
 @dataclass(frozen=True)
@@ -57,13 +79,20 @@ class _Symbols(NamedTuple):
 
 
 class _Counts(NamedTuple):
-    """What a pass has counted: the broadcast part, the tail by `cell`, and the sums over both."""
+    """What a pass has counted: the broadcast part, all cells by `bucket`, and their sums."""
 
     frequent: hmm.Parameters
-    tail: DataFrame
+    stored: DataFrame
     whole: tuple[int, np.ndarray]
 
 
+class _Tail(NamedTuple):
+    """The words of the tail that a block uses, and their counts per state."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+
 def _has_emissions(settings: ModelSettings) -> Column:
     return (F.col("count") >= settings.min_count) & (F.length("word") <= settings.max_letters)
 
@@ -80,16 +109,20 @@ def _symbol_table(vocabulary: DataFrame, ends: int, settings: ModelSettings) ->
     return _Symbols(words.combine_chunks(), np.concatenate([[0, ends], counts.to_numpy()]))
 
 
+def _cells_of(words: pa.Array) -> np.ndarray:
+    return hash_strings(words, _HASH_SEED) | _IN_TAIL
+
+
 def _encode(table: _Symbols, batches: Batches) -> Batches:
-    for batch in in_slices(batches, size=8 * 2**20):
+    for number, batch in enumerate(in_slices(batches, size=8 * 2**20)):
         words, offsets = split_words(pc.ascii_lower(batch["text"]))
         symbols = pc.add(pc.index_in(words, table.words), _FIRST_WORD).fill_null(_RARE).to_numpy()
         is_rare = symbols == _RARE
-        rare = pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], words.filter(is_rare))
+        cells = to_binary(_cells_of(words.filter(is_rare)), offsets_of(is_rare)[offsets])
         ended = np.insert(symbols, offsets[1:], _END).astype(_SYMBOL_TYPE)
         packed = to_binary(ended, offsets + np.arange(len(offsets)))
-        rows = batch.drop_columns("text").append_column("place", pa.array(np.arange(len(batch))))
-        yield rows.append_column("symbols", packed).append_column("rare", rare)
+        rows = batch.drop_columns("text").append_column("slice", pa.repeat(number, len(batch)))
+        yield rows.append_column("symbols", packed).append_column("cells", cells)
 
 
 def _seed_counts(
@@ -123,82 +156,154 @@ def _state_columns(states: int) -> list[str]:
     return [f"state_{state}" for state in range(states)]
 
 
-def _by_state(rows: pa.Table, states: int) -> np.ndarray:
-    return np.stack([rows[name].to_numpy() for name in _state_columns(states)], axis=1)
+def _unpack(rows: pa.Table, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `cells` of all rows, and their `counts` per state."""
+    cells, _ = from_binary(rows["cells"].combine_chunks(), _CELL_TYPE)
+    counts, _ = from_binary(rows["counts"].combine_chunks(), float)
+    return cells, counts.reshape(-1, states)
+
+
+def _in_buckets(buckets: int, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Columns of one length, packed into a row for each bucket of the column `cells`."""
+    bucket = (columns["cells"] % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    used, offsets = runs_of(bucket[order])
+    packed = {name: to_binary(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": pa.array(used, pa.int64())} | packed
+
+
+def _blank_counts(buckets: int, states: int, batches: Batches) -> Batches:
+    for batch in batches:
+        cells, counts = _cells_of(batch["word"]), np.zeros((len(batch), states))
+        yield pa.record_batch(_in_buckets(buckets, cells=cells, counts=counts))
+
+
+def _added_up(partials: DataFrame, states: int) -> DataFrame:
+    """A stored table of the sums per cell: for each `bucket`, one row `in_tail` and one not.
+
+    A row's cells ascend. It also gives their number as `size`, and their total for each state.
+    """
+    columns = _state_columns(states)
+
+    def add(rows: pa.Table) -> pa.Table:
+        cells, counts = _unpack(rows, states)
+        cells, places = np.unique(cells, return_inverse=True)
+        sums = np.zeros((len(cells), states))
+        hmm.add_to_rows(sums, places, counts)
+        offsets = np.array([0, cells.searchsorted(_IN_TAIL), len(cells)])
+        totals = np.stack([part.sum(axis=0) for part in np.split(sums, offsets[1:2])], axis=1)
+        packed = {"cells": to_binary(cells, offsets), "counts": to_binary(sums, offsets)}
+        facts = {"in_tail": [False, True], "size": np.diff(offsets), **dict(zip(columns, totals))}
+        return pa.table({"bucket": rows["bucket"].take([0, 0])} | packed | facts)
+
+    fields = [_COUNTS_SCHEMA, "in_tail boolean, size bigint", *(f"{own} double" for own in columns)]
+    sums = partials.groupBy("bucket").applyInArrow(add, ", ".join(fields))
+    return materialise(sums, "state-counts")
 
 
 def _on_blocks(
     rows: DataFrame, needs: DataFrame, counts: _Counts, prior: float, task: Callable, schema: str
 ) -> DataFrame:
-    """Run `task(block, cells, model, symbols, offsets)` on each block of the encoded `rows`.
+    """Run `task(block, tail, model, symbols, offsets)` on each block of the encoded `rows`.
 
-    The model and the symbols cover the frequent words and then the tail's `cells` in that block.
+    The model and the symbols cover the frequent words and then the `tail` of that block.
     """
-    frequent, whole = counts.frequent, counts.whole
+    frequent, whole, states = counts.frequent, counts.whole, len(counts.frequent.start)
+
+    def look_up(needed: pa.Table, bucket: pa.Table) -> pa.Table:
+        wanted, offsets = from_binary(needed["cells"].combine_chunks(), _CELL_TYPE)
+        cells, by_state = _unpack(bucket, states)
+        places = cells.searchsorted(wanted)
+        is_held = np.append(cells, np.uint64(0))[places] == wanted
+        places, offsets = places[is_held], offsets_of(is_held)[offsets]
+        packed = [to_binary(values[places], offsets) for values in (cells, by_state)]
+        return pa.table([needed["block"], *packed], ["block", "cells", "counts"])
 
     def run(block: pa.Table, tail: pa.Table) -> pa.Table:
         symbols, offsets = from_binary(block["symbols"].combine_chunks(), _SYMBOL_TYPE)
-        symbols, cells = symbols.astype(np.int32), tail["cell"].combine_chunks()
-        in_tail = pc.add(pc.index_in(pc.list_flatten(block["rare"]), cells), len(frequent.emission))
+        rare, _ = from_binary(block["cells"].combine_chunks(), _CELL_TYPE)
+        symbols, (cells, by_state) = symbols.astype(np.int32), _unpack(tail, states)
+        in_tail = pc.add(pc.index_in(pa.array(rare), pa.array(cells)), len(frequent.emission))
         symbols[symbols == _RARE] = in_tail.fill_null(_RARE).to_numpy()
-        emission = np.vstack([frequent.emission, _by_state(tail, len(frequent.start))])
+        emission = np.vstack([frequent.emission, by_state])
         model = hmm.estimate(frequent._replace(emission=emission), prior, whole)
-        return task(block, cells.to_numpy(), model, symbols, offsets)
+        return task(block, _Tail(cells, by_state), model, symbols, offsets)
+
+    held = counts.stored.where("in_tail").select("bucket", "cells", "counts").groupBy("bucket")
+    asked = needs.groupBy("bucket").cogroup(held)
+    tails = asked.applyInArrow(look_up, "block bigint, cells binary, counts binary")
+    return rows.groupBy("block").cogroup(tails.groupBy("block")).applyInArrow(run, schema)
+
 
-    hashed = rows.withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word)))
-    tails = needs.join(counts.tail, "cell").groupBy("block")
-    return hashed.groupBy("block").cogroup(tails).applyInArrow(run, schema)
+def _needed_cells(rows: DataFrame, buckets: int) -> DataFrame:
+    """A stored table of the distinct `cells` of the rare words in each `block` and `bucket`."""
 
+    def distinct(block: pa.Table) -> pa.Table:
+        cells, _ = from_binary(block["cells"].combine_chunks(), _CELL_TYPE)
+        needs = _in_buckets(buckets, cells=runs_of(np.sort(cells))[0])
+        return pa.table({"block": pa.repeat(block["block"][0], len(needs["bucket"]))} | needs)
 
-def _needed_cells(rows: DataFrame) -> DataFrame:
-    """A stored table of each `block` and the hash, or `cell`, of each of its rare words."""
-    uses = rows.select("block", F.explode("rare").alias("word"))
-    return materialise(uses.select("block", F.xxhash64("word").alias("cell")).distinct(), "cells")
+    blocks = rows.select("block", "cells").groupBy("block")
+    needs = blocks.applyInArrow(distinct, "block bigint, bucket bigint, cells binary")
+    return materialise(needs, "cells")
 
 
 def _count_block(
     count: Callable,
     piece_tokens: int,
+    buckets: int,
     _block: pa.Table,
-    cells: np.ndarray,
+    tail: _Tail,
     model: hmm.Parameters,
     symbols: np.ndarray,
     offsets: np.ndarray,
 ) -> pa.Table:
     pieces = -(-np.diff(offsets) // piece_tokens)
     starts = np.repeat(offsets[:-1], pieces) + ranges(0, pieces) * piece_tokens
-    bounds, totals, at_once = np.append(starts, len(symbols)), 0, -(-(2**19) // piece_tokens)
+    bounds, at_once = np.append(starts, len(symbols)), -(-(2**19) // piece_tokens)
+    totals = np.zeros_like(model.stacked())
     for first in range(0, len(starts), at_once):
         some = bounds[first : first + at_once + 1]
         totals += count(model, symbols[some[0] : some[-1]], some - some[0]).stacked()
-    used, frequent = np.flatnonzero(totals.any(axis=1)), len(totals) - len(cells)
-    keys = used >= frequent, np.append(np.arange(frequent), cells)[used]
-    names = ["in_tail", "cell", *_state_columns(totals.shape[1])]
-    return pa.table([*keys, *totals[used].T.astype(float)], names)
-
-
-def _train(rows: DataFrame, vocabulary: DataFrame, size: int, settings: ModelSettings) -> _Counts:
-    """Baum-Welch: every block sums its expected counts, and a shuffle adds those up."""
-    states, columns, needs = settings.states, _state_columns(settings.states), _needed_cells(rows)
-    schema = ", ".join(["in_tail boolean, cell bigint", *(f"{name} double" for name in columns)])
-    cells = vocabulary.where(_has_emissions(settings)).select(F.xxhash64("word").alias("cell"))
-    blank, tail = np.zeros((1 + states + size, states)), dict.fromkeys(columns, F.lit(0.0))
-    counts = _Counts(hmm.Parameters.from_stacked(blank), cells.withColumns(tail), (size, blank[0]))
+    used, frequent = np.flatnonzero(totals.any(axis=1)), len(totals) - len(tail.cells)
+    cells = np.append(np.arange(frequent, dtype=_CELL_TYPE), tail.cells)
+    return pa.table(_in_buckets(buckets, cells=cells[used], counts=totals[used]))
+
+
+def _train(
+    shares: list[tuple[DataFrame, DataFrame]],
+    vocabulary: DataFrame,
+    size: int,
+    buckets: int,
+    settings: ModelSettings,
+) -> _Counts:
+    """Baum-Welch: every block sums its expected counts, and a shuffle adds those up.
+
+    Each of the `shares` holds the rows of some blocks and their `_needed_cells`.
+    """
+    states, prior = settings.states, settings.prior_weight
+    learned = vocabulary.where(_has_emissions(settings)).select("word")
+    zeros = learned.mapInArrow(partial(_blank_counts, buckets, states), _COUNTS_SCHEMA)
+    blank = np.zeros((1 + states + size, states))
+    counts = _Counts(hmm.Parameters.from_stacked(blank), _added_up(zeros, states), (size, blank[0]))
     rates = (0 if number else _FIRST_JUMP_RATE for number in range(settings.iterations))
-    spent = []
+    sums = [F.zeroifnull(F.sum(name)) for name in ("size", *_state_columns(states))]
     for count in [partial(_seed_counts, size), *(partial(_expected_counts, r) for r in rates)]:
-        task = partial(_count_block, count, settings.piece_tokens)
-        partials = _on_blocks(rows, needs, counts, settings.prior_weight, task, schema)
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in columns]
-        stored = materialise(partials.groupBy("in_tail", "cell").agg(*sums), "state-counts")
-        release(*spent)
-        spent, tail = [stored], stored.where("in_tail").drop("in_tail")
-        broadcast, stacked = stored.where("not in_tail").toArrow(), blank.copy()
-        stacked[broadcast["cell"].to_numpy()] = _by_state(broadcast, states)
+        task, so_far = partial(_count_block, count, settings.piece_tokens, buckets), []
+        for rows, needs in shares:
+            partials = _on_blocks(rows, needs, counts, prior, task, _COUNTS_SCHEMA)
+            for earlier in so_far:
+                partials = partials.union(earlier.select(partials.columns))
+            stored = _added_up(partials, states)
+            release(*so_far)
+            so_far = [stored]
+        release(counts.stored)
+        broadcast = stored.where("not in_tail").select("cells", "counts").toArrow()
+        (cells, by_state), stacked = _unpack(broadcast, states), blank.copy()
+        stacked[cells] = by_state
         frequent = hmm.Parameters.from_stacked(stacked)
-        words, *emitted = tail.agg(F.count("*"), *sums).first()
-        counts = _Counts(frequent, tail, (size + words, frequent.emission.sum(axis=0) + emitted))
-    release(needs)
+        words, *emitted = stored.where("in_tail").agg(*sums).first()
+        counts = _Counts(frequent, stored, (size + words, frequent.emission.sum(axis=0) + emitted))
     return counts
 
 
@@ -206,36 +311,37 @@ def _score_block(
     counts: np.ndarray,
     smoothing: float,
     block: pa.Table,
-    cells: np.ndarray,
+    tail: _Tail,
     model: hmm.Parameters,
     symbols: np.ndarray,
     offsets: np.ndarray,
 ) -> pa.Table:
-    counts = np.append(counts, np.zeros(len(cells)))
+    rare, _ = from_binary(block["cells"].combine_chunks(), np.int64)
+    is_pooled = symbols == _RARE
+    pooled = rare[is_pooled[is_pooled | (symbols >= len(counts))]]
+    # The states share each use of a word among them, so its counts add up to its uses.
+    counts = np.append(counts, np.rint(tail.counts.sum(axis=1)))
     gains = np.log10(1 + counts / smoothing)
     sums = {
         "n_tokens": np.diff(offsets),
-        "n_rare": np.add.reduceat(symbols == _RARE, offsets[:-1]),
-        "frequent_known": np.add.reduceat((counts > 0)[symbols], offsets[:-1]),
-        "frequent_gain": np.add.reduceat(gains[symbols], offsets[:-1]),
+        "pooled": pa.ListArray.from_arrays(offsets_of(is_pooled)[offsets], pooled),
+        "symbol_known": np.add.reduceat((counts > 0)[symbols], offsets[:-1]),
+        "symbol_gain": np.add.reduceat(gains[symbols], offsets[:-1]),
         "symbol_score": hmm.log10_likelihoods(model, symbols, offsets),
     }
     return pa.table({name: block[name] for name in ("row", "doc_id", "held_out")} | sums)
 
 
-def _rare_word_sums(rows: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Per `row`, how many of its rare words are known, and their log gain over unknown ones.
-
-    `pooled_gain` is that of the words without emissions of their own.
-    """
-    uses = rows.select("row", "held_out", F.explode("rare").alias("word"))
+def _pooled_sums(rows: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Per `row`, how many of its `pooled` words are known, and their log gain over unknown ones."""
+    uses = rows.select("row", "held_out", F.explode("pooled").alias("cell"))
     # A word that is rare in training can be a hot key only among the held-out rows.
-    sizes = uses.where("held_out").groupBy("word").count()
+    sizes = uses.where("held_out").groupBy("cell").count()
     gain = F.log10(1 + F.col("count") / settings.smoothing).alias("gain")
-    gains = vocabulary.select("word", gain, (~_has_emissions(settings)).alias("is_pooled"))
-    known = join_skewed(uses.drop("held_out"), gains, "word", sizes=sizes).groupBy("row")
-    pooled = F.sum(F.when(F.col("is_pooled"), F.col("gain"))).alias("pooled_gain")
-    return known.agg(F.count("*").alias("rare_known"), F.sum("gain").alias("rare_gain"), pooled)
+    cell = F.xxhash64("word").bitwiseOR(int(_IN_TAIL.view(np.int64))).alias("cell")
+    gains = vocabulary.where(~_has_emissions(settings)).select(cell, gain)
+    known = join_skewed(uses.drop("held_out"), gains, "cell", sizes=sizes).groupBy("row")
+    return known.agg(F.count("*").alias("pooled_known"), F.sum("gain").alias("pooled_gain"))
 
 
 def score_documents(
@@ -270,32 +376,35 @@ def score_documents(
     rare_tokens = tokens - int(table.counts.sum())
     unknown_if_rare = -math.log10(rare_tokens / smoothing + distinct - len(table.words) + 1)
 
-    schema = "doc_id bigint, held_out boolean, place bigint, symbols binary, rare array<string>"
-    encoded = texts.mapInArrow(partial(_encode, table), schema)
-    encoded = encoded.withColumn("row", F.monotonically_increasing_id())
-    encoded = encoded.withColumn("block", F.col("row") - F.col("place")).drop("place")
+    schema = "doc_id bigint, held_out boolean, slice bigint, symbols binary, cells binary"
+    # An odd step between tasks deals their blocks evenly to the shares.
+    block = F.spark_partition_id().cast("bigint") * (2**32 + 1) + F.col("slice")
+    numbers = {"row": F.monotonically_increasing_id(), "block": block}
+    encoded = texts.mapInArrow(partial(_encode, table), schema).withColumns(numbers).drop("slice")
     encoded = materialise(encoded, "symbols")
-    trained_on = encoded.where("not held_out").select("block", "symbols", "rare")
-    counts = _train(trained_on, vocabulary, len(table.counts), settings)
-
-    scored = _on_blocks(
-        encoded,
-        _needed_cells(encoded),
-        counts,
-        settings.prior_weight,
-        partial(_score_block, table.counts, smoothing),
-        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_rare bigint, "
-        "frequent_known bigint, frequent_gain double, symbol_score double",
+    buckets = max(task_count(docs.sparkSession), tokens // _TOKENS_PER_BUCKET)
+    needs, parts = _needed_cells(encoded, buckets), min(_SHARES, tokens // _MIN_SHARE_TOKENS + 1)
+    trained_on = encoded.where("not held_out").select("block", "symbols", "cells")
+    in_share = [F.col("block") % parts == part for part in range(parts)]
+    shares = [(trained_on.where(own), needs.where(own)) for own in in_share]
+    counts = _train(shares, vocabulary, len(table.counts), buckets, settings)
+
+    task, prior = partial(_score_block, table.counts, smoothing), settings.prior_weight
+    scores = (
+        _on_blocks(encoded.where(own), needs.where(own), counts, prior, task, _SCORE_SCHEMA)
+        for own in in_share
     )
-    scored = materialise(scored, "symbol-scores")
-    scored = scored.join(_rare_word_sums(encoded, vocabulary, settings), "row", "left")
-    rare_gain, pooled_gain = F.zeroifnull("rare_gain"), F.zeroifnull("pooled_gain")
+    stored = [materialise(rows, "symbol-scores") for rows in scores]
+    release(encoded, needs, counts.stored)
+    scored = reduce(lambda rows, more: rows.union(more), stored)
+    scored = scored.join(_pooled_sums(scored, vocabulary, settings), "row", "left")
+    pooled_gain = F.zeroifnull("pooled_gain")
     return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("frequent_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("symbol_known") + F.zeroifnull("pooled_known")).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("n_tokens") * unknown + F.col("frequent_gain") + rare_gain).alias("base_score"),
-        (F.col("symbol_score") + F.col("n_rare") * unknown_if_rare + pooled_gain).alias("score"),
+        (F.col("n_tokens") * unknown + F.col("symbol_gain") + pooled_gain).alias("base_score"),
+        (F.col("symbol_score") + F.size("pooled") * unknown_if_rare + pooled_gain).alias("score"),
     )

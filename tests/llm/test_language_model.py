@@ -1,6 +1,7 @@
 """The hidden Markov model, against sums over all state paths, word counts and held-out text."""
 
 import math
+import re
 from collections import Counter
 from itertools import pairwise, product
 from random import Random
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.llm import hmm
+from reelgauge.llm import hmm, language_model
 from reelgauge.llm.batches import offsets_of
 from reelgauge.llm.language_model import ModelSettings, score_documents
 from tests.llm.support import ODD_TEXTS, by_id, corpus, plain_words, words
@@ -108,3 +109,27 @@ def test_the_first_token_has_a_proper_distribution(spark):
 def test_without_training_rows_every_token_is_unknown(spark):
     (row,) = score_documents(corpus(spark, ["a b"]), F.lit(None).cast("boolean")).collect()
     assert row[1:6] == (True, 3, 0, 0, 0.0) and -math.inf < row["score"] < 0
+
+
+def test_the_tail_is_not_shuffled_word_by_word_in_each_pass(spark, like_a_cluster, events_of):
+    docs = corpus(spark, [" ".join(words(1, 2000))] * 4)
+
+    def moved(iterations: int) -> int:
+        settings = ModelSettings(iterations=iterations, frequent_words=10)
+        _, events = events_of(lambda: score_documents(docs, F.lit(False), settings))
+        return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events)))
+
+    assert 0 < moved(1) - moved(0) < 200
+
+
+def test_training_in_shares_gives_the_same_scores(spark, texts, monkeypatch):
+    settings = ModelSettings(iterations=1, frequent_words=10, prior_weight=100)
+    docs = corpus(spark, texts).repartitionByRange(6, "doc_id")
+
+    def scores() -> list[float]:
+        scored = score_documents(docs, F.col("doc_id") > 90, settings)
+        return [row["score"] for row in scored.orderBy("doc_id").collect()]
+
+    at_once = scores()
+    monkeypatch.setattr(language_model, "_MIN_SHARE_TOKENS", 1)
+    np.testing.assert_allclose(scores(), at_once, rtol=1e-9)
