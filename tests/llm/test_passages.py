@@ -5,13 +5,14 @@ import re
 from itertools import combinations, pairwise, product
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 
-from reelgauge.llm import shared_seeds
+from reelgauge.llm import chaining, shared_seeds
 from reelgauge.llm.chaining import PassageRules, align_chain, collinear_chains, edit_distance
-from reelgauge.llm.first_uses import anchors_to_first_uses
+from reelgauge.llm.first_uses import anchors_to_first_uses, word_hashes
 from reelgauge.llm.passages import find_passages, remove_passages
-from tests.llm.support import by_id, corpus, words
+from tests.llm.support import ODD_TEXTS, by_id, corpus, plain_words, words
 from tests.support import rows_of
 
 
@@ -221,3 +222,56 @@ def test_texts_that_say_a_word_over_and_over_are_not_aligned_in_pairs(monkeypatc
     texts = [["la"] * 20 + words(number, 25) + ["la"] * 20 for number in range(30)]
     found = searched([*texts, texts[17]], list(range(17)), [0] * 17)
     assert found == [(30, 0, 65, 17, 0, 65, 1.0)] and len(aligned) < len(texts)
+
+
+def test_runs_of_a_word_are_not_aligned_with_sources_that_hold_too_little(monkeypatch):
+    aligned = []
+
+    def counting(*arguments):
+        aligned.append(arguments)
+        return align_chain(*arguments)
+
+    monkeypatch.setattr(shared_seeds, "align_chain", counting)
+    # Spam that is made up for the test.
+    texts = [["la"] * 38 + words(number, 20) for number in range(30)] + [["la"] * 90] * 2
+    found = searched(texts, list(range(35)), [0] * 35)
+    assert found == [(31, 0, 90, 30, 0, 90, 1.0)] and len(aligned) < len(texts)
+
+
+def test_a_search_among_many_copies_ends_soon_after_its_first_match(monkeypatch):
+    compared, held_by = [], shared_seeds._Sequences.held_by
+
+    def counting(self, excerpts, *stretch):
+        compared.extend(excerpts)
+        return held_by(self, excerpts, *stretch)
+
+    monkeypatch.setattr(shared_seeds._Sequences, "held_by", counting)
+    # Spam that is made up for the test.
+    found = searched([["tra", "la"] * 30] * 300, list(range(56)), [0, 1] * 28)
+    assert found == [(number, 0, 60, 0, 0, 60, 1.0) for number in range(1, 300)]
+    assert max(compared) < 50
+
+
+def test_crowded_anchors_give_the_same_chains():
+    rng = Random(7)
+    for size, gap_words in product(range(1, 300, 7), (1, 3, 60)):
+        anchors = list({(rng.randrange(25), rng.randrange(40)) for _ in range(size)})
+        chains = chaining.crowded_chains(*np.array(anchors).T, gap_words)
+        assert list(chains) == collinear_chains(anchors, gap_words)
+
+
+def test_words_get_equal_hashes_only_if_they_are_equal():
+    # Garbled texts that are made up for the test.
+    rng, pieces = Random(8), ["a", "A", "\0", "é", "12345678", "abcdefgh", " ", "\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(500)] + ODD_TEXTS[1:]
+    hashes, offsets = word_hashes(pa.array(["left out", *texts])[1:])
+    plain = [word for text in texts for word in plain_words(text)]
+    assert np.diff(offsets).tolist() == [len(plain_words(text)) for text in texts]
+    assert len(set(zip(plain, hashes, strict=True))) == len(set(plain)) == len(set(hashes))
+
+
+def test_the_anchors_of_copies_are_not_shuffled_one_by_one(spark, like_a_cluster, events_of):
+    texts = [words(1, 20_000)] * 2 + [words(2, 30)] * 2
+    found, events = events_of(lambda: passages_in(spark, texts))
+    assert found == [(1, 0, 20_000, 0, 0, 20_000, 1.0)]
+    assert sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', events))) < 5000
