@@ -1,14 +1,19 @@
 """The scaled forward and backward recursions of a hidden Markov model, for many sequences at once.
 
 See Rabiner, "A tutorial on hidden Markov models" (Proc. IEEE 1989). Sequences are handled longest
-first, so those still running at any step are the first rows of one matrix.
+first, so those still running at any step are the first columns of one matrix. It has a row for each
+state, because NumPy is fast along long rows and slow along short ones.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# The backward pass needs the state probabilities after every symbol, which this bounds.
+_SYMBOLS_AT_ONCE = 2**19
+
 
 class Parameters(NamedTuple):
     """Probabilities, or expected counts. The last axis is the state that is entered or emits."""
@@ -38,44 +43,47 @@ def _forward(
     """Per step: the symbols, the state probabilities after them, and their own probability."""
     order = _longest_first(offsets)
     starts, lengths = offsets[order], np.diff(offsets)[order]
-    expected = np.broadcast_to(model.start, (len(order), len(model.start)))
-    all_states = np.ones((len(model.start), 1))
+    expected = np.broadcast_to(model.start[:, None], (len(model.start), len(order)))
     for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-        seen = symbols[starts[:running] + step]
-        belief = expected[:running] * model.emission.take(seen, axis=0)
-        scale = belief @ all_states
-        belief /= scale
-        expected = belief @ model.transition
+        seen = symbols[step:].take(starts[:running])
+        belief = np.ascontiguousarray(model.emission.take(seen, axis=0).T)
+        belief *= expected[:, :running]
+        scale = belief.sum(axis=0)
+        belief *= 1 / scale
+        expected = model.transition.T @ belief
         yield seen, belief, scale
 
 
 def log10_likelihoods(model: Parameters, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact probability of each sequence, summed over all state paths, as a logarithm."""
-    totals = np.zeros((len(offsets) - 1, 1))
+    totals = np.zeros(len(offsets) - 1)
     for _, _, scale in _forward(model, symbols, offsets):
         totals[: len(scale)] += np.log10(scale)
-    return totals[np.argsort(_longest_first(offsets)), 0]
-
-
-def add_to_rows(totals: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """Add each row of `amounts` to one of the `rows` of contiguous `totals`; rows may repeat."""
-    cells = rows.astype(np.intp)[:, None] * totals.shape[1] + np.arange(totals.shape[1])
-    np.add.at(totals.ravel(), cells.ravel(), amounts.ravel())
+    return totals[np.argsort(_longest_first(offsets))]
 
 
 def expected_counts(model: Parameters, symbols: np.ndarray, offsets: np.ndarray) -> Parameters:
-    """How often one or more non-empty sequences are expected to use each parameter."""
-    steps = list(_forward(model, symbols, offsets))
-    transitions, emissions = np.zeros_like(model.transition), np.zeros(model.emission.shape)
-    ahead = np.empty((0, len(model.start)))
-    for seen, belief, scale in reversed(steps):
-        transitions += belief[: len(ahead)].T @ ahead
-        backward = np.ones_like(belief)
-        backward[: len(ahead)] = ahead @ model.transition.T
-        ahead = backward * model.emission.take(seen, axis=0) / scale
-        belief *= backward
-        add_to_rows(emissions, seen, belief)
-    return Parameters(belief.sum(axis=0), transitions * model.transition, emissions)
+    """How often non-empty sequences are expected to use each parameter; no transition may be 0.
+
+    Going back, a state's probability given the whole sequence follows from that of the next step
+    and from what the forward pass expected there, so no emission is looked up a second time.
+    """
+    firsts, transitions = np.zeros_like(model.start), np.zeros_like(model.transition)
+    emissions = np.zeros(model.emission.shape[::-1])
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // _SYMBOLS_AT_ONCE, prepend=-1))
+    for first, last in pairwise([*cuts, len(offsets) - 1]):
+        seen, beliefs, _ = zip(*_forward(model, symbols, offsets[first : last + 1]))
+        for later, belief in pairwise(reversed(beliefs)):
+            running = belief[:, : later.shape[1]]
+            ahead = later / (model.transition.T @ running)
+            transitions += running @ ahead.T
+            running *= model.transition @ ahead
+        firsts += beliefs[0].sum(axis=1)
+        seen = np.concatenate(seen, dtype=np.intp)
+        for state, emitted in enumerate(emissions):
+            np.add.at(emitted, seen, np.concatenate([belief[state] for belief in beliefs]))
+        del beliefs
+    return Parameters(firsts, transitions * model.transition, emissions.T)
 
 
 def estimate(
@@ -93,8 +101,10 @@ def estimate(
 
     symbols, emitted = whole or (len(counts.emission), counts.emission.sum(axis=0))
     overall = (counts.emission.sum(axis=1, keepdims=True) + 1) / (emitted.sum() + symbols)
+    emission = counts.emission + prior_weight * overall
+    emission /= emitted + prior_weight
     return Parameters(
         normalised(counts.start + 1, axis=0),
         normalised(counts.transition + 1, axis=1),
-        (counts.emission + prior_weight * overall) / (emitted + prior_weight),
+        emission,
     )

@@ -44,8 +44,11 @@ _CELL_TYPE = "<u8"
 # The seed of Spark's `xxhash64`.
 _HASH_SEED = 42
 _TOKENS_PER_BUCKET = 2**21
-# The counts that a pass moves outweigh the texts, so it takes the blocks one share at a time.
-_SHARES = 3
+# The text in a block, which moves one row of counts for a word however often it uses it.
+_BLOCK_BYTES = 16 * 2**20
+# The counts that a pass moves outweigh the texts, so it takes the blocks one share at a time. A
+# share moves about as much as the texts weigh.
+_SHARE_BYTES_PER_TOKEN = 6
 _MIN_SHARE_TOKENS = 2**22
 _COUNTS_SCHEMA = "bucket bigint, cells binary, counts binary"
 _SCORE_SCHEMA = """row bigint, doc_id bigint, held_out boolean, n_tokens bigint,
@@ -114,7 +117,10 @@ def _cells_of(words: pa.Array) -> np.ndarray:
 
 
 def _encode(table: _Symbols, batches: Batches) -> Batches:
-    for number, batch in enumerate(in_slices(batches, size=8 * 2**20)):
+    read = 0
+    for batch in in_slices(batches, size=8 * 2**20):
+        size = pc.sum(pc.binary_length(batch["text"])).as_py()
+        number, read = (read + size // 2) // _BLOCK_BYTES, read + size
         words, offsets = split_words(pc.ascii_lower(batch["text"]))
         symbols = pc.add(pc.index_in(words, table.words), _FIRST_WORD).fill_null(_RARE).to_numpy()
         is_rare = symbols == _RARE
@@ -137,7 +143,8 @@ def _seed_counts(
     pieces = np.split(np.where(symbols < frequent, symbols, _RARE), offsets[1:-1])
     used = (np.unique(piece[piece >= _FIRST_WORD], return_counts=True) for piece in pieces)
     chosen = np.array([words[uses.argmax()] % states if len(words) else 0 for words, uses in used])
-    cells = symbols.astype(np.intp) * states + np.repeat(chosen, np.diff(offsets))
+    cells = np.repeat(chosen, np.diff(offsets))
+    cells += symbols * states
     return hmm.Parameters(
         np.bincount(chosen, minlength=states),
         np.diag(np.bincount(chosen, np.diff(offsets) - 1, states)),
@@ -168,7 +175,7 @@ def _in_buckets(buckets: int, **columns: np.ndarray) -> dict[str, pa.Array]:
     bucket = (columns["cells"] % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     used, offsets = runs_of(bucket[order])
-    packed = {name: to_binary(values[order], offsets) for name, values in columns.items()}
+    packed = {name: to_binary(own.take(order, axis=0), offsets) for name, own in columns.items()}
     return {"bucket": pa.array(used, pa.int64())} | packed
 
 
@@ -188,8 +195,8 @@ def _added_up(partials: DataFrame, states: int) -> DataFrame:
     def add(rows: pa.Table) -> pa.Table:
         cells, counts = _unpack(rows, states)
         cells, places = np.unique(cells, return_inverse=True)
-        sums = np.zeros((len(cells), states))
-        hmm.add_to_rows(sums, places, counts)
+        sums = np.column_stack([np.bincount(places, own, len(cells)) for own in counts.T])
+        sums = sums.astype(float, copy=False)
         offsets = np.array([0, cells.searchsorted(_IN_TAIL), len(cells)])
         totals = np.stack([part.sum(axis=0) for part in np.split(sums, offsets[1:2])], axis=1)
         packed = {"cells": to_binary(cells, offsets), "counts": to_binary(sums, offsets)}
@@ -216,7 +223,7 @@ def _on_blocks(
         places = cells.searchsorted(wanted)
         is_held = np.append(cells, np.uint64(0))[places] == wanted
         places, offsets = places[is_held], offsets_of(is_held)[offsets]
-        packed = [to_binary(values[places], offsets) for values in (cells, by_state)]
+        packed = [to_binary(values.take(places, axis=0), offsets) for values in (cells, by_state)]
         return pa.table([needed["block"], *packed], ["block", "cells", "counts"])
 
     def run(block: pa.Table, tail: pa.Table) -> pa.Table:
@@ -225,8 +232,9 @@ def _on_blocks(
         symbols, (cells, by_state) = symbols.astype(np.int32), _unpack(tail, states)
         in_tail = pc.add(pc.index_in(pa.array(rare), pa.array(cells)), len(frequent.emission))
         symbols[symbols == _RARE] = in_tail.fill_null(_RARE).to_numpy()
-        emission = np.vstack([frequent.emission, by_state])
-        model = hmm.estimate(frequent._replace(emission=emission), prior, whole)
+        model = hmm.estimate(
+            frequent._replace(emission=np.vstack([frequent.emission, by_state])), prior, whole
+        )
         return task(block, _Tail(cells, by_state), model, symbols, offsets)
 
     held = counts.stored.where("in_tail").select("bucket", "cells", "counts").groupBy("bucket")
@@ -248,6 +256,21 @@ def _needed_cells(rows: DataFrame, buckets: int) -> DataFrame:
     return materialise(needs, "cells")
 
 
+def _share_count(needs: DataFrame, frequent: int, tokens: int, states: int) -> int:
+    """Into how many shares a pass is split, so that the counts on disk stay in step with `tokens`.
+
+    A block gets a row for each cell that it `needs`, and returns those and the `frequent` ones.
+    """
+    if tokens < _MIN_SHARE_TOKENS:
+        return 1
+    width = np.dtype(_CELL_TYPE).itemsize
+    sizes = F.zeroifnull(F.sum(F.octet_length("cells"))), F.count_distinct("block")
+    needed, blocks = needs.agg(*sizes).first()
+    moved = (2 * needed // width + blocks * frequent) * (width + states * np.dtype(float).itemsize)
+    wanted = math.ceil(moved / (_SHARE_BYTES_PER_TOKEN * tokens))
+    return max(min(wanted, blocks, tokens // _MIN_SHARE_TOKENS + 1), 1)
+
+
 def _count_block(
     count: Callable,
     piece_tokens: int,
@@ -260,14 +283,15 @@ def _count_block(
 ) -> pa.Table:
     pieces = -(-np.diff(offsets) // piece_tokens)
     starts = np.repeat(offsets[:-1], pieces) + ranges(0, pieces) * piece_tokens
-    bounds, at_once = np.append(starts, len(symbols)), -(-(2**19) // piece_tokens)
-    totals = np.zeros_like(model.stacked())
-    for first in range(0, len(starts), at_once):
-        some = bounds[first : first + at_once + 1]
-        totals += count(model, symbols[some[0] : some[-1]], some - some[0]).stacked()
-    used, frequent = np.flatnonzero(totals.any(axis=1)), len(totals) - len(tail.cells)
+    if len(starts):
+        totals = count(model, symbols, np.append(starts, len(symbols))).stacked()
+    else:
+        # A block whose texts are all held out has nothing to count.
+        totals = np.zeros_like(model.stacked())
+    used = np.flatnonzero(totals @ np.ones(totals.shape[1], totals.dtype))
+    totals, frequent = totals[used].astype(float, copy=False), len(totals) - len(tail.cells)
     cells = np.append(np.arange(frequent, dtype=_CELL_TYPE), tail.cells)
-    return pa.table(_in_buckets(buckets, cells=cells[used], counts=totals[used]))
+    return pa.table(_in_buckets(buckets, cells=cells[used], counts=totals))
 
 
 def _train(
@@ -383,7 +407,8 @@ def score_documents(
     encoded = texts.mapInArrow(partial(_encode, table), schema).withColumns(numbers).drop("slice")
     encoded = materialise(encoded, "symbols")
     buckets = max(task_count(docs.sparkSession), tokens // _TOKENS_PER_BUCKET)
-    needs, parts = _needed_cells(encoded, buckets), min(_SHARES, tokens // _MIN_SHARE_TOKENS + 1)
+    needs = _needed_cells(encoded, buckets)
+    parts = _share_count(needs, len(table.counts), tokens, settings.states)
     trained_on = encoded.where("not held_out").select("block", "symbols", "cells")
     in_share = [F.col("block") % parts == part for part in range(parts)]
     shares = [(trained_on.where(own), needs.where(own)) for own in in_share]

@@ -133,3 +133,20 @@ def test_training_in_shares_gives_the_same_scores(spark, texts, monkeypatch):
     at_once = scores()
     monkeypatch.setattr(language_model, "_MIN_SHARE_TOKENS", 1)
     np.testing.assert_allclose(scores(), at_once, rtol=1e-9)
+
+
+def test_blocks_that_move_many_counts_take_turns(spark, monkeypatch):
+    moved, added_up = [], language_model._added_up
+
+    def measuring(partials, states):
+        moved.extend(partials.agg(F.sum(F.octet_length("counts"))).first())
+        return added_up(partials, states)
+
+    monkeypatch.setattr(language_model, "_added_up", measuring)
+    monkeypatch.setattr(language_model, "_MIN_SHARE_TOKENS", 1)
+    text = F.lit(" ".join(words(1, 2000))).alias("text")
+    docs = spark.range(5, numPartitions=5).select(F.col("id").alias("doc_id"), text)
+    scored = score_documents(docs, F.lit(False), ModelSettings(iterations=0, frequent_words=10))
+    assert [row["n_known"] for row in scored.collect()] == [2001] * 5
+    # One block's counts and the running sums are as large as the blank table each.
+    assert max(moved) < 2.1 * moved[0]
